@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import os
 
@@ -33,8 +34,8 @@ def _norm(v):
         return None if np.isnan(f) else f
     if isinstance(v, (np.integer,)):
         return int(v)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
+    if isinstance(v, (pd.Timestamp, datetime.date)):
+        return pd.Timestamp(v).to_pydatetime()
     if v is pd.NaT:
         return None
     return v

@@ -6,6 +6,8 @@ import importlib
 
 PLAN_MODULES = [
     "quarry.plans.retail",
+    "quarry.plans.employees",
+    "quarry.plans.survey",
 ]
 
 
