@@ -21,9 +21,16 @@ from quarry.sources.tables import read_table
 NAME_COLS = ["employee_id", "first_name", "last_name"]
 AS_OF = dt.date(2025, 1, 1)
 
-# Total order by hire: earliest first, undated last, then by id.
-HIRE_ORDER = [F.col("hire_date").asc_nulls_last(), F.col("employee_id").asc()]
-HIRE_KEY = F.struct(F.col("hire_date").isNull(), F.col("hire_date"), F.col("employee_id"))
+
+
+def hire_order() -> list:
+    """Total order by hire: earliest first, undated last, then by id."""
+    return [F.col("hire_date").asc_nulls_last(), F.col("employee_id").asc()]
+
+
+def hire_key():
+    """A struct whose natural ordering is :func:`hire_order`."""
+    return F.struct(F.col("hire_date").isNull(), F.col("hire_date"), F.col("employee_id"))
 
 
 def salary_rank(emp: DataFrame) -> DataFrame:
@@ -40,7 +47,7 @@ def top_paid(emp: DataFrame, k: int = 3) -> DataFrame:
 
 def with_prev_salary(emp: DataFrame) -> DataFrame:
     """Add ``prev_salary``: the salary of the employee hired just before."""
-    return global_lag(emp, HIRE_ORDER, HIRE_KEY, "salary", "prev_salary")
+    return global_lag(emp, hire_order(), hire_key(), "salary", "prev_salary")
 
 
 def salary_step(emp: DataFrame, as_of: dt.date = AS_OF, min_years: int = 3) -> DataFrame:

@@ -8,6 +8,7 @@ PLAN_MODULES = [
     "quarry.plans.retail",
     "quarry.plans.employees",
     "quarry.plans.survey",
+    "quarry.plans.books",
 ]
 
 
