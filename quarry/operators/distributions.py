@@ -129,7 +129,9 @@ def gaussian_kde(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     h = st.select("h").scalar()
     start = st.select((F.col("mn") - 3 * F.col("h")).alias("a")).scalar()
     span = st.select((F.col("mx") - F.col("mn") + 6 * F.col("h")).alias("b")).scalar()
-    counted = vals.groupBy("v").agg(F.count("*").alias("c"))
+    counted = vals.groupBy("v").agg(F.count("*").alias("c")).select(
+        "v", "c", start.alias("_a"), span.alias("_s"), h.alias("_h")
+    )
     norm = 1.0 / math.sqrt(2.0 * math.pi)
     grid = F.sequence(F.lit(0), F.lit(points - 1))
     contrib = counted.select(
@@ -137,7 +139,7 @@ def gaussian_kde(df: DataFrame, column: str, points: int = 200) -> DataFrame:
             F.transform(
                 grid,
                 lambda i: F.col("c") * F.exp(
-                    -F.pow(((start + i * span / F.lit(float(points - 1))) - F.col("v")) / h, 2) / 2
+                    -F.pow(((F.col("_a") + i * F.col("_s") / F.lit(float(points - 1))) - F.col("v")) / F.col("_h"), 2) / 2
                 ),
             )
         ).alias("point", "k")

@@ -9,6 +9,10 @@ PLAN_MODULES = [
     "quarry.plans.employees",
     "quarry.plans.survey",
     "quarry.plans.books",
+    "quarry.plans.store",
+    "quarry.plans.insurance",
+    "quarry.plans.vehicles",
+    "quarry.plans.heart",
 ]
 
 
