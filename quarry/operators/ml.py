@@ -1,16 +1,24 @@
 """Feature preparation and classification.
 
 * ``standardize`` -- z-scores from one aggregation (population deviation).
-* ``seeded_split`` -- an exact-size, seeded split by hash rank.
+* ``seeded_split`` -- a seeded split with an exact number of test rows.
 * ``logistic_fit`` -- L2-penalised logistic regression with MLlib.
-* ``knn_predict`` -- exact k-nearest-neighbour votes without all pairs.
+* ``knn_neighbours`` / ``knn_vote`` -- exact k-nearest neighbours found
+  through a grid of cells instead of all pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+import math
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.stats import kth_smallest
+from quarry.session import checkpoint_dir
+
 
 def standardize_stats(df: DataFrame, features: list[str]) -> DataFrame:
     """One row: mean and population deviation (0 replaced by 1) of each feature."""
@@ -24,12 +32,214 @@ def standardize_stats(df: DataFrame, features: list[str]) -> DataFrame:
 
 def standardize(df: DataFrame, features: list[str], keep: list[str] | None = None, stats: DataFrame | None = None) -> DataFrame:
     """Replace each feature by its z-score; ``stats`` may come from another
-    frame (fit on training rows, apply to all)."""
+    frame (fit on training rows, apply to all).  The statistics are one row
+    (two numbers per feature), fetched once and applied as literals."""
     keep = keep or []
-    st = stats if stats is not None else standardize_stats(df, features)
+    st = (stats if stats is not None else standardize_stats(df, features)).first()
     cols = []
     for c in features:
-        mean = st.select(f"{c}__mean").scalar()
-        sd = st.select(f"{c}__sd").scalar()
-        cols.append(((F.col(c).cast("double") - mean) / sd).alias(c))
+        mean, sd = st[f"{c}__mean"], st[f"{c}__sd"]
+        cols.append(((F.col(c).cast("double") - F.lit(mean)) / F.lit(sd)).alias(c))
     return df.select(*keep, *cols)
+
+
+def split_key(key: str, seed: int) -> Column:
+    """A seeded pseudo-random 60-bit integer per row: the first 15 hex digits
+    of ``md5('<seed>:<key>')``."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
+
+
+def seeded_split(df: DataFrame, key: str, test_fraction: float, seed: int = 42) -> DataFrame:
+    """Add ``split``: the ``ceil(test_fraction * n)`` rows with the smallest
+    seeded hash (ties by ``key``) are 'test', the rest 'train'.
+
+    The cut value is found by exact selection, without sorting the table.
+    The result is checkpointed, so the split is computed once and every
+    later use (fit, scoring) sees the same rows.
+    """
+    checkpoint_dir(df.sparkSession)
+    h = df.withColumn("_h", split_key(key, seed)).checkpoint()
+    n = h.count()
+    m = math.ceil(test_fraction * n)
+    if m <= 0:
+        return h.withColumn("split", F.lit("train")).drop("_h")
+    cut = kth_smallest(h, "_h", F.lit(m), test_fraction).first()["value"]
+    below = h.where(F.col("_h") < cut).count()
+    # Rows sharing the cut value (hash collisions: almost always one row) are
+    # taken by key until the test set has exactly m rows.
+    tied = h.where(F.col("_h") == cut).agg(F.sort_array(F.collect_list(key)).alias("k")).first()["k"]
+    last_key = tied[m - below - 1]
+    is_test = (F.col("_h") < F.lit(cut)) | ((F.col("_h") == F.lit(cut)) & (F.col(key) <= F.lit(last_key)))
+    return h.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("_h")
+
+
+def logistic_fit(df: DataFrame, features: list[str], label: str, C: float = 1.0, max_iter: int = 1000):
+    """Fit ``min 0.5 |w|^2 / C + sum log(1 + exp(-y (w.x + b)))`` on raw features.
+
+    MLlib minimises the mean loss plus ``regParam / 2 |w|^2``, so
+    ``regParam = 1 / (C n)`` gives this objective; the intercept is not
+    penalised and features are used as given.  Returns the fitted model.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    data = VectorAssembler(inputCols=features, outputCol="features").transform(df).select(
+        "features", F.col(label).cast("double").alias("label")
+    )
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    n = data.count()
+    lr = LogisticRegression(
+        regParam=1.0 / (C * n), elasticNetParam=0.0, standardization=False, fitIntercept=True,
+        maxIter=max_iter, tol=1e-12, family="binomial",
+    )
+    model = lr.fit(data)
+    data.unpersist()
+    return model
+
+
+def logistic_weights(model, features: list[str]) -> DataFrame:
+    """``term, weight`` rows: one per feature and the intercept."""
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    rows = [(f, float(w)) for f, w in zip(features, model.coefficients.toArray())]
+    rows.append(("intercept", float(model.intercept)))
+    return spark.createDataFrame(rows, "term string, weight double")
+
+
+def logistic_predict(model, df: DataFrame, features: list[str]) -> DataFrame:
+    """Add ``probability1`` and ``predicted`` (1 when the probability exceeds 0.5)."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    data = VectorAssembler(inputCols=features, outputCol="features").transform(df)
+    out = model.transform(data)
+    p1 = vector_to_array("probability")[1]
+    return out.withColumn("probability1", p1).withColumn(
+        "predicted", F.when(F.col("probability1") > 0.5, 1).otherwise(0)
+    ).drop("features", "rawPrediction", "probability", "prediction")
+
+
+# Exact k-nearest neighbours.
+#
+# Points are placed in cells of width ``c`` on every axis.  All points within
+# L-infinity distance ``c`` of a query lie in the 3^d cells around its own,
+# and Manhattan and Euclidean distances are never below L-infinity, so when
+# the k-th nearest candidate from those cells is at distance <= c, the
+# candidates contain every point that can be among the k nearest (ties
+# included).  Queries not yet certain are retried with cells twice as wide.
+# Identical training points beyond the k with the smallest keys can never be
+# chosen, so they are dropped first; a heavy cluster of copies therefore
+# costs at most k candidates per query.
+
+
+def _distance(metric: str, features: list[str]) -> Column:
+    diffs = [F.col(f"q_{f}") - F.col(f"t_{f}") for f in features]
+    if metric == "manhattan":
+        d = sum((F.abs(x) for x in diffs), F.lit(0.0))
+    elif metric == "euclidean":
+        d = F.sqrt(sum((x * x for x in diffs), F.lit(0.0)))
+    else:
+        raise ValueError(metric)
+    # Rounded so that distances equal in exact arithmetic compare equal.
+    return F.round(d, 9)
+
+
+def knn_neighbours(
+    train: DataFrame,
+    queries: DataFrame,
+    features: list[str],
+    key: str,
+    k: int,
+    metric: str = "manhattan",
+    cell: float | None = None,
+    group: str | None = None,
+) -> DataFrame:
+    """The k nearest training rows of every query, exactly.
+
+    ``train`` has ``key``, the features and any payload columns (prefixed
+    ``t_`` in the output); ``queries`` has ``key`` and the features.  With
+    ``group``, a query only sees training rows of a different group value
+    (cross-validation folds).  Ties in distance go to the smaller training
+    key.  Returns ``q_<key>, t_<key>, t_<payload>..., distance, nn_rank``.
+
+    Each round's result is checkpointed to the session's checkpoint folder,
+    which cuts the lineage of the retry loop and survives executor loss.
+    """
+    checkpoint_dir(train.sparkSession)
+    payload = [c for c in train.columns if c not in features and c != key and c != group]
+    d = len(features)
+    tr = train.select(
+        F.col(key).alias(f"t_{key}"), *[F.col(f).cast("double").alias(f"t_{f}") for f in features],
+        *[F.col(p).alias(f"t_{p}") for p in payload],
+        *([F.col(group).alias("t__g")] if group else []),
+    )
+    # Copies of one training point beyond its k smallest keys never win.
+    loc = [f"t_{f}" for f in features] + (["t__g"] if group else [])
+    tr = tr.withColumn("_cr", F.row_number().over(Window.partitionBy(*loc).orderBy(f"t_{key}"))).where(
+        F.col("_cr") <= k
+    ).drop("_cr").checkpoint()
+    q = queries.select(
+        F.col(key).alias(f"q_{key}"), *[F.col(f).cast("double").alias(f"q_{f}") for f in features],
+        *([F.col(group).alias("q__g")] if group else []),
+    ).checkpoint()
+    # Once a cell is as wide as the data's extent on every axis, the 3^d cells
+    # around any query hold every training point, so every query is settled.
+    ext = tr.agg(*[F.min(f"t_{f}").alias(f"a{i}") for i, f in enumerate(features)],
+                 *[F.max(f"t_{f}").alias(f"b{i}") for i, f in enumerate(features)]).first()
+    qext = q.agg(*[F.min(f"q_{f}").alias(f"a{i}") for i, f in enumerate(features)],
+                 *[F.max(f"q_{f}").alias(f"b{i}") for i, f in enumerate(features)]).first()
+    span = 0.0
+    for i in range(d):
+        lo = [x for x in (ext[f"a{i}"], qext[f"a{i}"]) if x is not None]
+        hi = [x for x in (ext[f"b{i}"], qext[f"b{i}"]) if x is not None]
+        if lo and hi:
+            span = max(span, max(hi) - min(lo))
+    if cell is None:
+        n = tr.count()
+        cell = 6.0 * (max(k, 1) / max(n, 1)) ** (1.0 / d)
+    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=d)]
+    offset_arr = F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])
+    cols = [f"q_{key}", f"t_{key}", *[f"t_{p}" for p in payload], "distance", "nn_rank"]
+    results = []
+    pending = q
+    width = cell
+    while not pending.isEmpty():
+        settles_all = width > span
+        tcell = tr.withColumn("_cell", F.array(*[F.floor(F.col(f"t_{f}") / width).cast("long") for f in features]))
+        qcell = pending.withColumn(
+            "_home", F.array(*[F.floor(F.col(f"q_{f}") / width).cast("long") for f in features])
+        ).select(
+            "*",
+            F.explode(F.transform(offset_arr, lambda o: F.zip_with(F.col("_home"), o, lambda a, b: a + b))).alias("_cell"),
+        )
+        cand = qcell.join(tcell, "_cell")
+        if group:
+            cand = cand.where(F.col("q__g") != F.col("t__g"))
+        cand = cand.withColumn("distance", _distance(metric, features))
+        w = Window.partitionBy(f"q_{key}").orderBy("distance", f"t_{key}")
+        top = cand.withColumn("nn_rank", F.row_number().over(w)).where(F.col("nn_rank") <= k).select(*cols).checkpoint()
+        stat = top.groupBy(f"q_{key}").agg(F.count("*").alias("_found"), F.max("distance").alias("_kth"))
+        done = stat.where(F.lit(settles_all) | ((F.col("_found") >= k) & (F.col("_kth") <= width))).select(f"q_{key}")
+        results.append(top.join(done, f"q_{key}", "left_semi"))
+        if settles_all:
+            break
+        # Queries with no candidate at all are not in ``stat``; they stay pending.
+        pending = pending.join(done, f"q_{key}", "left_anti").checkpoint()
+        width *= 2.0
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def knn_vote(neighbours: DataFrame, key: str, label: str, k: int | None = None) -> DataFrame:
+    """Majority label among the first k neighbours (all when ``k`` is None);
+    equal votes go to the alphabetically first label."""
+    nb = neighbours if k is None else neighbours.where(F.col("nn_rank") <= k)
+    votes = nb.groupBy(f"q_{key}", f"t_{label}").agg(F.count("*").alias("_votes"))
+    best = votes.groupBy(f"q_{key}").agg(
+        F.min_by(F.col(f"t_{label}"), F.struct(-F.col("_votes"), F.col(f"t_{label}"))).alias("predicted")
+    )
+    return best.withColumnRenamed(f"q_{key}", key)

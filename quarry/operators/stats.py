@@ -12,6 +12,8 @@ exact in-memory ``percentile`` aggregate instead.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,47 @@ def _values(df: DataFrame, value: str, by: list[str]) -> DataFrame:
     return df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
 
 
+def values_at_ranks(vals: DataFrame, targets: DataFrame, by: list[str], ranks: list[str]) -> DataFrame:
+    """Exact order statistics of ``_v`` per group.
+
+    ``vals`` has ``by..., _v`` (non-null doubles or integers).  ``targets`` has
+    ``by..., _t`` (a target id), ``_lo``, ``_hi`` (a value bracket expected to
+    contain the wanted ranks) and one 1-based rank column per name in
+    ``ranks``.  Returns ``by..., _t`` and, per rank column ``r``, ``r + "_v"``:
+    the value at that rank.  Values below the bracket are only counted; the
+    distinct values inside it are counted per value and ranked with a
+    running sum, so no group is gathered whole.  A target whose bracket
+    misses a rank is answered again with its group's full range.
+    """
+    tkeys = by + ["_t"]
+
+    def attempt(tg: DataFrame) -> DataFrame:
+        joined = null_safe_join(vals, tg.select(*tkeys, "_lo", "_hi"), by)
+        below = joined.groupBy(*tkeys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+        inside = (
+            joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+            .groupBy(*tkeys, "_v")
+            .agg(F.count("*").alias("_c"))
+        )
+        w = Window.partitionBy(*tkeys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+        cand = inside.withColumn("_cum", F.sum("_c").over(w))
+        cand = null_safe_join(cand, below, tkeys)
+        cand = null_safe_join(cand, tg.select(*tkeys, *ranks), tkeys)
+        start = F.col("_below") + F.col("_cum") - F.col("_c")
+        end = F.col("_below") + F.col("_cum")
+        picked = cand.groupBy(*tkeys).agg(
+            *[F.max(F.when((start < F.col(r)) & (F.col(r) <= end), F.col("_v"))).alias(f"{r}_v") for r in ranks]
+        )
+        return null_safe_join(tg.select(*tkeys), picked, tkeys, "left")
+
+    first = attempt(targets)
+    ok = reduce(lambda a, b: a & b, [F.col(f"{r}_v").isNotNull() for r in ranks])
+    missed = null_safe_join(targets, first.where(~ok).select(*tkeys), tkeys, "left_semi") if by else \
+        targets.join(first.where(~ok).select("_t"), "_t", "left_semi")
+    wide = missed.withColumn("_lo", F.lit(float("-inf"))).withColumn("_hi", F.lit(float("inf")))
+    return first.where(ok).unionByName(attempt(wide))
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -52,70 +95,52 @@ def exact_quantiles(
     targets = approx.select(
         *by,
         "_n",
-        F.explode(
+        F.inline(
             F.array(
                 *[
                     F.struct(
-                        F.lit(float(p)).alias("_p"),
+                        F.lit(float(p)).alias("_t"),
                         F.col("_apx")[2 * i].alias("_lo"),
                         F.col("_apx")[2 * i + 1].alias("_hi"),
                     )
                     for i, p in enumerate(probs)
                 ]
             )
-        ).alias("_t"),
-    ).select(*by, "_n", "_t.*")
-    pos = F.col("_p") * (F.col("_n") - 1)
+        ),
+    )
+    pos = F.col("_t") * (F.col("_n") - 1)
     targets = (
         targets.withColumn("_r1", F.floor(pos).cast("bigint") + 1)
         .withColumn("_r2", F.least(F.col("_r1") + 1, F.col("_n")))
         .withColumn("_frac", pos - F.floor(pos))
     )
-
-    # One copy of each value per wanted probability: a factor of len(probs).
-    joined = null_safe_join(vals, targets.select(*by, "_p", "_lo", "_hi"), by)
-    tkeys = by + ["_p"]
-    below = joined.groupBy(*tkeys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    inside = (
-        joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        .groupBy(*tkeys, "_v")
-        .agg(F.count("*").alias("_c"))
-    )
-    w = Window.partitionBy(*tkeys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    cand = inside.withColumn("_cum", F.sum("_c").over(w))
-    cand = null_safe_join(cand, below, tkeys)
-    cand = null_safe_join(cand, targets.select(*tkeys, "_r1", "_r2"), tkeys)
-    start = F.col("_below") + F.col("_cum") - F.col("_c")
-    end = F.col("_below") + F.col("_cum")
-    picked = cand.groupBy(*tkeys).agg(
-        F.max(F.when((start < F.col("_r1")) & (F.col("_r1") <= end), F.col("_v"))).alias("_v1"),
-        F.max(F.when((start < F.col("_r2")) & (F.col("_r2") <= end), F.col("_v"))).alias("_v2"),
+    picked = values_at_ranks(vals, targets, by, ["_r1", "_r2"])
+    picked = null_safe_join(picked, targets.select(*by, "_t", "_frac"), by + ["_t"])
+    out = picked.select(
+        *by,
+        F.col("_t").alias("p"),
+        (F.col("_r1_v") + F.col("_frac") * (F.col("_r2_v") - F.col("_r1_v"))).alias("quantile"),
     )
-    picked = null_safe_join(targets.select(*tkeys, "_frac"), picked, tkeys, "left")
-    ok = F.col("_v1").isNotNull() & F.col("_v2").isNotNull()
-    exact = picked.where(ok).select(
-        *tkeys, (F.col("_v1") + F.col("_frac") * (F.col("_v2") - F.col("_v1"))).alias("quantile")
+    return out.drop("_all") if not user_by else out
+
+
+def kth_smallest(vals: DataFrame, value: str, k: Column, fraction: float, accuracy: int = 10000) -> DataFrame:
+    """One row ``value``: the exact k-th smallest (1-based) of a non-null
+    orderable column over the whole frame.
+
+    ``fraction`` is the expected ``k / n``; it places the sketch bracket, and
+    a wrong guess only costs a second pass over the full range.
+    """
+    v = vals.select(F.col(value).alias("_v"), F.lit(1).alias("_all")).where(F.col("_v").isNotNull())
+    eps = 3.0 / accuracy
+    approx = v.groupBy("_all").agg(
+        F.percentile_approx("_v", [max(0.0, fraction - eps), min(1.0, fraction + eps)], accuracy).alias("_apx")
     )
-    # Groups whose bracket missed a rank: exact in-memory percentile, only for them.
-    missed = picked.where(~ok).select(*by).distinct()
-    fallback = (
-        null_safe_join(vals, missed, by)
-        .groupBy(*by)
-        .agg(F.percentile("_v", [float(p) for p in probs]).alias("_q"))
-        .select(
-            *by,
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(F.lit(float(p)).alias("_p"), F.col("_q")[i].alias("quantile"))
-                        for i, p in enumerate(probs)
-                    ]
-                )
-            ),
-        )
+    targets = approx.select(
+        "_all", F.lit(0.0).alias("_t"), F.col("_apx")[0].alias("_lo"), F.col("_apx")[1].alias("_hi"),
+        k.cast("bigint").alias("_k"),
     )
-    out = exact.unionByName(fallback).withColumnRenamed("_p", "p")
-    return out.drop("_all") if not user_by else out
+    return values_at_ranks(v, targets, ["_all"], ["_k"]).select(F.col("_k_v").alias("value"))
 
 
 def quantile_table(

@@ -301,3 +301,100 @@ def books_outliers(spark, base):
 
 def books_outlier_comparison(spark, base):
     return outlier_comparison(_b(spark, base))
+
+
+# Genre classification by nearest neighbours.
+
+KNN_FEATURES = ["user_rating", "reviews", "price", "year"]
+
+
+def _knn_frame(b: DataFrame, test_fraction: float, seed: int, fit_on: str = "all") -> DataFrame:
+    """Complete rows, split and z-scored.  ``fit_on="train"`` fits the
+    scaling on training rows only."""
+    from quarry.operators.ml import seeded_split, standardize, standardize_stats
+
+    rows = b.dropna(subset=["genre", *KNN_FEATURES]).select("row_id", "genre", *KNN_FEATURES)
+    split = seeded_split(rows, "row_id", test_fraction, seed)
+    fit_rows = split.where(F.col("split") == "train") if fit_on == "train" else split
+    stats = standardize_stats(fit_rows, KNN_FEATURES)
+    return standardize(split, KNN_FEATURES, keep=["row_id", "genre", "split"], stats=stats)
+
+
+def genre_knn(
+    b: DataFrame, k: int = 5, metric: str = "manhattan", test_fraction: float = 0.3, seed: int = 42, fit_on: str = "all"
+) -> DataFrame:
+    """Predict genre from the k nearest training rows; one row per used row."""
+    from quarry.operators.ml import knn_neighbours, knn_vote
+
+    z = _knn_frame(b, test_fraction, seed, fit_on)
+    train = z.where(F.col("split") == "train").select("row_id", *KNN_FEATURES, "genre")
+    nb = knn_neighbours(train, z.select("row_id", *KNN_FEATURES), KNN_FEATURES, "row_id", k, metric)
+    pred = knn_vote(nb, "row_id", "genre")
+    return z.select("row_id", "split", "genre").join(pred, "row_id", "left")
+
+
+def genre_tuning(
+    b: DataFrame,
+    ks=tuple(range(3, 16, 2)),
+    metrics=("manhattan", "euclidean"),
+    folds: int = 5,
+    test_fraction: float = 0.3,
+    seed: int = 42,
+) -> DataFrame:
+    """Cross-validated accuracy of every (metric, k) on the training rows,
+    the best pair (ties: Manhattan first, then smaller k), and its train and
+    test accuracy after a refit on all training rows.
+
+    Folds come from a second seeded hash.  The max(ks) nearest rows from
+    other folds are found once per metric; every smaller k is a prefix.
+    """
+    from quarry.operators.ml import knn_neighbours, split_key
+
+    spark = b.sparkSession
+    z = _knn_frame(b, test_fraction, seed)
+    train = z.where(F.col("split") == "train").withColumn("fold", F.pmod(split_key("row_id", seed + 1), F.lit(folds)))
+    kmax = max(ks)
+    k_table = spark.createDataFrame([(int(k),) for k in ks], "k int")
+    truth = train.select(F.col("row_id").alias("q_row_id"), F.col("genre").alias("_truth"), "fold")
+    scores = []
+    for metric in metrics:
+        nb = knn_neighbours(
+            train.select("row_id", *KNN_FEATURES, "genre", "fold"), train.select("row_id", *KNN_FEATURES, "fold"),
+            KNN_FEATURES, "row_id", kmax, metric, group="fold",
+        )
+        votes = nb.join(F.broadcast(k_table), F.col("nn_rank") <= F.col("k")).groupBy("q_row_id", "k", "t_genre").agg(
+            F.count("*").alias("_votes")
+        )
+        pred = votes.groupBy("q_row_id", "k").agg(
+            F.min_by(F.col("t_genre"), F.struct(-F.col("_votes"), F.col("t_genre"))).alias("_pred")
+        )
+        acc = pred.join(truth, "q_row_id").groupBy("k", "fold").agg(
+            F.avg((F.col("_pred") == F.col("_truth")).cast("double")).alias("_acc")
+        )
+        scores.append(acc.groupBy("k").agg(F.avg("_acc").alias("cv_accuracy")).withColumn("metric", F.lit(metric)))
+    table = scores[0]
+    for s in scores[1:]:
+        table = table.unionByName(s)
+    # Fourteen scores: small and final, so the lineage is cut here.
+    table = table.select("metric", F.col("k").cast("int"), "cv_accuracy").checkpoint()
+    order = [F.col("cv_accuracy").desc(), F.when(F.col("metric") == "manhattan", 0).otherwise(1), F.col("k")]
+    best = table.orderBy(*order).first()
+    refit = genre_knn(b, best["k"], best["metric"], test_fraction, seed)
+    acc = {
+        r["split"]: r["a"]
+        for r in refit.groupBy("split").agg(F.avg((F.col("predicted") == F.col("genre")).cast("double")).alias("a")).collect()
+    }
+    is_best = (F.col("metric") == best["metric"]) & (F.col("k") == best["k"])
+    return table.select(
+        "metric", "k", "cv_accuracy", is_best.alias("is_best"),
+        F.when(is_best, F.lit(acc.get("train"))).alias("train_accuracy"),
+        F.when(is_best, F.lit(acc.get("test"))).alias("test_accuracy"),
+    )
+
+
+def books_genre_knn(spark, base):
+    return genre_knn(_b(spark, base)).select("row_id", "split", "genre", "predicted")
+
+
+def books_genre_tuning(spark, base):
+    return genre_tuning(_b(spark, base))

@@ -167,3 +167,40 @@ def heart_pairs(spark, base):
 
 def heart_scaled_features(spark, base):
     return scaled_features(_d(spark, base))
+
+
+# Logistic classifier of the diagnosis.
+
+
+def model_rows(d: DataFrame) -> DataFrame:
+    """Rows with the target and all thirteen features present."""
+    return d.dropna(subset=FEATURES + ["target"]).withColumn("_y", (F.col("target") == 1).cast("int"))
+
+
+def logistic_weights(d: DataFrame, C: float = 1.0) -> DataFrame:
+    from quarry.operators import ml
+
+    model = ml.logistic_fit(model_rows(d), FEATURES, "_y", C)
+    return ml.logistic_weights(model, FEATURES)
+
+
+def classifier(d: DataFrame, test_fraction: float = 0.2, seed: int = 42, scale: bool = False, C: float = 1.0) -> DataFrame:
+    """Fit on the training split and predict every row.  With ``scale`` the
+    features are standardised with training statistics first."""
+    from quarry.operators import ml
+
+    rows = ml.seeded_split(model_rows(d), "row_id", test_fraction, seed)
+    if scale:
+        stats = ml.standardize_stats(rows.where(F.col("split") == "train"), FEATURES)
+        rows = ml.standardize(rows, FEATURES, keep=["row_id", "split", "target", "_y"], stats=stats)
+    model = ml.logistic_fit(rows.where(F.col("split") == "train"), FEATURES, "_y", C)
+    pred = ml.logistic_predict(model, rows, FEATURES)
+    return pred.select("row_id", "split", "target", F.col("predicted").cast("int"))
+
+
+def heart_logistic_weights(spark, base):
+    return logistic_weights(_d(spark, base))
+
+
+def heart_classifier(spark, base):
+    return classifier(_d(spark, base))

@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -25,6 +26,7 @@ def build_session(
     app_name: str = "quarry",
     shuffle_partitions: int = 8,
     conf: dict[str, str] | None = None,
+    driver_memory: str = "8g",
 ) -> SparkSession:
     """Create (or reuse) a session with the library's defaults.
 
@@ -34,6 +36,9 @@ def build_session(
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(DEFAULT_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # In local mode the driver JVM also runs every task.
+        settings["spark.driver.memory"] = driver_memory
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)

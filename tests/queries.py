@@ -13,6 +13,7 @@ PLAN_MODULES = [
     "quarry.plans.insurance",
     "quarry.plans.vehicles",
     "quarry.plans.heart",
+    "quarry.plans.quality",
 ]
 
 
