@@ -28,3 +28,60 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str | Column]) ->
 def current_sales(purchases: DataFrame) -> DataFrame:
     """The current version of every sale in a raw purchases feed."""
     return latest_per_key(purchases, ["sale_id"], SALE_VERSION_ORDER)
+
+
+# Versioned keyed tables.
+#
+# A table is a folder of immutable snapshots ``v=<n>``; a snapshot counts
+# only once Spark's commit marker is written, so a stopped write is never
+# read.  Merging a batch writes the next snapshot from the previous one and
+# the batch, keeping the winning version of every key.  Because the winner is
+# a pure function of all versions seen, a batch applied twice, applied in
+# pieces, or re-applied after a stop leaves the same table.
+
+
+def snapshot_path(table: str, version: int) -> str:
+    return f"{table.rstrip('/')}/v={version:09d}"
+
+
+def committed_versions(spark, table: str) -> list[int]:
+    from quarry.sources.files import committed, list_names
+
+    out = []
+    for name in list_names(spark, table):
+        if name.startswith("v=") and committed(spark, f"{table.rstrip('/')}/{name}"):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def read_snapshot(spark, table: str, schema, version: int | None = None) -> DataFrame:
+    """The given (default: latest committed) snapshot, or an empty frame."""
+    versions = committed_versions(spark, table)
+    if version is None:
+        version = versions[-1] if versions else None
+    if version is None or version not in versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(snapshot_path(table, version))
+
+
+def merge_into(spark, table: str, batch: DataFrame, keys: list[str], order: list, version: int | None = None) -> int:
+    """Merge ``batch`` into the keyed table and return the new version.
+
+    With an explicit ``version`` (a batch id), a version already committed is
+    left as it is, which makes replays of the same batch no-ops.
+    """
+    versions = committed_versions(spark, table)
+    if version is not None and version in versions:
+        return version
+    previous = [v for v in versions if version is None or v < version]
+    base = read_snapshot(spark, table, batch.schema, previous[-1]) if previous else None
+    target = version if version is not None else (versions[-1] + 1 if versions else 0)
+    rows = batch if base is None else base.unionByName(batch)
+    merged = latest_per_key(rows, keys, order)
+    merged.write.mode("overwrite").parquet(snapshot_path(table, target))
+    return target
+
+
+def merge_sales(spark, table: str, batch: DataFrame, version: int | None = None) -> int:
+    """Merge a purchases batch into the current-sales table (one row per sale)."""
+    return merge_into(spark, table, batch, ["sale_id"], SALE_VERSION_ORDER, version)

@@ -14,6 +14,7 @@ PLAN_MODULES = [
     "quarry.plans.vehicles",
     "quarry.plans.heart",
     "quarry.plans.quality",
+    "quarry.plans.feed",
 ]
 
 
