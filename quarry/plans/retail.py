@@ -29,6 +29,11 @@ def customer_cities(shoppers: DataFrame, cities: DataFrame) -> DataFrame:
     return shoppers.select("customer_id", "city_id").where(F.col("city_id").isNotNull()).join(dims, "city_id")
 
 
+def _current(purchases: DataFrame, current: bool) -> DataFrame:
+    """The current sales: ``purchases`` itself when it is already merged."""
+    return purchases if current else current_sales(purchases)
+
+
 def _per_customer(sales: DataFrame, *keys) -> DataFrame:
     return sales.where(F.col("customer_id").isNotNull()).groupBy("customer_id", *keys).agg(
         F.sum("total").alias("revenue"), F.count("*").alias("n_sales")
@@ -46,20 +51,20 @@ def consumer_estimate(cities: DataFrame) -> DataFrame:
     )
 
 
-def quarter_revenue(purchases, shoppers, cities, year: int = 2023, quarter: int = 4) -> DataFrame:
+def quarter_revenue(purchases, shoppers, cities, year: int = 2023, quarter: int = 4, current: bool = False) -> DataFrame:
     """Revenue per city name from sales dated in one calendar quarter."""
     start = dt.date(year, 3 * quarter - 2, 1)
     end = dt.date(year + (quarter == 4), (3 * quarter) % 12 + 1, 1)
-    sales = current_sales(purchases).where((F.col("sale_date") >= F.lit(start)) & (F.col("sale_date") < F.lit(end)))
+    sales = _current(purchases, current).where((F.col("sale_date") >= F.lit(start)) & (F.col("sale_date") < F.lit(end)))
     per_customer = _per_customer(sales)
     joined = per_customer.join(customer_cities(shoppers, cities), "customer_id")
     return joined.groupBy("city_name").agg(F.sum("revenue").cast("bigint").alias("total_revenue"))
 
 
-def product_orders(purchases: DataFrame, products: DataFrame) -> DataFrame:
+def product_orders(purchases: DataFrame, products: DataFrame, current: bool = False) -> DataFrame:
     """Number of current sales per product name (0 when unsold)."""
     counts = (
-        current_sales(purchases).where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count("*").alias("n"))
+        _current(purchases, current).where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count("*").alias("n"))
     )
     names = products.select("product_id", "product_name")
     return names.join(counts, "product_id", "left").groupBy("product_name").agg(
@@ -67,9 +72,9 @@ def product_orders(purchases: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def city_totals(purchases, shoppers, cities) -> DataFrame:
+def city_totals(purchases, shoppers, cities, current: bool = False) -> DataFrame:
     """Per city name: revenue, distinct buyers and number of joined sales."""
-    per_customer = _per_customer(current_sales(purchases))
+    per_customer = _per_customer(_current(purchases, current))
     joined = per_customer.join(customer_cities(shoppers, cities), "customer_id")
     # Each customer belongs to one city, so buyers per city are its customer rows.
     return joined.groupBy("city_name").agg(
@@ -79,9 +84,9 @@ def city_totals(purchases, shoppers, cities) -> DataFrame:
     )
 
 
-def city_average(purchases, shoppers, cities, per: str = "sale") -> DataFrame:
+def city_average(purchases, shoppers, cities, per: str = "sale", current: bool = False) -> DataFrame:
     """Revenue, buyers and revenue per sale (``per="customer"``: per buyer)."""
-    t = city_totals(purchases, shoppers, cities)
+    t = city_totals(purchases, shoppers, cities, current)
     den = F.col("n_sales") if per == "sale" else F.col("n_customers")
     return t.select(
         "city_name", "total_revenue", "n_customers",
@@ -101,9 +106,9 @@ def city_reach(shoppers: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def top_products(purchases, products, shoppers, cities, k: int = 3) -> DataFrame:
+def top_products(purchases, products, shoppers, cities, k: int = 3, current: bool = False) -> DataFrame:
     """Products with dense rank 1..k by number of sales in each city name."""
-    sales = current_sales(purchases).where(F.col("product_id").isNotNull())
+    sales = _current(purchases, current).where(F.col("product_id").isNotNull())
     per_customer = _per_customer(sales, "product_id")
     names = broadcast_if_small(products.select("product_id", "product_name"))
     joined = per_customer.join(names, "product_id").join(customer_cities(shoppers, cities), "customer_id")
@@ -112,11 +117,11 @@ def top_products(purchases, products, shoppers, cities, k: int = 3) -> DataFrame
     return ranked.select("city_name", "product_name", "n_sales", F.col("ranking").cast("int"))
 
 
-def range_buyers(purchases, shoppers, cities, product_ids=range(1, 15)) -> DataFrame:
+def range_buyers(purchases, shoppers, cities, product_ids=range(1, 15), current: bool = False) -> DataFrame:
     """Distinct buyers of the given products per city name."""
     ids = [int(i) for i in product_ids]
     buyers = (
-        current_sales(purchases)
+        _current(purchases, current)
         .where(F.col("product_id").isin(ids) & F.col("customer_id").isNotNull())
         .select("customer_id")
         .distinct()
@@ -125,10 +130,10 @@ def range_buyers(purchases, shoppers, cities, product_ids=range(1, 15)) -> DataF
     return joined.groupBy("city_name").agg(F.count("*").cast("bigint").alias("n_buyers"))
 
 
-def monthly_growth(purchases, shoppers, cities) -> DataFrame:
+def monthly_growth(purchases, shoppers, cities, current: bool = False) -> DataFrame:
     """Monthly revenue per city name, the previous observed month's revenue
     and the growth in percent; each city's first month is dropped."""
-    sales = current_sales(purchases).withColumns(
+    sales = _current(purchases, current).withColumns(
         {"year": F.year("sale_date"), "month": F.month("sale_date")}
     )
     per_customer = _per_customer(sales, "year", "month")
@@ -144,12 +149,12 @@ def monthly_growth(purchases, shoppers, cities) -> DataFrame:
     )
 
 
-def market_potential(purchases, shoppers, cities, limit: int | None = None) -> DataFrame:
+def market_potential(purchases, shoppers, cities, limit: int | None = None, current: bool = False) -> DataFrame:
     """Per city: revenue, rent, buyers, consumers, revenue and rent per buyer.
 
     ``limit`` keeps only the cities with the highest revenue.
     """
-    t = city_totals(purchases, shoppers, cities)
+    t = city_totals(purchases, shoppers, cities, current)
     out = cities.join(t, "city_name").select(
         "city_id", "city_name", "total_revenue", F.col("estimated_rent").alias("total_rent"), "n_customers",
         consumers_millions("population", 3).alias("consumers_millions"),
@@ -163,9 +168,9 @@ def market_potential(purchases, shoppers, cities, limit: int | None = None) -> D
     return out
 
 
-def top_market_cities(purchases, shoppers, cities, k: int = 3) -> DataFrame:
+def top_market_cities(purchases, shoppers, cities, k: int = 3, current: bool = False) -> DataFrame:
     """The k city names with the highest revenue, with buyers and revenue per buyer."""
-    t = city_totals(purchases, shoppers, cities)
+    t = city_totals(purchases, shoppers, cities, current)
     return (
         t.select(
             "city_name", "total_revenue", "n_customers",
@@ -190,10 +195,10 @@ def approx_buyers(purchases: DataFrame, shoppers: DataFrame, rsd: float = 0.01)
     )
 
 
-def quarantine(purchases: DataFrame, products: DataFrame, shoppers: DataFrame) -> DataFrame:
+def quarantine(purchases: DataFrame, products: DataFrame, shoppers: DataFrame, current: bool = False) -> DataFrame:
     """Current sales whose product or customer is null or unknown, with the
     first failing check as ``reason``; plus a ``passed`` flag for the rest."""
-    sales = current_sales(purchases)
+    sales = _current(purchases, current)
     prod = broadcast_if_small(products.select(F.col("product_id").alias("_pid")).distinct())
     cust = shoppers.select(F.col("customer_id").alias("_cid")).distinct()
     flagged = (
@@ -209,8 +214,8 @@ def quarantine(purchases: DataFrame, products: DataFrame, shoppers: DataFrame) -
     return flagged.withColumn("reason", reason).drop("_pid", "_pk", "_cid", "_ck")
 
 
-def quarantined_sales(purchases, products, shoppers) -> DataFrame:
-    q = quarantine(purchases, products, shoppers)
+def quarantined_sales(purchases, products, shoppers, current: bool = False) -> DataFrame:
+    q = quarantine(purchases, products, shoppers, current)
     return q.where(F.col("reason").isNotNull()).select("sale_id", "product_id", "customer_id", "reason")
 
 

@@ -1,0 +1,142 @@
+"""Ingest a folder of spreadsheet workbooks (.xlsx) as one typed table.
+
+Spark has no spreadsheet source, and a workbook is a zip archive that cannot
+be split, so the files are listed with the ``binaryFile`` source and each
+task parses whole workbooks with the standard library (``zipfile`` and
+``xml.etree``) inside ``mapInPandas``.  Parallelism is across files.  The
+first sheet is read; its first row names the columns, which are matched to
+the requested schema by name.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import re
+import zipfile
+import xml.etree.ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+NS = {
+    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+    "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
+}
+EXCEL_EPOCH = dt.date(1899, 12, 30)
+
+
+def _column_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _first_sheet_path(zf: zipfile.ZipFile) -> str:
+    wb = ET.fromstring(zf.read("xl/workbook.xml"))
+    sheet = wb.find("m:sheets/m:sheet", NS)
+    rid = sheet.get(f"{{{NS['r']}}}id")
+    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+    for rel in rels.findall("rel:Relationship", NS):
+        if rel.get("Id") == rid:
+            target = rel.get("Target").lstrip("/")
+            return target if target.startswith("xl/") else f"xl/{target}"
+    raise ValueError("workbook has no first sheet")
+
+
+def sheet_rows(content: bytes) -> list[list]:
+    """Cell values of the first sheet, row by row (None for empty cells)."""
+    zf = zipfile.ZipFile(io.BytesIO(content))
+    shared: list[str] = []
+    if "xl/sharedStrings.xml" in zf.namelist():
+        sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
+        for si in sst.findall("m:si", NS):
+            shared.append("".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")))
+    sheet = ET.fromstring(zf.read(_first_sheet_path(zf)))
+    rows = []
+    for row in sheet.iter(f"{{{NS['m']}}}row"):
+        values: dict[int, object] = {}
+        for c in row.findall("m:c", NS):
+            kind = c.get("t", "n")
+            v = c.find("m:v", NS)
+            if kind == "inlineStr":
+                value = "".join(t.text or "" for t in c.iter(f"{{{NS['m']}}}t"))
+            elif v is None or v.text is None:
+                value = None
+            elif kind == "s":
+                value = shared[int(v.text)]
+            elif kind == "b":
+                value = v.text == "1"
+            elif kind in ("str", "e"):
+                value = v.text
+            else:
+                value = float(v.text)
+            values[_column_index(c.get("r"))] = value
+        width = max(values) + 1 if values else 0
+        rows.append([values.get(i) for i in range(width)])
+    return rows
+
+
+def _convert(value, dtype: T.DataType):
+    if value is None or value == "":
+        return None
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
+        return int(float(value))
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return float(value)
+    if isinstance(dtype, T.BooleanType):
+        return bool(value) if not isinstance(value, str) else value.strip().lower() in ("true", "1", "yes")
+    if isinstance(dtype, T.DateType):
+        if isinstance(value, float):
+            return EXCEL_EPOCH + dt.timedelta(days=int(value))
+        return dt.date.fromisoformat(str(value)[:10])
+    if isinstance(dtype, T.StringType):
+        if isinstance(value, float) and value.is_integer():
+            return str(int(value))
+        return str(value)
+    raise TypeError(f"unsupported column type {dtype}")
+
+
+def _parse(schema: T.StructType):
+    names = [f.name for f in schema.fields]
+
+    def parse(batches):
+        for pdf in batches:
+            out = []
+            for content in pdf["content"]:
+                rows = sheet_rows(bytes(content))
+                if not rows:
+                    continue
+                header = [str(h) if h is not None else "" for h in rows[0]]
+                pos = {h: i for i, h in enumerate(header)}
+                for r in rows[1:]:
+                    if not any(x is not None for x in r):
+                        continue
+                    rec = {}
+                    for f in schema.fields:
+                        i = pos.get(f.name)
+                        rec[f.name] = _convert(r[i] if i is not None and i < len(r) else None, f.dataType)
+                    out.append(rec)
+            frame = pd.DataFrame(out, columns=names)
+            for f in schema.fields:
+                if isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType)):
+                    frame[f.name] = frame[f.name].astype("Int64")
+            yield frame
+
+    return parse
+
+
+def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.xlsx") -> DataFrame:
+    """One typed table from the first sheet of every workbook under ``folder``."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("content")
+    )
+    return files.mapInPandas(_parse(schema), schema)

@@ -15,6 +15,8 @@ PLAN_MODULES = [
     "quarry.plans.heart",
     "quarry.plans.quality",
     "quarry.plans.feed",
+    "quarry.plans.exports",
+    "quarry.plans.jobs",
 ]
 
 
