@@ -197,37 +197,72 @@ def knn_neighbours(
         if lo and hi:
             span = max(span, max(hi) - min(lo))
     if cell is None:
+        # Start with cells that hold about k points if the data were spread
+        # evenly over six deviations per axis, then 8 times finer: real data
+        # is clumped, and doubling the width for the few unsettled queries
+        # costs far less than a wide first round for all of them.
         n = tr.count()
-        cell = 6.0 * (max(k, 1) / max(n, 1)) ** (1.0 / d)
+        cell = 6.0 * (max(k, 1) / max(n, 1)) ** (1.0 / d) / 8.0
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=d)]
     offset_arr = F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])
     cols = [f"q_{key}", f"t_{key}", *[f"t_{p}" for p in payload], "distance", "nn_rank"]
+    # Cell width of level L is cell * 2^L; the last level covers the data's extent.
+    top_level = max(0, math.ceil(math.log2(span / cell)) + 1) if span > 0 else 0
+
+    def width(level):
+        return F.lit(cell) * F.pow(F.lit(2.0), level.cast("double"))
+
     results = []
-    pending = q
-    width = cell
+    pending = q.withColumn("_lvl", F.lit(0))
     while not pending.isEmpty():
-        settles_all = width > span
-        tcell = tr.withColumn("_cell", F.array(*[F.floor(F.col(f"t_{f}") / width).cast("long") for f in features]))
+        levels = [r["_lvl"] for r in pending.select("_lvl").distinct().collect()]
+        tcell = None
+        for lv in levels:
+            part = tr.withColumn("_lvl", F.lit(lv)).withColumn(
+                "_cell", F.array(*[F.floor(F.col(f"t_{f}") / (cell * 2.0**lv)).cast("long") for f in features])
+            )
+            tcell = part if tcell is None else tcell.unionByName(part)
         qcell = pending.withColumn(
-            "_home", F.array(*[F.floor(F.col(f"q_{f}") / width).cast("long") for f in features])
+            "_home", F.array(*[F.floor(F.col(f"q_{f}") / width(F.col("_lvl"))).cast("long") for f in features])
         ).select(
             "*",
             F.explode(F.transform(offset_arr, lambda o: F.zip_with(F.col("_home"), o, lambda a, b: a + b))).alias("_cell"),
         )
-        cand = qcell.join(tcell, "_cell")
+        cand = qcell.join(tcell, ["_lvl", "_cell"])
         if group:
             cand = cand.where(F.col("q__g") != F.col("t__g"))
         cand = cand.withColumn("distance", _distance(metric, features))
         w = Window.partitionBy(f"q_{key}").orderBy("distance", f"t_{key}")
-        top = cand.withColumn("nn_rank", F.row_number().over(w)).where(F.col("nn_rank") <= k).select(*cols).checkpoint()
-        stat = top.groupBy(f"q_{key}").agg(F.count("*").alias("_found"), F.max("distance").alias("_kth"))
-        done = stat.where(F.lit(settles_all) | ((F.col("_found") >= k) & (F.col("_kth") <= width))).select(f"q_{key}")
-        results.append(top.join(done, f"q_{key}", "left_semi"))
-        if settles_all:
-            break
-        # Queries with no candidate at all are not in ``stat``; they stay pending.
-        pending = pending.join(done, f"q_{key}", "left_anti").checkpoint()
-        width *= 2.0
+        top = (
+            cand.withColumn("nn_rank", F.row_number().over(w))
+            .where(F.col("nn_rank") <= k)
+            .select(*cols, "_lvl")
+            .checkpoint()
+        )
+        stat = top.groupBy(f"q_{key}", "_lvl").agg(F.count("*").alias("_found"), F.max("distance").alias("_kth"))
+        settled = (F.col("_lvl") >= top_level) | ((F.col("_found") >= k) & (F.col("_kth") <= width(F.col("_lvl"))))
+        results.append(top.join(stat.where(settled).select(f"q_{key}"), f"q_{key}", "left_semi").select(*cols))
+        # Unsettled queries go straight to the level whose width covers the k-th
+        # distance found so far (an upper bound on the true one); queries that
+        # found fewer than k candidates, or none, sit in sparse regions and
+        # move up two levels (four times the width).
+        needed = F.ceil(F.log2(F.col("_kth") / F.lit(cell))).cast("int")
+        nxt = stat.where(~settled).select(
+            f"q_{key}",
+            F.least(
+                F.lit(top_level),
+                F.when(F.col("_found") >= k, F.greatest(needed, F.col("_lvl") + 1)).otherwise(F.col("_lvl") + 2),
+            ).alias("_next"),
+        )
+        lost = pending.join(stat.select(f"q_{key}"), f"q_{key}", "left_anti").withColumn(
+            "_next", F.least(F.lit(top_level), F.col("_lvl") + 2)
+        )
+        pending = (
+            pending.drop("_lvl").join(nxt, f"q_{key}")
+            .unionByName(lost.drop("_lvl"))
+            .withColumnRenamed("_next", "_lvl")
+            .checkpoint()
+        )
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

@@ -201,35 +201,50 @@ def pearson(x, y) -> list[Column]:
     return [n.cast("bigint"), r]
 
 
-def correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """Pearson correlation of each (x, y) pair, all in one aggregation pass.
-
-    Returns ``x_column, y_column, n_pairs, r``.
+def correlations(df: DataFrame, pairs: list[tuple[str, str]], wide_limit: int = 8) -> DataFrame:
+    """Pearson correlation of each (x, y) pair over rows where both are present.
+
+    Returns ``x_column, y_column, n_pairs, r``.  A few pairs are computed as
+    one wide aggregation; many pairs (a correlation matrix) are computed in
+    long form instead: each row is exploded into its distinct pairs (a fixed
+    factor) and one grouped aggregation with map-side combining produces the
+    sums of squares per pair.  Symmetric pairs are computed once.
     """
-    aggs = []
-    unique = []
+    unique: list[tuple[str, str]] = []
     for x, y in pairs:
         key = tuple(sorted((x, y)))
         if key not in unique:
             unique.append(key)
-    for i, (x, y) in enumerate(unique):
-        n, r = pearson(x, y)
-        aggs += [n.alias(f"n{i}"), r.alias(f"r{i}")]
-    row = df.agg(*aggs)
     index = {k: i for i, k in enumerate(unique)}
-    structs = []
-    for x, y in pairs:
-        i = index[tuple(sorted((x, y)))]
-        r = F.col(f"r{i}")
-        if x == y:
-            r = F.when(F.col(f"r{i}").isNotNull(), F.lit(1.0))
-        structs.append(
-            F.struct(
-                F.lit(x).alias("x_column"), F.lit(y).alias("y_column"),
-                F.col(f"n{i}").alias("n_pairs"), r.alias("r"),
-            )
+    if len(unique) <= wide_limit:
+        aggs = []
+        for i, (x, y) in enumerate(unique):
+            n, r = pearson(x, y)
+            aggs += [n.alias(f"n{i}"), r.alias(f"r{i}")]
+        row = df.agg(*aggs)
+        stats = row.select(
+            F.inline(F.array(*[F.struct(F.lit(i).alias("pair"), F.col(f"n{i}").alias("n_pairs"), F.col(f"r{i}").alias("r"))
+                               for i in range(len(unique))]))
         )
-    return row.select(F.inline(F.array(*structs)))
+    else:
+        cols = sorted({c for p in unique for c in p})
+        entries = F.array(*[
+            F.struct(F.lit(i).alias("pair"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+            for i, (x, y) in enumerate(unique)
+        ])
+        long = df.select(*cols).select(F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+        n, r = pearson("x", "y")
+        stats = long.groupBy("pair").agg(n.alias("n_pairs"), r.alias("r"))
+    spark = df.sparkSession
+    wanted = spark.createDataFrame(
+        [(x, y, index[tuple(sorted((x, y)))], x == y) for x, y in pairs],
+        "x_column string, y_column string, pair int, diagonal boolean",
+    )
+    out = wanted.join(F.broadcast(stats), "pair", "left")
+    r = F.when(F.col("diagonal"), F.when(F.col("r").isNotNull(), F.lit(1.0))).otherwise(F.col("r"))
+    return out.select(
+        "x_column", "y_column", F.coalesce(F.col("n_pairs"), F.lit(0)).cast("bigint").alias("n_pairs"), r.alias("r")
+    )
 
 
 def iqr_fences(df: DataFrame, measures: list[str], by: list[str] | tuple = ()) -> DataFrame:
