@@ -55,3 +55,15 @@ def insurance_pairs(spark, base):
 
 def insurance_age_trend(spark, base):
     return age_trend(_p(spark, base))
+
+
+def profile(p: DataFrame) -> DataFrame:
+    """Row count and missing values per column of the policies table."""
+    from quarry.operators.cleaning import null_counts
+
+    n = p.agg(F.count("*").alias("n_rows"))
+    return null_counts(p).crossJoin(n).select("column_name", "n_rows", F.col("n_nulls").cast("bigint"))
+
+
+def insurance_profile(spark, base):
+    return profile(_p(spark, base))

@@ -106,3 +106,15 @@ def store_region_profit(spark, base):
 
 def store_sales_quantiles_approx(spark, base):
     return sales_quantiles_approx(_o(spark, base))
+
+
+def profile(o: DataFrame) -> DataFrame:
+    """Row count and missing values per column of the order lines."""
+    from quarry.operators.cleaning import null_counts
+
+    n = o.agg(F.count("*").alias("n_rows"))
+    return null_counts(o).crossJoin(n).select("column_name", "n_rows", F.col("n_nulls").cast("bigint"))
+
+
+def store_profile(spark, base):
+    return profile(_o(spark, base))

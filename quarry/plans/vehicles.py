@@ -93,3 +93,18 @@ def ev_range_price(spark, base):
 
 def ev_forecast(spark, base):
     return forecast(_v(spark, base), as_of_year=2025)
+
+
+NUMERIC = ["model_year", "electric_range", "base_msrp", "census_tract"]
+
+
+def numeric_summary(v: DataFrame) -> DataFrame:
+    """Count, mean, deviation, extremes and quartiles of the numeric columns
+    of the cleaned registrations."""
+    from quarry.operators.stats import summary
+
+    return summary(clean(v), NUMERIC).withColumnRenamed("measure", "column_name")
+
+
+def ev_numeric_summary(spark, base):
+    return numeric_summary(_v(spark, base))
