@@ -92,4 +92,5 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     for k, nk in renamed.items():
         c = left[k].eqNullSafe(r[nk])
         cond = c if cond is None else cond & c
-    return left.join(r, cond, how).drop(*renamed.values())
+    out = left.join(r, cond, how)
+    return out if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti") else out.drop(*renamed.values())

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import null_safe_join
+from quarry.session import checkpoint_dir
 
 
 def _values(df: DataFrame, value: str, by: list[str]) -> DataFrame:
@@ -36,12 +37,20 @@ def values_at_ranks(vals: DataFrame, targets: DataFrame, by: list[str], ranks: l
     distinct values inside it are counted per value and ranked with a
     running sum, so no group is gathered whole.  A target whose bracket
     misses a rank is answered again with its group's full range.
+
+    The targets and the picked values are small and are checkpointed, so
+    the data is read once to place the brackets and once to select; the
+    retry pass runs only when some bracket missed.
     """
+    checkpoint_dir(vals.sparkSession)
     tkeys = by + ["_t"]
+    targets = targets.select(*tkeys, "_lo", "_hi", *ranks).checkpoint()
 
     def attempt(tg: DataFrame) -> DataFrame:
         joined = null_safe_join(vals, tg.select(*tkeys, "_lo", "_hi"), by)
-        below = joined.groupBy(*tkeys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+        counted = joined.groupBy(*tkeys).agg(
+            F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+        )
         inside = (
             joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
             .groupBy(*tkeys, "_v")
@@ -49,20 +58,22 @@ def values_at_ranks(vals: DataFrame, targets: DataFrame, by: list[str], ranks: l
         )
         w = Window.partitionBy(*tkeys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
         cand = inside.withColumn("_cum", F.sum("_c").over(w))
-        cand = null_safe_join(cand, below, tkeys)
+        cand = null_safe_join(cand, counted, tkeys)
         cand = null_safe_join(cand, tg.select(*tkeys, *ranks), tkeys)
         start = F.col("_below") + F.col("_cum") - F.col("_c")
         end = F.col("_below") + F.col("_cum")
         picked = cand.groupBy(*tkeys).agg(
             *[F.max(F.when((start < F.col(r)) & (F.col(r) <= end), F.col("_v"))).alias(f"{r}_v") for r in ranks]
         )
-        return null_safe_join(tg.select(*tkeys), picked, tkeys, "left")
+        return null_safe_join(tg.select(*tkeys), picked, tkeys, "left").checkpoint()
 
     first = attempt(targets)
     ok = reduce(lambda a, b: a & b, [F.col(f"{r}_v").isNotNull() for r in ranks])
-    missed = null_safe_join(targets, first.where(~ok).select(*tkeys), tkeys, "left_semi") if by else \
-        targets.join(first.where(~ok).select("_t"), "_t", "left_semi")
-    wide = missed.withColumn("_lo", F.lit(float("-inf"))).withColumn("_hi", F.lit(float("inf")))
+    missed = first.where(~ok).select(*tkeys)
+    if missed.isEmpty():
+        return first
+    wide = null_safe_join(targets, missed, tkeys, "left_semi")
+    wide = wide.withColumn("_lo", F.lit(float("-inf"))).withColumn("_hi", F.lit(float("inf")))
     return first.where(ok).unionByName(attempt(wide))
 
 
