@@ -59,3 +59,25 @@ def global_lag(
 def first_by(df: DataFrame, order: list[Column], n: int = 1) -> DataFrame:
     """The first ``n`` rows in ``order`` (a top-k; Spark keeps only k rows per task)."""
     return df.orderBy(*order).limit(n)
+
+
+def rank_by_value(df: DataFrame, by: list[str], value: str, descending: bool = True, nulls_first: bool = True, out: str = "rank") -> DataFrame:
+    """SQL ``rank()`` of ``value`` within ``by`` groups, without sorting a group's rows.
+
+    Rows are counted per distinct (group, value); a running sum over those
+    counts (one row per distinct value, not per row) gives the first rank of
+    each value, which is joined back to the rows.  A group holding a large
+    share of the rows therefore costs one partial aggregation, not one task
+    sorting all its rows.
+    """
+    from quarry.functions.expressions import null_safe_join
+
+    counts = df.groupBy(*by, value).agg(F.count("*").alias("_n"))
+    c = F.col(value)
+    if descending:
+        order = c.desc_nulls_first() if nulls_first else c.desc_nulls_last()
+    else:
+        order = c.asc_nulls_first() if nulls_first else c.asc_nulls_last()
+    w = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*by, value, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias(out))
+    return null_safe_join(df, starts, by + [value])

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import completed_years
-from quarry.operators.ranking import global_lag, top_n_per_group
+from quarry.operators.ranking import global_lag, rank_by_value, top_n_per_group
 from quarry.operators.stats import exact_quantiles
 from quarry.sources.tables import read_table
 
@@ -34,9 +34,11 @@ def hire_key():
 
 
 def salary_rank(emp: DataFrame) -> DataFrame:
-    """Rank by salary within the department, highest first, null salaries first."""
-    w = Window.partitionBy("department").orderBy(F.col("salary").desc_nulls_first())
-    return emp.select(*NAME_COLS, "department", "salary", F.rank().over(w).cast("int").alias("salary_rank"))
+    """Rank by salary within the department, highest first, null salaries
+    first; computed from per-salary counts, so a large department is never
+    sorted row by row in one task."""
+    ranked = rank_by_value(emp.select(*NAME_COLS, "department", "salary"), ["department"], "salary", out="salary_rank")
+    return ranked.select(*NAME_COLS, "department", "salary", "salary_rank")
 
 
 def top_paid(emp: DataFrame, k: int = 3) -> DataFrame:

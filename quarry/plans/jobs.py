@@ -13,7 +13,6 @@ names, sizes and modification times, kept next to the reports.
 from __future__ import annotations
 
 import hashlib
-import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession

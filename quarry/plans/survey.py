@@ -8,7 +8,7 @@ mental-health question, distinct from a null.  Satisfaction is coded
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import int_percent

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from quarry.operators.ml import knn_neighbours, knn_vote, logistic_fit, seeded_split
+from quarry.operators.ml import knn_neighbours, knn_vote, seeded_split
 from quarry.plans import heart
 from quarry.sources.tables import read_table
 
