@@ -88,3 +88,27 @@ def backfill(df: DataFrame, columns: list[str], order_col: str, buckets: int | N
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def flag_copies(df: DataFrame, key: str = "row_id", flag: str = "is_repeat") -> DataFrame:
+    """Mark every row that repeats an earlier row (smaller ``key``) in all
+    other columns.  The first row of each copy group is found with a grouped
+    ``min`` and joined back null-safely, so a huge copy group is combined on
+    the map side instead of being sorted in one task."""
+    from quarry.functions.expressions import null_safe_join
+
+    others = [c for c in df.columns if c != key]
+    firsts = df.groupBy(*others).agg(F.min(key).alias("__first"))
+    return null_safe_join(df, firsts, others).withColumn(flag, F.col(key) != F.col("__first")).drop("__first")
+
+
+def cut_bins(column, edges: list[float], labels: list[str]):
+    """Label right-closed bins ``(edges[i], edges[i+1]]``; values outside
+    ``(edges[0], edges[-1]]`` and nulls get a null label."""
+    if len(labels) != len(edges) - 1:
+        raise ValueError("need one label per bin")
+    c = F.col(column) if isinstance(column, str) else column
+    expr = F.when(c.isNull() | (c <= edges[0]) | (c > edges[-1]), F.lit(None).cast("string"))
+    for upper, label in zip(edges[1:], labels):
+        expr = expr.when(c <= upper, F.lit(label))
+    return expr

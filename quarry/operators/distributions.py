@@ -150,3 +150,27 @@ def gaussian_kde(df: DataFrame, column: str, points: int = 200) -> DataFrame:
         (start + F.col("point") * span / F.lit(float(points - 1))).alias("x"),
         (F.col("k") * F.lit(norm) / (n * h)).alias("density"),
     ).where(F.col("x").isNotNull())
+
+
+def density_histogram(df: DataFrame, column: str, max_bins: int = 50) -> DataFrame:
+    """Histogram normalised to a density, with Freedman-Diaconis bin width
+    ``2 IQR n^(-1/3)`` (at most ``max_bins`` bins; one bin when the IQR is 0).
+
+    Returns ``bin, bin_low, bin_high, n_rows, density``; densities integrate
+    to 1 over the bins.
+    """
+    from quarry.operators.stats import quantile_table
+
+    v = F.col(column).cast("double")
+    vals = df.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    q = quantile_table(vals, "v", {"q1": 0.25, "q3": 0.75}).first()
+    st = vals.agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    if not st["n"]:
+        return histogram(df, column, 1).withColumn("density", F.lit(None).cast("double")).limit(0)
+    width = 2.0 * (q["q3"] - q["q1"]) * st["n"] ** (-1.0 / 3.0)
+    span = st["hi"] - st["lo"]
+    bins = 1 if width <= 0 or span <= 0 else max(1, min(max_bins, int(-(-span // width))))
+    h = histogram(df, column, bins)
+    return h.withColumn(
+        "density", F.col("n_rows") / (F.lit(float(st["n"])) * (F.col("bin_high") - F.col("bin_low")))
+    )

@@ -278,3 +278,13 @@ def knn_vote(neighbours: DataFrame, key: str, label: str, k: int | None = None)
         F.min_by(F.col(f"t_{label}"), F.struct(-F.col("_votes"), F.col(f"t_{label}"))).alias("predicted")
     )
     return best.withColumnRenamed(f"q_{key}", key)
+
+
+def encode_labels(df: DataFrame, column: str, out: str) -> DataFrame:
+    """Number the distinct non-null values of ``column`` from 0 in sorted order."""
+    from pyspark.ml.feature import StringIndexer
+
+    model = StringIndexer(inputCol=column, outputCol=out, stringOrderType="alphabetAsc", handleInvalid="keep").fit(df)
+    return model.transform(df).withColumn(
+        out, F.when(F.col(column).isNotNull(), F.col(out).cast("int"))
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.cleaning import count_copies, drop_copies, null_counts
+from quarry.operators.cleaning import count_copies, cut_bins, drop_copies, null_counts
 from quarry.operators.distributions import gaussian_kde, pair_grid
 from quarry.operators.stats import box_stats, correlations, iqr_fences, long_measures, mean_interval, summary
 from quarry.sources.tables import read_table
@@ -61,11 +61,7 @@ def pressure_outliers(d: DataFrame) -> DataFrame:
 
 
 def age_band():
-    age = F.col("age")
-    expr = F.when(age.isNull() | (age <= 0) | (age > 100), F.lit(None).cast("string"))
-    for edge, label in AGE_BANDS:
-        expr = expr.when(age <= edge, label)
-    return expr
+    return cut_bins("age", [0] + [edge for edge, _ in AGE_BANDS], [label for _, label in AGE_BANDS])
 
 
 def age_bands(d: DataFrame) -> DataFrame:

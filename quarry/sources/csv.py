@@ -70,3 +70,73 @@ def round_trip_report(spark: SparkSession, name: str, df: DataFrame, path: str)
         .crossJoin(missing.agg(F.count("*").alias("n_mismatched")))
         .select(F.lit(name).alias("table_name"), "n_rows_in", "n_rows_out", "n_mismatched")
     )
+
+
+# Tokens that mean "missing" in CSV files written by spreadsheet and
+# data-frame tools.  The string "None" is deliberately absent: in survey
+# answers it is a real value.
+DEFAULT_NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "#N/A", "-NaN", "-nan", "<NA>", "n/a"]
+
+
+def infer_types(df: DataFrame) -> DataFrame:
+    """Cast each string column to bigint or double when every non-null value
+    parses as one, in a single aggregation pass; otherwise keep it a string."""
+    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    if not strings:
+        return df
+    checks = []
+    for c in strings:
+        v = F.col(c)
+        checks.append(F.count_if(v.isNotNull() & F.expr(f"try_cast(`{c}` AS BIGINT)").isNull()).alias(f"{c}__int"))
+        checks.append(F.count_if(v.isNotNull() & F.expr(f"try_cast(`{c}` AS DOUBLE)").isNull()).alias(f"{c}__dbl"))
+        checks.append(F.count(v).alias(f"{c}__n"))
+    row = df.agg(*checks).first()
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if f.name in strings and row[f"{f.name}__n"] > 0:
+            if row[f"{f.name}__int"] == 0:
+                c = c.cast("bigint")
+            elif row[f"{f.name}__dbl"] == 0:
+                c = c.cast("double")
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
+
+
+def read_csv_table(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    null_tokens: list[str] | None = None,
+    order_col: str | None = "row_order",
+) -> DataFrame:
+    """Load header CSV files as a table.
+
+    Every field equal to one of ``null_tokens`` becomes null (Spark's reader
+    knows only one null token).  Types come from ``schema`` when given;
+    otherwise fields are read as text, the null tokens removed, and each
+    column becomes bigint, double or string by :func:`infer_types`.  With
+    ``order_col``, each row gets a sortable file-order key built from the file
+    path, the file split's start and a per-task increasing id.
+    """
+    tokens = DEFAULT_NULL_TOKENS if null_tokens is None else null_tokens
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+    if schema is not None:
+        raw = reader.schema(schema).csv(path)
+    else:
+        raw = reader.csv(path)
+    cols = []
+    for f in raw.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.StringType) and tokens:
+            c = F.when(c.isin(tokens), F.lit(None)).otherwise(c)
+        cols.append(c.alias(f.name))
+    if order_col:
+        order = F.struct(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("seq"),
+        )
+        cols.append(order.alias(order_col))
+    df = raw.select(*cols)
+    return infer_types(df) if schema is None else df
