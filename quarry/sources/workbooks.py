@@ -13,10 +13,12 @@ from __future__ import annotations
 import datetime as dt
 import io
 import re
+import sys
 import zipfile
 import xml.etree.ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -132,6 +134,9 @@ def _parse(schema: T.StructType):
 
 def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.xlsx") -> DataFrame:
     """One typed table from the first sheet of every workbook under ``folder``."""
+    # Ship this module's parsing functions with the tasks, so executors need
+    # no installed copy of the library.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
