@@ -18,6 +18,12 @@ def _sum0(c: str):
     return F.coalesce(F.sum(c), F.lit(0.0))
 
 
+def first_lines(o: DataFrame, first_n: int | None) -> DataFrame:
+    """All lines, or only the first ``first_n`` in file order (a quick-look
+    reading of the file that some reports were first written against)."""
+    return o if first_n is None else o.orderBy("row_id").limit(first_n)
+
+
 def head_rows(o: DataFrame, n: int = 5) -> DataFrame:
     """The first n lines in file order, numbered by position."""
     cols = [f.name for f in SCHEMAS["store_orders"].fields]
@@ -26,11 +32,13 @@ def head_rows(o: DataFrame, n: int = 5) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy("row_id")).cast("int").alias("position"), *cols)
 
 
-def category_counts(o: DataFrame) -> DataFrame:
+def category_counts(o: DataFrame, first_n: int | None = None) -> DataFrame:
+    o = first_lines(o, first_n)
     return o.where(F.col("category").isNotNull()).groupBy("category").agg(F.count("*").alias("n_rows"))
 
 
-def category_profit(o: DataFrame) -> DataFrame:
+def category_profit(o: DataFrame, first_n: int | None = None) -> DataFrame:
+    o = first_lines(o, first_n)
     g = o.where(F.col("category").isNotNull()).groupBy("category").agg(_sum0("profit").alias("total_profit"))
     return g.withColumn("result", gain_or_loss("total_profit"))
 
@@ -38,25 +46,27 @@ def category_profit(o: DataFrame) -> DataFrame:
 def customer_share(o: DataFrame, first_n: int | None = None) -> DataFrame:
     """Sales per customer and percentage of all sales (``first_n`` limits the
     input to the first lines in file order)."""
-    if first_n is not None:
-        o = o.orderBy("row_id").limit(first_n)
+    o = first_lines(o, first_n)
     g = o.where(F.col("customer_name").isNotNull()).groupBy("customer_name").agg(_sum0("sales").alias("total_sales"))
     grand = g.agg(F.sum("total_sales")).scalar()
     pct = F.when(grand != 0, round_decimal(F.lit(100.0) * F.col("total_sales") / grand, 1))
     return g.select("customer_name", "total_sales", pct.alias("pct"))
 
 
-def sales_histogram(o: DataFrame, bins: int = 10) -> DataFrame:
+def sales_histogram(o: DataFrame, bins: int = 10, first_n: int | None = None) -> DataFrame:
+    o = first_lines(o, first_n)
     return histogram(o, "sales", bins)
 
 
-def region_category_totals(o: DataFrame) -> DataFrame:
+def region_category_totals(o: DataFrame, first_n: int | None = None) -> DataFrame:
+    o = first_lines(o, first_n)
     return o.dropna(subset=["region", "category"]).groupBy("region", "category").agg(
         _sum0("sales").alias("total_sales"), _sum0("profit").alias("total_profit")
     )
 
 
-def region_profit(o: DataFrame) -> DataFrame:
+def region_profit(o: DataFrame, first_n: int | None = None) -> DataFrame:
+    o = first_lines(o, first_n)
     return o.where(F.col("region").isNotNull()).groupBy("region").agg(_sum0("profit").alias("total_profit"))
 
 

@@ -21,6 +21,11 @@ def clean(v: DataFrame) -> DataFrame:
     return backfill(v.drop(*DROPPED), ["postal_code", "city"], "row_id")
 
 
+def first_rows(v: DataFrame, first_n: int | None) -> DataFrame:
+    """All registrations, or only the first ``first_n`` in file order."""
+    return v if first_n is None else v.orderBy("row_id").limit(first_n)
+
+
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """``column_name, value, n_rows`` for the non-null values of each column."""
     return union_all(
@@ -32,21 +37,22 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def geography(v: DataFrame, default_county: str | None = None) -> DataFrame:
+def geography(v: DataFrame, default_county: str | None = None, first_n: int | None = None) -> DataFrame:
     """Registrations by county, city (backfilled) and state.  With
     ``default_county`` missing counties are counted under that name."""
+    v = first_rows(v, first_n)
     filled = backfill(v.select("row_id", "county", "city", "state"), ["city"], "row_id")
     if default_county is not None:
         filled = filled.fillna({"county": default_county})
     return value_counts(filled, ["county", "city", "state"])
 
 
-def makes_models(v: DataFrame) -> DataFrame:
-    return value_counts(v, ["make", "model"])
+def makes_models(v: DataFrame, first_n: int | None = None) -> DataFrame:
+    return value_counts(first_rows(v, first_n), ["make", "model"])
 
 
-def type_share(v: DataFrame) -> DataFrame:
-    t = v.where(F.col("electric_vehicle_type").isNotNull())
+def type_share(v: DataFrame, first_n: int | None = None) -> DataFrame:
+    t = first_rows(v, first_n).where(F.col("electric_vehicle_type").isNotNull())
     g = t.groupBy("electric_vehicle_type").agg(F.count("*").alias("n_rows"))
     total = t.agg(F.count("*")).scalar()
     return g.select("electric_vehicle_type", "n_rows", round_ratio(F.col("n_rows") * 100, total, 1).alias("pct"))
@@ -56,10 +62,13 @@ def range_price(v: DataFrame) -> DataFrame:
     return correlations(v, [("electric_range", "base_msrp")]).select("n_pairs", "r")
 
 
-def forecast(v: DataFrame, as_of_year: int | None = None, rate: float = 0.05, years: int = 5) -> DataFrame:
-    """Registrations projected for each of the next ``years`` years."""
+def forecast(
+    v: DataFrame, as_of_year: int | None = None, rate: float = 0.05, years: int = 5, first_n: int | None = None
+) -> DataFrame:
+    """Registrations projected for each of the next ``years`` years at a
+    fixed yearly ``rate``; the start year defaults to today's."""
     year0 = as_of_year if as_of_year is not None else dt.date.today().year
-    n = v.agg(F.count("*").cast("double")).scalar()
+    n = first_rows(v, first_n).agg(F.count("*").cast("double")).scalar()
     steps = v.sparkSession.range(1, years + 1)
     return steps.select(
         (F.lit(year0) + F.col("id")).cast("int").alias("year"),

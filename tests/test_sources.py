@@ -99,3 +99,15 @@ def test_sheet_rows_reads_shared_and_inline_strings():
         for k, v in files.items():
             zf.writestr(k, v)
     assert sheet_rows(buf.getvalue()) == [["age", "name"], [63.0, None, "x"]]
+
+
+def test_first_n_readings_use_file_order(spark, small_dir):
+    from quarry.plans import store, vehicles
+    from quarry.sources.tables import read_table
+
+    o = read_table(spark, small_dir, "store_orders")
+    first = o.orderBy("row_id").limit(10).toPandas()
+    got = store.category_counts(o, first_n=10).toPandas().set_index("category")["n_rows"].to_dict()
+    assert got == first.dropna(subset=["category"]).groupby("category").size().to_dict()
+    v = read_table(spark, small_dir, "ev_registrations")
+    assert vehicles.forecast(v, as_of_year=2025, first_n=10).orderBy("year").first()["projected"] == 10 * 1.05
