@@ -40,9 +40,10 @@ def round_decimal(value, scale: int, work_scale: int = 18) -> Column:
 
 
 def exact_div(num, den, scale: int = 18) -> Column:
-    """``num / den`` as an exact decimal (null when ``den`` is 0 or null)."""
+    """``num / den`` in decimal arithmetic for an integral ``den`` (null when
+    ``den`` is 0 or null)."""
     n = _col(num).cast(f"decimal(38,{scale})")
-    d = _col(den).cast("decimal(38,0)") if scale else _col(den)
+    d = _col(den).cast("decimal(38,0)")
     return F.try_divide(n, d)
 
 

@@ -114,7 +114,10 @@ def _d(spark: SparkSession, base: str) -> DataFrame:
 
 
 def heart_dedup(spark, base):
-    return _d(spark, base)
+    """Write the de-duplicated patient table and return it."""
+    from quarry.plans.outputs import write_table
+
+    return write_table(spark, _d(spark, base), base, "patients_dedup")
 
 
 def heart_profile(spark, base):

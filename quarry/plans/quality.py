@@ -15,6 +15,8 @@ from quarry.operators.constraints import (
     profile,
 )
 from quarry.operators.joins import broadcast_if_small
+from quarry.plans.outputs import write_table
+from quarry.session import checkpoint_dir
 from quarry.sources.tables import COLUMN_LIMITS, FOREIGN_KEYS, PRIMARY_KEYS, PROJECT_TABLES, read_table
 
 
@@ -82,6 +84,7 @@ def invalid_rows(validated: DataFrame) -> DataFrame:
 
 
 def _tables(spark: SparkSession, base: str, names) -> dict[str, DataFrame]:
+    checkpoint_dir(spark)
     return {n: read_table(spark, base, n) for n in names}
 
 
@@ -102,11 +105,17 @@ def table_profile(spark, base):
 
 
 def ingest_employees(spark, base):
-    """The valid employee rows; see :func:`quarry.plans.jobs.ingest_employees_job`
-    for the run that also writes the table and its quarantine."""
-    return valid_rows(validate_employees(read_table(spark, base, "employees")))
+    """Write the valid employee rows and, separately, the invalid rows with
+    their reasons; return the written employee table."""
+    validated = validate_employees(read_table(spark, base, "employees")).checkpoint()
+    write_table(spark, invalid_rows(validated), base, "employees_quarantine")
+    return write_table(spark, valid_rows(validated), base, "employees")
 
 
 def ingest_shoppers(spark, base):
+    """Write the valid shoppers (with the city flag) and the quarantined
+    rows; return the written shopper table."""
     t = _tables(spark, base, ["shoppers", "cities"])
-    return valid_rows(validate_shoppers(t["shoppers"], t["cities"]))
+    validated = validate_shoppers(t["shoppers"], t["cities"]).checkpoint()
+    write_table(spark, invalid_rows(validated), base, "shoppers_quarantine")
+    return write_table(spark, valid_rows(validated), base, "shoppers")

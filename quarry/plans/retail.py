@@ -272,4 +272,10 @@ def approx_city_buyers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def purchases_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    return quarantined_sales(*_t(spark, base, "purchases", "products", "shoppers"))
+    """Write the quarantined current sales to their own table (the sales
+    table keeps every current sale) and return the quarantine."""
+    from quarry.plans.outputs import write_table
+
+    flagged = quarantine(*_t(spark, base, "purchases", "products", "shoppers"))
+    bad = flagged.where(F.col("reason").isNotNull()).select("sale_id", "product_id", "customer_id", "reason")
+    return write_table(spark, bad, base, "sales_quarantine")

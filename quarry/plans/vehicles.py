@@ -81,7 +81,10 @@ def _v(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ev_clean(spark, base):
-    return clean(_v(spark, base))
+    """Write the cleaned registration table and return it."""
+    from quarry.plans.outputs import write_table
+
+    return write_table(spark, clean(_v(spark, base)), base, "ev_registrations_clean")
 
 
 def ev_geography(spark, base):
