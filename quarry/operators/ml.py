@@ -186,7 +186,7 @@ def knn_neighbours(
     ).checkpoint()
     # Once a cell is as wide as the data's extent on every axis, the 3^d cells
     # around any query hold every training point, so every query is settled.
-    ext = tr.agg(*[F.min(f"t_{f}").alias(f"a{i}") for i, f in enumerate(features)],
+    ext = tr.agg(F.count("*").alias("n"), *[F.min(f"t_{f}").alias(f"a{i}") for i, f in enumerate(features)],
                  *[F.max(f"t_{f}").alias(f"b{i}") for i, f in enumerate(features)]).first()
     qext = q.agg(*[F.min(f"q_{f}").alias(f"a{i}") for i, f in enumerate(features)],
                  *[F.max(f"q_{f}").alias(f"b{i}") for i, f in enumerate(features)]).first()
@@ -199,10 +199,9 @@ def knn_neighbours(
     if cell is None:
         # Start with cells that hold about k points if the data were spread
         # evenly over six deviations per axis, then 8 times finer: real data
-        # is clumped, and doubling the width for the few unsettled queries
-        # costs far less than a wide first round for all of them.
-        n = tr.count()
-        cell = 6.0 * (max(k, 1) / max(n, 1)) ** (1.0 / d) / 8.0
+        # is clumped, and widening cells for the few unsettled queries costs
+        # far less than a wide first round for all of them.
+        cell = 6.0 * (max(k, 1) / max(ext["n"], 1)) ** (1.0 / d) / 8.0
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=d)]
     offset_arr = F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])
     cols = [f"q_{key}", f"t_{key}", *[f"t_{p}" for p in payload], "distance", "nn_rank"]
@@ -213,9 +212,12 @@ def knn_neighbours(
         return F.lit(cell) * F.pow(F.lit(2.0), level.cast("double"))
 
     results = []
+    kept = []
     pending = q.withColumn("_lvl", F.lit(0))
-    while not pending.isEmpty():
-        levels = [r["_lvl"] for r in pending.select("_lvl").distinct().collect()]
+    while True:
+        levels = [r["_lvl"] for r in pending.groupBy("_lvl").count().collect()]
+        if not levels:
+            break
         tcell = None
         for lv in levels:
             part = tr.withColumn("_lvl", F.lit(lv)).withColumn(
@@ -233,29 +235,34 @@ def knn_neighbours(
             cand = cand.where(F.col("q__g") != F.col("t__g"))
         cand = cand.withColumn("distance", _distance(metric, features))
         w = Window.partitionBy(f"q_{key}").orderBy("distance", f"t_{key}")
+        # Kept in executor memory (spilling to disk) for this call only; its
+        # inputs are checkpointed, so a lost block is recomputed cheaply.
         top = (
             cand.withColumn("nn_rank", F.row_number().over(w))
             .where(F.col("nn_rank") <= k)
             .select(*cols, "_lvl")
-            .checkpoint()
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        kept.append(top)
         stat = top.groupBy(f"q_{key}", "_lvl").agg(F.count("*").alias("_found"), F.max("distance").alias("_kth"))
         settled = (F.col("_lvl") >= top_level) | ((F.col("_found") >= k) & (F.col("_kth") <= width(F.col("_lvl"))))
         results.append(top.join(stat.where(settled).select(f"q_{key}"), f"q_{key}", "left_semi").select(*cols))
         # Unsettled queries go straight to the level whose width covers the k-th
-        # distance found so far (an upper bound on the true one); queries that
-        # found fewer than k candidates, or none, sit in sparse regions and
-        # move up two levels (four times the width).
+        # distance found so far (an upper bound on the true one).  A query
+        # that found only m < k candidates in a box of width 3w sits in a
+        # sparse region; its width grows by (k / m)^(1/d), at least four-fold,
+        # as the local density suggests.
         needed = F.ceil(F.log2(F.col("_kth") / F.lit(cell))).cast("int")
+        sparse = F.col("_lvl") + 2 + F.ceil(F.log2(F.lit(float(k)) / F.col("_found")) / F.lit(float(d))).cast("int")
         nxt = stat.where(~settled).select(
             f"q_{key}",
             F.least(
                 F.lit(top_level),
-                F.when(F.col("_found") >= k, F.greatest(needed, F.col("_lvl") + 1)).otherwise(F.col("_lvl") + 2),
+                F.when(F.col("_found") >= k, F.greatest(needed, F.col("_lvl") + 1)).otherwise(sparse),
             ).alias("_next"),
         )
         lost = pending.join(stat.select(f"q_{key}"), f"q_{key}", "left_anti").withColumn(
-            "_next", F.least(F.lit(top_level), F.col("_lvl") + 2)
+            "_next", F.least(F.lit(top_level), F.col("_lvl") + 3)
         )
         pending = (
             pending.drop("_lvl").join(nxt, f"q_{key}")
@@ -266,6 +273,9 @@ def knn_neighbours(
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
+    out = out.checkpoint()
+    for t in kept:
+        t.unpersist()
     return out
 
 
