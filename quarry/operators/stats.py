@@ -26,17 +26,74 @@ def _values(df: DataFrame, value: str, by: list[str]) -> DataFrame:
     return df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
 
 
-def values_at_ranks(vals: DataFrame, targets: DataFrame, by: list[str], ranks: list[str]) -> DataFrame:
+def refine_brackets(
+    vals: DataFrame, targets: DataFrame, by: list[str], ranks: list[str], limit: int, buckets: int = 4096, rounds: int = 8
+) -> DataFrame:
+    """Narrow brackets that hold more than ``limit`` values.
+
+    One pass per round counts, for each oversized target, the values below
+    its bracket and the values in each of ``buckets`` equal-width slices of
+    it (with each slice's smallest and largest value); the new bracket runs
+    from the smallest value of the slice holding the lowest wanted rank to
+    the largest value of the slice holding the highest.  Each round divides
+    the bracket's width by about ``buckets``; slices hold whole runs of equal
+    values, so ties never split.
+    """
+    tkeys = by + ["_t"]
+    lo_rank = F.least(*[F.col(r) for r in ranks]) if len(ranks) > 1 else F.col(ranks[0])
+    hi_rank = F.greatest(*[F.col(r) for r in ranks]) if len(ranks) > 1 else F.col(ranks[0])
+    for _ in range(rounds):
+        joined = null_safe_join(vals, targets.select(*tkeys, "_lo", "_hi"), by)
+        inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+        sizes = joined.groupBy(*tkeys).agg(
+            F.count_if(F.col("_v") < F.col("_lo")).alias("_below"), F.count_if(inside).alias("_inside")
+        )
+        big = null_safe_join(targets, sizes, tkeys).where(
+            (F.col("_inside") > limit) & (F.col("_hi") > F.col("_lo"))
+        ).checkpoint()
+        if big.isEmpty():
+            break
+        width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
+        slice_no = F.least(F.floor((F.col("_v") - F.col("_lo")) / width).cast("int"), F.lit(buckets - 1))
+        hist = (
+            null_safe_join(vals, big.select(*tkeys, "_lo", "_hi"), by)
+            .where(inside)
+            .groupBy(*tkeys, slice_no.alias("_s"))
+            .agg(F.count("*").alias("_c"), F.min("_v").alias("_smin"), F.max("_v").alias("_smax"))
+        )
+        w = Window.partitionBy(*tkeys).orderBy("_s").rowsBetween(Window.unboundedPreceding, 0)
+        hist = null_safe_join(hist.withColumn("_cum", F.sum("_c").over(w)), big.select(*tkeys, "_below", *ranks), tkeys)
+        start = F.col("_below") + F.col("_cum") - F.col("_c")
+        end = F.col("_below") + F.col("_cum")
+        narrowed = hist.groupBy(*tkeys).agg(
+            F.min(F.when((start < lo_rank) & (lo_rank <= end), F.col("_smin"))).alias("_nlo"),
+            F.max(F.when((start < hi_rank) & (hi_rank <= end), F.col("_smax"))).alias("_nhi"),
+        )
+        targets = (
+            null_safe_join(targets, narrowed, tkeys, "left")
+            .withColumn("_lo", F.coalesce(F.col("_nlo"), F.col("_lo")))
+            .withColumn("_hi", F.coalesce(F.col("_nhi"), F.col("_hi")))
+            .drop("_nlo", "_nhi")
+            .checkpoint()
+        )
+    return targets
+
+
+def values_at_ranks(
+    vals: DataFrame, targets: DataFrame, by: list[str], ranks: list[str], limit: int = 2_000_000
+) -> DataFrame:
     """Exact order statistics of ``_v`` per group.
 
     ``vals`` has ``by..., _v`` (non-null doubles or integers).  ``targets`` has
     ``by..., _t`` (a target id), ``_lo``, ``_hi`` (a value bracket expected to
-    contain the wanted ranks) and one 1-based rank column per name in
-    ``ranks``.  Returns ``by..., _t`` and, per rank column ``r``, ``r + "_v"``:
-    the value at that rank.  Values below the bracket are only counted; the
-    distinct values inside it are counted per value and ranked with a
-    running sum, so no group is gathered whole.  A target whose bracket
-    misses a rank is answered again with its group's full range.
+    contain the wanted ranks), ``_n`` (the group's number of values) and one
+    1-based rank column per name in ``ranks``.  Returns ``by..., _t`` and, per
+    rank column ``r``, ``r + "_v"``: the value at that rank.  Values below
+    the bracket are only counted; the distinct values inside it are counted
+    per value and ranked with a running sum, so no group is gathered whole.
+    Brackets that may hold more than ``limit`` values are first narrowed by
+    :func:`refine_brackets`.  A target whose bracket misses a rank is answered
+    again with its group's full range.
 
     The targets and the picked values are small and are checkpointed, so
     the data is read once to place the brackets and once to select; the
@@ -44,7 +101,11 @@ def values_at_ranks(vals: DataFrame, targets: DataFrame, by: list[str], ranks: l
     """
     checkpoint_dir(vals.sparkSession)
     tkeys = by + ["_t"]
-    targets = targets.select(*tkeys, "_lo", "_hi", *ranks).checkpoint()
+    targets = targets.select(*tkeys, "_lo", "_hi", "_n", *ranks).checkpoint()
+    # A sketch bracket spans about 6 / accuracy of the group; only groups
+    # large enough to overflow ``limit`` pay for the narrowing passes.
+    if not targets.where(F.col("_n") > limit).isEmpty():
+        targets = refine_brackets(vals, targets, by, ranks, limit)
 
     def attempt(tg: DataFrame) -> DataFrame:
         joined = null_safe_join(vals, tg.select(*tkeys, "_lo", "_hi"), by)
@@ -147,9 +208,10 @@ def kth_smallest(vals: DataFrame, value: str, k: Column, fraction: float, accura
     approx = v.groupBy("_all").agg(
         F.percentile_approx("_v", [max(0.0, fraction - eps), min(1.0, fraction + eps)], accuracy).alias("_apx")
     )
+    approx = approx.join(v.groupBy("_all").agg(F.count("*").alias("_n")), "_all")
     targets = approx.select(
         "_all", F.lit(0.0).alias("_t"), F.col("_apx")[0].alias("_lo"), F.col("_apx")[1].alias("_hi"),
-        k.cast("bigint").alias("_k"),
+        "_n", k.cast("bigint").alias("_k"),
     )
     return values_at_ranks(v, targets, ["_all"], ["_k"]).select(F.col("_k_v").alias("value"))
 

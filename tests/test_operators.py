@@ -37,11 +37,30 @@ def test_exact_quantiles_match_pandas(spark, vals, groups):
 def test_values_at_ranks_recovers_from_wrong_brackets(spark):
     vals = spark.createDataFrame([(1, float(x)) for x in [5, 1, 4, 2, 3, 3, 9]], "g int, _v double")
     # Brackets that miss the wanted ranks entirely force the full-range retry.
-    targets = spark.createDataFrame([(1, 0.0, 100.0, 200.0, 1), (1, 1.0, -5.0, -4.0, 7)], "g int, _t double, _lo double, _hi double, r int")
+    targets = spark.createDataFrame(
+        [(1, 0.0, 100.0, 200.0, 7, 1), (1, 1.0, -5.0, -4.0, 7, 7)], "g int, _t double, _lo double, _hi double, _n long, r int"
+    )
     got = {r["_t"]: r["r_v"] for r in values_at_ranks(vals, targets, ["g"], ["r"]).collect()}
     assert got == {0.0: 1.0, 1.0: 9.0}
 
 
+def test_narrowed_brackets_give_exact_ranks(spark):
+    rng = np.random.default_rng(11)
+    # Heavy ties and a long tail, in two groups.
+    v = np.concatenate([np.full(300, 7.0), rng.exponential(10, 900).round(1), rng.normal(size=800)])
+    g = np.where(np.arange(len(v)) % 3 == 0, "a", "b")
+    vals = spark.createDataFrame([(str(a), float(b)) for a, b in zip(g, v)], "g string, _v double")
+    rows = []
+    for name in ["a", "b"]:
+        x = np.sort(v[g == name])
+        n = len(x)
+        for t, r in enumerate([1, n // 3, n // 2, n - 1, n]):
+            rows.append((name, float(t), float(x.min()), float(x.max()), n, int(r), float(x[r - 1])))
+    targets = spark.createDataFrame([r[:6] for r in rows], "g string, _t double, _lo double, _hi double, _n long, r int")
+    got = {(r["g"], r["_t"]): r["r_v"] for r in values_at_ranks(vals, targets, ["g"], ["r"], limit=20).collect()}
+    assert got == {(r[0], r[1]): r[6] for r in rows}
+
+
 @SETTINGS
 @given(st.lists(st.one_of(st.none(), st.sampled_from(["x", "y", "z"])), min_size=1, max_size=80), st.integers(1, 9))
 def test_backfill_matches_pandas(spark, cities, buckets):
