@@ -50,16 +50,19 @@ def null_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 def backfill(df: DataFrame, columns: list[str], order_col: str, buckets: int | None = None) -> DataFrame:
     """Fill each null in ``columns`` with the nearest later non-null value.
 
-    "Later" follows ``order_col`` ascending; trailing nulls stay null.  The
-    table is range-partitioned on ``order_col`` into buckets; each bucket is
-    filled with a descending running window (linear, not quadratic), and a
-    value still missing at the end of a bucket is carried from the first
-    non-null value of the nearest later bucket.  The carry table holds one
-    row per bucket, so it is small and bounded by ``buckets``.
+    "Later" follows ``order_col`` ascending (it must be unique); trailing
+    nulls stay null.  The table is cut into contiguous ranges of
+    ``order_col`` (:func:`quarry.operators.ranking.range_buckets`); each
+    range is filled with a descending running window (linear, not
+    quadratic), and a value still missing at the end of a range is carried
+    from the first non-null value of the nearest later range.  The carry
+    table holds one row per range, so it is small and bounded by ``buckets``.
     """
+    from quarry.operators.ranking import range_buckets
+
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(order_col)).withColumn("__b", F.spark_partition_id())
+    ranged = df.withColumn("__b", range_buckets(df, F.struct(F.col(order_col)), n))
     w_in = (
         Window.partitionBy("__b")
         .orderBy(F.col(order_col).desc())

@@ -37,15 +37,15 @@ def global_lag(
     """Add ``out``: ``value`` of the previous row in a total order over the table.
 
     ``order`` is the list of sort columns (it must be a total order) and
-    ``order_key`` a struct whose natural ordering is the same order, used to
-    find each bucket's last row.  Rows are range-partitioned into buckets;
-    ``lag`` runs inside each bucket and the first row of a bucket takes the
-    last value of the previous non-empty bucket from a carry table of one row
-    per bucket.  No step moves the whole table into one partition.
+    ``order_key`` a struct whose natural ordering is the same order.  Rows
+    are cut into contiguous key ranges (:func:`range_buckets`); ``lag`` runs
+    inside each range and the first row of a range takes the last value of
+    the previous non-empty range from a carry table of one row per range.
+    No step moves the whole table into one partition.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("__b", F.spark_partition_id())
+    ranged = df.withColumn("__b", range_buckets(df, order_key, n))
     w = Window.partitionBy("__b").orderBy(*order)
     lagged = ranged.withColumn(out, F.lag(value).over(w)).withColumn("__rn", F.row_number().over(w))
     lasts = ranged.groupBy("__b").agg(F.max_by(F.col(value), order_key).alias("__last"))
@@ -81,3 +81,45 @@ def rank_by_value(df: DataFrame, by: list[str], value: str, descending: bool = T
     w = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(*by, value, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias(out))
     return null_safe_join(df, starts, by + [value])
+
+
+def range_buckets(df: DataFrame, key: Column, buckets: int, samples_per_bucket: int = 20, seed: int = 17) -> Column:
+    """A bucket number 0..buckets-1 that follows the order of ``key``.
+
+    ``key`` is a struct whose natural ordering is the wanted order (include a
+    unique column so that ties between rows are broken and a heavy value
+    still spreads over several buckets).  Boundaries are taken from a seeded
+    sample of about ``samples_per_bucket * buckets`` keys, which is the only
+    data brought to the driver.  The bucket is then an expression of the row
+    alone, so every plan that uses it agrees on it, whatever the physical
+    partitioning.
+    """
+    n = df.count()
+    if n == 0 or buckets <= 1:
+        return F.lit(0)
+    fraction = min(1.0, samples_per_bucket * buckets / n)
+    sample = sorted(
+        (r[0] for r in df.select(key.alias("k")).sample(False, fraction, seed).collect()),
+        key=_sort_key,
+    )
+    if not sample:
+        return F.lit(0)
+    step = len(sample) / buckets
+    bounds = []
+    for i in range(1, buckets):
+        b = sample[min(len(sample) - 1, int(i * step))]
+        if not bounds or _sort_key(b) > _sort_key(bounds[-1]):
+            bounds.append(b)
+    if not bounds:
+        return F.lit(0)
+    lits = F.array(*[_struct_literal(b) for b in bounds])
+    return F.size(F.filter(lits, lambda b: b <= key))
+
+
+def _sort_key(row):
+    """Python ordering matching Spark's struct ordering (nulls first)."""
+    return tuple((v is not None, v) for v in row)
+
+
+def _struct_literal(row) -> Column:
+    return F.struct(*[F.lit(v).alias(name) for name, v in row.asDict().items()])
