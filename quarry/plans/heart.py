@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.cleaning import count_copies, cut_bins, drop_copies, null_counts
-from quarry.operators.distributions import gaussian_kde, pair_grid
+from quarry.operators.distributions import density_histogram, gaussian_kde, pair_grid
 from quarry.operators.stats import box_stats, correlations, iqr_fences, long_measures, mean_interval, summary
 from quarry.sources.tables import read_table
 
@@ -203,3 +203,12 @@ def heart_logistic_weights(spark, base):
 
 def heart_classifier(spark, base):
     return classifier(_d(spark, base))
+
+
+def pressure_histogram(d: DataFrame) -> DataFrame:
+    """Density histogram of resting blood pressure with Freedman-Diaconis bins."""
+    return density_histogram(d, "trestbps")
+
+
+def heart_pressure_histogram(spark, base):
+    return pressure_histogram(_d(spark, base))
