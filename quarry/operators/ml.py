@@ -128,7 +128,9 @@ def logistic_predict(model, df: DataFrame, features: list[str]) -> DataFrame:
 # and Manhattan and Euclidean distances are never below L-infinity, so when
 # the k-th nearest candidate from those cells is at distance <= c, the
 # candidates contain every point that can be among the k nearest (ties
-# included).  Queries not yet certain are retried with cells twice as wide.
+# included).  Queries not yet certain are retried with wider cells: wide
+# enough for the k-th distance already found, or, where fewer than k points
+# were near, widened by the local density.
 # Identical training points beyond the k with the smallest keys can never be
 # chosen, so they are dropped first; a heavy cluster of copies therefore
 # costs at most k candidates per query.

@@ -5,9 +5,10 @@ the sorted values, counted from 0), computed without gathering a group's
 values in one place.  A mergeable sketch (``percentile_approx``) brackets each
 wanted rank; one more pass counts the values below each bracket and keeps
 only the distinct values inside it, which are few, and the exact order
-statistics are read from those.  A group whose bracket misses its rank (which
-the sketch's error bound rules out for large groups) is answered by the
-exact in-memory ``percentile`` aggregate instead.
+statistics are read from those.  Brackets of very large groups are narrowed
+first with passes of equal-width value slices.  A bracket that misses its
+rank (which the sketch's error bound rules out for large groups) is retried
+over the group's full range.
 """
 
 from __future__ import annotations
