@@ -32,3 +32,9 @@ def test_run_reports_overwrites_and_resumes(spark):
     # New inputs: everything is rebuilt and replaced.
     jobs.run_reports(spark, out, reports, "fp2").collect()
     assert calls == [3, 5, 5, 3, 5]
+
+
+def test_store_job_rerun_gives_same_counts(spark, small_dir):
+    first = {r["report_name"]: r["n_rows"] for r in jobs.store_report_job(spark, small_dir).collect()}
+    again = {r["report_name"]: r["n_rows"] for r in jobs.store_report_job(spark, small_dir).collect()}
+    assert first == again and len(first) == 7
