@@ -3,7 +3,7 @@ validated ingestion that quarantines rows breaking the declared rules."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.cleaning import union_all
@@ -42,7 +42,18 @@ def table_profiles(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _with_key_count(df: DataFrame, key: str) -> DataFrame:
-    return df.withColumn("_key_rows", F.count("*").over(Window.partitionBy(key)))
+    """Add ``_key_rows``: how many rows hold this row's (non-null) key.
+
+    A grouped count joined back, rather than a window over the key: the
+    count combines repeats on the map side, and a heavily repeated key is a
+    join the adaptive planner can split.  Null keys are invalid anyway and
+    get no count.
+    """
+    counts = (
+        df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_key_rows"))
+        .withColumnRenamed(key, "_key")
+    )
+    return df.join(counts, df[key] == counts["_key"], "left").drop("_key")
 
 
 def validate_employees(emp: DataFrame, max_len: int = 50) -> DataFrame:
