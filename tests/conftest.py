@@ -14,7 +14,10 @@ def data_path(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", shuffle_partitions=8, app_name="quarry-tests")
+    session = build_session(
+        master="local[4]", shuffle_partitions=8, app_name="quarry-tests",
+        conf={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="quarry-test-warehouse-")},
+    )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-test-ckpt-"))
