@@ -1,4 +1,5 @@
-"""File exports and imports: CSV round trips of the notebook tables."""
+"""File exports and imports: CSV round trips of the tables that are exchanged
+as spreadsheets and CSV files (books, policies, registrations, store orders)."""
 
 from __future__ import annotations
 
@@ -11,14 +12,14 @@ from quarry.session import work_dir
 from quarry.sources.csv import round_trip_report
 from quarry.sources.tables import read_table
 
-NOTEBOOK_TABLES = ["books", "policies", "ev_registrations", "store_orders"]
+FILE_TABLES = ["books", "policies", "ev_registrations", "store_orders"]
 
 
 def csv_round_trip(spark: SparkSession, base: str) -> DataFrame:
-    """Write each notebook table as header CSV, read it back typed, compare."""
+    """Write each file-exchanged table as header CSV, read it back typed, compare."""
     tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
     reports = [
         round_trip_report(spark, t, read_table(spark, base, t), work_dir(spark, "csv", tag, t))
-        for t in NOTEBOOK_TABLES
+        for t in FILE_TABLES
     ]
     return union_all(reports)
