@@ -123,3 +123,10 @@ def _sort_key(row):
 
 def _struct_literal(row) -> Column:
     return F.struct(*[F.lit(v).alias(name) for name, v in row.asDict().items()])
+
+
+def slice_rows(df: DataFrame, order: list[Column], start: int, stop: int) -> DataFrame:
+    """Rows at positions ``start`` (inclusive) to ``stop`` (exclusive) of
+    ``order``, counted from 0; ``order`` must be a total order.  Spark keeps
+    only ``stop`` rows per task before the final sort."""
+    return df.orderBy(*order).offset(start).limit(max(0, stop - start))

@@ -141,3 +141,11 @@ def test_drop_copies_survives_repartitioning(spark):
     many = sorted(r["row_id"] for r in drop_copies(df.repartition(7)).collect())
     # First rows of the groups (0, null), (1, k), (2, k), (0, k), (1, null), (2, null).
     assert one == many == [0, 1, 2, 3, 4, 8]
+
+
+def test_slice_rows_by_position(spark):
+    from quarry.operators.ranking import slice_rows
+
+    df = spark.range(0, 50).select((F.col("id") * 7 % 50).alias("row_id"))
+    got = [r["row_id"] for r in slice_rows(df, [F.col("row_id")], 10, 15).collect()]
+    assert got == [10, 11, 12, 13, 14]
