@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 
@@ -112,17 +112,21 @@ def range_buckets(df: DataFrame, key: Column, buckets: int, samples_per_bucket:
             bounds.append(b)
     if not bounds:
         return F.lit(0)
-    lits = F.array(*[_struct_literal(b) for b in bounds])
+    key_type = df.select(key.alias("k")).schema["k"].dataType
+    lits = F.array(*[_struct_literal(b).cast(key_type) for b in bounds])
     return F.size(F.filter(lits, lambda b: b <= key))
 
 
 def _sort_key(row):
-    """Python ordering matching Spark's struct ordering (nulls first)."""
-    return tuple((v is not None, v) for v in row)
+    """Python ordering matching Spark's struct ordering (nulls first, nested
+    structs compared field by field)."""
+    return tuple((v is not None, _sort_key(v) if isinstance(v, Row) else v) for v in row)
 
 
 def _struct_literal(row) -> Column:
-    return F.struct(*[F.lit(v).alias(name) for name, v in row.asDict().items()])
+    return F.struct(
+        *[(_struct_literal(v) if isinstance(v, Row) else F.lit(v)).alias(name) for name, v in row.asDict().items()]
+    )
 
 
 def slice_rows(df: DataFrame, order: list[Column], start: int, stop: int) -> DataFrame:
@@ -130,3 +134,30 @@ def slice_rows(df: DataFrame, order: list[Column], start: int, stop: int) -> Dat
     ``order``, counted from 0; ``order`` must be a total order.  Spark keeps
     only ``stop`` rows per task before the final sort."""
     return df.orderBy(*order).offset(start).limit(max(0, stop - start))
+
+
+def row_number_within(
+    df: DataFrame, by: list[str], order: list[Column], order_key: Column, out: str = "row_number", buckets: int | None = None
+) -> DataFrame:
+    """``row_number()`` within ``by`` groups in ``order``, without sorting a
+    whole group in one task.
+
+    ``order_key`` is a struct whose natural ordering is ``order`` (a total
+    order within each group).  Rows are cut into contiguous ranges of
+    ``(by, order_key)``; numbering runs inside each (group, range) and is
+    shifted by the number of the group's rows in earlier ranges, taken from
+    a table of one count per (group, range).
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    full_key = F.struct(*[F.col(c) for c in by], order_key)
+    ranged = df.withColumn("__b", range_buckets(df, full_key, n))
+    w = Window.partitionBy(*by, "__b").orderBy(*order)
+    local = ranged.withColumn("__rn", F.row_number().over(w))
+    counts = ranged.groupBy(*by, "__b").agg(F.count("*").alias("__c"))
+    before = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*by, "__b", F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"))
+    from quarry.functions.expressions import null_safe_join
+
+    joined = null_safe_join(local, offsets, by + ["__b"])
+    return joined.withColumn(out, (F.col("__off") + F.col("__rn")).cast("long")).drop("__b", "__rn", "__off")

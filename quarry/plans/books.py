@@ -345,14 +345,21 @@ def genre_tuning(
     the best pair (ties: Manhattan first, then smaller k), and its train and
     test accuracy after a refit on all training rows.
 
-    Folds come from a second seeded hash.  The max(ks) nearest rows from
-    other folds are found once per metric; every smaller k is a prefix.
+    Folds are stratified: within each genre, rows are numbered in the order
+    of a second seeded hash and dealt to folds in turn, so every fold holds
+    each genre's share.  The max(ks) nearest rows from other folds are found
+    once per metric; every smaller k is a prefix.
     """
     from quarry.operators.ml import knn_neighbours, split_key
+    from quarry.operators.ranking import row_number_within
 
     spark = b.sparkSession
     z = _knn_frame(b, test_fraction, seed)
-    train = z.where(F.col("split") == "train").withColumn("fold", F.pmod(split_key("row_id", seed + 1), F.lit(folds)))
+    train = z.where(F.col("split") == "train").withColumn("_fh", split_key("row_id", seed + 1))
+    train = row_number_within(
+        train, ["genre"], [F.col("_fh"), F.col("row_id")], F.struct(F.col("_fh"), F.col("row_id")), "_fr"
+    )
+    train = train.withColumn("fold", F.pmod(F.col("_fr") - 1, F.lit(folds)).cast("int")).drop("_fh", "_fr").checkpoint()
     kmax = max(ks)
     k_table = spark.createDataFrame([(int(k),) for k in ks], "k int")
     truth = train.select(F.col("row_id").alias("q_row_id"), F.col("genre").alias("_truth"), "fold")

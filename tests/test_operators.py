@@ -149,3 +149,30 @@ def test_slice_rows_by_position(spark):
     df = spark.range(0, 50).select((F.col("id") * 7 % 50).alias("row_id"))
     got = [r["row_id"] for r in slice_rows(df, [F.col("row_id")], 10, 15).collect()]
     assert got == [10, 11, 12, 13, 14]
+
+
+def test_row_number_within_groups_matches_pandas(spark):
+    from quarry.operators.ranking import row_number_within
+
+    rng = np.random.default_rng(4)
+    # One heavy group, one light group and a null group.
+    g = rng.choice(["big", "small", None], 400, p=[0.8, 0.15, 0.05])
+    h = rng.integers(0, 50, 400)
+    pdf = pd.DataFrame({"g": g, "h": h, "id": np.arange(400)})
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), "g string, h long, id long")
+    got = row_number_within(df, ["g"], [F.col("h"), F.col("id")], F.struct("h", "id"), "rn", buckets=6).toPandas()
+    got = got.set_index("id")["rn"].sort_index()
+    want = pdf.assign(gg=pdf["g"].fillna("<null>")).sort_values(["gg", "h", "id"]).groupby("gg").cumcount() + 1
+    assert got.tolist() == want.sort_index().tolist()
+
+
+def test_range_buckets_with_many_null_keys(spark):
+    from quarry.operators.ranking import row_number_within
+
+    # Most group values are null, so several range boundaries contain nulls.
+    rows = [(None if i % 5 else "a", i % 7, i) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, h long, id long")
+    got = row_number_within(df, ["g"], [F.col("h"), F.col("id")], F.struct("h", "id"), "rn", buckets=8).toPandas()
+    pdf = pd.DataFrame(rows, columns=["g", "h", "id"]).fillna({"g": "<null>"})
+    want = pdf.sort_values(["g", "h", "id"]).groupby("g").cumcount() + 1
+    assert got.set_index("id")["rn"].sort_index().tolist() == want.sort_index().tolist()
