@@ -5,11 +5,10 @@ the input, so running it again resumes rather than starts over."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.merge import merge_sales, read_snapshot
+from quarry.plans.outputs import code_tag, input_tag
 from quarry.session import work_dir
 from quarry.sources.tables import SCHEMAS, read_table
 from quarry.streaming.ingest import run_history_ingest
@@ -17,7 +16,7 @@ from quarry.streaming.revenue import run_city_monthly_revenue
 
 
 def _tag(base: str) -> str:
-    return hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
+    return f"{input_tag(base)}-{code_tag()}"
 
 
 def upsert_purchases(spark: SparkSession, base: str) -> DataFrame:

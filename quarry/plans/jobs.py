@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.cleaning import union_all
 from quarry.operators.merge import merge_sales, read_snapshot
+from quarry.plans.outputs import code_tag
 from quarry.session import work_dir
 from quarry.sources.files import committed
 from quarry.sources.tables import SCHEMAS, read_table, table_path
@@ -83,7 +84,8 @@ def _out(spark: SparkSession, job: str, base: str) -> str:
 
 
 def _fp(spark: SparkSession, base: str, tables: list[str]) -> str:
-    return input_fingerprint(spark, [table_path(base, t) for t in tables])
+    """Inputs and the code that computes the reports."""
+    return f"{input_fingerprint(spark, [table_path(base, t) for t in tables])}-{code_tag()}"
 
 
 def retail_report_job(spark: SparkSession, base: str) -> DataFrame:

@@ -7,7 +7,9 @@ returned DataFrame is the stored table and a rerun replaces it.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,22 @@ def input_tag(base: str) -> str:
     return hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
 
 
+@functools.lru_cache(maxsize=1)
+def code_tag() -> str:
+    """A digest of this library's source files.  Folders that a later run
+    resumes from (stream checkpoints, merged tables, report jobs) include it,
+    so output written by different code is never taken as already done."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode())
+                    digest.update(fh.read())
+    return digest.hexdigest()[:12]
+
+
 def table_location(spark: SparkSession, base: str, name: str) -> str:
     return work_dir(spark, "tables", input_tag(base), name)
 

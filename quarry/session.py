@@ -46,23 +46,25 @@ def build_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session.
+    """The shared folder named by the session, made the checkpoint folder.
 
-    It is read from ``spark.checkpoint.dir`` (or the directory already set on
-    the SparkContext).  Only a local-mode session without one gets a fresh
-    folder of its own; a cluster session without one is an error, because a
-    machine-local folder would not survive the loss of an executor.
+    It is read from ``spark.checkpoint.dir``; failing that, the folder
+    already set on the SparkContext is used (its parent, since Spark adds a
+    per-application subfolder).  Only a local-mode session with neither gets
+    a fresh folder of its own; a cluster session without one is an error,
+    because a machine-local folder would not survive the loss of an executor.
+    The returned folder is stable across sessions that name the same one, so
+    jobs can resume from what an earlier session wrote.
     """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
     if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
+        if not current:
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that all "
@@ -70,7 +72,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         )
     local = tempfile.mkdtemp(prefix="quarry-checkpoint-")
     sc.setCheckpointDir(local)
-    return sc.getCheckpointDir() or local
+    return local
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
