@@ -38,3 +38,17 @@ def test_store_job_rerun_gives_same_counts(spark, small_dir):
     first = {r["report_name"]: r["n_rows"] for r in jobs.store_report_job(spark, small_dir).collect()}
     again = {r["report_name"]: r["n_rows"] for r in jobs.store_report_job(spark, small_dir).collect()}
     assert first == again and len(first) == 7
+
+
+def test_work_folder_is_stable_and_under_the_checkpoint_folder(spark):
+    from quarry.plans.outputs import code_tag
+    from quarry.session import checkpoint_dir, work_dir
+
+    base = checkpoint_dir(spark)
+    a = work_dir(spark, "reports", "x")
+    assert a == work_dir(spark, "reports", "x")
+    assert a.endswith("quarry-work/reports/x")
+    assert base.replace("file:", "") in a
+    # The Spark context's own folder sits one level below the shared one.
+    assert spark.sparkContext.getCheckpointDir().rstrip("/").rsplit("/", 1)[0].replace("file:", "") == base.replace("file:", "")
+    assert code_tag() == code_tag() and len(code_tag()) == 12
