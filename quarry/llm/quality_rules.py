@@ -18,77 +18,139 @@ WINDOW = 8
 GROUP = ["lang_group", "source_group"]
 # Transformed statistics: the column, and the least spread it is taken to have, so
 # that a statistic that is constant in a group rejects no small departure from it.
-FEATURES = {"word_length": 0.12, "symbols": 0.08, "repeats": 0.12, "copied_lines": 0.12}
+FEATURES = {"word_length": 0.12, "symbols": 0.07, "repeats": 0.22, "copied_lines": 0.22}
 # Share of documents in the central half-sample, and the median of a chi-squared
 # distribution with as many degrees of freedom as there are features.
 CENTRAL = 0.75
 CHI2_MEDIAN = 3.357
 
 
-def _repeat_words(words: Column) -> Column:
-    """Words that lie in a window of 8 words found twice or more in the text.
-
-    Window hashes are built by doubling: of 2, of 4, of 8 words.  Only texts with
-    a repeated window look up where the repeats are."""
-    def joined(hashes: Column, step: int) -> Column:
-        later = F.slice(hashes, F.lit(step + 1), F.greatest(F.size(hashes) - step, F.lit(0)))
-        return F.zip_with(F.slice(hashes, F.lit(1), F.size(later)), later, lambda a, b: F.xxhash64(a, b))
-
-    windows = joined(joined(joined(F.transform(words, lambda w: F.xxhash64(w)), 1), 2), 4)
-    return F.when(F.size(words) >= WINDOW, windows).otherwise(F.array().cast("array<long>"))
-
-
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Add the statistics of ``text`` (null: no words) to ``docs``.
 
     n_words; word_chars, the characters in words; n_symbols, characters of
-    ``#*$%&|<>``; n_dup_lines, lines with a word that equal an earlier one;
-    n_repeat_words, words in windows of 8 words that occur twice or more."""
+    ``#*$%&|<>``; n_lines, lines with a word; n_dup_lines, those that equal an
+    earlier one; n_repeat_words, words in windows of 8 words that occur twice or
+    more in the text.
+    """
     text = F.coalesce("text", F.lit(""))
-    words = F.filter(F.split(text, r"[ \t-\r]+"), lambda w: w != "")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
-    first = docs.withColumn("words_", words).withColumn("windows_", _repeat_words(F.col("words_"))).withColumn("lines_", lines)
-    # Positions of windows whose hash occurs again: sorted by hash, neighbours are compared.
-    marked = F.array_sort(F.transform("windows_", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    same = "transform(sorted_, (x, k) -> if(k > 0 and sorted_[k - 1].h = x.h or k < size(sorted_) - 1 and sorted_[k + 1].h = x.h, x.i, -1))"
-    covered = f"aggregate(array_sort(filter({same}, i -> i >= 0)), named_struct('n', 0L, 'upto', 0), (s, i) -> named_struct('n', s.n + (i + {WINDOW} - greatest(i, s.upto)), 'upto', i + {WINDOW}), s -> s.n)"
+    out = (
+        docs.withColumn("words_", F.filter(F.split(text, r"[ \t-\r]+"), lambda w: w != ""))
+        .withColumn("lines_", F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]")))
+        .withColumn("windows_", F.transform("words_", lambda w: F.xxhash64(w)))
+    )
+    for step in (1, 2, 4):  # hashes of 2, 4 and 8 words, each from two of the ones before
+        later = F.slice("windows_", F.lit(step + 1), F.greatest(F.size("windows_") - step, F.lit(0)))
+        out = out.withColumn("later_", later).withColumn(
+            "windows_", F.zip_with(F.slice("windows_", F.lit(1), F.size("later_")), "later_", lambda a, b: F.xxhash64(a, b))
+        )
+    # Only texts with a repeated window are sorted by hash to find where its copies start.
     repeated = F.size(F.array_distinct("windows_")) < F.size("windows_")
+    by_hash = F.array_sort(F.transform("windows_", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    copies = "transform(sorted_, (x, k) -> if(get(sorted_, k - 1).h <=> x.h or get(sorted_, k + 1).h <=> x.h, x.i, -1))"
+    covered = f"""aggregate(array_sort(filter({copies}, i -> i >= 0)), named_struct('n', 0, 'upto', 0),
+        (s, i) -> named_struct('n', s.n + i + {WINDOW} - greatest(i, s.upto), 'upto', i + {WINDOW}), s -> s.n)"""
     return (
-        first.withColumn("sorted_", F.when(repeated, marked))
+        out.withColumn("sorted_", F.when(repeated, by_hash))
         .withColumn("n_words", F.size("words_").cast("long"))
         .withColumn("word_chars", F.length(F.array_join("words_", "")).cast("long"))
         .withColumn("n_symbols", F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long"))
-        .withColumn("n_dup_lines", (F.size("lines_") - F.size(F.array_distinct("lines_"))).cast("long"))
         .withColumn("n_lines", F.size("lines_").cast("long"))
-        .withColumn("n_repeat_words", F.when(F.col("sorted_").isNotNull(), F.expr(covered)).otherwise(F.lit(0)).cast("long"))
-        .drop("words_", "windows_", "lines_", "sorted_")
+        .withColumn("n_dup_lines", (F.size("lines_") - F.size(F.array_distinct("lines_"))).cast("long"))
+        .withColumn("n_repeat_words", F.when(F.col("sorted_").isNotNull(), F.expr(covered)).otherwise(0).cast("long"))
+        .drop("words_", "lines_", "windows_", "later_", "sorted_")
     )
 
 
-def _distance(estimate: str, scale: str | None = None) -> Column:
-    """The squared Mahalanobis distance of a row from the struct ``estimate``, by
-    forward substitution with the Cholesky factor of its covariance."""
-    names = list(FEATURES)
-    factor, solved = {}, []
-    for i, name in enumerate(names):
+def _whitened(moments: DataFrame) -> DataFrame:
+    """From the means ``m_i`` and covariances ``c_i_j`` of each group, the means and
+    the inverse ``w_i_j`` of the covariance's Cholesky factor, as a struct ``estimate``."""
+    size, out = len(FEATURES), moments
+    for i in range(size):
         for j in range(i + 1):
-            inner = F.col(f"{estimate}.c_{names[j]}_{name}")
-            for k in range(j):
-                inner = inner - factor[i, k] * factor[j, k]
-            factor[i, j] = F.sqrt(F.greatest(inner, F.lit(1e-9))) if i == j else inner / factor[j, j]
-    for i, name in enumerate(names):
-        rest = F.col(name) - F.col(f"{estimate}.m_{name}")
-        for k in range(i):
-            rest = rest - factor[i, k] * solved[k]
-        solved.append(rest / factor[i, i])
-    return sum((z * z for z in solved), F.lit(0.0))
-
-
-def _estimate(rows: DataFrame) -> DataFrame:
-    """Mean and covariance of the features per group, in a struct ``estimate``."""
-    names = list(FEATURES)
-    means = [F.avg(n).alias(f"m_{n}") for n in names]
-    spread = [
-        (F.covar_pop(a, b) + (FEATURES[a] ** 2 if a == b else 0.0)).alias(f"c_{a}_{b}") for i, b in enumerate(names) for a in names[: i + 1]
-    ]
-    return rows.groupBy(GROUP).agg(F.struct(*means, *spread).alias("estimate"))
+            rest = F.col(f"c_{i}_{j}") - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
+            out = out.withColumn(f"l_{i}_{j}", F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / F.col(f"l_{j}_{j}"))
+    for i in range(size):
+        for j in range(i + 1):
+            rest = F.lit(1.0) if i == j else -sum((F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}") for k in range(j, i)), F.lit(0.0))
+            out = out.withColumn(f"w_{i}_{j}", rest / F.col(f"l_{i}_{i}"))
+    kept = [f"m_{i}" for i in range(size)] + [f"w_{i}_{j}" for i in range(size) for j in range(i + 1)]
+    return out.select(*GROUP, F.struct(*kept).alias("estimate"))
+
+
+def _distance() -> Column:
+    """The squared Mahalanobis distance of a row from its group's ``estimate``."""
+    away = [F.col(name) - F.col(f"estimate.m_{i}") for i, name in enumerate(FEATURES)]
+    whitened = [sum((F.col(f"estimate.w_{i}_{j}") * away[j] for j in range(i + 1)), F.lit(0.0)) for i in range(len(away))]
+    return sum((z * z for z in whitened), F.lit(0.0))
+
+
+def _with_estimate(rows: DataFrame, estimate: DataFrame) -> DataFrame:
+    """Join each row to its group's values; null languages and sources are groups too."""
+    named = estimate.withColumnsRenamed({g: f"{g}_" for g in GROUP})
+    same = [F.col(g).eqNullSafe(F.col(f"{g}_")) for g in GROUP]
+    return rows.join(named, same[0] & same[1], "left").drop(*(f"{g}_" for g in GROUP))
+
+
+def _fit(rows: DataFrame, steps: int) -> DataFrame:
+    """The centre and covariance of the most central rows of each group.
+
+    It starts from medians and quartiles.  Each step keeps the central share of
+    the rows by distance and estimates again from these, which never increases the
+    covariance's determinant.  The covariance is scaled up at last to the whole group."""
+    accuracy, start, central = 1000, [], []
+    for i, (a, least) in enumerate(FEATURES.items()):
+        low, middle, high = (F.percentile_approx(a, q, accuracy) for q in (0.25, 0.5, 0.75))
+        start += [middle.alias(f"m_{i}"), (F.pow((high - low) / 1.349, 2) + least**2).alias(f"c_{i}_{i}")]
+        central += [F.avg(a).alias(f"m_{i}"), (F.var_pop(a) + least**2).alias(f"c_{i}_{i}")]
+        for j, b in enumerate(list(FEATURES)[:i]):
+            start.append(F.lit(0.0).alias(f"c_{i}_{j}"))
+            central.append(F.covar_pop(a, b).alias(f"c_{i}_{j}"))
+    fitted = stored(_whitened(rows.groupBy(GROUP).agg(*start)), "centres")
+    for _ in range(steps):
+        away = _with_estimate(rows, fitted).withColumn("distance", _distance()).drop("estimate")
+        limit = away.groupBy(GROUP).agg(F.percentile_approx("distance", CENTRAL, accuracy).alias("limit"))
+        near = _with_estimate(away, limit).filter("distance <= limit")
+        fitted = stored(_whitened(near.groupBy(GROUP).agg(*central)), "centres")
+    away = _with_estimate(rows, fitted).withColumn("distance", _distance())
+    scale = F.greatest(F.percentile_approx("distance", 0.5, accuracy) / CHI2_MEDIAN, F.lit(1.0))
+    return stored(_with_estimate(fitted, away.groupBy(GROUP).agg(scale.alias("scale"))), "centres")
+
+
+def judge_documents(docs: DataFrame, cutoff: float = 13.0, least_group: int = 50, steps: int = 3, whole_rows: bool = False) -> DataFrame:
+    """The statistics of every document, and whether it is kept.
+
+    ``docs`` has doc_id, text, lang and source.  One row per document: doc_id,
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed (fewer
+    than 20 words, or over 30% of them in repeated windows), kept, distance.  A
+    document is kept if it passes these base rules and its squared distance from the
+    centre of its language and source is at most ``cutoff``.  Sources with fewer than
+    ``least_group`` documents that pass in a language are taken together; a null
+    language or source is a value like others.  With ``whole_rows``, the column
+    ``document`` holds the row of ``docs`` itself.
+    """
+    rows = docs.select("doc_id", "text", F.col("lang").alias("lang_group"), F.col("source").alias("source_group"), *[F.struct("*").alias("document")] * whole_rows)
+    n_words = F.greatest("n_words", F.lit(1))
+    rows = stored(
+        text_statistics(rows)
+        .drop("text")
+        .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
+        .withColumn("word_length", F.log(F.greatest("word_chars", F.lit(1)) / n_words))
+        .withColumn("symbols", F.sqrt(F.col("n_symbols") / F.greatest("word_chars", F.lit(1))))
+        .withColumn("repeats", F.sqrt(F.col("n_repeat_words") / n_words))
+        .withColumn("copied_lines", F.sqrt(F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)))),
+        "statistics",
+    )
+    sizes = rows.filter("not base_failed").groupBy(GROUP).count()
+    grouped = _with_estimate(rows, sizes).withColumn("pooled", F.coalesce("count", F.lit(0)) < least_group).drop("count")
+    grouped = grouped.withColumn("source_group", F.when(F.col("pooled"), F.lit("other sources")).otherwise(F.concat(F.lit("source "), F.coalesce("source_group", F.lit("")))))
+    fitted = _fit(grouped.filter("not base_failed").select(*GROUP, *FEATURES), steps)
+    judged = _with_estimate(grouped, fitted).withColumn("distance", _distance() / F.col("scale"))
+    kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)
+    shown = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    return judged.select(*shown, kept.alias("kept"), "distance", *["document"] * whole_rows)
+
+
+def keep_typical(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_documents` keeps, unchanged."""
+    return judge_documents(docs, whole_rows=True, **options).filter("kept").select("document.*")

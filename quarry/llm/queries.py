@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.llm import byte_pairs, packing, token_counts, url_filter, warc
+from quarry.llm import byte_pairs, packing, quality_classifier, token_counts, url_filter, warc
+from quarry.llm import quality_rules as rules
 from quarry.llm.texts import tokenizer_file
 from quarry.session import checkpoint_dir
 from quarry.sources.tables import table_path
@@ -53,3 +55,21 @@ def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, base: str) -> DataFrame:
     """Encode every document to token ids, decode them, and digest both."""
     return byte_pairs.round_trip_digests(_table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def quality_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Text statistics of every document, and whether they are typical."""
+    return rules.judge_documents(_table(spark, base, "documents"))
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """The quality of every document, learnt from two thirds of the labels."""
+    docs, labels = _table(spark, base, "documents"), _table(spark, base, "labels")
+    held_out = F.coalesce(_remainder("doc_id", 3) == 1, F.lit(False))
+    scores = quality_classifier.score_documents(docs, labels.filter(~held_out).select("doc_id", F.col("quality").alias("label")))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def _remainder(column: str, divisor: int) -> Column:
+    """The CRC-32 of an id as text, modulo ``divisor``: a fixed split of documents."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
