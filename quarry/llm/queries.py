@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import byte_pairs, packing, quality_classifier, token_counts, url_filter, warc
+from quarry.llm import near_duplicates as duplicates
 from quarry.llm import quality_rules as rules
 from quarry.llm.texts import tokenizer_file
 from quarry.session import checkpoint_dir
@@ -73,3 +74,8 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
 def _remainder(column: str, divisor: int) -> Column:
     """The CRC-32 of an id as text, modulo ``divisor``: a fixed split of documents."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
+
+
+def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return duplicates.near_duplicate_groups(_table(spark, base, "documents"))
