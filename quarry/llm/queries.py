@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_pairs, packing, quality_classifier, token_counts, url_filter, warc
+from quarry.llm import byte_pairs, language_model, neighbours, packing, quality_classifier, token_counts, url_filter, warc
 from quarry.llm import near_duplicates as duplicates
 from quarry.llm import quality_rules as rules
 from quarry.llm.texts import tokenizer_file
@@ -79,3 +79,15 @@ def _remainder(column: str, divisor: int) -> Column:
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return duplicates.near_duplicate_groups(_table(spark, base, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth vector."""
+    return neighbours.nearest(_table(spark, base, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def language_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How likely every document is, learnt from six sevenths of the documents."""
+    held_out = F.coalesce(_remainder("doc_id", 7) == 2, F.lit(False))
+    scores = language_model.score_documents(_table(spark, base, "documents"), ~held_out, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
