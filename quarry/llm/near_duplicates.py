@@ -24,6 +24,8 @@ SHINGLE, SIMILARITY = 5, 0.8
 # 25 bands of 6: a pair at 0.8 shares none with a chance of 1 in 2000.
 BANDS, ROWS = 25, 6
 REMEMBERED = 300_000
+# Rows of 64 bits in the bitmap that picks out texts to check.
+BITMAP_ROWS = 1 << 18
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -155,11 +157,23 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
+def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """One text for each of ``nodes`` (node).
+
+    A broadcast bitmap of the nodes' hashes, of fixed size, spares most other texts
+    the shuffle of the exact join that follows."""
+    slot = F.pmod(F.xxhash64("node"), F.lit(BITMAP_ROWS * 64))
+    bit, row = F.expr("shiftleft(1L, cast(slot % 64 as int))"), F.floor(F.col("slot") / 64).alias("row")
+    bits = nodes.select(slot.alias("slot")).select(row, bit.alias("bit")).groupBy("row").agg(F.bit_or("bit").alias("bits"))
+    rows = docs.select(_node(), "text").withColumn("slot", slot).select("node", "text", row, bit.alias("bit"))
+    likely = rows.join(F.broadcast(bits), "row").filter(F.col("bits").bitwiseAND(F.col("bit")) != 0)
+    return likely.select("node", "text").join(nodes, "node", "left_semi").dropDuplicates(["node"])
+
+
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes whose texts are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.select(_node(), "text").join(wanted, "node", "left_semi").dropDuplicates(["node"])
-    sets = stored(texts.mapInArrow(_multisets, "node binary, shingles binary"), "shingles")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "wanted")
+    sets = stored(_texts_of(wanted, docs).mapInArrow(_multisets, "node binary, shingles binary"), "shingles")
     both = pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "shingles_a"}), "a").join(sets.withColumnsRenamed({"node": "b", "shingles": "shingles_b"}), "b")
     return stored(both.mapInArrow(_similar, "a binary, b binary"), "links")
 
@@ -183,31 +197,45 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def group_texts(docs: DataFrame) -> DataFrame:
+def group_texts(docs: DataFrame, rounds: int = 3) -> DataFrame:
     """The groups of similar texts that are not equal: node, root.
 
-    In each bucket of each band, every text is checked against the smallest.  Then
-    texts that are in another group than that one are checked against the whole
-    bucket, so that no candidate pair between two groups is left out."""
+    In each bucket of each band, every text is checked against the most central one,
+    which shares the largest buckets.  In further rounds the texts in other groups
+    than that one choose the most central among themselves, which is checked against
+    the whole bucket.  At last every text that is still in another group than its
+    bucket's first centre is checked against the whole bucket, so that no candidate
+    pair between two groups is left out.
+    """
     rows = docs.select(_node(), "text").mapInArrow(_bands, "node binary, size long, keys array<long>")
     nodes = rows.groupBy("node").agg(F.first("size").alias("size"), F.first("keys").alias("keys"))
     members = nodes.select("node", "size", F.explode("keys").alias("key"))
-    shared = members.groupBy("key").agg(F.min(F.struct("node", "size")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    members = stored(members.join(shared.select("key", "first"), "key"), "buckets")
+    shared = members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    members = stored(members.join(shared, "key"), "members")
+    members = stored(members.join(members.groupBy("node").agg(F.sum("n").alias("reach")), "node").drop("n"), "members")
+    groups = links = tested = None
     near = F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size")
-    pairs = members.select(F.col("first.node").alias("a"), F.col("node").alias("b"), "size", F.col("first.size").alias("other_size")).filter("a <> b").filter(near)
-    pairs = stored(pairs.select("a", "b").distinct(), "pairs")
-    links = _verified(pairs, docs)
-    groups = components(links)
-    placed = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    leader = placed.filter("node = first.node").select("key", F.col("root").alias("first_root"))
-    apart = placed.join(leader, "key").filter("root <> first_root").select("key", F.col("node").alias("a"), F.col("size").alias("other_size"), F.col("root").alias("other_root"))
-    rest = placed.filter("node <> first.node").join(apart, "key").filter("root <> other_root").filter(near)
-    rest = rest.select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")).distinct()
-    rest = stored(rest.join(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"), "pairs")
-    if rest.isEmpty():
-        return groups
-    return components(links.union(_verified(rest, docs)))
+    for turn in range(rounds + 1):
+        if groups is None:
+            placed = members.withColumn("root", F.col("node"))
+        else:
+            placed = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        centre = placed.groupBy("key").agg(F.max(F.struct("reach", "node", "size", "root")).alias("centre"))
+        if turn:
+            apart = placed.join(centre, "key").filter("root <> centre.root")
+            if turn < rounds:  # one new centre for each bucket; in the last turn all
+                apart = apart.groupBy("key").agg(F.max(F.struct("reach", "node", "size", "root")).alias("other")).select("key", "other.*")
+            centre = apart.select("key", F.struct("reach", "node", "size", "root").alias("centre"))
+        pairs = placed.join(centre, "key").filter("root <> centre.root").withColumn("other_size", F.col("centre.size")).filter(near)
+        pairs = pairs.select(F.greatest("node", "centre.node").alias("a"), F.least("node", "centre.node").alias("b")).distinct()
+        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
+        if pairs.isEmpty() and turn:
+            continue
+        found = _verified(pairs, docs)
+        tested = pairs if tested is None else tested.union(pairs)
+        links = found if links is None else links.union(found)
+        groups = components(links)
+    return groups
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
