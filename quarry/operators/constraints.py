@@ -49,7 +49,7 @@ def decimal_fits(column, precision: int, scale: int):
     c = F.col(column) if isinstance(column, str) else column
     bound = 10 ** (precision - scale)
     exact = c.cast(f"decimal(38,{max(scale, 0)})")
-    return (F.abs(exact) < F.lit(bound)) & (exact == F.round(exact, scale))
+    return (F.abs(exact) < F.lit(bound)) & (exact == c)
 
 
 def _limit_checks(df: DataFrame, table: str, specs: list[tuple[str, str]]):

@@ -42,23 +42,24 @@ def relationships(b: DataFrame) -> DataFrame:
     return correlations(b, [("reviews", "user_rating"), ("price", "user_rating"), ("reviews", "year")])
 
 
-def rating_reviews_grid(b: DataFrame, bins: int = 10) -> DataFrame:
-    """Counts per (rating, reviews bin) standing in for a scatter plot."""
-    rows = b.where(F.col("user_rating").isNotNull() & F.col("reviews").isNotNull())
-    rng = rows.agg(F.min("reviews").cast("double").alias("lo"), F.max("reviews").cast("double").alias("hi"))
+def rating_grid(b: DataFrame, measure: str, bins: int = 10) -> DataFrame:
+    """Counts per (rating, bin of ``measure``) standing in for a scatter plot."""
+    bin_name = f"{measure}_bin"
+    rows = b.where(F.col("user_rating").isNotNull() & F.col(measure).isNotNull())
+    rng = rows.agg(F.min(measure).cast("double").alias("lo"), F.max(measure).cast("double").alias("hi"))
     lo = rng.select("lo").scalar()
     hi = rng.select("hi").scalar()
     w = (hi - lo) / F.lit(float(bins))
     const = hi == lo
     binned = rows.withColumn(
-        "reviews_bin",
-        F.when(const, F.lit(1)).otherwise(F.least(F.floor((F.col("reviews") - lo) / w).cast("int") + 1, F.lit(bins))),
+        bin_name,
+        F.when(const, F.lit(1)).otherwise(F.least(F.floor((F.col(measure) - lo) / w).cast("int") + 1, F.lit(bins))),
     )
-    g = binned.groupBy("user_rating", "reviews_bin").agg(F.count("*").alias("n_rows"))
+    g = binned.groupBy("user_rating", bin_name).agg(F.count("*").alias("n_rows"))
     return g.select(
-        "user_rating", F.col("reviews_bin").cast("int"),
-        F.when(const, lo - 0.5).otherwise(lo + (F.col("reviews_bin") - 1) * w).alias("bin_low"),
-        F.when(const, hi + 0.5).otherwise(lo + F.col("reviews_bin") * w).alias("bin_high"),
+        "user_rating", F.col(bin_name).cast("int"),
+        F.when(const, lo - 0.5).otherwise(lo + (F.col(bin_name) - 1) * w).alias("bin_low"),
+        F.when(const, hi + 0.5).otherwise(lo + F.col(bin_name) * w).alias("bin_high"),
         "n_rows",
     )
 
@@ -176,7 +177,13 @@ def genre_top(b: DataFrame, by: list[str] | None = None, k: int = 5) -> DataFram
     by = by or ["user_rating", "price"]
     order = [F.col(c).desc_nulls_last() for c in by] + [F.col("row_id").asc()]
     ranked = top_n_per_group(b.where(F.col("genre").isin(GENRES)), ["genre"], order, k, "rank_in_genre")
-    return ranked.withColumn("rank_in_genre", F.col("rank_in_genre").cast("int"))
+    return ranked.select("genre", F.col("rank_in_genre").cast("int"), "row_id", "name", *by)
+
+
+def top_rated_means(b: DataFrame, k: int = 10) -> DataFrame:
+    """Mean price and mean reviews of the k best-rated rows."""
+    top = b.orderBy(F.col("user_rating").desc_nulls_last(), "row_id").limit(k)
+    return top.agg(F.count("*").alias("n_rows"), F.avg("price").alias("avg_price"), F.avg("reviews").alias("avg_reviews"))
 
 
 def outliers(b: DataFrame) -> DataFrame:
@@ -220,7 +227,7 @@ def books_correlations(spark, base):
 
 
 def books_rating_reviews_grid(spark, base):
-    return rating_reviews_grid(_b(spark, base))
+    return rating_grid(_b(spark, base), "reviews")
 
 
 def books_genre_stats(spark, base):
@@ -284,11 +291,11 @@ def books_consistent_top(spark, base):
 
 
 def books_genre_top(spark, base):
-    return genre_top(_b(spark, base)).select("genre", "rank_in_genre", "row_id", "name", "user_rating", "price")
+    return genre_top(_b(spark, base))
 
 
 def books_genre_most_reviewed(spark, base):
-    return genre_top(_b(spark, base), ["reviews"]).select("genre", "rank_in_genre", "row_id", "name", "reviews")
+    return genre_top(_b(spark, base), ["reviews"])
 
 
 def books_box_stats(spark, base):
@@ -405,3 +412,11 @@ def books_genre_knn(spark, base):
 
 def books_genre_tuning(spark, base):
     return genre_tuning(_b(spark, base))
+
+
+def books_price_rating_grid(spark, base):
+    return rating_grid(_b(spark, base), "price").select("user_rating", "price_bin", "bin_low", "bin_high", "n_rows")
+
+
+def books_top_rated_means(spark, base):
+    return top_rated_means(_b(spark, base))

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.operators.merge import merge_sales, read_snapshot
 from quarry.plans.outputs import code_tag, input_tag
 from quarry.session import work_dir
-from quarry.sources.tables import SCHEMAS, read_table
-from quarry.streaming.ingest import run_history_ingest
+from quarry.sources.tables import SCHEMAS, read_table, table_path
+from quarry.streaming.ingest import feed_source, run_history_ingest
 from quarry.streaming.revenue import run_city_monthly_revenue
 
 
@@ -27,12 +27,14 @@ def upsert_purchases(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_purchases_ingest(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "sales_history", _tag(base))
-    return run_history_ingest(spark, base, f"{root}/table", f"{root}/checkpoint", file_glob="purchases.parquet")
+    folder, name = feed_source(spark, table_path(base, "purchases"))
+    return run_history_ingest(spark, folder, f"{root}/table", f"{root}/checkpoint", file_glob=name)
 
 
 def stream_city_monthly_revenue(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "city_monthly_revenue", _tag(base))
+    folder, name = feed_source(spark, table_path(base, "purchases"))
     return run_city_monthly_revenue(
-        spark, base, f"{root}/state", f"{root}/checkpoint",
-        read_table(spark, base, "shoppers"), read_table(spark, base, "cities"), file_glob="purchases.parquet",
+        spark, folder, f"{root}/state", f"{root}/checkpoint",
+        read_table(spark, base, "shoppers"), read_table(spark, base, "cities"), file_glob=name,
     )

@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.cleaning import count_copies, cut_bins, drop_copies, null_counts
+from quarry.operators.cleaning import count_copies, cut_bins, drop_copies, flag_copies, null_counts
 from quarry.operators.distributions import density_histogram, gaussian_kde, pair_grid
 from quarry.operators.stats import box_stats, correlations, iqr_fences, long_measures, mean_interval, summary
 from quarry.sources.tables import read_table
 
 FEATURES = ["age", "sex", "cp", "trestbps", "chol", "fbs", "restecg", "thalach", "exang", "oldpeak", "slope", "ca", "thal"]
-COLUMNS = FEATURES[:9] + ["oldpeak", "slope", "ca", "thal", "target"]
 MATRIX_COLUMNS = ["age", "sex", "cp", "trestbps", "chol", "fbs", "restecg", "thalach", "exang", "oldpeak", "slope", "ca", "thal", "target"]
 CONTINUOUS = ["age", "trestbps", "chol", "thalach", "oldpeak"]
 TARGET_MEASURES = ["chol", "exang", "thalach", "oldpeak", "slope"]
@@ -212,3 +211,8 @@ def pressure_histogram(d: DataFrame) -> DataFrame:
 
 def heart_pressure_histogram(spark, base):
     return pressure_histogram(_d(spark, base))
+
+
+def heart_repeat_flags(spark, base):
+    """Whether each patient record repeats an earlier one."""
+    return flag_copies(read_table(spark, base, "patients")).select("row_id", "is_repeat")

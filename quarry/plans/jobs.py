@@ -60,16 +60,16 @@ def run_reports(
     fingerprint: str,
     resume: bool = True,
 ) -> DataFrame:
-    """Write every report under ``out_dir`` and return their row counts."""
-    marker = f"{out_dir}/_inputs"
-    same_inputs = resume and _read_marker(spark, marker) == fingerprint
-    if not same_inputs:
-        spark.createDataFrame([(fingerprint,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+    """Write every report under ``out_dir`` and return their row counts.
+
+    Each report's marker, written after its table, names the inputs it was built
+    from.  A restart keeps only the tables whose own marker fits."""
     for name, build in reports.items():
-        path = f"{out_dir}/{name}"
-        if same_inputs and committed(spark, path):
+        path, marker = f"{out_dir}/{name}", f"{out_dir}/_inputs/{name}"
+        if resume and committed(spark, path) and _read_marker(spark, marker) == fingerprint:
             continue
         build().write.mode("overwrite").parquet(path)
+        spark.createDataFrame([(fingerprint,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
     counts = [
         spark.read.parquet(f"{out_dir}/{name}").agg(F.count("*").alias("n_rows")).select(
             F.lit(name).alias("report_name"), "n_rows"

@@ -14,7 +14,6 @@ from quarry.operators.constraints import (
     primary_key_violations,
     profile,
 )
-from quarry.operators.joins import broadcast_if_small
 from quarry.plans.outputs import write_table
 from quarry.session import checkpoint_dir
 from quarry.sources.tables import COLUMN_LIMITS, FOREIGN_KEYS, PRIMARY_KEYS, PROJECT_TABLES, read_table
@@ -74,7 +73,7 @@ def validate_employees(emp: DataFrame, max_len: int = 50) -> DataFrame:
 def validate_shoppers(shoppers: DataFrame, cities: DataFrame, max_len: int = 18) -> DataFrame:
     """Shoppers with ``reasons`` (empty when valid) and ``city_known``."""
     s = _with_key_count(shoppers, "customer_id")
-    ids = broadcast_if_small(cities.select(F.col("city_id").alias("_cid")).distinct().withColumn("_hit", F.lit(True)))
+    ids = cities.select(F.col("city_id").alias("_cid")).distinct().withColumn("_hit", F.lit(True))
     s = s.join(ids, s["city_id"] == ids["_cid"], "left")
     checks = [
         (F.col("customer_id").isNull(), "null_key"),

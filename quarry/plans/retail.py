@@ -17,15 +17,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import exact_div, round_decimal, round_ratio
-from quarry.operators.joins import broadcast_if_small
 from quarry.operators.merge import current_sales
 from quarry.operators.ranking import top_n_per_group
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, read_tables
 
 
 def customer_cities(shoppers: DataFrame, cities: DataFrame) -> DataFrame:
     """``customer_id, city_id, city_name`` for shoppers whose city exists."""
-    dims = broadcast_if_small(cities.select("city_id", "city_name"))
+    dims = cities.select("city_id", "city_name")
     return shoppers.select("customer_id", "city_id").where(F.col("city_id").isNotNull()).join(dims, "city_id")
 
 
@@ -110,7 +109,7 @@ def top_products(purchases, products, shoppers, cities, k: int = 3, current: boo
     """Products with dense rank 1..k by number of sales in each city name."""
     sales = _current(purchases, current).where(F.col("product_id").isNotNull())
     per_customer = _per_customer(sales, "product_id")
-    names = broadcast_if_small(products.select("product_id", "product_name"))
+    names = products.select("product_id", "product_name")
     joined = per_customer.join(names, "product_id").join(customer_cities(shoppers, cities), "customer_id")
     counts = joined.groupBy("city_name", "product_name").agg(F.sum("n_sales").cast("bigint").alias("n_sales"))
     ranked = top_n_per_group(counts, ["city_name"], [F.col("n_sales").desc()], k, "ranking", "dense_rank")
@@ -199,7 +198,7 @@ def quarantine(purchases: DataFrame, products: DataFrame, shoppers: DataFrame, c
     """Current sales whose product or customer is null or unknown, with the
     first failing check as ``reason``; plus a ``passed`` flag for the rest."""
     sales = _current(purchases, current)
-    prod = broadcast_if_small(products.select(F.col("product_id").alias("_pid")).distinct())
+    prod = products.select(F.col("product_id").alias("_pid")).distinct()
     cust = shoppers.select(F.col("customer_id").alias("_cid")).distinct()
     flagged = (
         sales.join(prod.withColumn("_pk", F.lit(True)), sales["product_id"] == F.col("_pid"), "left")
@@ -279,3 +278,9 @@ def purchases_quarantine(spark: SparkSession, base: str) -> DataFrame:
     flagged = quarantine(*_t(spark, base, "purchases", "products", "shoppers"))
     bad = flagged.where(F.col("reason").isNotNull()).select("sale_id", "product_id", "customer_id", "reason")
     return write_table(spark, bad, base, "sales_quarantine")
+
+
+def sales_city_average_per_buyer(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per distinct buyer, by city name."""
+    purchases, shoppers, cities = read_tables(spark, base, "purchases", "shoppers", "cities")
+    return city_average(purchases, shoppers, cities, per="customer").withColumnRenamed("avg_per_sale", "avg_per_customer")

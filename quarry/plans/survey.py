@@ -172,3 +172,11 @@ def survey_tenure(spark: SparkSession, base: str) -> DataFrame:
 
 def survey_weak_locations(spark: SparkSession, base: str) -> DataFrame:
     return weak_locations(_s(spark, base))
+
+
+def survey_churn_risk_per_employee(spark: SparkSession, base: str) -> DataFrame:
+    return churn_risk(_s(spark, base), per="employee")
+
+
+def survey_satisfied_share_locations(spark: SparkSession, base: str) -> DataFrame:
+    return weak_locations(_s(spark, base), satisfied_only=True).withColumnRenamed("satisfaction_rate", "satisfied_pct")

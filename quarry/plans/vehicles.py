@@ -120,3 +120,8 @@ def numeric_summary(v: DataFrame) -> DataFrame:
 
 def ev_numeric_summary(spark, base):
     return numeric_summary(_v(spark, base))
+
+
+def ev_geography_default_county(spark, base):
+    """Registrations by county, missing ones counted under King."""
+    return _v(spark, base).fillna({"county": "King"}).groupBy("county").agg(F.count("*").alias("n_rows"))

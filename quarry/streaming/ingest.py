@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.sources.files import is_folder
 from quarry.sources.tables import SCHEMAS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,8 +27,19 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def purchases_stream(spark: SparkSession, source_dir: str, file_glob: str = "purchases*.parquet", max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS["purchases"]).option("pathGlobFilter", file_glob)
+def feed_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """The folder to stream and the name filter for a table stored at ``path``:
+    a folder of part files is streamed whole, a single file by its name."""
+    if is_folder(spark, path):
+        return path, None
+    folder, _, name = path.rpartition("/")
+    return folder, name
+
+
+def purchases_stream(spark: SparkSession, source_dir: str, file_glob: str | None = "purchases*.parquet", max_files: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(SCHEMAS["purchases"])
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source_dir)
@@ -38,7 +50,7 @@ def run_history_ingest(
     source_dir: str,
     history_path: str,
     checkpoint_path: str,
-    file_glob: str = "purchases*.parquet",
+    file_glob: str | None = "purchases*.parquet",
     max_files: int | None = None,
 ) -> DataFrame:
     """Process every file now available under ``source_dir`` and return the history table."""

@@ -15,7 +15,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import broadcast_if_small
 from quarry.operators.merge import (
     SALE_VERSION_ORDER,
     committed_versions,
@@ -32,7 +31,7 @@ REVENUE_SCHEMA = "city_id int, month_start date, revenue bigint, n_sales bigint,
 def contributions(sales: DataFrame, shoppers: DataFrame, cities: DataFrame, sign: int) -> DataFrame:
     """Signed per-(city, month) revenue, sale and non-null-total counts of ``sales``."""
     cust = shoppers.select("customer_id", "city_id").where(F.col("city_id").isNotNull())
-    city_ids = broadcast_if_small(cities.select("city_id").distinct())
+    city_ids = cities.select("city_id").distinct()
     j = sales.join(cust, "customer_id").join(city_ids, "city_id")
     return j.groupBy("city_id", F.trunc("sale_date", "month").alias("month_start")).agg(
         (F.coalesce(F.sum("total"), F.lit(0)) * sign).cast("bigint").alias("revenue"),
@@ -100,7 +99,7 @@ def run_city_monthly_revenue(
     checkpoint_path: str,
     shoppers: DataFrame,
     cities: DataFrame,
-    file_glob: str = "purchases*.parquet",
+    file_glob: str | None = "purchases*.parquet",
     max_files: int | None = None,
 ) -> DataFrame:
     """Process every file now available and return the running totals."""

@@ -80,3 +80,16 @@ def test_revenue_stream_resumes_and_replays(spark, landing, odd_dir):
     apply_batch(spark, spark.read.schema(SCHEMAS["purchases"]).parquet(landing[3]), 3, f"{out}/state", shoppers, cities)
     got = current_revenue(spark, f"{out}/state").toPandas()
     assert_same(got, _expected("stream_city_monthly_revenue", odd_dir))
+
+
+def test_streams_read_a_folder_of_part_files(spark, small_dir, tmp_path):
+    """A table stored as part files gives what the same rows in one file give."""
+    from quarry.plans import feed
+    from quarry.sources.tables import read_table
+
+    for name in ("purchases", "shoppers", "cities"):
+        read_table(spark, small_dir, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for query in (feed.stream_purchases_ingest, feed.stream_city_monthly_revenue):
+        parts, whole = query(spark, str(tmp_path)), query(spark, small_dir)
+        assert whole.count() > 0
+        assert parts.exceptAll(whole).isEmpty() and whole.exceptAll(parts).isEmpty()

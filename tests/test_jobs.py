@@ -52,3 +52,27 @@ def test_work_folder_is_stable_and_under_the_checkpoint_folder(spark):
     # The Spark context's own folder sits one level below the shared one.
     assert spark.sparkContext.getCheckpointDir().rstrip("/").rsplit("/", 1)[0].replace("file:", "") == base.replace("file:", "")
     assert code_tag() == code_tag() and len(code_tag()) == 12
+
+
+def test_a_restart_after_changed_inputs_keeps_no_old_table(spark):
+    """The job stops after its first report; the restart rebuilds the others."""
+    out = tempfile.mkdtemp(prefix="quarry-jobs-")
+    jobs.run_reports(spark, out, {"a": lambda: spark.range(1), "b": lambda: spark.range(1)}, "old").collect()
+
+    def stop():
+        raise RuntimeError("stopped")
+
+    try:
+        jobs.run_reports(spark, out, {"a": lambda: spark.range(2), "b": stop}, "new")
+    except RuntimeError:
+        pass
+    counts = jobs.run_reports(spark, out, {"a": stop, "b": lambda: spark.range(2)}, "new").collect()
+    assert {r["report_name"]: r["n_rows"] for r in counts} == {"a": 2, "b": 2}
+
+
+def test_job_tables_have_the_columns_of_their_queries(spark, small_dir):
+    from quarry.plans import books
+    from quarry.sources.tables import read_table
+
+    table = books.genre_top(read_table(spark, small_dir, "books"))
+    assert table.columns == ["genre", "rank_in_genre", "row_id", "name", "user_rating", "price"]

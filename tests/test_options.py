@@ -112,3 +112,11 @@ def test_split_is_disjoint_and_complete(spark, base):
     d = read_table(spark, base, "patients")
     s = seeded_split(d, "row_id", 0.2, 7).toPandas()
     assert len(s) == d.count() and s["row_id"].is_unique and set(s["split"]) <= {"train", "test"}
+
+
+def test_decimal_limit_counts_digits_beyond_the_scale(spark):
+    from quarry.operators.constraints import column_limit_violations
+
+    df = spark.createDataFrame([(12.345,), (12.34,), (123456789.0,), (None,)], "salary double")
+    row = column_limit_violations(df, "staff", [("salary", "decimal(10,2)")]).first()
+    assert row["n_violations"] == 2
