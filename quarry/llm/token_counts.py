@@ -31,14 +31,15 @@ def _known_counts(tokenizer) -> dict[str, int]:
     return {t: len(e.ids) for t, e in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False))}
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024, buckets: int = 128) -> DataFrame:
     """The token count of every whole text under a byte-level BPE tokenizer.
 
     ``tokenizer_path`` names a ``.json`` file of the tokenizers library with the
     GPT-2 split pattern.  One row per row of ``docs``: doc_id, n_bytes (UTF-8),
     n_tokens, over_limit (more than ``limit`` tokens).  A null text counts as an
     empty one.  Strings of special tokens inside a text count as the library has
-    it by default.  ``docs`` should be a stored table, so that a repeated task
+    it by default.  Distinct pre-tokens are dealt into ``buckets``, which is how many
+    tasks count them; take more on a large cluster.  ``docs`` should be a stored table, so that a repeated task
     sees its rows in the same order.
     """
     from tokenizers import Tokenizer
@@ -49,7 +50,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> Dat
     tokenizer = Tokenizer.from_str(model)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     shared = share(spark, (model, special, _known_counts(tokenizer), code_point_classes()))
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
