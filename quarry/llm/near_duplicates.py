@@ -26,6 +26,8 @@ BANDS, ROWS = 25, 6
 REMEMBERED = 300_000
 # Rows of 64 bits in the bitmap that picks out texts to check.
 BITMAP_ROWS = 1 << 18
+# Texts, and shingles in all, of one side of a comparison inside a task.
+CELL_TEXTS, CELL_SHINGLES = 512, 1 << 19
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -114,12 +116,6 @@ def multiset(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.sort(mix(np.repeat(hashes, weights) + copy.astype(np.uint64) * GOLDEN))
 
 
-def overlap(a: np.ndarray, b: np.ndarray) -> float:
-    """The weighted Jaccard similarity of two multisets; 1 if both are empty."""
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    return common / (len(a) + len(b) - common) if len(a) + len(b) else 1.0
-
-
 def _node(text: str = "text") -> Column:
     """What stands for all documents with this text; a null text is an empty one."""
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary"))).alias("node")
@@ -150,11 +146,23 @@ def _multisets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(sets, pa.binary())], names=["node", "shingles"])
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = zip(batch.column("shingles_a").to_pylist(), batch.column("shingles_b").to_pylist())
-        kept = [overlap(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) >= SIMILARITY for a, b in sets]
-        yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+def _spanning_links(cell: pa.Table) -> pa.Table:
+    """Links of similar texts that join the groups in a cell; every row marked
+    ``left`` is compared with all rows, and no link is given within a group."""
+    sets = [np.frombuffer(s.as_py(), np.uint64) for s in cell.column("shingles")]
+    sizes, nodes = np.array([len(s) for s in sets]), cell.column("node").to_pylist()
+    starts, group = offsets(sizes), np.unique(cell.column("root").to_numpy(), return_inverse=True)[1]
+    values, ids = np.unique(np.concatenate(sets), return_inverse=True)
+    links = []
+    for i in np.flatnonzero(cell.column("left").to_numpy()):
+        held = np.zeros(len(values), bool)
+        held[ids[starts[i] : starts[i + 1]]] = True
+        common = np.add.reduceat(held[ids], starts[:-1], dtype=np.int64)
+        found = np.flatnonzero((common / (sizes + sizes[i] - common) >= SIMILARITY) & (group != group[i]))
+        joined, first = np.unique(group[found], return_index=True)
+        links += [(nodes[i], nodes[j]) for j in found[first]]
+        group[np.isin(group, joined)] = group[i]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
 
 
 def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -170,12 +178,31 @@ def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return likely.select("node", "text").join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose texts are similar enough."""
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "wanted")
-    sets = stored(_texts_of(wanted, docs).mapInArrow(_multisets, "node binary, shingles binary"), "shingles")
-    both = pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "shingles_a"}), "a").join(sets.withColumnsRenamed({"node": "b", "shingles": "shingles_b"}), "b")
-    return stored(both.mapInArrow(_similar, "a binary, b binary"), "links")
+def _links(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that join the groups of similar texts around each centre.
+
+    ``rows`` has centre, node, size, root and left.  All left rows of a centre meet
+    all its rows, in cells of bounded size: each side is dealt into pieces, and a
+    piece goes to as many cells as the other side has pieces."""
+
+    def pieces(these: Column) -> Column:
+        texts, shingles = F.count(F.when(these, 1)) / CELL_TEXTS, F.sum(F.when(these, F.col("size"))) / CELL_SHINGLES
+        return F.greatest(F.lit(1), F.ceil(texts), F.ceil(shingles)).cast("int")
+
+    totals = rows.groupBy("centre").agg(F.bool_or("left").alias("open"), pieces(F.col("left")).alias("lefts"), pieces(F.lit(True)).alias("alls"))
+    dealt = rows.join(totals.filter("open"), "centre").withColumn("hash", F.xxhash64("node"))
+    # Left rows of a single piece are in every cell already.
+    alls = dealt.filter("not left or lefts > 1").selectExpr("centre", "node", "root", "false as left", "pmod(hash, alls) as i", "explode(sequence(0, lefts - 1)) as j")
+    lefts = dealt.filter("left").selectExpr("centre", "node", "root", "true as left", "explode(sequence(0, alls - 1)) as i", "pmod(hash, lefts) as j")
+    cells = alls.unionByName(lefts).join(sets, "node")
+    return stored(cells.groupBy("centre", "i", "j").applyInArrow(_spanning_links, "a binary, b binary"), "links")
+
+
+def _with_centres(pairs: DataFrame) -> DataFrame:
+    """Rows in which every text meets its centre alone, where their sizes allow it."""
+    near = pairs.filter(F.least("size", "centre_size") >= SIMILARITY * F.greatest("size", "centre_size"))
+    centres = near.selectExpr("centre", "centre as node", "centre_size as size", "centre_root as root", "true as left").distinct()
+    return near.selectExpr("centre", "node", "size", "root", "false as left").union(centres)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -197,45 +224,36 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def group_texts(docs: DataFrame, rounds: int = 3) -> DataFrame:
+def group_texts(docs: DataFrame) -> DataFrame:
     """The groups of similar texts that are not equal: node, root.
 
-    In each bucket of each band, every text is checked against the most central one,
-    which shares the largest buckets.  In further rounds the texts in other groups
-    than that one choose the most central among themselves, which is checked against
-    the whole bucket.  At last every text that is still in another group than its
-    bucket's first centre is checked against the whole bucket, so that no candidate
+    The centre of a bucket is its text that shares the largest buckets.  Every text
+    is checked against its most central centre, then against those centres that are
+    still in other groups.  Where a centre has texts in other groups even then, each
+    of these is checked against all texts around the centre, so that no candidate
     pair between two groups is left out.
     """
     rows = docs.select(_node(), "text").mapInArrow(_bands, "node binary, size long, keys array<long>")
-    nodes = rows.groupBy("node").agg(F.first("size").alias("size"), F.first("keys").alias("keys"))
+    nodes = stored(rows.groupBy("node").agg(F.first("size").alias("size"), F.first("keys").alias("keys")), "signatures")
     members = nodes.select("node", "size", F.explode("keys").alias("key"))
-    shared = members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    members = stored(members.join(shared, "key"), "members")
-    members = stored(members.join(members.groupBy("node").agg(F.sum("n").alias("reach")), "node").drop("n"), "members")
-    groups = links = tested = None
-    near = F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size")
-    for turn in range(rounds + 1):
-        if groups is None:
-            placed = members.withColumn("root", F.col("node"))
-        else:
-            placed = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        centre = placed.groupBy("key").agg(F.max(F.struct("reach", "node", "size", "root")).alias("centre"))
-        if turn:
-            apart = placed.join(centre, "key").filter("root <> centre.root")
-            if turn < rounds:  # one new centre for each bucket; in the last turn all
-                apart = apart.groupBy("key").agg(F.max(F.struct("reach", "node", "size", "root")).alias("other")).select("key", "other.*")
-            centre = apart.select("key", F.struct("reach", "node", "size", "root").alias("centre"))
-        pairs = placed.join(centre, "key").filter("root <> centre.root").withColumn("other_size", F.col("centre.size")).filter(near)
-        pairs = pairs.select(F.greatest("node", "centre.node").alias("a"), F.least("node", "centre.node").alias("b")).distinct()
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        if pairs.isEmpty() and turn:
-            continue
-        found = _verified(pairs, docs)
-        tested = pairs if tested is None else tested.union(pairs)
-        links = found if links is None else links.union(found)
+    members = stored(members.join(members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "key"), "members")
+    members = members.join(members.groupBy("node").agg(F.sum("n").alias("reach")), "node")
+    centres = members.groupBy("key").agg(F.max(F.struct("reach", "node", "size")).alias("c"))
+    places = members.join(centres, "key").selectExpr("node", "size", "c.node as centre", "c.size as centre_size", "c.reach as centre_reach")
+    places = stored(places.distinct(), "places")
+    sets = stored(_texts_of(places.select("node").distinct(), docs).mapInArrow(_multisets, "node binary, shingles binary"), "shingles")
+
+    first = places.filter("node <> centre").groupBy("node", "size").agg(F.max(F.struct("centre_reach", "centre", "centre_size")).alias("c"))
+    first = first.selectExpr("node", "size", "node as root", "c.centre", "c.centre_size", "c.centre as centre_root")
+    links = _links(_with_centres(first), sets)
+    for turn in ("centres", "all"):
         groups = components(links)
-    return groups
+        rooted = places.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        rooted = rooted.join(groups.selectExpr("node as centre", "root as centre_root"), "centre", "left").withColumn("centre_root", F.coalesce("centre_root", "centre"))
+        apart = F.col("root") != F.col("centre_root")
+        rows = _with_centres(rooted.filter(apart)) if turn == "centres" else rooted.select("centre", "node", "size", "root", apart.alias("left"))
+        links = links.union(_links(rows, sets))
+    return components(links)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

@@ -105,6 +105,27 @@ def test_near_duplicates_match_brute_force(docs, none):
     assert near_duplicates.near_duplicate_groups(none).isEmpty()
 
 
+def test_groups_of_many_alike_texts_match_brute_force(spark, monkeypatch):
+    """Texts around the limit of similarity to each other, in cells of a few texts."""
+    monkeypatch.setattr(near_duplicates, "CELL_TEXTS", 8)
+    random, texts = np.random.default_rng(5), []
+    for i in range(90):
+        words = prose(i % 2, 200).split()
+        for at in random.choice(200, random.integers(1, 7), replace=False):
+            words[at] = f"changed{random.integers(1000)}"
+        texts.append(words)
+    bags = [Counter(tuple(t[i : i + 5]) for i in range(196)) for t in texts]
+    group = list(range(90))
+    for i in range(90):
+        for j in range(i):
+            if group[i] != group[j] and (bags[i] & bags[j]).total() >= 0.8 * (bags[i] | bags[j]).total():
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert len(set(group)) > 2
+    assert dict(near_duplicates.near_duplicate_groups(docs).select("doc_id", "group_id").collect()) == dict(enumerate(group))
+
+
 def test_signatures_estimate_weighted_similarity():
     random, agree, true = np.random.default_rng(0), [], []
     for _ in range(40):
