@@ -52,17 +52,17 @@ def backfill(df: DataFrame, columns: list[str], order_col: str, buckets: int | N
 
     "Later" follows ``order_col`` ascending (it must be unique); trailing
     nulls stay null.  The table is cut into contiguous ranges of
-    ``order_col`` (:func:`quarry.operators.ranking.range_buckets`); each
+    ``order_col`` (:func:`quarry.operators.ranking.in_key_ranges`); each
     range is filled with a descending running window (linear, not
     quadratic), and a value still missing at the end of a range is carried
     from the first non-null value of the nearest later range.  The carry
     table holds one row per range, so it is small and bounded by ``buckets``.
     """
-    from quarry.operators.ranking import range_buckets
+    from quarry.operators.ranking import in_key_ranges
 
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.withColumn("__b", range_buckets(df, F.struct(F.col(order_col)), n))
+    ranged = in_key_ranges(df, F.struct(F.col(order_col)), n)
     w_in = (
         Window.partitionBy("__b")
         .orderBy(F.col(order_col).desc())

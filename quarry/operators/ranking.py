@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_dir
+
 
 def top_n_per_group(
     df: DataFrame,
@@ -38,14 +40,14 @@ def global_lag(
 
     ``order`` is the list of sort columns (it must be a total order) and
     ``order_key`` a struct whose natural ordering is the same order.  Rows
-    are cut into contiguous key ranges (:func:`range_buckets`); ``lag`` runs
+    are cut into contiguous key ranges (:func:`in_key_ranges`); ``lag`` runs
     inside each range and the first row of a range takes the last value of
     the previous non-empty range from a carry table of one row per range.
     No step moves the whole table into one partition.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.withColumn("__b", range_buckets(df, order_key, n))
+    ranged = in_key_ranges(df, order_key, n)
     w = Window.partitionBy("__b").orderBy(*order)
     lagged = ranged.withColumn(out, F.lag(value).over(w)).withColumn("__rn", F.row_number().over(w))
     lasts = ranged.groupBy("__b").agg(F.max_by(F.col(value), order_key).alias("__last"))
@@ -83,50 +85,17 @@ def rank_by_value(df: DataFrame, by: list[str], value: str, descending: bool = T
     return null_safe_join(df, starts, by + [value])
 
 
-def range_buckets(df: DataFrame, key: Column, buckets: int, samples_per_bucket: int = 20, seed: int = 17) -> Column:
-    """A bucket number 0..buckets-1 that follows the order of ``key``.
+def in_key_ranges(df: DataFrame, key: Column, ranges: int) -> DataFrame:
+    """``df`` with ``__b``, the number of a contiguous range of ``key``.
 
     ``key`` is a struct whose natural ordering is the wanted order (include a
     unique column so that ties between rows are broken and a heavy value
-    still spreads over several buckets).  Boundaries are taken from a seeded
-    sample of about ``samples_per_bucket * buckets`` keys, which is the only
-    data brought to the driver.  The bucket is then an expression of the row
-    alone, so every plan that uses it agrees on it, whatever the physical
-    partitioning.
+    still spreads over several ranges).  The rows are dealt out by range once
+    and checkpointed with their number, so that every plan that uses it
+    agrees on it, whatever happens to the partitions later.
     """
-    n = df.count()
-    if n == 0 or buckets <= 1:
-        return F.lit(0)
-    fraction = min(1.0, samples_per_bucket * buckets / n)
-    sample = sorted(
-        (r[0] for r in df.select(key.alias("k")).sample(False, fraction, seed).collect()),
-        key=_sort_key,
-    )
-    if not sample:
-        return F.lit(0)
-    step = len(sample) / buckets
-    bounds = []
-    for i in range(1, buckets):
-        b = sample[min(len(sample) - 1, int(i * step))]
-        if not bounds or _sort_key(b) > _sort_key(bounds[-1]):
-            bounds.append(b)
-    if not bounds:
-        return F.lit(0)
-    key_type = df.select(key.alias("k")).schema["k"].dataType
-    lits = F.array(*[_struct_literal(b).cast(key_type) for b in bounds])
-    return F.size(F.filter(lits, lambda b: b <= key))
-
-
-def _sort_key(row):
-    """Python ordering matching Spark's struct ordering (nulls first, nested
-    structs compared field by field)."""
-    return tuple((v is not None, _sort_key(v) if isinstance(v, Row) else v) for v in row)
-
-
-def _struct_literal(row) -> Column:
-    return F.struct(
-        *[(_struct_literal(v) if isinstance(v, Row) else F.lit(v)).alias(name) for name, v in row.asDict().items()]
-    )
+    checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(ranges, key).withColumn("__b", F.spark_partition_id()).checkpoint()
 
 
 def slice_rows(df: DataFrame, order: list[Column], start: int, stop: int) -> DataFrame:
@@ -151,7 +120,7 @@ def row_number_within(
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     full_key = F.struct(*[F.col(c) for c in by], order_key)
-    ranged = df.withColumn("__b", range_buckets(df, full_key, n))
+    ranged = in_key_ranges(df, full_key, n)
     w = Window.partitionBy(*by, "__b").orderBy(*order)
     local = ranged.withColumn("__rn", F.row_number().over(w))
     counts = ranged.groupBy(*by, "__b").agg(F.count("*").alias("__c"))

@@ -22,6 +22,17 @@ from quarry.functions.expressions import null_safe_join
 from quarry.session import checkpoint_dir
 
 
+# Brackets are broadcast up to this number: each is a key and two numbers.
+BROADCAST_BRACKETS = 100_000
+
+
+def _shared(brackets: DataFrame) -> DataFrame:
+    """``brackets``, broadcast if they are few, so that the values they are joined
+    with stay where they are."""
+    few = brackets.limit(BROADCAST_BRACKETS + 1).count() <= BROADCAST_BRACKETS
+    return F.broadcast(brackets) if few else brackets
+
+
 def _values(df: DataFrame, value: str, by: list[str]) -> DataFrame:
     v = F.col(value).cast("double")
     return df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
@@ -44,7 +55,7 @@ def refine_brackets(
     lo_rank = F.least(*[F.col(r) for r in ranks]) if len(ranks) > 1 else F.col(ranks[0])
     hi_rank = F.greatest(*[F.col(r) for r in ranks]) if len(ranks) > 1 else F.col(ranks[0])
     for _ in range(rounds):
-        joined = null_safe_join(vals, targets.select(*tkeys, "_lo", "_hi"), by)
+        joined = null_safe_join(vals, _shared(targets.select(*tkeys, "_lo", "_hi")), by)
         inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
         sizes = joined.groupBy(*tkeys).agg(
             F.count_if(F.col("_v") < F.col("_lo")).alias("_below"), F.count_if(inside).alias("_inside")
@@ -57,7 +68,7 @@ def refine_brackets(
         width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
         slice_no = F.least(F.floor((F.col("_v") - F.col("_lo")) / width).cast("int"), F.lit(buckets - 1))
         hist = (
-            null_safe_join(vals, big.select(*tkeys, "_lo", "_hi"), by)
+            null_safe_join(vals, _shared(big.select(*tkeys, "_lo", "_hi")), by)
             .where(inside)
             .groupBy(*tkeys, slice_no.alias("_s"))
             .agg(F.count("*").alias("_c"), F.min("_v").alias("_smin"), F.max("_v").alias("_smax"))
@@ -81,7 +92,7 @@ def refine_brackets(
 
 
 def values_at_ranks(
-    vals: DataFrame, targets: DataFrame, by: list[str], ranks: list[str], limit: int = 2_000_000
+    vals: DataFrame, targets: DataFrame, by: list[str], ranks: list[str], limit: int = 2_000_000, share: float = 1.0
 ) -> DataFrame:
     """Exact order statistics of ``_v`` per group.
 
@@ -92,7 +103,8 @@ def values_at_ranks(
     rank column ``r``, ``r + "_v"``: the value at that rank.  Values below
     the bracket are only counted; the distinct values inside it are counted
     per value and ranked with a running sum, so no group is gathered whole.
-    Brackets that may hold more than ``limit`` values are first narrowed by
+    ``share`` is the part of its group that a bracket is expected to hold;
+    brackets that may hold more than ``limit`` values are first narrowed by
     :func:`refine_brackets`.  A target whose bracket misses a rank is answered
     again with its group's full range.
 
@@ -103,13 +115,11 @@ def values_at_ranks(
     checkpoint_dir(vals.sparkSession)
     tkeys = by + ["_t"]
     targets = targets.select(*tkeys, "_lo", "_hi", "_n", *ranks).checkpoint()
-    # A sketch bracket spans about 6 / accuracy of the group; only groups
-    # large enough to overflow ``limit`` pay for the narrowing passes.
-    if not targets.where(F.col("_n") > limit).isEmpty():
+    if not targets.where(F.col("_n") * share > limit).isEmpty():
         targets = refine_brackets(vals, targets, by, ranks, limit)
 
     def attempt(tg: DataFrame) -> DataFrame:
-        joined = null_safe_join(vals, tg.select(*tkeys, "_lo", "_hi"), by)
+        joined = null_safe_join(vals, _shared(tg.select(*tkeys, "_lo", "_hi")), by)
         counted = joined.groupBy(*tkeys).agg(
             F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
         )
@@ -187,7 +197,7 @@ def exact_quantiles(
         .withColumn("_r2", F.least(F.col("_r1") + 1, F.col("_n")))
         .withColumn("_frac", pos - F.floor(pos))
     )
-    picked = values_at_ranks(vals, targets, by, ["_r1", "_r2"])
+    picked = values_at_ranks(vals, targets, by, ["_r1", "_r2"], share=2 * eps)
     picked = null_safe_join(picked, targets.select(*by, "_t", "_frac"), by + ["_t"])
     out = picked.select(
         *by,
@@ -214,7 +224,7 @@ def kth_smallest(vals: DataFrame, value: str, k: Column, fraction: float, accura
         "_all", F.lit(0.0).alias("_t"), F.col("_apx")[0].alias("_lo"), F.col("_apx")[1].alias("_hi"),
         "_n", k.cast("bigint").alias("_k"),
     )
-    return values_at_ranks(v, targets, ["_all"], ["_k"]).select(F.col("_k_v").alias("value"))
+    return values_at_ranks(v, targets, ["_all"], ["_k"], share=2 * eps).select(F.col("_k_v").alias("value"))
 
 
 def quantile_table(

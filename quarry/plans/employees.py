@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import completed_years
-from quarry.operators.ranking import global_lag, rank_by_value, top_n_per_group
+from quarry.operators.ranking import global_lag, rank_by_value
 from quarry.operators.stats import exact_quantiles
 from quarry.sources.tables import read_table
 
@@ -43,7 +43,7 @@ def salary_rank(emp: DataFrame) -> DataFrame:
 
 def top_paid(emp: DataFrame, k: int = 3) -> DataFrame:
     """Employees holding salary ranks 1..k in their department (ties kept)."""
-    ranked = top_n_per_group(emp, ["department"], [F.col("salary").desc_nulls_first()], k, "salary_rank", "rank")
+    ranked = rank_by_value(emp, ["department"], "salary", out="salary_rank").where(F.col("salary_rank") <= k)
     return ranked.select("employee_id", "first_name", "department", "salary", F.col("salary_rank").cast("int"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.operators.cleaning import count_copies, cut_bins, drop_copies, flag_copies, null_counts
 from quarry.operators.distributions import density_histogram, gaussian_kde, pair_grid
 from quarry.operators.stats import box_stats, correlations, iqr_fences, long_measures, mean_interval, summary
+from quarry.session import checkpoint_dir
 from quarry.sources.tables import read_table
 
 FEATURES = ["age", "sex", "cp", "trestbps", "chol", "fbs", "restecg", "thalach", "exang", "oldpeak", "slope", "ca", "thal"]
@@ -32,7 +33,8 @@ def dedup(p: DataFrame) -> DataFrame:
 def profile(p: DataFrame) -> DataFrame:
     """Repeats in the raw table, then per column nulls and a summary of the
     de-duplicated values."""
-    d = dedup(p)
+    checkpoint_dir(p.sparkSession)
+    d = dedup(p).checkpoint()
     cols = [c for c in p.columns if c != "row_id"]
     copies = count_copies(p, "row_id")
     n_rows = d.agg(F.count("*").alias("n_rows"))

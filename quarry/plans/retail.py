@@ -271,11 +271,12 @@ def approx_city_buyers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def purchases_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Write the quarantined current sales to their own table (the sales
-    table keeps every current sale) and return the quarantine."""
+    """Write the current sales that pass the checks to one table and the others,
+    with the reason, to another; return the latter."""
     from quarry.plans.outputs import write_table
 
     flagged = quarantine(*_t(spark, base, "purchases", "products", "shoppers"))
+    write_table(spark, flagged.where(F.col("reason").isNull()).drop("reason"), base, "sales_passed")
     bad = flagged.where(F.col("reason").isNotNull()).select("sale_id", "product_id", "customer_id", "reason")
     return write_table(spark, bad, base, "sales_quarantine")
 

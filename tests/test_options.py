@@ -120,3 +120,16 @@ def test_decimal_limit_counts_digits_beyond_the_scale(spark):
     df = spark.createDataFrame([(12.345,), (12.34,), (123456789.0,), (None,)], "salary double")
     row = column_limit_violations(df, "staff", [("salary", "decimal(10,2)")]).first()
     assert row["n_violations"] == 2
+
+
+def test_passing_and_quarantined_sales_are_all_current_sales(spark, odd_dir):
+    from quarry.operators.merge import current_sales
+    from quarry.plans.outputs import table_location
+    from quarry.plans.retail import purchases_quarantine
+    from quarry.sources.tables import read_table
+
+    bad = purchases_quarantine(spark, odd_dir).select("sale_id")
+    good = spark.read.parquet(table_location(spark, odd_dir, "sales_passed")).select("sale_id")
+    current = current_sales(read_table(spark, odd_dir, "purchases")).select("sale_id")
+    assert not bad.isEmpty() and not good.isEmpty()
+    assert good.union(bad).exceptAll(current).isEmpty() and current.exceptAll(good.union(bad)).isEmpty()
