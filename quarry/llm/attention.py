@@ -42,6 +42,21 @@ def flat(values: np.ndarray) -> np.ndarray:
 BACK = np.arange(REACH, REACH + STEP)[:, None] - np.arange(REACH + STEP)[None, :]
 
 
+class Adam:
+    """Moves weights against their gradients by steps of about the given rate."""
+
+    def __init__(self, weights: dict[str, np.ndarray]) -> None:
+        self.weights, self.steps, self.moments = weights, 0, {n: [np.zeros_like(w), np.zeros_like(w)] for n, w in weights.items()}
+
+    def follow(self, slope: dict[str, np.ndarray], rate: float) -> None:
+        self.steps += 1
+        for name, (m, v) in self.moments.items():
+            g = slope[name].astype(np.float32)
+            m += 0.1 * (g - m)
+            v += 0.01 * (g * g - v)
+            self.weights[name] -= np.float32(rate) * (m / np.float32(1 - 0.9**self.steps)) / (np.sqrt(v / np.float32(1 - 0.99**self.steps)) + np.float32(1e-6))
+
+
 @dataclass
 class AttentionModel:
     vocabulary: int
@@ -91,12 +106,20 @@ class AttentionModel:
             "seen": flat(o).T @ flat(error), "last": flat(last).T @ flat(error), "back": back, "base": error.sum(axis=(0, 1)),
         }
 
-    def fit(self, ids: np.ndarray, counts: np.ndarray, passes: int = 5, batch: int = 128, rate: float = 0.01) -> None:
-        """Train with Adam on texts of ``counts`` tokens that lie one after another."""
+    def flat_weights(self) -> np.ndarray:
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def take_weights(self, values: np.ndarray) -> None:
+        """Set all weights from one row, in the order of ``flat_weights``."""
+        parts = np.split(values.astype(np.float32), np.cumsum([w.size for w in self.weights.values()])[:-1])
+        self.weights = {name: part.reshape(w.shape) for (name, w), part in zip(self.weights.items(), parts)}
+
+    def fit(self, ids: np.ndarray, counts: np.ndarray, adam: Adam, passes: int = 5, batch: int = 128, rate: float = 0.01, last_rate: float = 0.0) -> None:
+        """Train on texts of ``counts`` tokens that lie one after another."""
         start, text = windows(np.maximum(counts - 1, 0) if len(counts) else counts)
         shift = np.repeat(np.arange(len(counts)), -(-np.maximum(counts - 1, 0) // STEP))  # each text's last token is only a target
         start, text = start + shift, text + shift[:, None]
-        random, step, moments = np.random.default_rng(13), 0, {n: [np.zeros_like(w), np.zeros_like(w)] for n, w in self.weights.items()}
+        random, step = np.random.default_rng(13), 0
         steps = passes * -(-len(start) // batch)
         for _ in range(passes):
             order = random.permutation(len(start))
@@ -104,12 +127,7 @@ class AttentionModel:
                 rows, step = order[at : at + batch], step + 1
                 place, inside = visible(start[rows], text[rows])
                 target = place[:, REACH:] + 1
-                slope = self.learn(ids[place], inside, ids[target], inside[:, REACH:])
-                for name, (m, v) in moments.items():
-                    g = slope[name].astype(np.float32)
-                    m += 0.1 * (g - m)
-                    v += 0.01 * (g * g - v)
-                    self.weights[name] -= np.float32(rate * (1 - step / (steps + 1))) * (m / np.float32(1 - 0.9**step)) / (np.sqrt(v / np.float32(1 - 0.99**step)) + np.float32(1e-6))
+                adam.follow(self.learn(ids[place], inside, ids[target], inside[:, REACH:]), rate + (last_rate - rate) * step / (steps + 1))
 
     def tables(self) -> None:
         """Prepare scoring: what the layers make of each token is looked up."""

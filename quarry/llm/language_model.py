@@ -3,14 +3,16 @@
 A text is its words in lower case and then one end.  Word frequencies with add-one
 smoothing give a baseline.  The model proper predicts how each word begins, its
 first subword, by self-attention over the beginnings of the words before it; the
-rest of the word follows from the beginning, by corpus counts for common words and
-by subword pairs for all others.  Counts come from the whole training part.
+rest of the word follows from the beginning, by corpus counts for words that the
+training part has and by subword pairs for all others.  Counts and attention weights
+come from the whole training part.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 from itertools import chain
 
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.attention import AttentionModel, frequency_classes
+from quarry.llm.attention import Adam, AttentionModel, frequency_classes
 from quarry.llm.byte_pairs import BytePairMerger, read_ranks
 from quarry.llm.pretokens import CachedEncoder, code_point_classes
 from quarry.llm.texts import offsets, share, stored, text_slices
@@ -28,6 +30,7 @@ LOWER = bytes(range(256)).lower()
 END_WORD = b" "  # no word has a space, so this stands for the end of a text
 CHUNK = 512
 REMEMBERED = 600_000
+TASK_RATE = 0.001
 # Subwords are the first entries of the vocabulary: all bytes and the shortest merges.
 SUBWORDS = 600
 
@@ -58,14 +61,15 @@ class Spelling:
     encoder: CachedEncoder
     common: dict[bytes, int]  # counts of common words
     pairs: np.ndarray  # how many different words have each pair of subwords
-    unseen: float  # the part of the corpus, and of what comes, that common words leave
+    beginnings: np.ndarray  # how often the words of the corpus begin with each subword
+    unseen: float  # the part of what comes that the words of the corpus leave
 
     def __post_init__(self) -> None:
         follows = self.pairs.sum(axis=0) + 0.1
         smooth = 20 * follows / follows.sum()
         self.pair_chance = np.log10((self.pairs + smooth) / (self.pairs.sum(axis=1, keepdims=True) + 20))
-        first, _ = self.subwords(list(self.common))
-        self.beginnings = np.bincount(first, list(self.common.values()), SUBWORDS + 1)
+        # For each first subword: with log10 of a word's count, its chance given the subword.
+        self.counted = np.log10(1 - self.unseen) - np.log10(np.maximum(self.beginnings, 1))
 
     def subwords(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The first subword of each word, and log10 of the chance of the others after it."""
@@ -77,11 +81,11 @@ class Spelling:
         return ids[starts].astype(np.int64), chance
 
     def complete(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First subwords, log10 chances of the words given these, and counts (-1: not common)."""
+        """First subwords, log10 chances of the words given these, and counts (-1: not
+        common; the chance is then that of a word the corpus does not have)."""
         first, chance = self.subwords(words)
         times = np.array([self.common.get(w, -1) for w in words], np.int64)
-        known = np.log10(np.maximum(times, 1) / np.maximum(self.beginnings[first], 1)) + np.log10(1 - self.unseen)
-        return first, np.where(times > 0, known, chance + np.log10(self.unseen)), times
+        return first, np.where(times > 0, np.log10(np.maximum(times, 1)) + self.counted[first], chance + np.log10(self.unseen)), times
 
 
 class WordTable(dict):
@@ -121,23 +125,26 @@ class WordTable(dict):
         return numbers, ids, sizes + 2
 
 
-def _pair_counts(counts: DataFrame, encoder) -> np.ndarray:
-    """How many different words of the corpus have each pair of subwords."""
+def _spelling_counts(counts: DataFrame, encoder) -> tuple[np.ndarray, np.ndarray]:
+    """How many different words of the corpus have each pair of subwords, and how
+    often its words begin with each subword."""
+    size = SUBWORDS + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((SUBWORDS + 1) ** 2, np.int64)
+        total = np.zeros(size * (size + 1), np.int64)  # the pairs, then the beginnings
         for batch in batches:
             ids, sizes = encoder().encode([" " + w.decode() for w in batch.column("word").to_pylist()])
             after = np.append(ids[1:], SUBWORDS)
             after[np.cumsum(sizes)[:-1] - 1] = SUBWORDS
-            total += np.bincount(ids.astype(np.int64) * (SUBWORDS + 1) + after, minlength=len(total))
+            total += np.bincount(ids.astype(np.int64) * size + after, minlength=len(total))
+            np.add.at(total, size * size + ids[offsets(sizes)[:-1]].astype(np.int64), batch.column("n").to_numpy())
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["pair", "n"])
 
-    pairs = np.zeros((SUBWORDS + 1) ** 2)
+    found = np.zeros(size * (size + 1))
     for row in counts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
-        pairs[row["pair"]] = row["n"]
-    return pairs.reshape(SUBWORDS + 1, SUBWORDS + 1)
+        found[row["pair"]] = row["n"]
+    return found[: size * size].reshape(size, size), found[size * size :]
 
 
 def _examples(docs: DataFrame, table, chunks: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,14 +161,38 @@ def _examples(docs: DataFrame, table, chunks: int) -> tuple[np.ndarray, np.ndarr
     return np.array([i for r in rows for i in r["ids"]], np.int64), np.array([len(r["ids"]) for r in rows], np.int64)
 
 
+def _train_on_all(docs: DataFrame, shared: Callable[[], tuple[WordTable, AttentionModel]]) -> np.ndarray:
+    """The weights of the shared model after training on every text: each task trains
+    a copy on its own texts, and the copies count by their number of words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, model = shared()
+        model, words = deepcopy(model), 0
+        adam = Adam(model.weights)
+        for batch in batches:
+            for _, texts in text_slices(batch):
+                _, ids, sizes = table.beginnings([words_of(t) for t in texts])
+                model.fit(ids, sizes, adam, passes=1, rate=TASK_RATE, last_rate=TASK_RATE)
+                words += len(ids)
+        if words:
+            yield pa.RecordBatch.from_arrays([pa.array([words]), pa.array([model.flat_weights().tobytes()], pa.binary())], names=["words", "weights"])
+
+    _, model = shared()
+    total, words = model.flat_weights().astype(float), 1
+    for row in stored(docs.select("text").mapInArrow(run, "words long, weights binary"), "weights").toLocalIterator():
+        total += row["words"] * np.frombuffer(row["weights"], np.float32).astype(float)
+        words += row["words"]
+    return total / words
+
+
 def score_documents(docs: DataFrame, learns: Column, rank_path: str, common_words: int = 200_000, training_chunks: int = 2000) -> DataFrame:
     """The log10 probability of every whole text under both models.
 
     ``learns`` tells which rows of ``docs`` (doc_id, text) the models learn from.
-    ``rank_path`` names a byte-level BPE rank file.  Counts cover all of these rows;
-    the attention weights alone are fitted on ``training_chunks`` runs of up to 512
-    words.  The counts of up to ``common_words`` words are sent to all tasks, the
-    others are joined.  One row per row of ``docs``: doc_id, n_tokens (with the end),
+    ``rank_path`` names a byte-level BPE rank file.  Counts and attention weights are
+    learnt from all of these rows; the weights start from a fit to ``training_chunks``
+    runs of up to 512 words.  The counts of up to ``common_words`` words are sent to
+    all tasks, the others are joined; this changes no result.  One row per row of ``docs``: doc_id, n_tokens (with the end),
     n_known (tokens that the training part has), train_tokens, base_score, score.  A
     null text has no words.  ``docs`` should be a stored table.
     """
@@ -178,14 +209,14 @@ def score_documents(docs: DataFrame, learns: Column, rank_path: str, common_word
 
     words = counts.filter(F.col("word") != F.lit(END_WORD))
     once = words.filter("n = 1").count()  # as many as new words to expect
-    rest = sum(common.values())
     encoder = CachedEncoder(BytePairMerger(ranks), code_point_classes(), limit=200_000)
-    pairs = _pair_counts(words, share(spark, encoder))
-    spelling = Spelling(encoder, {w: n for w, n in common.items() if w != END_WORD}, pairs, min(max((total - rest + once) / (total + once + 1), 1e-6), 0.999))
+    pairs, beginnings = _spelling_counts(words, share(spark, encoder))
+    spelling = Spelling(encoder, {w: n for w, n in common.items() if w != END_WORD}, pairs, beginnings, min(max(once / (total + once + 1), 1e-6), 0.999))
     sample = learning.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * 2.0 * training_chunks / max(texts, 1))
     ids, sizes = _examples(sample, share(spark, WordTable(spelling)), training_chunks)
     model = AttentionModel(SUBWORDS + 1, *frequency_classes(np.append(spelling.beginnings[:-1], texts)))
-    model.fit(ids, sizes)
+    model.fit(ids, sizes, Adam(model.weights))
+    model.take_weights(_train_on_all(learning, share(spark, (WordTable(spelling), model))))
     model.tables()
     shared = share(spark, (WordTable(spelling), model))
 
@@ -198,7 +229,7 @@ def score_documents(docs: DataFrame, learns: Column, rank_path: str, common_word
                 sizes = lengths - 2
                 doc = np.repeat(np.arange(len(texts)), sizes)
                 chance, at = model.score(ids, lengths).astype(float), np.arange(len(numbers)) + doc
-                chance[at] += table.chance[numbers]
+                chance[at] += np.where(table.times[numbers] < 0, 0, table.chance[numbers])  # the others are joined
                 seen = np.full(len(chance), common.get(END_WORD, 0), np.int64)
                 seen[at] = table.times[numbers]
                 first = offsets(sizes + 1)[:-1]
@@ -217,17 +248,19 @@ def score_documents(docs: DataFrame, learns: Column, rank_path: str, common_word
                         pa.concat_arrays([pa.array(sizes + 1), missing.cast(pa.int64())]),
                         pa.concat_arrays([pa.array(known), missing.cast(pa.int64())]),
                         pa.concat_arrays([pa.array(base), missing.cast(pa.float64())]),
-                        pa.concat_arrays([pa.array(np.add.reduceat(chance, first)), missing.cast(pa.float64())]),
+                        pa.array(np.concatenate([np.add.reduceat(chance, first), table.chance[numbers[rare]]])),
+                        pa.concat_arrays([pa.nulls(len(row), pa.float64()), pa.array(table.spelling.counted[table.first[numbers[rare]]])]),
                     ],
-                    names=["row", "word", "doc_id", "n_tokens", "known", "base", "score"],
+                    names=["row", "word", "doc_id", "n_tokens", "known", "base", "score", "counted"],
                 )
 
     parts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "row long, word binary, doc_id long, n_tokens long, known long, base double, score double"
+        run, "row long, word binary, doc_id long, n_tokens long, known long, base double, score double, counted double"
     )
     joined = parts.join(words.filter(~is_common), "word", "left")
     known = F.coalesce(F.sum("known"), F.lit(0)) + F.count("n")
     base = F.sum(F.coalesce("base", F.log10(F.coalesce("n", F.lit(0)) + 1)))
-    scores = joined.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), known.alias("n_known"), base.alias("base"), F.max("score").alias("score"))
+    score = F.sum(F.when(F.col("n").isNull(), F.col("score")).otherwise(F.log10("n") + F.col("counted")))
+    scores = joined.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), known.alias("n_known"), base.alias("base"), score.alias("score"))
     chance = F.col("base") - F.col("n_tokens") * float(np.log10(total + distinct + 1))
     return scores.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), chance.alias("base_score"), "score")

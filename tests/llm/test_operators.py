@@ -171,10 +171,13 @@ def test_baseline_scores_match_brute_force(docs):
         tokens = [*language_model.words_of(r["text"] or ""), b" "]
         base = sum(np.log10((counts[t] + 1) / (total + distinct + 1)) for t in tokens)
         expected[r["doc_id"], len(tokens), sum(counts[t] > 0 for t in tokens), total, round(base, 4)] += 1
+    scores = []
     for common in (200_000, 5):
         found = language_model.score_documents(docs, learns, RANKS, common_words=common).collect()
         assert Counter((*tuple(r)[:4], round(r["base_score"], 4)) for r in found) == expected
         assert all(np.isfinite(r["score"]) and r["score"] < 0 for r in found)
+        scores.append(sorted(r["score"] for r in found))
+    assert np.allclose(*scores, rtol=1e-6)  # joined counts are used like those sent to the tasks
 
 
 def test_neighbours_reach_most_of_brute_force(spark):
