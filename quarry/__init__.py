@@ -3,7 +3,7 @@ vehicle and store data, written as Spark DataFrame jobs.
 
 Sub-packages:
 
-* ``sources``    -- declared table schemas, readers, CSV and workbook ingestion,
+* ``sources``    -- declared table schemas, readers, CSV ingestion,
                     idempotent table writers.
 * ``functions``  -- column expressions (exact rounding, integer percentages,
                     completed years, labels).

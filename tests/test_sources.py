@@ -13,7 +13,6 @@ from quarry.operators.ml import encode_labels
 from quarry.sources.catalog import append_rows, create_table, drop_table
 from quarry.sources.csv import read_csv_table
 from quarry.sources.tables import SCHEMAS
-from quarry.sources.workbooks import sheet_rows
 
 
 def test_read_csv_table_null_tokens_quotes_and_order(spark):
@@ -81,26 +80,6 @@ def test_density_histogram_integrates_to_one(spark):
     assert abs((h["density"] * (h["bin_high"] - h["bin_low"])).sum() - 1.0) < 1e-9
 
 
-def test_sheet_rows_reads_shared_and_inline_strings():
-    import io
-    import zipfile
-
-    # A hand-made two-row workbook using a shared string table.
-    files = {
-        "xl/workbook.xml": '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets><sheet name="s" sheetId="1" r:id="rId1"/></sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships"><Relationship Id="rId1" Target="worksheets/sheet1.xml" Type="x"/></Relationships>',
-        "xl/sharedStrings.xml": '<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><si><t>age</t></si><si><t>name</t></si></sst>',
-        "xl/worksheets/sheet1.xml": '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
-        '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>'
-        '<row r="2"><c r="A2"><v>63</v></c><c r="C2" t="inlineStr"><is><t>x</t></is></c></row></sheetData></worksheet>',
-    }
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as zf:
-        for k, v in files.items():
-            zf.writestr(k, v)
-    assert sheet_rows(buf.getvalue()) == [["age", "name"], [63.0, None, "x"]]
-
-
 def test_first_n_readings_use_file_order(spark, small_dir):
     from quarry.plans import store, vehicles
     from quarry.sources.tables import read_table
