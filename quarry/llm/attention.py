@@ -14,8 +14,8 @@ import numpy as np
 from quarry.llm.texts import offsets, ranges
 
 # A window scores its last STEP tokens, each of which sees at least REACH before it.
-STEP, REACH = 8, 8
-WIDTH, CLASSES = 16, 224
+STEP, REACH = 32, 32
+WIDTH, CLASSES = 16, 601
 
 
 def windows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +114,7 @@ class AttentionModel:
         parts = np.split(values.astype(np.float32), np.cumsum([w.size for w in self.weights.values()])[:-1])
         self.weights = {name: part.reshape(w.shape) for (name, w), part in zip(self.weights.items(), parts)}
 
-    def fit(self, ids: np.ndarray, counts: np.ndarray, adam: Adam, passes: int = 5, batch: int = 128, rate: float = 0.01, last_rate: float = 0.0) -> None:
+    def fit(self, ids: np.ndarray, counts: np.ndarray, adam: Adam, passes: int = 5, batch: int = 32, rate: float = 0.01, last_rate: float = 0.0) -> None:
         """Train on texts of ``counts`` tokens that lie one after another."""
         start, text = windows(np.maximum(counts - 1, 0) if len(counts) else counts)
         shift = np.repeat(np.arange(len(counts)), -(-np.maximum(counts - 1, 0) // STEP))  # each text's last token is only a target
@@ -136,7 +136,7 @@ class AttentionModel:
         self.seen = np.concatenate([w["token"] @ w["key"], w["token"] @ w["value"]], axis=1)
         self.layer = np.concatenate([w["seen"], w["last"]])
 
-    def score(self, ids: np.ndarray, counts: np.ndarray, batch: int = 256) -> np.ndarray:
+    def score(self, ids: np.ndarray, counts: np.ndarray, batch: int = 64) -> np.ndarray:
         """The log10 probability of each text's tokens, but for the first of each
         text, which is only context."""
         inputs = ranges(offsets(counts)[:-1], counts - 1)

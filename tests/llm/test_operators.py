@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_pairs, language_model, near_duplicates, neighbours, packing, quality_classifier, quality_rules, token_counts, url_filter, warc
+from quarry.llm import attention, byte_pairs, language_model, near_duplicates, neighbours, packing, quality_classifier, quality_rules, token_counts, url_filter, warc
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 JSON, RANKS = f"{TOKENIZERS}/byte_bpe_50k.json", f"{TOKENIZERS}/byte_bpe_50k.tiktoken"
@@ -180,6 +180,16 @@ def test_baseline_scores_match_brute_force(docs):
     assert np.allclose(*scores, rtol=1e-6)  # joined counts are used like those sent to the tasks
 
 
+def test_attention_tells_all_subwords_apart_and_sees_far_back():
+    size = language_model.SUBWORDS + 1
+    model = attention.AttentionModel(size, *attention.frequency_classes(np.arange(size)))
+    assert len(set(model.class_of.tolist())) == size
+    model.tables()
+    ids = np.arange(40)
+    changed = np.where(ids == 10, 500, ids)
+    assert model.score(ids, np.array([40]))[35] != model.score(changed, np.array([40]))[35]
+
+
 def test_neighbours_reach_most_of_brute_force(spark):
     points = np.random.default_rng(1).normal(size=(1500, 16)).round(3)
     points[7] = points[3]
