@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_pairs, language_model, neighbours, packing, quality_classifier, token_counts, url_filter, warc
+from quarry.llm import byte_pairs, decontamination, hard_negatives, language_model, lexical_search, neighbours, packing, quality_classifier, token_counts, url_filter, warc
 from quarry.llm import near_duplicates as duplicates
 from quarry.llm import quality_rules as rules
 from quarry.llm.texts import tokenizer_file
@@ -91,3 +91,25 @@ def language_scores(spark: SparkSession, base: str) -> DataFrame:
     held_out = F.coalesce(_remainder("doc_id", 7) == 2, F.lit(False))
     scores = language_model.score_documents(_table(spark, base, "documents"), ~held_out, tokenizer_file("byte_bpe_50k.tiktoken"))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def hard_negative_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, in whole numbers of 1/256.  Every
+    seventh vector counts for the next label, so that labels and places disagree."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    vectors = _table(spark, base, "embeddings").select("vec_id", label.alias("label"), F.when(finite, whole).alias("embedding"))
+    return hard_negatives.mine_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search_documents(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which."""
+    found = decontamination.find_passages(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+    digest = F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest, (F.col("n_hit") > 0).alias("contaminated"))

@@ -37,6 +37,30 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_B
             yield part, pc.fill_null(part.column(column), "").to_pylist()
 
 
+# Lower-cases A to Z and turns every other ASCII byte but 0 to 9 and a to z into a space.
+TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
+
+
+def terms_of(text: bytes) -> list[bytes]:
+    """The words of a text in UTF-8, lower-cased from A to Z: runs of digits, ASCII
+    letters and characters beyond ASCII."""
+    return text.translate(TERM_BYTES).split()
+
+
+def portions(rows: DataFrame, size: int) -> Iterator[list[tuple[Any, bytes]]]:
+    """The rows (id, text in UTF-8) in lists of at most ``size`` bytes of text each; a
+    longer text is alone.  Only one list at a time is held."""
+    own, held = [], 0
+    for key, text in rows.toLocalIterator():
+        if own and held + len(text) > size:
+            yield own
+            own, held = [], 0
+        own.append((key, bytes(text)))
+        held += len(text)
+    if own:
+        yield own
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers ``start, start + 1, ...`` of every run, one run after another."""
     total = int(lengths.sum())
