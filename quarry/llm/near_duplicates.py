@@ -175,7 +175,7 @@ def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     bits = nodes.select(slot.alias("slot")).select(row, bit.alias("bit")).groupBy("row").agg(F.bit_or("bit").alias("bits"))
     rows = docs.select(_node(), "text").withColumn("slot", slot).select("node", "text", row, bit.alias("bit"))
     likely = rows.join(F.broadcast(bits), "row").filter(F.col("bits").bitwiseAND(F.col("bit")) != 0)
-    return likely.select("node", "text").join(nodes, "node", "left_semi").dropDuplicates(["node"])
+    return likely.select("node", "text").join(nodes, "node").dropDuplicates(["node"])
 
 
 def _links(rows: DataFrame, sets: DataFrame) -> DataFrame:
