@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,3 +115,33 @@ def cut_bins(column, edges: list[float], labels: list[str]):
     for upper, label in zip(edges[1:], labels):
         expr = expr.when(c <= upper, F.lit(label))
     return expr
+
+
+def tidy_text(value: Column | str) -> Column:
+    """Text without white space at its ends and with single spaces inside.
+    White space is what Unicode counts as such; null if nothing is left."""
+    v = F.col(value) if isinstance(value, str) else value
+    single = F.regexp_replace(v, r"\p{IsWhite_Space}+", " ")
+    return F.nullif(F.trim(single), F.lit(""))
+
+
+def name_spellings(df: DataFrame, column: str) -> DataFrame:
+    """One spelling for every name in ``column``.
+
+    Values are one name if their tidy forms are equal but for case; the name is
+    spelt in the tidy form that most rows hold, ties going to the first in byte
+    order.  Returns ``stored_value, clean_value, n_rows`` for each distinct value;
+    blank values have a null ``clean_value``.  Rows are counted per value before
+    anything else, so a frequent name costs no more than a rare one."""
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("stored_value")).agg(F.count("*").alias("n_rows"))
+    tidy = counts.withColumn("tidy", tidy_text("stored_value")).withColumn("name", F.lower("tidy"))
+    forms = tidy.where(F.col("name").isNotNull()).groupBy("name", "tidy").agg(F.sum("n_rows").alias("held"))
+    best = forms.groupBy("name").agg(F.min(F.struct(-F.col("held"), "tidy")).alias("best")).select("name", F.col("best.tidy").alias("clean_value"))
+    return tidy.join(best, "name", "left").select("stored_value", "clean_value", "n_rows")
+
+
+def respell(df: DataFrame, column: str, spellings: DataFrame) -> DataFrame:
+    """``df`` with ``column`` as :func:`name_spellings` gives it; all rows are kept."""
+    names = spellings.select(F.col("stored_value").alias("__stored"), F.col("clean_value").alias("__clean"))
+    joined = df.join(names, df[column] == F.col("__stored"), "left")
+    return joined.select(*(F.col("__clean").alias(c) if c == column else df[c] for c in df.columns))

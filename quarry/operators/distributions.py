@@ -11,13 +11,22 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.expressions import null_safe_join
+
 
 def _bin_expr(v: Column, lo: Column, hi: Column, bins: int) -> Column:
     """Equal-width bin 1..bins of ``v`` over [lo, hi]; the maximum goes to the
     last bin and a constant column (lo == hi) is all bin 1."""
-    width = (hi - lo) / F.lit(float(bins))
-    raw = F.floor((v - lo) / width).cast("int") + 1
-    return F.when(v.isNull(), None).when(hi == lo, F.lit(1)).otherwise(F.least(raw, F.lit(bins)))
+    raw = F.least(F.floor((v - lo) / ((hi - lo) / F.lit(float(bins)))).cast("int") + 1, F.lit(bins))
+    # Rounding may put a value that lies on an edge, or next to it, on the wrong side.
+    up = (raw < bins) & (v >= _edge(lo, hi, raw, bins))
+    placed = F.when(up, raw + 1).when(v < _edge(lo, hi, raw - 1, bins), raw - 1).otherwise(raw)
+    return F.when(v.isNull(), None).when(hi == lo, F.lit(1)).otherwise(placed)
+
+
+def _edge(lo: Column, hi: Column, number: Column, bins: int) -> Column:
+    """The upper edge of bin ``number``, 0 being the lower end: the one that is reported."""
+    return lo + number * (hi - lo) / F.lit(float(bins))
 
 
 def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
@@ -35,8 +44,7 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     ).where(F.col("lo").isNotNull())
     lo = rng.select("lo").scalar()
     hi = rng.select("hi").scalar()
-    width = (hi - lo) / F.lit(float(bins))
-    binned = vals.select(F.least(F.floor((F.col("v") - lo) / width).cast("int") + 1, F.lit(bins)).alias("bin"))
+    binned = vals.select(_bin_expr(F.col("v"), lo, hi, bins).alias("bin"))
     counts = binned.groupBy("bin").agg(F.count("*").alias("n_rows"))
     spark = df.sparkSession
     # The bin numbers 1..bins, paired with the one-row range (empty if no values).
@@ -44,8 +52,8 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     out = all_bins.join(counts, "bin", "left")
     return out.select(
         "bin",
-        (F.col("lo") + (F.col("bin") - 1) * (F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias("bin_low"),
-        (F.col("lo") + F.col("bin") * (F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias("bin_high"),
+        _edge(F.col("lo"), F.col("hi"), F.col("bin") - 1, bins).alias("bin_low"),
+        _edge(F.col("lo"), F.col("hi"), F.col("bin"), bins).alias("bin_high"),
         F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
     )
 
@@ -71,11 +79,11 @@ def bin_edges(df: DataFrame, measure: str, bins: int) -> DataFrame:
     spark = df.sparkSession
     b = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(rng)
     const = F.col("lo") == F.col("hi")
-    w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
+    low, high = (_edge(F.col("lo"), F.col("hi"), F.col("bin") - i, bins) for i in (1, 0))
     return b.select(
         "bin",
-        F.when(const, F.col("lo") - 0.5).otherwise(F.col("lo") + (F.col("bin") - 1) * w).alias("bin_low"),
-        F.when(const, F.col("hi") + 0.5).otherwise(F.col("lo") + F.col("bin") * w).alias("bin_high"),
+        F.when(const, F.col("lo") - 0.5).otherwise(low).alias("bin_low"),
+        F.when(const, F.col("hi") + 0.5).otherwise(high).alias("bin_high"),
     ).where(~const | (F.col("bin") == 1))
 
 
@@ -152,6 +160,49 @@ def gaussian_kde(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     ).where(F.col("x").isNotNull())
 
 
+def pair_density(df: DataFrame, measures: list[str], hue: str, points: int = 50) -> DataFrame:
+    """Gaussian kernel density of every pair of ``measures`` for each value of ``hue``,
+    on a grid of ``points`` by ``points``.
+
+    Per axis the bandwidth is Scott's rule, ``h = s * n^(-1/6)``, and the grid runs from
+    ``min - 3h`` to ``max + 3h``.  The kernel of two axes is a product, so rows are
+    counted by value, spread over the points of the first axis and summed; only these
+    sums, one per point and value of the second axis, are spread over the second.
+    Returns ``x_measure, y_measure, hue, x_point, y_point, x, y, density``; a group with
+    fewer than two rows or a constant measure has none.
+    """
+    pairs = [
+        F.struct(F.lit(a).alias("x_measure"), F.lit(b).alias("y_measure"), F.col(a).cast("double").alias("u"), F.col(b).cast("double").alias("v"))
+        for i, a in enumerate(measures) for b in measures[i + 1 :]
+    ]
+    group = ["x_measure", "y_measure", hue]
+    rows = df.select(hue, F.inline(F.array(*pairs))).where("u is not null and v is not null and not isnan(u) and not isnan(v)")
+    stats = rows.groupBy(group).agg(
+        F.count("*").alias("n"), *(f(c).alias(f"{c}_{name}") for c in "uv" for name, f in (("s", F.stddev_samp), ("min", F.min), ("max", F.max)))
+    ).where("n > 1 and u_s > 0 and v_s > 0")
+    for c in "uv":
+        stats = stats.withColumn(f"{c}_h", F.col(f"{c}_s") * F.pow(F.col("n").cast("double"), F.lit(-1 / 6)))
+        stats = stats.withColumns({
+            f"{c}_low": F.col(f"{c}_min") - 3 * F.col(f"{c}_h"),
+            f"{c}_step": (F.col(f"{c}_max") - F.col(f"{c}_min") + 6 * F.col(f"{c}_h")) / (points - 1),
+        })
+
+    def at(c: str, point: Column) -> Column:
+        return F.col(f"{c}_low") + point * F.col(f"{c}_step")
+
+    def spread(c: str, weight: str) -> Column:
+        """The kernel around ``c``, times ``weight``, at every point of its axis."""
+        kernel = F.transform(F.sequence(F.lit(0), F.lit(points - 1)), lambda i: F.col(weight) * F.exp(-F.pow((at(c, i) - F.col(c)) / F.col(f"{c}_h"), 2) / 2))
+        return F.posexplode(kernel)
+
+    counts = null_safe_join(rows.groupBy(*group, "u", "v").agg(F.count("*").alias("held")), stats, group)
+    first = counts.select(*group, "v", spread("u", "held").alias("x_point", "k")).groupBy(*group, "v", "x_point").agg(F.sum("k").alias("k"))
+    both = null_safe_join(first, stats, group).select(*group, "x_point", spread("v", "k").alias("y_point", "k2"))
+    sums = null_safe_join(both.groupBy(*group, "x_point", "y_point").agg(F.sum("k2").alias("k")), stats, group)
+    density = F.col("k") / (2 * math.pi * F.col("n") * F.col("u_h") * F.col("v_h"))
+    return sums.select(*group, "x_point", "y_point", at("u", F.col("x_point")).alias("x"), at("v", F.col("y_point")).alias("y"), density.alias("density"))
+
+
 def density_histogram(df: DataFrame, column: str, max_bins: int = 50) -> DataFrame:
     """Histogram normalised to a density, with Freedman-Diaconis bin width
     ``2 IQR n^(-1/3)`` (at most ``max_bins`` bins; one bin when the IQR is 0).

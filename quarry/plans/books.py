@@ -420,3 +420,9 @@ def books_price_rating_grid(spark, base):
 
 def books_top_rated_means(spark, base):
     return top_rated_means(_b(spark, base))
+
+
+def books_genre_knn_train_scaled(spark, base):
+    """Predicted genres with features scaled by the training rows alone, so that the
+    accuracy on test rows owes nothing to them."""
+    return genre_knn(_b(spark, base), fit_on="train").select("row_id", "split", "genre", "predicted")

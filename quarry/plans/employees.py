@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from quarry.functions.expressions import completed_years
 from quarry.operators.ranking import global_lag, rank_by_value
 from quarry.operators.stats import exact_quantiles
-from quarry.sources.tables import read_table
+from quarry.plans.outputs import input_tag, table_location
+from quarry.sources.catalog import append_rows, recreate_table
+from quarry.sources.tables import SCHEMAS, read_table
 
 NAME_COLS = ["employee_id", "first_name", "last_name"]
 AS_OF = dt.date(2025, 1, 1)
@@ -318,3 +320,12 @@ def emp_costliest_department_staff(spark: SparkSession, base: str) -> DataFrame:
 
 def emp_manager_compensation(spark: SparkSession, base: str) -> DataFrame:
     return manager_compensation(_emp(spark, base))
+
+
+def employees_table_load(spark: SparkSession, base: str) -> DataFrame:
+    """Declare the staff table afresh, append all staff records by column name,
+    unchecked, and return the table."""
+    name = f"staff_{input_tag(base)}"
+    recreate_table(spark, name, SCHEMAS["employees"], table_location(spark, base, "staff"))
+    append_rows(read_table(spark, base, "employees"), name)
+    return spark.table(name)

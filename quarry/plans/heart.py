@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.cleaning import count_copies, cut_bins, drop_copies, flag_copies, null_counts
-from quarry.operators.distributions import density_histogram, gaussian_kde, pair_grid
+from quarry.operators.distributions import density_histogram, gaussian_kde, pair_density, pair_grid
 from quarry.operators.stats import box_stats, correlations, iqr_fences, long_measures, mean_interval, summary
 from quarry.session import checkpoint_dir
 from quarry.sources.tables import read_table
@@ -186,12 +186,12 @@ def logistic_weights(d: DataFrame, C: float = 1.0) -> DataFrame:
 
 def classifier(d: DataFrame, test_fraction: float = 0.2, seed: int = 42, scale: bool = False, C: float = 1.0) -> DataFrame:
     """Fit on the training split and predict every row.  With ``scale`` the
-    features are standardised with training statistics first."""
+    features are first standardised by their mean and deviation over all of ``d``."""
     from quarry.operators import ml
 
     rows = ml.seeded_split(model_rows(d), "row_id", test_fraction, seed)
     if scale:
-        stats = ml.standardize_stats(rows.where(F.col("split") == "train"), FEATURES)
+        stats = ml.standardize_stats(d, FEATURES)
         rows = ml.standardize(rows, FEATURES, keep=["row_id", "split", "target", "_y"], stats=stats)
     model = ml.logistic_fit(rows.where(F.col("split") == "train"), FEATURES, "_y", C)
     pred = ml.logistic_predict(model, rows, FEATURES)
@@ -218,3 +218,12 @@ def heart_pressure_histogram(spark, base):
 def heart_repeat_flags(spark, base):
     """Whether each patient record repeats an earlier one."""
     return flag_copies(read_table(spark, base, "patients")).select("row_id", "is_repeat")
+
+
+def heart_scaled_classifier(spark, base):
+    return classifier(_d(spark, base), scale=True)
+
+
+def heart_pairs_kde(spark, base):
+    """The density of each pair of continuous measures by diagnosis, for contour plots."""
+    return pair_density(_d(spark, base), CONTINUOUS, "target")

@@ -155,8 +155,10 @@ def employee_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def survey_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Check the text limits of the answers and write every survey report."""
     s = read_table(spark, base, "survey_responses")
     reports = {
+        "check_column_limits": lambda: quality.column_limits({"survey_responses": s}),
         "survey_meeting_roles": lambda: survey.meeting_roles(s),
         "survey_balance": lambda: survey.balance_by(s, "mental_health_condition"),
         "survey_hours": lambda: survey.hours(s),

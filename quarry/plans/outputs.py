@@ -12,8 +12,10 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.session import work_dir
+from quarry.sources.files import list_names
 
 
 def input_tag(base: str) -> str:
@@ -44,3 +46,25 @@ def write_table(spark: SparkSession, df: DataFrame, base: str, name: str) -> Dat
     path = table_location(spark, base, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def write_divided(spark: SparkSession, df: DataFrame, path: str, by: str) -> DataFrame:
+    """Write ``df`` to a table divided by column ``by`` and return the stored table.
+
+    Each part is replaced as a whole when the write commits.  Parts that ``df`` no
+    longer has are emptied, so a row that moved to another part is not left behind.
+    Rows are dealt to files by part and size: a large part gets several files, a small
+    one does not get one from every task."""
+    before = {part: _data_files(spark, f"{path}/{part}") for part in list_names(spark, path) if part.startswith(f"{by}=")}
+    dealt = df.hint("rebalance", F.col(by))
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+    empty = spark.createDataFrame([], df.drop(by).schema)
+    for part, files in before.items():
+        # A part that was written again has new files only.
+        if files & _data_files(spark, f"{path}/{part}"):
+            empty.write.mode("overwrite").parquet(f"{path}/{part}")
+    return spark.read.schema(df.schema).parquet(path).select(df.columns)
+
+
+def _data_files(spark: SparkSession, folder: str) -> set[str]:
+    return {name for name in list_names(spark, folder) if name.startswith("part-")}

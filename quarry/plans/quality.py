@@ -30,9 +30,11 @@ def foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def column_limits(tables: dict[str, DataFrame]) -> DataFrame:
+    """Values over the declared limits of the given tables."""
     by_table: dict[str, list[tuple[str, str]]] = {}
     for t, c, spec in COLUMN_LIMITS:
-        by_table.setdefault(t, []).append((c, spec))
+        if t in tables:
+            by_table.setdefault(t, []).append((c, spec))
     return union_all([column_limit_violations(tables[t], t, specs) for t, specs in by_table.items()])
 
 

@@ -221,6 +221,22 @@ def quarantined_sales(purchases, products, shoppers, current: bool = False) -> D
 # Queries over the tables under ``base``.
 
 
+def buyer_retention(purchases: DataFrame, shoppers: DataFrame, current: bool = False) -> DataFrame:
+    """Buyers by month of first purchase, and how many of them buy in each later month.
+
+    A buyer's months are gathered in one grouping; a list holds each calendar month at
+    most once, however many sales the buyer has."""
+    sales = _current(purchases, current).where(F.col("sale_date").isNotNull() & F.col("customer_id").isNotNull())
+    months = sales.groupBy("customer_id").agg(F.collect_set(F.trunc("sale_date", "month")).alias("months"))
+    known = months.join(shoppers.select("customer_id"), "customer_id", "left_semi")
+    active = known.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    counts = active.groupBy("cohort_month", since).agg(F.count("*").alias("n_buyers"))
+    # Every buyer is active in the first month, so that count is the cohort's size.
+    first = F.max(F.when(F.col("months_since") == 0, F.col("n_buyers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("n_cohort", first)
+
+
 def _t(spark: SparkSession, base: str, *names: str):
     return [read_table(spark, base, n) for n in names]
 
@@ -285,3 +301,7 @@ def sales_city_average_per_buyer(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per distinct buyer, by city name."""
     purchases, shoppers, cities = read_tables(spark, base, "purchases", "shoppers", "cities")
     return city_average(purchases, shoppers, cities, per="customer").withColumnRenamed("avg_per_sale", "avg_per_customer")
+
+
+def sales_buyer_retention(spark: SparkSession, base: str) -> DataFrame:
+    return buyer_retention(*_t(spark, base, "purchases", "shoppers"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import round_ratio
@@ -76,6 +76,16 @@ def forecast(
     )
 
 
+def model_year_growth(v: DataFrame) -> DataFrame:
+    """Registrations per model year beside those of the model year before, with the
+    growth in per cent.  The window is over year values, so a missing year is not
+    bridged; it runs over one row per year."""
+    years = v.where(F.col("model_year").isNotNull()).groupBy("model_year").agg(F.count("*").alias("n_rows"))
+    year_before = Window.orderBy("model_year").rangeBetween(-1, -1)
+    grown = years.withColumn("prev_rows", F.first("n_rows").over(year_before))
+    return grown.withColumn("growth_pct", F.lit(100.0) * (F.col("n_rows") - F.col("prev_rows")) / F.col("prev_rows"))
+
+
 def _v(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "ev_registrations")
 
@@ -125,3 +135,7 @@ def ev_numeric_summary(spark, base):
 def ev_geography_default_county(spark, base):
     """Registrations by county, missing ones counted under King."""
     return _v(spark, base).fillna({"county": "King"}).groupBy("county").agg(F.count("*").alias("n_rows"))
+
+
+def ev_model_year_growth(spark, base):
+    return model_year_growth(_v(spark, base))

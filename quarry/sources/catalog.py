@@ -15,6 +15,17 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str
     return spark.catalog.createTable(name, source="parquet", schema=schema, **options)
 
 
+def recreate_table(spark: SparkSession, name: str, schema: T.StructType, path: str) -> DataFrame:
+    """Drop table ``name`` if it is there and declare it afresh, without rows.
+
+    The catalog forgets a table with its session, but the rows of an earlier one may
+    still lie at ``path``; they are overwritten by none."""
+    drop_table(spark, name)
+    create_table(spark, name, schema, path)
+    spark.createDataFrame([], schema).write.insertInto(name, overwrite=True)
+    return spark.table(name)
+
+
 def append_rows(df: DataFrame, name: str) -> None:
     """Append ``df`` to table ``name`` matching columns by name.
 

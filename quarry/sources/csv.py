@@ -72,35 +72,37 @@ def round_trip_report(spark: SparkSession, name: str, df: DataFrame, path: str)
     )
 
 
-# Tokens that mean "missing" in CSV files written by spreadsheet and
-# data-frame tools.  The string "None" is deliberately absent: in survey
-# answers it is a real value.
-DEFAULT_NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "#N/A", "-NaN", "-nan", "<NA>", "n/a"]
+# Marks that data-frame tools read as missing.  Where one of them is a real value, as
+# "None" is in survey answers, pass a shorter list.
+DEFAULT_NULL_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+    "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
+# What counts as a number.  A cast alone would also take white space and words such as
+# "Infinity" or "1d".
+WHOLE = r"^[+-]?[0-9]+$"
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def infer_types(df: DataFrame) -> DataFrame:
-    """Cast each string column to bigint or double when every non-null value
-    parses as one, in a single aggregation pass; otherwise keep it a string."""
+    """Cast each string column to bigint if all its values are whole numbers of at most
+    64 bits, else to double if all are numbers; otherwise, or without values, it stays a
+    string.  One aggregation pass finds the types of all columns."""
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     if not strings:
         return df
     checks = []
-    for c in strings:
-        v = F.col(c)
-        checks.append(F.count_if(v.isNotNull() & F.expr(f"try_cast(`{c}` AS BIGINT)").isNull()).alias(f"{c}__int"))
-        checks.append(F.count_if(v.isNotNull() & F.expr(f"try_cast(`{c}` AS DOUBLE)").isNull()).alias(f"{c}__dbl"))
-        checks.append(F.count(v).alias(f"{c}__n"))
-    row = df.agg(*checks).first()
-    cols = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if f.name in strings and row[f"{f.name}__n"] > 0:
-            if row[f"{f.name}__int"] == 0:
-                c = c.cast("bigint")
-            elif row[f"{f.name}__dbl"] == 0:
-                c = c.cast("double")
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
+    for i, c in enumerate(strings):
+        v = df[c]
+        # The digits are cast only where they are known to be digits.
+        whole = v.rlike(WHOLE) & F.when(v.rlike(WHOLE), v).try_cast("bigint").isNotNull()
+        checks += [F.count(v).alias(f"n{i}"), F.count_if(whole).alias(f"whole{i}"), F.count_if(v.rlike(NUMBER)).alias(f"number{i}")]
+    row, types = df.agg(*checks).first(), {}
+    for i, c in enumerate(strings):
+        if row[f"n{i}"] and row[f"number{i}"] == row[f"n{i}"]:
+            types[c] = "bigint" if row[f"whole{i}"] == row[f"n{i}"] else "double"
+    return df.select(*(df[c].cast(types[c]).alias(c) if c in types else df[c] for c in df.columns))
 
 
 def read_csv_table(

@@ -17,6 +17,8 @@ PLAN_MODULES = [
     "quarry.plans.feed",
     "quarry.plans.exports",
     "quarry.plans.jobs",
+    "quarry.plans.names",
+    "quarry.plans.sales_tables",
 ]
 
 
