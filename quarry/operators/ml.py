@@ -130,7 +130,8 @@ def logistic_predict(model, df: DataFrame, features: list[str]) -> DataFrame:
 # candidates contain every point that can be among the k nearest (ties
 # included).  Queries not yet certain are retried with wider cells: wide
 # enough for the k-th distance already found, or, where fewer than k points
-# were near, widened by the local density.
+# were near, widened by the local density.  The first width of a query comes
+# from counted cells.
 # Identical training points beyond the k with the smallest keys can never be
 # chosen, so they are dropped first; a heavy cluster of copies therefore
 # costs at most k candidates per query.
@@ -148,6 +149,19 @@ def _distance(metric: str, features: list[str]) -> Column:
     return F.round(d, 9)
 
 
+def _start_levels(tr: DataFrame, q: DataFrame, features: list[str], key: str, k: int, widths: list[float]) -> DataFrame:
+    """``q`` with ``_lvl``: the finest level at which its own cell holds ``k`` training
+    points, so that a query looks no further where points are dense."""
+
+    def cells(rows: DataFrame, prefix: str, *keep: str) -> DataFrame:
+        levels = rows.select(*keep, *(f"{prefix}_{f}" for f in features), F.posexplode(F.array(*map(F.lit, widths))).alias("_lvl", "_width"))
+        return levels.select(*keep, "_lvl", F.array(*(F.floor(F.col(f"{prefix}_{f}") / F.col("_width")).cast("long") for f in features)).alias("_cell"))
+
+    full = cells(tr, "t").groupBy("_lvl", "_cell").agg(F.count("*").alias("_held")).where(F.col("_held") >= k)
+    finest = cells(q, "q", f"q_{key}").join(full, ["_lvl", "_cell"], "left_semi").groupBy(f"q_{key}").agg(F.min("_lvl").alias("_lvl"))
+    return q.join(finest, f"q_{key}", "left").withColumn("_lvl", F.coalesce("_lvl", F.lit(len(widths) - 1))).checkpoint()
+
+
 def knn_neighbours(
     train: DataFrame,
     queries: DataFrame,
@@ -155,7 +169,6 @@ def knn_neighbours(
     key: str,
     k: int,
     metric: str = "manhattan",
-    cell: float | None = None,
     group: str | None = None,
 ) -> DataFrame:
     """The k nearest training rows of every query, exactly.
@@ -198,24 +211,18 @@ def knn_neighbours(
         hi = [x for x in (ext[f"b{i}"], qext[f"b{i}"]) if x is not None]
         if lo and hi:
             span = max(span, max(hi) - min(lo))
-    if cell is None:
-        # Start with cells that hold about k points if the data were spread
-        # evenly over six deviations per axis, then 8 times finer: real data
-        # is clumped, and widening cells for the few unsettled queries costs
-        # far less than a wide first round for all of them.
-        cell = 6.0 * (max(k, 1) / max(ext["n"], 1)) ** (1.0 / d) / 8.0
+    # Cell widths grow by the root of 2 from level to level.  The last ones cover the data's
+    # extent; the first holds about k points even where the data lie along a line.
+    top_level = math.ceil(2 * math.log2(max(ext["n"] / max(k, 1), 2))) + 1 if span > 0 else 0
+    widths = [(span or 1.0) * 2.0 ** ((level - max(top_level - 1, 0)) / 2) for level in range(top_level + 1)]
+    width = F.get(F.array(*map(F.lit, widths)), F.col("_lvl"))
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=d)]
     offset_arr = F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])
     cols = [f"q_{key}", f"t_{key}", *[f"t_{p}" for p in payload], "distance", "nn_rank"]
-    # Cell width of level L is cell * 2^L; the last level covers the data's extent.
-    top_level = max(0, math.ceil(math.log2(span / cell)) + 1) if span > 0 else 0
-
-    def width(level):
-        return F.lit(cell) * F.pow(F.lit(2.0), level.cast("double"))
 
     results = []
     kept = []
-    pending = q.withColumn("_lvl", F.lit(0))
+    pending = _start_levels(tr, q, features, key, k, widths)
     while True:
         levels = [r["_lvl"] for r in pending.groupBy("_lvl").count().collect()]
         if not levels:
@@ -223,11 +230,11 @@ def knn_neighbours(
         tcell = None
         for lv in levels:
             part = tr.withColumn("_lvl", F.lit(lv)).withColumn(
-                "_cell", F.array(*[F.floor(F.col(f"t_{f}") / (cell * 2.0**lv)).cast("long") for f in features])
+                "_cell", F.array(*[F.floor(F.col(f"t_{f}") / widths[lv]).cast("long") for f in features])
             )
             tcell = part if tcell is None else tcell.unionByName(part)
         qcell = pending.withColumn(
-            "_home", F.array(*[F.floor(F.col(f"q_{f}") / width(F.col("_lvl"))).cast("long") for f in features])
+            "_home", F.array(*[F.floor(F.col(f"q_{f}") / width).cast("long") for f in features])
         ).select(
             "*",
             F.explode(F.transform(offset_arr, lambda o: F.zip_with(F.col("_home"), o, lambda a, b: a + b))).alias("_cell"),
@@ -247,15 +254,15 @@ def knn_neighbours(
         )
         kept.append(top)
         stat = top.groupBy(f"q_{key}", "_lvl").agg(F.count("*").alias("_found"), F.max("distance").alias("_kth"))
-        settled = (F.col("_lvl") >= top_level) | ((F.col("_found") >= k) & (F.col("_kth") <= width(F.col("_lvl"))))
+        settled = (F.col("_lvl") >= top_level) | ((F.col("_found") >= k) & (F.col("_kth") <= width))
         results.append(top.join(stat.where(settled).select(f"q_{key}"), f"q_{key}", "left_semi").select(*cols))
         # Unsettled queries go straight to the level whose width covers the k-th
         # distance found so far (an upper bound on the true one).  A query
         # that found only m < k candidates in a box of width 3w sits in a
         # sparse region; its width grows by (k / m)^(1/d), at least four-fold,
         # as the local density suggests.
-        needed = F.ceil(F.log2(F.col("_kth") / F.lit(cell))).cast("int")
-        sparse = F.col("_lvl") + 2 + F.ceil(F.log2(F.lit(float(k)) / F.col("_found")) / F.lit(float(d))).cast("int")
+        needed = F.ceil(2 * F.log2(F.col("_kth") / F.lit(widths[0]))).cast("int")
+        sparse = F.col("_lvl") + 4 + F.ceil(2 * F.log2(F.lit(float(k)) / F.col("_found")) / F.lit(float(d))).cast("int")
         nxt = stat.where(~settled).select(
             f"q_{key}",
             F.least(
@@ -264,7 +271,7 @@ def knn_neighbours(
             ).alias("_next"),
         )
         lost = pending.join(stat.select(f"q_{key}"), f"q_{key}", "left_anti").withColumn(
-            "_next", F.least(F.lit(top_level), F.col("_lvl") + 3)
+            "_next", F.least(F.lit(top_level), F.col("_lvl") + 6)
         )
         pending = (
             pending.drop("_lvl").join(nxt, f"q_{key}")
