@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators.merge import merge_sales, read_snapshot
+from quarry.operators.merge import merge_sales
 from quarry.plans.outputs import code_tag, input_tag
 from quarry.session import work_dir
-from quarry.sources.tables import SCHEMAS, read_table, table_path
+from quarry.sources.tables import read_table, table_path
 from quarry.streaming.ingest import feed_source, run_history_ingest
 from quarry.streaming.revenue import run_city_monthly_revenue
 
@@ -20,9 +20,8 @@ def _tag(base: str) -> str:
 
 
 def upsert_purchases(spark: SparkSession, base: str) -> DataFrame:
-    table = work_dir(spark, "sales", _tag(base))
-    merge_sales(spark, table, read_table(spark, base, "purchases"))
-    return read_snapshot(spark, table, SCHEMAS["purchases"])
+    """Merge what is new in the feed into the current sales and return them."""
+    return merge_sales(spark, work_dir(spark, "sales", _tag(base)), table_path(base, "purchases"))
 
 
 def stream_purchases_ingest(spark: SparkSession, base: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.cleaning import union_all
-from quarry.operators.merge import merge_sales, read_snapshot
+from quarry.operators.merge import merge_sales
 from quarry.plans.outputs import code_tag
 from quarry.session import work_dir
 from quarry.sources.files import committed
@@ -97,9 +97,7 @@ def retail_report_job(spark: SparkSession, base: str) -> DataFrame:
     t = {n: read_table(spark, base, n) for n in names}
     out = _out(spark, "retail", base)
     fp = _fp(spark, base, names)
-    sales_table = f"{out}/_sales/{fp[:12]}"
-    merge_sales(spark, sales_table, t["purchases"], version=0)
-    cur = read_snapshot(spark, sales_table, SCHEMAS["purchases"])
+    cur = merge_sales(spark, f"{out}/_sales/{code_tag()}", table_path(base, "purchases"))
     p, s, c, pr = t["purchases"], t["shoppers"], t["cities"], t["products"]
     keyed = {"cities": c, "products": pr, "shoppers": s, "purchases": p, "employees": t["employees"]}
     reports = {

@@ -1,11 +1,15 @@
 """Running revenue and sale counts per city and month over the purchases stream.
 
-Each micro-batch is merged into the current-sales table (latest arrival of
-each ``sale_id`` wins).  Only sales whose current version changed contribute:
+Each micro-batch is compared with the current version of its own sales (latest
+arrival of each ``sale_id`` wins).  Only sales whose version changed contribute:
 their previous version is subtracted and the new one added, so corrections
 replace earlier contributions and late rows are counted whenever they come.
-Both tables are versioned by batch id; a batch whose revenue snapshot is
-already committed is skipped, so a replay after a stop changes nothing.
+
+A batch writes the versions it changed and the small table of totals.  The
+changes are merged on reading, and every so many batches into one table, so
+what a batch writes follows its own size.  All parts are named by batch; a
+batch whose totals are already committed is skipped, so a replay after a stop
+changes nothing.
 """
 
 from __future__ import annotations
@@ -19,12 +23,14 @@ from quarry.operators.merge import (
     SALE_VERSION_ORDER,
     committed_versions,
     latest_per_key,
-    read_snapshot,
+    read_versions,
     snapshot_path,
 )
 from quarry.sources.tables import SCHEMAS
 from quarry.streaming.ingest import purchases_stream
 
+# Batches whose changes are read one by one before they are merged.
+MERGE_EVERY = 20
 REVENUE_SCHEMA = "city_id int, month_start date, revenue bigint, n_sales bigint, n_totals bigint"
 
 
@@ -55,38 +61,37 @@ def _changed(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
 def apply_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str, shoppers: DataFrame, cities: DataFrame
 ) -> None:
-    sales_table = f"{state_dir}/sales"
-    revenue_table = f"{state_dir}/revenue"
-    if batch_id in committed_versions(spark, revenue_table):
+    merged_table, changes_table, revenue_table = (f"{state_dir}/{name}" for name in ("sales", "changes", "revenue"))
+    done = committed_versions(spark, revenue_table)
+    if batch_id in done:
         return
-    done = [v for v in committed_versions(spark, revenue_table) if v < batch_id]
-    prev = done[-1] if done else None
-    sales_schema = SCHEMAS["purchases"]
-    cur = read_snapshot(spark, sales_table, sales_schema, prev) if prev is not None else spark.createDataFrame([], sales_schema)
-    revenue = (
-        read_snapshot(spark, revenue_table, REVENUE_SCHEMA, prev)
-        if prev is not None
-        else spark.createDataFrame([], REVENUE_SCHEMA)
-    )
+    # Only what batches with committed totals wrote counts.
+    earlier = [v for v in done if v < batch_id]
+    merged = [v for v in committed_versions(spark, merged_table) if v in earlier][-1:]
+    changes = [v for v in committed_versions(spark, changes_table) if v in earlier and v > max(merged, default=-1)]
+    schema = SCHEMAS["purchases"]
+    known = read_versions(spark, merged_table, schema, merged).unionByName(read_versions(spark, changes_table, schema, changes))
     incoming = latest_per_key(batch, ["sale_id"], SALE_VERSION_ORDER)
-    touched = incoming.select("sale_id").distinct()
-    old = cur.join(touched, "sale_id", "left_semi")
+    old = latest_per_key(known.join(incoming.select("sale_id"), "sale_id", "left_semi"), ["sale_id"], SALE_VERSION_ORDER)
     winners = latest_per_key(old.unionByName(incoming), ["sale_id"], SALE_VERSION_ORDER)
     old_rows, new_rows = _changed(old, winners)
+    new_rows.write.mode("overwrite").parquet(snapshot_path(changes_table, batch_id))
+    new_rows = read_versions(spark, changes_table, schema, [batch_id])
     delta = contributions(old_rows, shoppers, cities, -1).unionByName(contributions(new_rows, shoppers, cities, 1))
-    merged = (
-        revenue.unionByName(delta)
+    totals = (
+        read_versions(spark, revenue_table, REVENUE_SCHEMA, earlier[-1:]).unionByName(delta)
         .groupBy("city_id", "month_start")
         .agg(F.sum("revenue").alias("revenue"), F.sum("n_sales").alias("n_sales"), F.sum("n_totals").alias("n_totals"))
         .where(F.col("n_sales") != 0)
     )
-    new_sales = cur.join(touched, "sale_id", "left_anti").unionByName(winners)
-    new_sales.write.mode("overwrite").parquet(snapshot_path(sales_table, batch_id))
-    merged.write.mode("overwrite").parquet(snapshot_path(revenue_table, batch_id))
+    if len(changes) + 1 >= MERGE_EVERY:
+        latest_per_key(known.unionByName(new_rows), ["sale_id"], SALE_VERSION_ORDER).write.mode("overwrite").parquet(snapshot_path(merged_table, batch_id))
+    totals.write.mode("overwrite").parquet(snapshot_path(revenue_table, batch_id))
 
 
 def current_revenue(spark: SparkSession, state_dir: str) -> DataFrame:
-    r = read_snapshot(spark, f"{state_dir}/revenue", REVENUE_SCHEMA)
+    table = f"{state_dir}/revenue"
+    r = read_versions(spark, table, REVENUE_SCHEMA, committed_versions(spark, table)[-1:])
     return r.select(
         "city_id", "month_start", F.when(F.col("n_totals") > 0, F.col("revenue")).alias("revenue"), "n_sales"
     )

@@ -1,14 +1,16 @@
 """The purchases feed applied in batches, replayed and resumed."""
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
 
-from quarry.operators.merge import merge_sales, read_snapshot
+from quarry.operators.merge import merge_sales
 from quarry.plans import oracle_sql
 from quarry.sources.tables import SCHEMAS, read_table
+from quarry.streaming import revenue
 from quarry.streaming.ingest import run_history_ingest
 from quarry.streaming.revenue import apply_batch, current_revenue, run_city_monthly_revenue
 from tests.oracle import assert_same, run_sql
@@ -34,16 +36,24 @@ def _expected(name, odd_dir):
     return run_sql(oracle_sql(name), odd_dir)
 
 
-def test_upsert_in_batches_and_replayed(spark, landing, odd_dir):
-    table = tempfile.mkdtemp(prefix="quarry-sales-")
-    schema = SCHEMAS["purchases"]
-    for i, part in enumerate(landing):
-        merge_sales(spark, table, spark.read.schema(schema).parquet(part), version=i)
-    # A replayed batch id is a no-op; re-applying a batch as a new version changes nothing.
-    merge_sales(spark, table, spark.read.schema(schema).parquet(landing[1]), version=1)
-    merge_sales(spark, table, spark.read.schema(schema).parquet(landing[2]))
-    got = read_snapshot(spark, table, schema).toPandas()
-    assert_same(got, _expected("upsert_purchases", odd_dir))
+def test_upsert_follows_the_files_of_its_feed(spark, landing, odd_dir, tmp_path):
+    """Files arrive one by one, the same feed is merged again, and one file is replaced."""
+    table, source = str(tmp_path / "sales"), tmp_path / "feed"
+    source.mkdir()
+    stamps = []
+    for part in landing:
+        name = os.listdir(part)[0]
+        shutil.copy(f"{part}/{name}", source / name)
+        for _ in range(2):
+            merged = merge_sales(spark, table, str(source))
+            stamps.append({f: os.stat(f.removeprefix("file://")).st_mtime_ns for f in merged.inputFiles()})
+    assert stamps[0::2] == stamps[1::2] and len(os.listdir(table)) == 2  # merging again writes nothing
+    assert_same(merged.toPandas(), _expected("upsert_purchases", odd_dir))
+    pq.write_table(pq.read_table(source / name).slice(0, 1), source / name)
+    rest = spark.read.schema(SCHEMAS["purchases"]).parquet(str(source))
+    again = merge_sales(spark, table, str(source))
+    assert again.count() == rest.select("sale_id").distinct().count() < merged.count() + 1
+    assert again.join(rest, rest.columns, "left_anti").where("total is not null and rating is not null and product_id is not null and customer_id is not null and sale_date is not null").isEmpty()
 
 
 def _stage(paths, upto):
@@ -66,7 +76,9 @@ def test_history_stream_resumes_without_loss_or_repeat(spark, landing, odd_dir):
     assert_same(got, _expected("stream_purchases_ingest", odd_dir))
 
 
-def test_revenue_stream_resumes_and_replays(spark, landing, odd_dir):
+@pytest.mark.parametrize("merge_every", [2, 20])
+def test_revenue_stream_resumes_and_replays(spark, landing, odd_dir, merge_every, monkeypatch):
+    monkeypatch.setattr(revenue, "MERGE_EVERY", merge_every)
     out = tempfile.mkdtemp(prefix="quarry-revenue-")
     shoppers = read_table(spark, odd_dir, "shoppers")
     cities = read_table(spark, odd_dir, "cities")
