@@ -17,6 +17,7 @@ from quarry.functions.expressions import completed_years
 from quarry.operators.ranking import global_lag, rank_by_value
 from quarry.operators.stats import exact_quantiles
 from quarry.plans.outputs import input_tag, table_location
+from quarry.session import checkpoint_dir
 from quarry.sources.catalog import append_rows, recreate_table
 from quarry.sources.tables import SCHEMAS, read_table
 
@@ -322,10 +323,42 @@ def emp_manager_compensation(spark: SparkSession, base: str) -> DataFrame:
     return manager_compensation(_emp(spark, base))
 
 
+def managers_above(emp: DataFrame) -> DataFrame:
+    """``employee_id, salary, chain``: everyone above each employee, the nearest first.
+
+    Every round appends to a chain the chain of its last member, which doubles it; a
+    hierarchy of d levels takes about log2(d) rounds.  Where managers form a loop, a chain
+    ends before it meets someone twice, or the employee."""
+    checkpoint_dir(emp.sparkSession)
+    known = emp.select(F.col("employee_id").alias("manager_id"))
+    managed = emp.join(known, "manager_id", "left_semi").where("employee_id <> manager_id")
+    chains = managed.select("employee_id", "salary", F.array("manager_id").alias("chain"), F.lit(True).alias("grows")).checkpoint()
+    while not chains.where("grows").isEmpty():
+        above = chains.select(F.col("employee_id").alias("top"), F.col("chain").alias("more"))
+        longer = chains.where("grows").withColumn("top", F.element_at("chain", -1)).join(above, "top", "left")
+        whole = F.array_remove(F.array_distinct(F.concat("chain", F.coalesce("more", F.array().cast("array<long>")))), F.col("employee_id"))
+        grown = longer.select("employee_id", "salary", whole.alias("chain"), (F.size(whole) == F.size("chain") + F.size("more")).alias("grows"))
+        chains = chains.where("not grows").unionByName(grown.fillna({"grows": False})).checkpoint()
+    return chains.drop("grows")
+
+
+def organisation_payroll(emp: DataFrame) -> DataFrame:
+    """Staff, levels and payroll below each employee who has reports."""
+    below = managers_above(emp).select(F.posexplode("chain").alias("level", "employee_id"), "salary")
+    sums = below.groupBy("employee_id").agg(
+        F.count("*").alias("n_staff"), (F.max("level") + 1).alias("n_levels"), F.sum("salary").cast("decimal(20,2)").alias("staff_salary")
+    )
+    return emp.select(*NAME_COLS).join(sums, "employee_id")
+
+
+def emp_organisation_payroll(spark: SparkSession, base: str) -> DataFrame:
+    return organisation_payroll(read_table(spark, base, "employees"))
+
+
 def employees_table_load(spark: SparkSession, base: str) -> DataFrame:
     """Declare the staff table afresh, append all staff records by column name,
     unchecked, and return the table."""
     name = f"staff_{input_tag(base)}"
     recreate_table(spark, name, SCHEMAS["employees"], table_location(spark, base, "staff"))
     append_rows(read_table(spark, base, "employees"), name)
-    return spark.table(name)
+    return spark.table(name)
\ No newline at end of file

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.merge import SALE_VERSION_ORDER, current_sales
-from quarry.plans.outputs import table_location, write_divided, write_table
+from quarry.operators.merge import SALE_VERSION_ORDER, current_sales, merge_feed
+from quarry.plans.outputs import code_tag, input_tag, table_location, write_divided, write_table
 from quarry.plans.retail import customer_cities
-from quarry.sources.tables import read_tables
+from quarry.session import work_dir
+from quarry.sources.tables import SCHEMAS, read_table, read_tables, table_path
 
 MART_COLUMNS = [
     "sale_id", "sale_date", "sale_month", "product_id", "product_name", "price",
@@ -64,6 +65,36 @@ def restatement(purchases: DataFrame, shoppers: DataFrame, cities: DataFrame) ->
     )
 
 
+def history(versions: DataFrame) -> DataFrame:
+    """The period in which each version of a sale was current.  ``versions`` has one row
+    per sale and time of arrival."""
+    later = F.lead("loaded_at").over(Window.partitionBy("sale_id").orderBy("loaded_at"))
+    rows = versions.withColumn("valid_to", later).withColumnRenamed("loaded_at", "valid_from")
+    columns = ["sale_id", "sale_date", "product_id", "customer_id", "total", "rating", "valid_from", "valid_to"]
+    return rows.select(*columns, F.col("valid_to").isNull().alias("is_current"))
+
+
+def feed_audit(purchases: DataFrame) -> DataFrame:
+    """What arrived on each day: new sales, corrections, copies, late rows, and by how
+    much the revenue changed.
+
+    Copies are counted before the versions of a sale are put in order.  A version changes
+    the revenue by its total less that of the version it replaces, so one pass over each
+    sale's versions serves all days."""
+    distinct = purchases.groupBy(purchases.columns).agg(F.count("*").alias("n"))
+    versions = Window.partitionBy("sale_id").orderBy(*(F.col(c).asc_nulls_first() for c in SALE_VERSION_ORDER))
+    amount = F.coalesce(F.col("total").cast("long"), F.lit(0))
+    rows = distinct.withColumns({"first": F.row_number().over(versions) == 1, "change": amount - F.coalesce(F.lag(amount).over(versions), F.lit(0))})
+    days = rows.groupBy(F.to_date("loaded_at").alias("loaded_date")).agg(
+        F.sum("n").alias("n_rows"), F.count_if("first").alias("n_new"), F.count_if(~F.col("first")).alias("n_corrections"),
+        (F.sum("n") - F.count("*")).alias("n_copies"), F.count_if(month_of("sale_date") < month_of("loaded_at")).alias("n_late"),
+        F.sum("change").alias("revenue_change"),
+    )
+    ends = days.agg(F.min("loaded_date").alias("a"), F.max("loaded_date").alias("b")).where("a is not null")
+    calendar = ends.select(F.explode(F.sequence("a", "b")).alias("loaded_date"))
+    return calendar.join(days, "loaded_date", "left").fillna(0)
+
+
 def sales_mart_job(spark: SparkSession, base: str) -> DataFrame:
     """Write the joined sales table, divided by sale month, and return it."""
     mart = sales_mart(*read_tables(spark, base, "purchases", "products", "shoppers", "cities"))
@@ -74,3 +105,16 @@ def sales_restatement_job(spark: SparkSession, base: str) -> DataFrame:
     """Write how each city's months changed after they closed, and return it."""
     table = restatement(*read_tables(spark, base, "purchases", "shoppers", "cities"))
     return write_table(spark, table, base, "sales_restatement")
+
+
+def sales_history_job(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the feed into a table of all versions of each sale, and write and return the
+    period in which each was current."""
+    table = work_dir(spark, "sale_versions", f"{input_tag(base)}-{code_tag()}")
+    versions = merge_feed(spark, table, table_path(base, "purchases"), SCHEMAS["purchases"], ["sale_id", "loaded_at"], SALE_VERSION_ORDER)
+    return write_table(spark, history(versions), base, "sales_history")
+
+
+def purchases_feed_audit_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the account of each day's arrivals and return it."""
+    return write_table(spark, feed_audit(read_table(spark, base, "purchases")), base, "purchases_feed_audit")

@@ -128,3 +128,23 @@ def profile(o: DataFrame) -> DataFrame:
 
 def store_profile(spark, base):
     return profile(_o(spark, base))
+
+
+def products_together(orders: DataFrame) -> DataFrame:
+    """Pairs of products found in the same orders, and how much more often than chance.
+
+    Orders and products are first reduced to distinct rows, so repeated lines of an order
+    cost nothing in the join of an order's products with each other."""
+    held = orders.where(F.col("product_name").isNotNull()).select("order_id", "product_name").distinct()
+    sizes = held.groupBy("product_name").agg(F.count("*").alias("n"))
+    a, b = (held.select("order_id", F.col("product_name").alias(f"product_{c}")) for c in "ab")
+    pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("n_orders"))
+    for c in "ab":
+        pairs = pairs.join(sizes.select(F.col("product_name").alias(f"product_{c}"), F.col("n").alias(f"n_orders_{c}")), f"product_{c}")
+    total = held.agg(F.count_distinct("order_id").cast("double")).scalar()
+    lift = F.col("n_orders") * total / (F.col("n_orders_a").cast("double") * F.col("n_orders_b"))
+    return pairs.select("product_a", "product_b", "n_orders", "n_orders_a", "n_orders_b", lift.alias("lift"))
+
+
+def store_products_together(spark, base):
+    return products_together(read_table(spark, base, "store_orders"))

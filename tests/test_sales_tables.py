@@ -1,13 +1,14 @@
 """Tables that job queries write: sales by month, restated months, tidy names."""
 
 import datetime as dt
+from decimal import Decimal
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.operators.cleaning import name_spellings, respell
 from quarry.operators.distributions import pair_density
-from quarry.plans import heart, names, retail, sales_tables, vehicles
+from quarry.plans import employees, heart, names, retail, sales_tables, vehicles
 from quarry.plans.outputs import write_divided
 from quarry.sources.tables import SCHEMAS, read_table, read_tables
 
@@ -92,3 +93,12 @@ def test_pair_density_matches_a_direct_sum(spark, odd_dir):
         assert np.allclose(own["x"], np.repeat(gx, 12)) and np.allclose(own["y"], np.tile(gy, 12))
     constant = patients.withColumn("chol", F.lit(1))
     assert set(pair_density(constant, measures, "target", points=3).select("y_measure").distinct().toPandas()["y_measure"]) == {"oldpeak"}
+
+
+def test_organisations_follow_long_chains_and_loops(spark):
+    """Made-up staff: a chain of 40, a loop of three with someone below it, a manager of their own."""
+    chain = [(i, i - 1 if i else None) for i in range(40)]
+    rows = [(i, "A", "B", None, None if i == 5 else 10, None, m, 1, 1) for i, m in [*chain, (100, 102), (101, 100), (102, 101), (103, 101), (200, 200), (300, 999)]]
+    staff = spark.createDataFrame([(*r[:4], r[4] and Decimal(r[4]), *r[5:]) for r in rows], SCHEMAS["employees"])
+    found = {r["employee_id"]: (r["n_staff"], r["n_levels"], r["staff_salary"]) for r in employees.organisation_payroll(staff).collect()}
+    assert found == {i: (39 - i, 39 - i, 10 * (39 - i - (i < 5))) for i in range(39)} | {100: (3, 2, 30), 101: (3, 2, 30), 102: (3, 3, 30)}
