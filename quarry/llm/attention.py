@@ -1,8 +1,9 @@
 """A small causal self-attention language model in numpy.
 
-A token attends to itself and to the tokens before it.  The model predicts the
-class of the next token; within its class a token has the share that it has in the
-whole corpus, so the probabilities of all tokens sum to one.
+A token attends to itself and to the tokens before it.  The model predicts the next
+token in two steps, first its group and then the member of the group, each from the
+same context; so the probabilities of all tokens sum to one, at a fraction of the work
+of one step over all of them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from quarry.llm.texts import offsets, ranges
 
 # A window scores its last STEP tokens, each of which sees at least REACH before it.
 STEP, REACH = 32, 32
-WIDTH, CLASSES = 16, 601
+WIDTH = 16
+# Tokens are GROUPS times MEMBERS at most.
+GROUPS, MEMBERS = 25, 25
 
 
 def windows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,15 +63,15 @@ class Adam:
 @dataclass
 class AttentionModel:
     vocabulary: int
-    class_of: np.ndarray  # of every token
-    share: np.ndarray  # log10 of each token's share in its class
+    place: np.ndarray  # of every token: its group times MEMBERS, plus its number in the group
     weights: dict[str, np.ndarray] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         random = np.random.default_rng(9)
-        shapes = {"token": (self.vocabulary, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "seen": (WIDTH, CLASSES), "last": (WIDTH, CLASSES)}
+        shapes = {"token": (self.vocabulary, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "group": (2 * WIDTH, GROUPS), "member": (GROUPS, 2 * WIDTH, MEMBERS)}
         self.weights = {name: random.normal(0, 0.3 if name != "token" else 0.1, shape).astype(np.float32) for name, shape in shapes.items()}
-        self.weights |= {"back": np.zeros(REACH + STEP, np.float32), "base": np.zeros(CLASSES, np.float32)}
+        taken = np.isin(np.arange(GROUPS * MEMBERS), self.place).reshape(GROUPS, MEMBERS)
+        self.weights |= {"back": np.zeros(REACH + STEP, np.float32), "group_base": np.zeros(GROUPS, np.float32), "member_base": np.where(taken, 0, -30).astype(np.float32)}
 
     def attend(self, query: np.ndarray, key: np.ndarray, inside: np.ndarray) -> np.ndarray:
         """The attention of every scored token over the window's tokens."""
@@ -80,31 +83,59 @@ class AttentionModel:
         score /= score.sum(axis=2, keepdims=True) + np.float32(1e-30)
         return score
 
+    def outputs(self, context: np.ndarray, target: np.ndarray, slope: dict[str, np.ndarray] | None = None) -> np.ndarray:
+        """The log chance of each target token given its row of ``context``.
+
+        With ``slope``, the gradient of the mean loss is added there, and the result is
+        the gradient by ``context`` instead."""
+        w, places = self.weights, self.place[target]
+        order = np.argsort(places, kind="stable")
+        rows, (group, member) = context[order], np.divmod(places[order], MEMBERS)
+        out = np.zeros_like(rows if slope is not None else rows[:, 0])
+
+        def step(at: slice, layer: np.ndarray, base: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+            logits, number = rows[at] @ layer + base, np.arange(len(chosen))
+            logits -= logits.max(axis=1, keepdims=True)
+            if slope is None:
+                out[at] += logits[number, chosen] - np.log(np.exp(logits).sum(axis=1))
+                return None
+            np.exp(logits, out=logits)
+            logits /= logits.sum(axis=1, keepdims=True)
+            logits[number, chosen] -= 1
+            logits /= len(rows)
+            out[at] += logits @ layer.T
+            return rows[at].T @ logits, logits.sum(axis=0)
+
+        found = step(slice(None), w["group"], w["group_base"], group)
+        if found:
+            slope["group"], slope["group_base"] = found
+            slope["member"], slope["member_base"] = np.zeros_like(w["member"]), np.zeros_like(w["member_base"])
+        edges = np.searchsorted(group, np.arange(GROUPS + 1)).tolist()
+        for g, (lo, hi) in enumerate(zip(edges, edges[1:])):
+            if hi > lo and (found := step(slice(lo, hi), w["member"][g], w["member_base"][g], member[lo:hi])):
+                slope["member"][g], slope["member_base"][g] = found
+        back = np.empty_like(out)
+        back[order] = out
+        return back
+
     def learn(self, ids: np.ndarray, inside: np.ndarray, target: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean loss over the ``counted`` tokens of some windows."""
-        w, scale = self.weights, np.float32(WIDTH**-0.5)
+        w, scale, slope = self.weights, np.float32(WIDTH**-0.5), {}
         x = w["token"][ids]
         q, k, v = x[:, REACH:] @ w["query"] * scale, x @ w["key"], x @ w["value"]
         a = self.attend(q, k, inside)
-        o, last = a @ v, x[:, REACH:]
-        logits = o @ w["seen"] + last @ w["last"] + w["base"]
-        logits -= logits.max(axis=2, keepdims=True)
-        error = np.exp(logits)
-        error /= error.sum(axis=2, keepdims=True)
-        np.put_along_axis(error, self.class_of[target][:, :, None], np.take_along_axis(error, self.class_of[target][:, :, None], 2) - 1, 2)
-        error *= (counted / max(counted.sum(), 1))[:, :, None].astype(np.float32)
-        do = error @ w["seen"].T
+        context = np.concatenate([a @ v, x[:, REACH:]], axis=2)
+        error = np.zeros_like(context)
+        error[counted] = self.outputs(context[counted], target[counted], slope)
+        do = error[:, :, :WIDTH]
         da = do @ v.transpose(0, 2, 1)
         ds = a * (da - (da * a).sum(axis=2, keepdims=True))
         dq, dk, dv = ds @ k * scale, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ do
         dx = dk @ w["key"].T + dv @ w["value"].T
-        dx[:, REACH:] += dq @ w["query"].T + error @ w["last"].T
+        dx[:, REACH:] += dq @ w["query"].T + error[:, :, WIDTH:]
         token = np.stack([np.bincount(ids.ravel(), dx[:, :, i].ravel(), self.vocabulary) for i in range(WIDTH)], axis=1)
         back = np.bincount(np.maximum(BACK, 0).ravel(), np.where(BACK >= 0, ds.sum(axis=0), 0).ravel(), REACH + STEP)
-        return {
-            "token": token, "query": flat(last).T @ flat(dq), "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv),
-            "seen": flat(o).T @ flat(error), "last": flat(last).T @ flat(error), "back": back, "base": error.sum(axis=(0, 1)),
-        }
+        return slope | {"token": token, "query": flat(x[:, REACH:]).T @ flat(dq), "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv), "back": back}
 
     def flat_weights(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self.weights.values()])
@@ -134,9 +165,8 @@ class AttentionModel:
         w = self.weights
         self.queries = np.concatenate([w["token"] @ w["query"] * np.float32(WIDTH**-0.5), w["token"]], axis=1)
         self.seen = np.concatenate([w["token"] @ w["key"], w["token"] @ w["value"]], axis=1)
-        self.layer = np.concatenate([w["seen"], w["last"]])
 
-    def score(self, ids: np.ndarray, counts: np.ndarray, batch: int = 64) -> np.ndarray:
+    def score(self, ids: np.ndarray, counts: np.ndarray, batch: int = 128) -> np.ndarray:
         """The log10 probability of each text's tokens, but for the first of each
         text, which is only context."""
         inputs = ranges(offsets(counts)[:-1], counts - 1)
@@ -149,18 +179,12 @@ class AttentionModel:
             counted = inside[:, REACH:]
             own, scored = self.queries[given[scored]], scored[counted]
             context = self.attend(own[:, :, :WIDTH], seen[:, :, :WIDTH], inside) @ seen[:, :, WIDTH:]
-            logits = np.concatenate([context[counted], own[counted][:, WIDTH:]], axis=1) @ self.layer
-            logits += self.weights["base"]
-            chosen = logits[np.arange(len(logits)), self.class_of[target[scored]]]
-            np.exp(logits, out=logits)
-            found[scored] = chosen - np.log(logits.sum(axis=1))
-        return found / np.float32(np.log(10)) + self.share[target]
+            found[scored] = self.outputs(np.concatenate([context[counted], own[counted][:, WIDTH:]], axis=1), target[scored])
+        return found / np.float32(np.log(10))
 
 
-def frequency_classes(times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each token, and log10 of its share in it, from how often each
-    occurs: the most frequent have a class of their own, the others share the last."""
-    order, weight = np.argsort(-times, kind="stable"), times + 0.1
-    class_of = np.full(len(times), CLASSES - 1)
-    class_of[order[: CLASSES - 1]] = np.arange(min(CLASSES - 1, len(times)))
-    return class_of, np.log10(weight / np.bincount(class_of, weight, CLASSES)[class_of]).astype(np.float32)
+def frequency_places(times: np.ndarray) -> np.ndarray:
+    """A place for each token, from how often each occurs: tokens of like frequency share a group."""
+    place = np.zeros(len(times), np.int64)
+    place[np.argsort(-times, kind="stable")] = np.arange(len(times))
+    return place

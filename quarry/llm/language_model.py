@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.attention import Adam, AttentionModel, frequency_classes
+from quarry.llm.attention import Adam, AttentionModel, frequency_places
 from quarry.llm.byte_pairs import BytePairMerger, read_ranks
 from quarry.llm.pretokens import CachedEncoder, code_point_classes
 from quarry.llm.texts import offsets, share, stored, text_slices
@@ -30,7 +30,7 @@ LOWER = bytes(range(256)).lower()
 END_WORD = b" "  # no word has a space, so this stands for the end of a text
 CHUNK = 512
 REMEMBERED = 600_000
-TASK_RATE = 0.001
+TASK_RATE, TASK_BATCH = 0.0014, 64
 # Subwords are the first entries of the vocabulary: all bytes and the shortest merges.
 SUBWORDS = 600
 
@@ -172,17 +172,18 @@ def _train_on_all(docs: DataFrame, shared: Callable[[], tuple[WordTable, Attenti
         for batch in batches:
             for _, texts in text_slices(batch):
                 _, ids, sizes = table.beginnings([words_of(t) for t in texts])
-                model.fit(ids, sizes, adam, passes=1, rate=TASK_RATE, last_rate=TASK_RATE)
+                model.fit(ids, sizes, adam, passes=1, batch=TASK_BATCH, rate=TASK_RATE, last_rate=TASK_RATE)
                 words += len(ids)
         if words:
-            yield pa.RecordBatch.from_arrays([pa.array([words]), pa.array([model.flat_weights().tobytes()], pa.binary())], names=["words", "weights"])
+            yield pa.RecordBatch.from_arrays([pa.array([words]), pa.array([model.flat_weights()])], names=["words", "weights"])
 
-    _, model = shared()
-    total, words = model.flat_weights().astype(float), 1
-    for row in stored(docs.select("text").mapInArrow(run, "words long, weights binary"), "weights").toLocalIterator():
-        total += row["words"] * np.frombuffer(row["weights"], np.float32).astype(float)
-        words += row["words"]
-    return total / words
+    copies = stored(docs.select("text").mapInArrow(run, "words long, weights array<float>"), "weights")
+    # Added up by place on the executors; the driver gets one set of weights.
+    mean = copies.select("words", F.posexplode("weights").alias("place", "weight")).groupBy("place").agg(F.sum(F.col("words") * F.col("weight").cast("double")) / F.sum("words"))
+    weights = shared()[1].flat_weights()
+    for place, weight in mean.collect():
+        weights[place] = weight
+    return weights
 
 
 def score_documents(docs: DataFrame, learns: Column, rank_path: str, common_words: int = 200_000, training_chunks: int = 2000) -> DataFrame:
@@ -214,7 +215,7 @@ def score_documents(docs: DataFrame, learns: Column, rank_path: str, common_word
     spelling = Spelling(encoder, {w: n for w, n in common.items() if w != END_WORD}, pairs, beginnings, min(max(once / (total + once + 1), 1e-6), 0.999))
     sample = learning.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * 2.0 * training_chunks / max(texts, 1))
     ids, sizes = _examples(sample, share(spark, WordTable(spelling)), training_chunks)
-    model = AttentionModel(SUBWORDS + 1, *frequency_classes(np.append(spelling.beginnings[:-1], texts)))
+    model = AttentionModel(SUBWORDS + 1, frequency_places(np.append(spelling.beginnings[:-1], texts)))
     model.fit(ids, sizes, Adam(model.weights))
     model.take_weights(_train_on_all(learning, share(spark, (WordTable(spelling), model))))
     model.tables()

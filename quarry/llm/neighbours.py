@@ -93,14 +93,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, block: int = 5000
     search goes up until a block's trees hold entries for ``share`` of its vectors
     together: more finds more of the true neighbours and takes longer.  Vectors that
     are null, all zero, or hold null or non-finite parts take no part, and only
-    vectors of equal length are compared.  Rows with the query's own id are left out.
+    vectors of equal length are compared.  Of rows that share a vec_id, the one with the
+    smallest vector counts.
     Returns query_id, rank (from 1), vec_id and score, the distance; equal distances
     go by vec_id, and fewer than ``k`` candidates give fewer rows.
     """
     part = F.col("embedding")
     finite = F.forall(part, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     valid = vectors.select(F.col("vec_id").cast("long"), part.cast("array<double>").alias("embedding"), F.coalesce(is_query, F.lit(False)).alias("asks"))
-    valid = valid.filter("vec_id is not null").filter(finite & F.exists(part, lambda x: x != 0)).withColumn("length", F.size(part))
+    valid = valid.filter("vec_id is not null").filter(finite & F.exists(part, lambda x: x != 0))
+    valid = valid.groupBy("vec_id").agg(F.min(F.struct("embedding", "asks")).alias("row")).select("vec_id", "row.*")
+    valid = stored(valid.withColumn("length", F.size(part)), "vectors")
     total, asking = valid.agg(F.count("*"), F.count_if("asks")).first()
     blocks, groups = -(-total // block) or 1, -(-asking // block) or 1
     own = F.xxhash64("vec_id")

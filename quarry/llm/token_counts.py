@@ -22,6 +22,8 @@ from quarry.llm.texts import offsets, pack, share, text_slices, unpack
 
 # Distinct pre-tokens whose counts a task remembers; more of them only cost time.
 REMEMBERED = 500_000
+# Text to a bucket of pre-tokens, and the least number of buckets.
+BUCKET_BYTES, LEAST_BUCKETS = 64_000_000, 128
 
 
 def _known_counts(tokenizer) -> dict[str, int]:
@@ -31,15 +33,16 @@ def _known_counts(tokenizer) -> dict[str, int]:
     return {t: len(e.ids) for t, e in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False))}
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024, buckets: int = 128) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """The token count of every whole text under a byte-level BPE tokenizer.
 
     ``tokenizer_path`` names a ``.json`` file of the tokenizers library with the
     GPT-2 split pattern.  One row per row of ``docs``: doc_id, n_bytes (UTF-8),
     n_tokens, over_limit (more than ``limit`` tokens).  A null text counts as an
     empty one.  Strings of special tokens inside a text count as the library has
-    it by default.  Distinct pre-tokens are dealt into ``buckets``, which is how many
-    tasks count them; take more on a large cluster.  ``docs`` should be a stored table, so that a repeated task
+    it by default.  Distinct pre-tokens are dealt into one bucket for every
+    ``bucket_bytes`` of text, but into 128 at least, so that what one task counts does not
+    grow with the corpus.  ``docs`` should be a stored table, so that a repeated task
     sees its rows in the same order.
     """
     from tokenizers import Tokenizer
@@ -47,6 +50,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024, bucket
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
         model = file.read()
+    buckets = max(LEAST_BUCKETS, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes)
     tokenizer = Tokenizer.from_str(model)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     shared = share(spark, (model, special, _known_counts(tokenizer), code_point_classes()))

@@ -48,7 +48,8 @@ def test_tokens_match_the_libraries(docs, none):
     rows = [(r["doc_id"], r["text"] or "") for r in docs.collect()]
     ids = {t: library.encode(t, add_special_tokens=False).ids for _, t in rows}
     counted = Counter((d, len(t.encode()), len(ids[t]), len(ids[t]) > 1024) for d, t in rows)
-    assert Counter(map(tuple, token_counts.count_tokens(docs, JSON).collect())) == counted
+    for size in (token_counts.BUCKET_BYTES, 1000):
+        assert Counter(map(tuple, token_counts.count_tokens(docs, JSON, bucket_bytes=size).collect())) == counted
 
     trips = Counter()
     for d, t in rows:
@@ -180,20 +181,54 @@ def test_baseline_scores_match_brute_force(docs):
     assert np.allclose(*scores, rtol=1e-6)  # joined counts are used like those sent to the tasks
 
 
-def test_attention_tells_all_subwords_apart_and_sees_far_back():
-    size = language_model.SUBWORDS + 1
-    model = attention.AttentionModel(size, *attention.frequency_classes(np.arange(size)))
-    assert len(set(model.class_of.tolist())) == size
+def test_scores_match_plain_attention_one_token_at_a_time():
+    """Texts shorter and longer than a window; every token's chances sum to one."""
+    random, size = np.random.default_rng(4), language_model.SUBWORDS + 1
+    model = attention.AttentionModel(size, attention.frequency_places(random.integers(0, 99, size)))
+    for name in ("back", "group_base"):
+        model.weights[name] = random.normal(size=model.weights[name].shape).astype(np.float32)
     model.tables()
-    ids = np.arange(40)
-    changed = np.where(ids == 10, 500, ids)
-    assert model.score(ids, np.array([40]))[35] != model.score(changed, np.array([40]))[35]
+    w, counts = {n: v.astype(float) for n, v in model.weights.items()}, np.array([2, 5, 150])
+    ids, expected = random.integers(0, size, counts.sum()), []
+    for text in np.split(ids, np.cumsum(counts)[:-1]):
+        for i in range(len(text) - 1):
+            low = i // attention.STEP * attention.STEP - attention.REACH  # where the window begins
+            seen = w["token"][text[max(low, 0) : i + 1]]
+            heed = np.exp((w["token"][text[i]] @ w["query"]) @ (seen @ w["key"]).T / attention.WIDTH**0.5 + w["back"][np.arange(len(seen))[::-1]])
+            context = np.append(heed / heed.sum() @ (seen @ w["value"]), w["token"][text[i]])
+            groups, members = np.exp(context @ w["group"] + w["group_base"]), np.exp(np.einsum("i,gim->gm", context, w["member"]) + w["member_base"])
+            chances = (groups / groups.sum())[:, None] * members / members.sum(axis=1, keepdims=True)
+            assert abs(chances.ravel()[model.place].sum() - 1) < 1e-6
+            expected.append(np.log10(chances.ravel()[model.place[text[i + 1]]]))
+    assert np.allclose(model.score(ids, counts), expected, atol=1e-4)
+
+
+def test_attention_follows_the_slope_of_its_loss():
+    random, size = np.random.default_rng(5), language_model.SUBWORDS + 1
+    model = attention.AttentionModel(size, attention.frequency_places(np.arange(size)))
+    ids = random.integers(0, size, 41)
+    place, inside = attention.visible(*attention.windows(np.array([40])))
+    slope = model.learn(ids[place], inside, ids[place[:, attention.REACH :] + 1], inside[:, attention.REACH :])
+
+    def loss() -> float:
+        model.tables()
+        return -model.score(ids, np.array([41])).mean() * np.log(10)
+
+    for name, weights in model.weights.items():
+        way = np.sign(slope[name]).astype(np.float32) * np.float32(1e-3)
+        changed = []
+        for sign in (1, -1):
+            model.weights[name] = weights + sign * way
+            changed.append(loss())
+        model.weights[name] = weights
+        assert np.isclose((changed[0] - changed[1]) / 2e-3, np.abs(slope[name]).sum(), rtol=0.05, atol=1e-3), name
 
 
 def test_neighbours_reach_most_of_brute_force(spark):
     points = np.random.default_rng(1).normal(size=(1500, 16)).round(3)
     points[7] = points[3]
     rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(9000, None), (9001, [0.0] * 16), (9002, [float("nan")] * 16), (9003, [1.0, None])]
+    rows += [rows[50], rows[50], rows[51]]  # a query and a candidate stored more than once
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found: dict = {}
     for r in neighbours.nearest(vectors, F.col("vec_id") % 50 == 0, block=600).collect():
@@ -203,5 +238,5 @@ def test_neighbours_reach_most_of_brute_force(spark):
         distance = np.sqrt(((points - points[q]) ** 2).sum(axis=1))
         true = [i for i in np.lexsort((np.arange(1500), distance)) if i != q][:10]
         recall.append(len(set(true) & {v for v, _ in near.values()}) / 10)
-        assert sorted(near) == list(range(1, 11)) and all(abs(distance[v] - s) < 1e-12 for v, s in near.values())
+        assert len({v for v, _ in near.values()}) == 10 and sorted(near) == list(range(1, 11)) and all(abs(distance[v] - s) < 1e-12 for v, s in near.values())
     assert len(found) == 30 and np.mean(recall) >= 0.9
