@@ -9,20 +9,26 @@ DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.texts import stored
 
 WINDOW = 8
 GROUP = ["lang_group", "source_group"]
-# Transformed statistics: the column, and the least spread it is taken to have, so
-# that a statistic that is constant in a group rejects no small departure from it.
-FEATURES = {"word_length": 0.12, "symbols": 0.07, "repeats": 0.22, "copied_lines": 0.22}
-# Share of documents in the central half-sample, and the median of a chi-squared
-# distribution with as many degrees of freedom as there are features.
+# Transformed statistics: the column; the least spread that like documents are taken to
+# have, so that no small departure from a constant is an outlier; and the variance that
+# counting gives a document of its length, a number divided by a count.
+FEATURES = {
+    "word_length": (0.10, 0.4, "n_words"),
+    "symbols": (0.05, 0.25, "word_chars"),
+    "repeats": (0.11, 2.0, "n_words"),  # words are repeated eight at a time
+    "copied_lines": (0.11, 0.25, "n_lines"),
+}
+# Share of documents in the central half-sample, and what their covariance is multiplied
+# by to stand for all documents, if these are normally distributed in four dimensions.
 CENTRAL = 0.75
-CHI2_MEDIAN = 3.357
+CONSISTENCY = 1.49
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -62,93 +68,108 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
 
 
-def _whitened(moments: DataFrame) -> DataFrame:
-    """From the means ``m_i`` and covariances ``c_i_j`` of each group, the means and
-    the inverse ``w_i_j`` of the covariance's Cholesky factor, as a struct ``estimate``."""
-    size, out = len(FEATURES), moments
-    for i in range(size):
-        for j in range(i + 1):
-            rest = F.col(f"c_{i}_{j}") - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
-            out = out.withColumn(f"l_{i}_{j}", F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / F.col(f"l_{j}_{j}"))
-    for i in range(size):
-        for j in range(i + 1):
-            rest = F.lit(1.0) if i == j else -sum((F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}") for k in range(j, i)), F.lit(0.0))
-            out = out.withColumn(f"w_{i}_{j}", rest / F.col(f"l_{i}_{i}"))
-    kept = [f"m_{i}" for i in range(size)] + [f"w_{i}_{j}" for i in range(size) for j in range(i + 1)]
-    return out.select(*GROUP, F.struct(*kept).alias("estimate"))
-
+def _pairs() -> list[tuple[int, int]]:
+    return [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
 
-def _distance() -> Column:
-    """The squared Mahalanobis distance of a row from its group's ``estimate``."""
-    away = [F.col(name) - F.col(f"estimate.m_{i}") for i, name in enumerate(FEATURES)]
-    whitened = [sum((F.col(f"estimate.w_{i}_{j}") * away[j] for j in range(i + 1)), F.lit(0.0)) for i in range(len(away))]
-    return sum((z * z for z in whitened), F.lit(0.0))
 
-
-def _with_estimate(rows: DataFrame, estimate: DataFrame) -> DataFrame:
+def _with_group(rows: DataFrame, values: DataFrame) -> DataFrame:
     """Join each row to its group's values; null languages and sources are groups too."""
-    named = estimate.withColumnsRenamed({g: f"{g}_" for g in GROUP})
+    named = values.withColumnsRenamed({g: f"{g}_" for g in GROUP})
     same = [F.col(g).eqNullSafe(F.col(f"{g}_")) for g in GROUP]
     return rows.join(named, same[0] & same[1], "left").drop(*(f"{g}_" for g in GROUP))
 
 
-def _fit(rows: DataFrame, steps: int) -> DataFrame:
+def _whitened(moments: DataFrame) -> DataFrame:
+    """From the means ``m_i`` and covariances ``c_i_j`` of each group, its ``estimate``: the
+    means, the variances with the least spread added, and the inverse ``w_i_j`` of the
+    covariance's Cholesky factor."""
+    size, out = len(FEATURES), moments
+    for i, (least, *_) in enumerate(FEATURES.values()):
+        out = out.withColumn(f"c_{i}_{i}", F.col(f"c_{i}_{i}") + least**2)
+        for j in range(i + 1):
+            rest = F.col(f"c_{i}_{j}") - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
+            out = out.withColumn(f"l_{i}_{j}", F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / F.col(f"l_{j}_{j}"))
+    for i, j in _pairs():
+        rest = F.lit(1.0) if i == j else -sum((F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}") for k in range(j, i)), F.lit(0.0))
+        out = out.withColumn(f"w_{i}_{j}", rest / F.col(f"l_{i}_{i}"))
+    kept = [name for i in range(size) for name in (f"m_{i}", f"c_{i}_{i}")] + [f"w_{i}_{j}" for i, j in _pairs()]
+    return stored(out.select(*GROUP, F.struct(*kept).alias("estimate")), "centres")
+
+
+def _with_distance(rows: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Add ``distance``, the squared Mahalanobis distance of each row from its group's
+    centre, where the spread of each statistic includes the row's own counting variance."""
+    away = []
+    for i, (name, (_, counting, count)) in enumerate(FEATURES.items()):
+        variance = F.col(f"estimate.c_{i}_{i}")
+        away.append(((F.col(name) - F.col(f"estimate.m_{i}")) * F.sqrt(variance / (variance + F.try_divide(F.lit(counting), count)))).alias(f"away_{i}"))
+    whitened = [sum((F.col(f"estimate.w_{i}_{j}") * F.col(f"away.away_{j}") for j in range(i + 1)), F.lit(0.0)) for i in range(len(away))]
+    distance = sum((F.pow(z, 2) for z in whitened), F.lit(0.0))
+    return _with_group(rows, fitted).withColumn("away", F.struct(*away)).withColumn("distance", distance).drop("away", "estimate")
+
+
+def _moments(rows: DataFrame, blend: int) -> DataFrame:
+    """The means and covariances of each group, taken with ``blend`` more documents that
+    are distributed like all of its language."""
+    raw = {f"m_{i}": F.col(name) for i, name in enumerate(FEATURES)}
+    raw |= {f"s_{i}_{j}": raw[f"m_{i}"] * raw[f"m_{j}"] for i, j in _pairs()}
+    own = rows.groupBy(GROUP).agg(F.count("*").alias("n"), *(F.sum(x).alias(name) for name, x in raw.items()))
+    language = own.groupBy(GROUP[0]).agg(*(F.sum(name).alias(f"all_{name}") for name in ["n", *raw])).withColumnRenamed(GROUP[0], "language")
+    both = own.join(language, F.col(GROUP[0]).eqNullSafe(F.col("language")))
+    means = both.select(*GROUP, *(((F.col(x) + blend * F.col(f"all_{x}") / F.col("all_n")) / (F.col("n") + blend)).alias(x) for x in raw))
+    spread = [(CONSISTENCY * (F.col(f"s_{i}_{j}") - F.col(f"m_{i}") * F.col(f"m_{j}"))).alias(f"c_{i}_{j}") for i, j in _pairs()]
+    return means.select(*GROUP, *(f"m_{i}" for i in range(len(FEATURES))), *spread)
+
+
+def _fit(rows: DataFrame, steps: int, blend: int) -> DataFrame:
     """The centre and covariance of the most central rows of each group.
 
     It starts from medians and quartiles.  Each step keeps the central share of
-    the rows by distance and estimates again from these, which never increases the
-    covariance's determinant.  The covariance is scaled up at last to the whole group."""
-    accuracy, start, central = 1000, [], []
-    for i, (a, least) in enumerate(FEATURES.items()):
-        low, middle, high = (F.percentile_approx(a, q, accuracy) for q in (0.25, 0.5, 0.75))
-        start += [middle.alias(f"m_{i}"), (F.pow((high - low) / 1.349, 2) + least**2).alias(f"c_{i}_{i}")]
-        central += [F.avg(a).alias(f"m_{i}"), (F.var_pop(a) + least**2).alias(f"c_{i}_{i}")]
-        for j, b in enumerate(list(FEATURES)[:i]):
-            start.append(F.lit(0.0).alias(f"c_{i}_{j}"))
-            central.append(F.covar_pop(a, b).alias(f"c_{i}_{j}"))
-    fitted = stored(_whitened(rows.groupBy(GROUP).agg(*start)), "centres")
+    the rows by distance and estimates again from these, which drives the
+    covariance's determinant down."""
+    accuracy, start = 1000, []
+    for i, name in enumerate(FEATURES):
+        low, middle, high = (F.percentile_approx(name, q, accuracy) for q in (0.25, 0.5, 0.75))
+        start += [middle.alias(f"m_{i}"), F.pow((high - low) / 1.349, 2).alias(f"c_{i}_{i}")]
+    start += [F.lit(0.0).alias(f"c_{i}_{j}") for i, j in _pairs() if i != j]
+    fitted = _whitened(rows.groupBy(GROUP).agg(*start))
     for _ in range(steps):
-        away = _with_estimate(rows, fitted).withColumn("distance", _distance()).drop("estimate")
+        away = _with_distance(rows, fitted)
         limit = away.groupBy(GROUP).agg(F.percentile_approx("distance", CENTRAL, accuracy).alias("limit"))
-        near = _with_estimate(away, limit).filter("distance <= limit")
-        fitted = stored(_whitened(near.groupBy(GROUP).agg(*central)), "centres")
-    away = _with_estimate(rows, fitted).withColumn("distance", _distance())
-    scale = F.greatest(F.percentile_approx("distance", 0.5, accuracy) / CHI2_MEDIAN, F.lit(1.0))
-    return stored(_with_estimate(fitted, away.groupBy(GROUP).agg(scale.alias("scale"))), "centres")
+        fitted = _whitened(_moments(_with_group(away, limit).filter("distance <= limit"), blend))
+    return fitted
 
 
-def judge_documents(docs: DataFrame, cutoff: float = 13.0, least_group: int = 50, steps: int = 3, whole_rows: bool = False) -> DataFrame:
+def judge_documents(docs: DataFrame, cutoff: float = 13.0, blend: int = 50, steps: int = 3, whole_rows: bool = False) -> DataFrame:
     """The statistics of every document, and whether it is kept.
 
     ``docs`` has doc_id, text, lang and source.  One row per document: doc_id,
     n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed (fewer
     than 20 words, or over 30% of them in repeated windows), kept, distance.  A
     document is kept if it passes these base rules and its squared distance from the
-    centre of its language and source is at most ``cutoff``.  Sources with fewer than
-    ``least_group`` documents that pass in a language are taken together; a null
-    language or source is a value like others.  With ``whole_rows``, the column
+    centre of its language and source is at most ``cutoff``.  A source's estimate is
+    blended with that of its language, which weighs as much as ``blend`` documents; a
+    null language or source is a value like others, and so is an empty one.  The
+    distance of a text without words is null.  With ``whole_rows``, the column
     ``document`` holds the row of ``docs`` itself.
     """
     rows = docs.select("doc_id", "text", F.col("lang").alias("lang_group"), F.col("source").alias("source_group"), *[F.struct("*").alias("document")] * whole_rows)
-    n_words = F.greatest("n_words", F.lit(1))
     rows = stored(
         text_statistics(rows)
         .drop("text")
         .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
-        .withColumn("word_length", F.log(F.greatest("word_chars", F.lit(1)) / n_words))
-        .withColumn("symbols", F.sqrt(F.col("n_symbols") / F.greatest("word_chars", F.lit(1))))
-        .withColumn("repeats", F.sqrt(F.col("n_repeat_words") / n_words))
-        .withColumn("copied_lines", F.sqrt(F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)))),
+        .withColumn("word_length", F.log(F.try_divide("word_chars", "n_words")))
+        .withColumn("symbols", F.sqrt(F.try_divide("n_symbols", "word_chars")))
+        .withColumn("repeats", F.sqrt(F.try_divide("n_repeat_words", "n_words")))
+        .withColumn("copied_lines", F.sqrt(F.try_divide("n_dup_lines", "n_lines"))),
         "statistics",
     )
-    sizes = rows.filter("not base_failed").groupBy(GROUP).count()
-    grouped = _with_estimate(rows, sizes).withColumn("pooled", F.coalesce("count", F.lit(0)) < least_group).drop("count")
-    grouped = grouped.withColumn("source_group", F.when(F.col("pooled"), F.lit("other sources")).otherwise(F.concat(F.lit("source "), F.coalesce("source_group", F.lit("")))))
-    fitted = _fit(grouped.filter("not base_failed").select(*GROUP, *FEATURES), steps)
-    judged = _with_estimate(grouped, fitted).withColumn("distance", _distance() / F.col("scale"))
-    kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)
+    counts = ["n_words", "word_chars", "n_lines"]
+    fitted = _fit(rows.filter("not base_failed").select(*GROUP, *FEATURES, *counts), steps, blend)
+    judged = _with_distance(rows, fitted)
+    kept = ~F.col("base_failed") & (F.col("distance") <= cutoff)
     shown = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    return judged.select(*shown, kept.alias("kept"), "distance", *["document"] * whole_rows)
+    return judged.select(*shown, F.coalesce(kept, F.lit(False)).alias("kept"), "distance", *["document"] * whole_rows)
 
 
 def keep_typical(docs: DataFrame, **options) -> DataFrame:

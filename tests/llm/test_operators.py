@@ -145,12 +145,30 @@ def test_text_statistics_match_brute_force(docs, none):
         for i in range(len(words) - 7):
             places.setdefault(tuple(words[i : i + 8]), []).append(i)
         covered = {j for p in places.values() if len(p) > 1 for i in p for j in range(i, i + 8)}
+        lines = [line for line in (r["text"] or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
         assert (r["n_words"], r["word_chars"], r["n_repeat_words"]) == (len(words), sum(map(len, words)), len(covered))
+        assert (r["n_symbols"], r["n_dup_lines"]) == (len(re.findall(r"[#*$%&|<>]", r["text"] or "")), len(lines) - len(set(lines)))
         assert r["base_failed"] == (len(words) < 20 or 100 * len(covered) > 30 * len(words))
     assert quality_rules.keep_typical(docs).columns == docs.columns
     assert quality_rules.judge_documents(none).isEmpty()
 
 
+def test_outliers_of_a_clean_source_are_rejected(spark):
+    """Made-up texts: lines of five words; then texts with half of these copied, a sign
+    after every fourth word, or words three times as long."""
+    def lines(seed: int) -> list[str]:
+        words = prose(seed, 150).split()
+        return [" ".join(words[i : i + 5]) + f" {i}" for i in range(0, 150, 5)]
+
+    clean = [(i, "\n".join(lines(i)), "en", ("a", "b", None, "")[i % 4] if i < 200 else f"small{i}") for i in range(204)]
+    mixed = sum(([a, b] for a, b in zip(lines(300)[:15], np.random.default_rng(0).permutation(lines(300)[:15]).tolist())), [])
+    odd = ["\n".join(mixed), re.sub(r"((\S+\s+){4})", r"\1# ", "\n".join(lines(301))), re.sub(r"(\w+)", r"\1\1\1", "\n".join(lines(302)))]
+    rows = clean + [(1000 + 10 * i + j, text, "en", source) for i, text in enumerate(odd) for j, source in enumerate(["a", None, "", f"alone{i}"])]
+    found = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert not any(r["base_failed"] for r in found)
+    assert {r["doc_id"] for r in found if r["kept"]} == set(range(204)), [(r["doc_id"], r["distance"]) for r in found if r["kept"] != (r["doc_id"] < 204)]
+
+
 def test_classifier_learns_and_scores_odd_texts(spark, docs, none):
     rows = [(i, prose(i, 50) if i % 2 else " | ".join(prose(i, 30).split()), i % 2) for i in range(300)]
     made = spark.createDataFrame(rows, "doc_id long, text string, label int")
