@@ -121,6 +121,31 @@ def logistic_predict(model, df: DataFrame, features: list[str]) -> DataFrame:
     ).drop("features", "rawPrediction", "probability", "prediction")
 
 
+def linear_fit(df: DataFrame, features: list[str], label: str) -> DataFrame:
+    """Least squares without a penalty: ``term, weight, std_error``, one row per feature
+    and one for the intercept.
+
+    Rows with a null in a feature or the label are left out; without any rows the result
+    is empty.  One pass gathers the sums of the normal equations.  Where these have no
+    unique solution, or no more rows than terms remain, ``std_error`` is null."""
+    from pyspark.errors.exceptions.captured import UnsupportedOperationException
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    numbers = df.select(*(F.col(c).cast("double").alias(c) for c in [*features, label])).dropna()
+    data = VectorAssembler(inputCols=features, outputCol="terms").transform(numbers)
+    if data.isEmpty():
+        return df.sparkSession.createDataFrame([], "term string, weight double, std_error double")
+    model = LinearRegression(featuresCol="terms", labelCol=label, solver="normal", regParam=0.0).fit(data)
+    terms, weights = [*features, "intercept"], [*model.coefficients.toArray(), model.intercept]
+    try:
+        errors = [e if math.isfinite(e) else None for e in model.summary.coefficientStandardErrors]
+    except UnsupportedOperationException:
+        errors = [None] * len(terms)
+    rows = [(t, float(w), e) for t, w, e in zip(terms, weights, errors)]
+    return df.sparkSession.createDataFrame(rows, "term string, weight double, std_error double")
+
+
 # Exact k-nearest neighbours.
 #
 # Points are placed in cells of width ``c`` on every axis.  All points within

@@ -380,3 +380,33 @@ def mean_interval(df: DataFrame, value: str, by: list[str]) -> DataFrame:
         F.when(F.col("n") > 1, F.col("mean") - half).alias("ci_low"),
         F.when(F.col("n") > 1, F.col("mean") + half).alias("ci_high"),
     )
+
+
+def associations(df: DataFrame, target: str) -> DataFrame:
+    """The chi-square statistic and Cramer's V of every other column with ``target``:
+    ``column_name, n_rows, chi_square, cramers_v``.
+
+    Every distinct value is a category, and ``n_rows`` counts the rows where both columns
+    are present.  V is null where either has fewer than two categories.  Rows are first
+    counted by pair of categories, so what follows is as small as the categories are few;
+    a pair that never occurs adds its expected count, which is the part of ``n_rows`` that
+    the expected counts of the other pairs leave over."""
+    names = [c for c in df.columns if c != target]
+    long = df.select(F.col(target).alias("t"), *(F.col(c).cast("string").alias(c) for c in names)).unpivot("t", names, "column_name", "v")
+    seen = long.where("t is not null and v is not null").groupBy("column_name", "v", "t").agg(F.count("*").alias("n"))
+    of_value, of_target = (Window.partitionBy("column_name", c) for c in "vt")
+    pairs = seen.withColumns({"n_v": F.sum("n").over(of_value), "n_t": F.sum("n").over(of_target)})
+    sizes = seen.groupBy("column_name").agg(
+        F.sum("n").alias("n_rows"), F.least(F.count_distinct("v"), F.count_distinct("t")).alias("m")
+    )
+    expected = F.col("n_v").cast("double") * F.col("n_t") / F.col("n_rows")
+    sums = pairs.join(sizes, "column_name").withColumn("e", expected).groupBy("column_name", "n_rows", "m").agg(
+        F.sum(F.pow(F.col("n") - F.col("e"), 2) / F.col("e")).alias("of_seen"), F.sum("e").alias("e")
+    )
+    chi = F.col("of_seen") + F.greatest(F.col("n_rows") - F.col("e"), F.lit(0.0))
+    v = F.when(F.col("m") > 1, F.least(F.sqrt(F.col("chi_square") / (F.col("n_rows") * (F.col("m") - 1))), F.lit(1.0)))
+    found = sums.withColumn("chi_square", chi).withColumn("cramers_v", v)
+    every = df.sparkSession.createDataFrame([(c,) for c in names], "column_name string")
+    return every.join(found, "column_name", "left").select(
+        "column_name", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), F.coalesce("chi_square", F.lit(0.0)).alias("chi_square"), "cramers_v"
+    )

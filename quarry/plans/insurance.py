@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.distributions import pair_grid, with_bins
+from quarry.operators.ml import linear_fit
 from quarry.operators.stats import mean_interval
 from quarry.sources.tables import read_table
 
@@ -67,3 +68,19 @@ def profile(p: DataFrame) -> DataFrame:
 
 def insurance_profile(spark, base):
     return profile(_p(spark, base))
+
+
+def charges_model(policies: DataFrame) -> DataFrame:
+    """How charges depend on age, BMI, children, sex, smoking and region, by least squares.
+
+    ``age_smoker`` is what a year of age adds for smokers on top of what it adds for all.
+    Women, non-smokers and the north-east are what the other terms are compared with."""
+    known = policies.dropna(subset=["age", "bmi", "children", "sex", "smoker", "region", "charges"])
+    values = [("sex", "male"), ("smoker", "yes"), ("region", "northwest"), ("region", "southeast"), ("region", "southwest")]
+    terms = {f"{c}_{v}": (F.col(c) == v).cast("int") for c, v in values}
+    terms["age_smoker"] = F.when(F.col("smoker") == "yes", F.col("age")).otherwise(0)
+    return linear_fit(known.withColumns(terms), ["age", "bmi", "children", *terms], "charges")
+
+
+def insurance_charges_model(spark, base):
+    return charges_model(read_table(spark, base, "policies"))

@@ -118,3 +118,36 @@ def sales_history_job(spark: SparkSession, base: str) -> DataFrame:
 def purchases_feed_audit_job(spark: SparkSession, base: str) -> DataFrame:
     """Write the account of each day's arrivals and return it."""
     return write_table(spark, feed_audit(read_table(spark, base, "purchases")), base, "purchases_feed_audit")
+
+
+def recommendations(purchases: DataFrame, products: DataFrame, shoppers: DataFrame, k: int = 3) -> DataFrame:
+    """For every buyer, the ``k`` products not yet bought that go best with those bought.
+
+    Two products are alike by the number of buyers of both over the geometric mean of
+    their numbers of buyers; a product's score adds up its likeness to everything that the
+    buyer has.  Sales are first reduced to one row per buyer with the set of products, no
+    longer than the catalogue.  All later steps keep these rows where they are: only the
+    counts of product pairs, summed up in each task, are shuffled again."""
+    sales = current_sales(purchases).join(products, "product_id", "left_semi").join(shoppers, "customer_id", "left_semi")
+    baskets = sales.groupBy("customer_id").agg(F.collect_set("product_id").alias("bought"))
+    pairs = baskets.select("bought", F.explode("bought").alias("had")).select("had", F.explode("bought").alias("product_id"))
+    both = pairs.groupBy("had", "product_id").agg(F.count("*").alias("n"))
+    alone = both.where("had = product_id").select("product_id", F.col("n").alias("n_product"))
+    counts = both.where("had != product_id").join(alone, "product_id").join(alone.toDF("had", "n_had"), "had")
+    likeness = counts.select("had", "product_id", (F.col("n") / F.sqrt(F.col("n_had").cast("double") * F.col("n_product"))).alias("likeness"))
+    scores = (
+        baskets.select("customer_id", "bought", F.explode("bought").alias("had"))
+        .join(likeness, "had")
+        .where(~F.array_contains("bought", F.col("product_id")))
+        .groupBy("customer_id", "product_id")
+        .agg(F.round(F.sum("likeness"), 6).alias("score"))
+    )
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    ranked = scores.where("score > 0").withColumn("position", F.row_number().over(best))
+    return ranked.where(F.col("position") <= k).select("customer_id", "position", "product_id", "score")
+
+
+def product_recommendations_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write three recommended products for every buyer and return the table."""
+    found = recommendations(*read_tables(spark, base, "purchases", "products", "shoppers"))
+    return write_table(spark, found, base, "product_recommendations")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.expressions import int_percent
 from quarry.operators.ranking import top_n_per_group
+from quarry.operators.stats import associations
 from quarry.sources.tables import read_table
 
 SAT = "satisfaction_with_remote_work"
@@ -180,3 +181,9 @@ def survey_churn_risk_per_employee(spark: SparkSession, base: str) -> DataFrame:
 
 def survey_satisfied_share_locations(spark: SparkSession, base: str) -> DataFrame:
     return weak_locations(_s(spark, base), satisfied_only=True).withColumnRenamed("satisfaction_rate", "satisfied_pct")
+
+
+def survey_condition_associations(spark, base):
+    """How strongly each answer goes with the mental-health condition."""
+    answers = read_table(spark, base, "survey_responses").drop("employee_id")
+    return associations(answers, "mental_health_condition").withColumnRenamed("column_name", "question")

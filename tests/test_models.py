@@ -6,8 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from quarry.operators.ml import knn_neighbours, knn_vote, seeded_split
-from quarry.plans import heart
+from quarry.operators.ml import knn_neighbours, knn_vote, linear_fit, seeded_split
+from quarry.operators.stats import associations
+from quarry.plans import heart, insurance
 from quarry.sources.tables import read_table
 
 FEATURES = ["a", "b", "c"]
@@ -116,3 +117,33 @@ def test_classifier_split_sizes(spark, small_dir):
     n = len(out)
     assert (out["split"] == "test").sum() == math.ceil(0.2 * n)
     assert set(out["predicted"].unique()) <= {0, 1}
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_charges_model_matches_least_squares(spark, request, which):
+    policies = read_table(spark, request.getfixturevalue(which), "policies")
+    p = policies.toPandas().dropna(subset=["age", "bmi", "children", "sex", "smoker", "region", "charges"])
+    terms = {"intercept": np.ones(len(p)), "age": p.age, "bmi": p.bmi, "children": p.children, "sex_male": p.sex == "male"}
+    terms |= {"smoker_yes": p.smoker == "yes", "age_smoker": p.age * (p.smoker == "yes")}
+    terms |= {f"region_{r}": p.region == r for r in ("northwest", "southeast", "southwest")}
+    x, y = np.column_stack([np.asarray(t, float) for t in terms.values()]), p.charges.to_numpy(float)
+    weights = np.linalg.lstsq(x, y, rcond=None)[0]
+    errors = np.sqrt(((y - x @ weights) ** 2).sum() / (len(y) - 10) * np.diag(np.linalg.inv(x.T @ x)))
+    found = {r["term"]: (r["weight"], r["std_error"]) for r in insurance.charges_model(policies).collect()}
+    assert set(found) == set(terms)
+    assert np.allclose([found[t] for t in terms], np.column_stack([weights, errors]), rtol=1e-6)
+
+
+def test_linear_fit_without_a_unique_solution(spark):
+    rows = spark.createDataFrame([(float(i), 2.0 * i, 3.0 * i + 1) for i in range(20)] + [(None, 1.0, 1.0)], "a double, b double, y double")
+    found = {r["term"]: r for r in linear_fit(rows, ["a", "b"], "y").collect()}
+    assert abs(found["a"]["weight"] + 2 * found["b"]["weight"] - 3) < 1e-3 and set(found) == {"a", "b", "intercept"}
+    assert linear_fit(rows.where("a is null"), ["a", "b"], "y").isEmpty()
+
+
+def test_associations_of_equal_unrelated_and_missing_answers(spark):
+    rows = [(c, c, c + d, d, None, "one") for c in "xyz" for d in "pq"] * 5 + [(None, "x", "x", "p", "n", "two")]
+    found = {r[0]: tuple(r)[1:] for r in associations(spark.createDataFrame(rows, "t string, same string, finer string, other string, none string, one string"), "t").collect()}
+    assert found["same"] == pytest.approx((30, 60.0, 1.0)) and found["finer"] == pytest.approx((30, 60.0, 1.0))
+    assert found["other"] == pytest.approx((30, 0.0, 0.0), abs=1e-6)
+    assert found["none"] == (0, 0.0, None) and found["one"] == (30, 0.0, None)
