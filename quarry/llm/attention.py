@@ -68,19 +68,20 @@ class AttentionModel:
 
     def __post_init__(self) -> None:
         random = np.random.default_rng(9)
+        self.group, self.member = (self.place // MEMBERS).astype(np.uint8), self.place % MEMBERS  # numpy sorts bytes fastest
         shapes = {"token": (self.vocabulary, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "group": (2 * WIDTH, GROUPS), "member": (GROUPS, 2 * WIDTH, MEMBERS)}
         self.weights = {name: random.normal(0, 0.3 if name != "token" else 0.1, shape).astype(np.float32) for name, shape in shapes.items()}
         taken = np.isin(np.arange(GROUPS * MEMBERS), self.place).reshape(GROUPS, MEMBERS)
         self.weights |= {"back": np.zeros(REACH + STEP, np.float32), "group_base": np.zeros(GROUPS, np.float32), "member_base": np.where(taken, 0, -30).astype(np.float32)}
 
     def attend(self, query: np.ndarray, key: np.ndarray, inside: np.ndarray) -> np.ndarray:
-        """The attention of every scored token over the window's tokens."""
+        """The attention of every scored token over the window's tokens, before it is
+        divided by its sum."""
         score = query @ key.transpose(0, 2, 1)
         np.exp(np.minimum(score, 60, out=score), out=score)
         score *= np.where(BACK >= 0, np.exp(self.weights["back"][np.maximum(BACK, 0)]), np.float32(0))
         if not inside.all():
             score *= inside[:, None, :]
-        score /= score.sum(axis=2, keepdims=True) + np.float32(1e-30)
         return score
 
     def outputs(self, context: np.ndarray, target: np.ndarray, slope: dict[str, np.ndarray] | None = None) -> np.ndarray:
@@ -88,23 +89,25 @@ class AttentionModel:
 
         With ``slope``, the gradient of the mean loss is added there, and the result is
         the gradient by ``context`` instead."""
-        w, places = self.weights, self.place[target]
-        order = np.argsort(places, kind="stable")
-        rows, (group, member) = context[order], np.divmod(places[order], MEMBERS)
+        w = self.weights
+        order = np.argsort(self.group.take(target), kind="stable")
+        target = target.take(order)
+        rows, group, member = context.take(order, axis=0), self.group.take(target), self.member.take(target)
         out = np.zeros_like(rows if slope is not None else rows[:, 0])
 
         def step(at: slice, layer: np.ndarray, base: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
-            logits, number = rows[at] @ layer + base, np.arange(len(chosen))
-            logits -= logits.max(axis=1, keepdims=True)
+            logits, number = rows[at] @ layer, np.arange(len(chosen))
+            logits += base
+            np.clip(logits, -60, 60, out=logits)
+            ones = np.ones(logits.shape[1], np.float32)
             if slope is None:
-                out[at] += logits[number, chosen] - np.log(np.exp(logits).sum(axis=1))
+                out[at] += logits[number, chosen] - np.log(np.exp(logits, out=logits) @ ones)
                 return None
             np.exp(logits, out=logits)
-            logits /= logits.sum(axis=1, keepdims=True)
-            logits[number, chosen] -= 1
-            logits /= len(rows)
+            logits *= (1 / (len(rows) * (logits @ ones)))[:, None]
+            logits[number, chosen] -= np.float32(1 / len(rows))
             out[at] += logits @ layer.T
-            return rows[at].T @ logits, logits.sum(axis=0)
+            return rows[at].T @ logits, np.ones(len(logits), np.float32) @ logits
 
         found = step(slice(None), w["group"], w["group_base"], group)
         if found:
@@ -121,19 +124,24 @@ class AttentionModel:
     def learn(self, ids: np.ndarray, inside: np.ndarray, target: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean loss over the ``counted`` tokens of some windows."""
         w, scale, slope = self.weights, np.float32(WIDTH**-0.5), {}
-        x = w["token"][ids]
+        x = w["token"].take(ids, axis=0)
         q, k, v = x[:, REACH:] @ w["query"] * scale, x @ w["key"], x @ w["value"]
         a = self.attend(q, k, inside)
-        context = np.concatenate([a @ v, x[:, REACH:]], axis=2)
+        a *= 1 / (a @ np.ones((a.shape[2], 1), np.float32) + np.float32(1e-30))
+        taken = a @ v
+        context = np.concatenate([taken, x[:, REACH:]], axis=2)
         error = np.zeros_like(context)
-        error[counted] = self.outputs(context[counted], target[counted], slope)
-        do = error[:, :, :WIDTH]
-        da = do @ v.transpose(0, 2, 1)
-        ds = a * (da - (da * a).sum(axis=2, keepdims=True))
+        counted = np.flatnonzero(counted)
+        flat(error)[counted] = self.outputs(flat(context).take(counted, axis=0), target.take(counted), slope)
+        do = np.ascontiguousarray(error[:, :, :WIDTH])
+        ds = do @ v.transpose(0, 2, 1)
+        ds -= np.einsum("bij,bij->bi", do, taken)[:, :, None]
+        ds *= a
         dq, dk, dv = ds @ k * scale, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ do
         dx = dk @ w["key"].T + dv @ w["value"].T
         dx[:, REACH:] += dq @ w["query"].T + error[:, :, WIDTH:]
-        token = np.stack([np.bincount(ids.ravel(), dx[:, :, i].ravel(), self.vocabulary) for i in range(WIDTH)], axis=1)
+        cells = ids.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+        token = np.bincount(cells.ravel(), dx.ravel(), self.vocabulary * WIDTH).reshape(-1, WIDTH)
         back = np.bincount(np.maximum(BACK, 0).ravel(), np.where(BACK >= 0, ds.sum(axis=0), 0).ravel(), REACH + STEP)
         return slope | {"token": token, "query": flat(x[:, REACH:]).T @ flat(dq), "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv), "back": back}
 
@@ -163,8 +171,9 @@ class AttentionModel:
     def tables(self) -> None:
         """Prepare scoring: what the layers make of each token is looked up."""
         w = self.weights
-        self.queries = np.concatenate([w["token"] @ w["query"] * np.float32(WIDTH**-0.5), w["token"]], axis=1)
-        self.seen = np.concatenate([w["token"] @ w["key"], w["token"] @ w["value"]], axis=1)
+        self.queries, self.keys = w["token"] @ w["query"] * np.float32(WIDTH**-0.5), w["token"] @ w["key"]
+        # The last column, all ones, sums the attention up.
+        self.values = np.concatenate([w["token"] @ w["value"], np.ones((self.vocabulary, 1), np.float32)], axis=1)
 
     def score(self, ids: np.ndarray, counts: np.ndarray, batch: int = 128) -> np.ndarray:
         """The log10 probability of each text's tokens, but for the first of each
@@ -175,11 +184,12 @@ class AttentionModel:
         found = np.zeros(len(given), np.float32)
         for at in range(0, len(start), batch):
             place, inside = visible(start[at : at + batch], text[at : at + batch])
-            seen, scored = self.seen[given[place]], place[:, REACH:]
-            counted = inside[:, REACH:]
-            own, scored = self.queries[given[scored]], scored[counted]
-            context = self.attend(own[:, :, :WIDTH], seen[:, :, :WIDTH], inside) @ seen[:, :, WIDTH:]
-            found[scored] = self.outputs(np.concatenate([context[counted], own[counted][:, WIDTH:]], axis=1), target[scored])
+            tokens, counted = given.take(place), np.flatnonzero(inside[:, REACH:])
+            scored, own = place[:, REACH:].ravel().take(counted), tokens[:, REACH:]
+            attention = self.attend(self.queries.take(own, axis=0), self.keys.take(tokens, axis=0), inside)
+            taken = flat(attention @ self.values.take(tokens, axis=0)).take(counted, axis=0)
+            context = taken[:, :WIDTH] / (taken[:, WIDTH:] + np.float32(1e-30))
+            found[scored] = self.outputs(np.concatenate([context, self.weights["token"].take(given.take(scored), axis=0)], axis=1), target.take(scored))
         return found / np.float32(np.log(10))
 
 

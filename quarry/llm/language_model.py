@@ -30,7 +30,7 @@ LOWER = bytes(range(256)).lower()
 END_WORD = b" "  # no word has a space, so this stands for the end of a text
 CHUNK = 512
 REMEMBERED = 600_000
-TASK_RATE, TASK_BATCH = 0.0014, 64
+TASK_RATE, TASK_BATCH = 0.003, 128
 # Subwords are the first entries of the vocabulary: all bytes and the shortest merges.
 SUBWORDS = 600
 
