@@ -86,31 +86,36 @@ def column_limit_violations(df: DataFrame, table: str, specs: list[tuple[str, st
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
-def profile(df: DataFrame, table: str) -> DataFrame:
-    """Per column: position, type, row count, nulls (NaN counts as null) and
-    distinct non-null values, all from one aggregation over the table."""
-    aggs = [F.count("*").alias("__n")]
-    for i, c in enumerate(df.columns):
-        dtype = df.schema[c].dataType
-        value = F.col(c)
-        if isinstance(dtype, (T.DoubleType, T.FloatType)):
-            value = F.when(~F.isnan(c), F.col(c))
-        aggs += [
-            F.count_if(is_missing(df, c)).alias(f"z{i}"),
-            F.count_distinct(value).alias(f"d{i}"),
-        ]
-    row = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-            F.lit(i + 1).alias("ordinal"), F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
-            F.col("__n").cast("bigint").alias("n_rows"), F.col(f"z{i}").cast("bigint").alias("n_nulls"),
-            F.col(f"d{i}").cast("bigint").alias("n_distinct"),
-        )
-        for i, c in enumerate(df.columns)
-    ]
-    return row.select(F.inline(F.array(*rows)))
+def _as_text(df: DataFrame, column: str):
+    """The value as text, so that equal values and no others have equal texts;
+    null where it is missing."""
+    value = F.col(column)
+    if isinstance(df.schema[column].dataType, (T.DoubleType, T.FloatType)):
+        value = value + F.lit(0.0).cast(df.schema[column].dataType)  # -0.0 becomes 0.0
+    return F.when(~is_missing(df, column), value.cast("string"))
 
 
 def profiles(tables: dict[str, DataFrame]) -> DataFrame:
-    return union_all([profile(df, name) for name, df in tables.items()])
+    """Per table and column: position, type, row count, nulls (NaN counts as
+    null) and distinct non-null values.
+
+    Every cell becomes one narrow row (column number, value), and equal cells are
+    counted before the only large shuffle.  So neither the width of a table nor a
+    frequent value makes a task heavier.  Columns must have simple types.
+    """
+    described, cells = [], []
+    for table, df in tables.items():
+        numbered = []
+        for ordinal, field in enumerate(df.schema.fields, 1):
+            numbered.append(F.struct(F.lit(len(described)).alias("column"), _as_text(df, field.name).alias("value")))
+            described.append((len(described), table, field.name, ordinal, field.dataType.simpleString()))
+        cells.append(df.select(F.inline(F.array(*numbered))))
+    spark = cells[0].sparkSession
+    columns = spark.createDataFrame(described, "column int, table_name string, column_name string, ordinal int, data_type string")
+    values = union_all(cells).groupBy("column", "value").agg(F.count("*").alias("n"))
+    counted = values.groupBy("column").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_nulls"), F.count("value").alias("n_distinct")
+    )
+    # An empty table has no cells; its columns still get their rows.
+    numbers = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_nulls", "n_distinct")]
+    return columns.join(counted, "column", "left").select("table_name", "column_name", "ordinal", "data_type", *numbers)

@@ -12,7 +12,7 @@ from quarry.operators.constraints import (
     decimal_fits,
     orphans,
     primary_key_violations,
-    profile,
+    profiles,
 )
 from quarry.plans.outputs import write_table
 from quarry.session import checkpoint_dir
@@ -38,10 +38,6 @@ def column_limits(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all([column_limit_violations(tables[t], t, specs) for t, specs in by_table.items()])
 
 
-def table_profiles(tables: dict[str, DataFrame]) -> DataFrame:
-    return union_all([profile(df, name) for name, df in tables.items()])
-
-
 def _with_key_count(df: DataFrame, key: str) -> DataFrame:
     """Add ``_key_rows``: how many rows hold this row's (non-null) key.
 
@@ -113,7 +109,7 @@ def check_column_limits(spark, base):
 
 
 def table_profile(spark, base):
-    return table_profiles(_tables(spark, base, PROJECT_TABLES))
+    return profiles(_tables(spark, base, PROJECT_TABLES))
 
 
 def ingest_employees(spark, base):

@@ -5,6 +5,7 @@ import os
 import pandas as pd
 import pytest
 
+from quarry.operators.constraints import profiles
 from quarry.plans import heart, quality
 from quarry.sources.tables import PROJECT_TABLES, SCHEMAS
 
@@ -59,3 +60,13 @@ def test_heart_dedup_keeps_first_copy(spark, request, which):
     want = sorted(raw.sort_values("row_id").drop_duplicates(subset=cols, keep="first")["row_id"])
     got = sorted(heart.heart_dedup(spark, base).toPandas()["row_id"])
     assert got == want
+
+
+def test_profile_of_odd_values_and_of_an_empty_table(spark):
+    # Made-up values: two zeros that are equal, NaN, and texts that differ in case and spaces.
+    rows = spark.createDataFrame([(0.0, "a"), (-0.0, "A"), (float("nan"), " a"), (None, None), (1e-300, "a")], "x double, s string")
+    found = [tuple(r) for r in profiles({"t": rows, "empty": rows.where("false")}).orderBy("table_name", "ordinal").collect()]
+    assert found == [
+        ("empty", "x", 1, "double", 0, 0, 0), ("empty", "s", 2, "string", 0, 0, 0),
+        ("t", "x", 1, "double", 5, 2, 2), ("t", "s", 2, "string", 5, 1, 3),
+    ]
