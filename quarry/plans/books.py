@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import round_ratio
 from quarry.operators.distributions import histogram
-from quarry.operators.ranking import top_n_per_group
+from quarry.operators.ranking import slice_rows, top_n_per_group
 from quarry.operators.stats import box_stats, correlations, iqr_fences, long_measures, summary
 from quarry.sources.tables import read_table
 
@@ -210,6 +210,23 @@ def outlier_comparison(b: DataFrame) -> DataFrame:
     return g.withColumn("std", F.when(F.col("n") > 1, F.col("std")))
 
 
+def review_runners_up(b: DataFrame, start: int = 10, stop: int = 20) -> DataFrame:
+    """The rows at positions ``start`` to ``stop`` (exclusive, from 0) by number of
+    reviews, equal numbers in list order."""
+    order = [F.col("reviews").desc_nulls_last(), F.col("row_id")]
+    page = slice_rows(b.select("row_id", "name", "user_rating", "reviews"), order, start, stop)
+    # The window runs over the kept rows only.
+    return page.select((F.row_number().over(Window.orderBy(*order)) + start).cast("int").alias("position"), "row_id", "name", "user_rating", "reviews")
+
+
+def genre_codes(b: DataFrame) -> DataFrame:
+    """Every row's genre as a class number, from 0 in alphabetical order; a row
+    without a genre has none."""
+    from quarry.operators.ml import encode_labels
+
+    return encode_labels(b.select("row_id", "genre"), "genre", "genre_code")
+
+
 def _b(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "books")
 
@@ -426,3 +443,13 @@ def books_genre_knn_train_scaled(spark, base):
     """Predicted genres with features scaled by the training rows alone, so that the
     accuracy on test rows owes nothing to them."""
     return genre_knn(_b(spark, base), fit_on="train").select("row_id", "split", "genre", "predicted")
+
+
+def books_review_runners_up(spark, base):
+    """The ten rows that follow the ten most reviewed ones."""
+    return review_runners_up(_b(spark, base))
+
+
+def books_genre_codes(spark, base):
+    """Class numbers of the genres, as learners outside Spark expect them."""
+    return genre_codes(_b(spark, base))
