@@ -42,9 +42,12 @@ def table_location(spark: SparkSession, base: str, name: str) -> str:
     return work_dir(spark, "tables", input_tag(base), name)
 
 
-def write_table(spark: SparkSession, df: DataFrame, base: str, name: str) -> DataFrame:
+def write_table(spark: SparkSession, df: DataFrame, base: str, name: str, by: str | None = None) -> DataFrame:
+    """Replace the table ``name`` with ``df`` and return the stored table.  With ``by``,
+    its files are divided by that column, so a reader of one part skips the others."""
     path = table_location(spark, base, name)
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(by) if by else writer).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -287,14 +287,13 @@ def approx_city_buyers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def purchases_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Write the current sales that pass the checks to one table and the others,
-    with the reason, to another; return the latter."""
+    """Write the current sales to one table, divided into those that pass the checks
+    and the others with their reason; return the latter."""
     from quarry.plans.outputs import write_table
 
-    flagged = quarantine(*_t(spark, base, "purchases", "products", "shoppers"))
-    write_table(spark, flagged.where(F.col("reason").isNull()).drop("reason"), base, "sales_passed")
-    bad = flagged.where(F.col("reason").isNotNull()).select("sale_id", "product_id", "customer_id", "reason")
-    return write_table(spark, bad, base, "sales_quarantine")
+    flagged = quarantine(*_t(spark, base, "purchases", "products", "shoppers")).withColumn("passed", F.col("reason").isNull())
+    checked = write_table(spark, flagged, base, "sales_checked", by="passed")
+    return checked.where(~F.col("passed")).select("sale_id", "product_id", "customer_id", "reason")
 
 
 def sales_city_average_per_buyer(spark: SparkSession, base: str) -> DataFrame:

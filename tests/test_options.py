@@ -129,7 +129,14 @@ def test_passing_and_quarantined_sales_are_all_current_sales(spark, odd_dir):
     from quarry.sources.tables import read_table
 
     bad = purchases_quarantine(spark, odd_dir).select("sale_id")
-    good = spark.read.parquet(table_location(spark, odd_dir, "sales_passed")).select("sale_id")
+    good = spark.read.parquet(table_location(spark, odd_dir, "sales_checked")).where("passed = 'true'").select("sale_id")
     current = current_sales(read_table(spark, odd_dir, "purchases")).select("sale_id")
     assert not bad.isEmpty() and not good.isEmpty()
     assert good.union(bad).exceptAll(current).isEmpty() and current.exceptAll(good.union(bad)).isEmpty()
+
+
+def test_quarantined_sales_are_read_without_the_passing_ones(spark, odd_dir):
+    from quarry.plans.retail import purchases_quarantine
+
+    plan = purchases_quarantine(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(passed" in plan
