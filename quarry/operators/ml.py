@@ -3,17 +3,16 @@
 * ``standardize`` -- z-scores from one aggregation (population deviation).
 * ``seeded_split`` -- a seeded split with an exact number of test rows.
 * ``logistic_fit`` -- L2-penalised logistic regression with MLlib.
-* ``knn_neighbours`` / ``knn_vote`` -- exact k-nearest neighbours found
-  through a grid of cells instead of all pairs.
+* ``knn_vote`` -- majority label of the neighbours that
+  :func:`quarry.operators.nearest.knn_neighbours` finds.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.stats import kth_smallest
@@ -146,173 +145,6 @@ def linear_fit(df: DataFrame, features: list[str], label: str) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "term string, weight double, std_error double")
 
 
-# Exact k-nearest neighbours.
-#
-# Points are placed in cells of width ``c`` on every axis.  All points within
-# L-infinity distance ``c`` of a query lie in the 3^d cells around its own,
-# and Manhattan and Euclidean distances are never below L-infinity, so when
-# the k-th nearest candidate from those cells is at distance <= c, the
-# candidates contain every point that can be among the k nearest (ties
-# included).  Queries not yet certain are retried with wider cells: wide
-# enough for the k-th distance already found, or, where fewer than k points
-# were near, widened by the local density.  The first width of a query comes
-# from counted cells.
-# Identical training points beyond the k with the smallest keys can never be
-# chosen, so they are dropped first; a heavy cluster of copies therefore
-# costs at most k candidates per query.
-
-
-def _distance(metric: str, features: list[str]) -> Column:
-    diffs = [F.col(f"q_{f}") - F.col(f"t_{f}") for f in features]
-    if metric == "manhattan":
-        d = sum((F.abs(x) for x in diffs), F.lit(0.0))
-    elif metric == "euclidean":
-        d = F.sqrt(sum((x * x for x in diffs), F.lit(0.0)))
-    else:
-        raise ValueError(metric)
-    # Rounded so that distances equal in exact arithmetic compare equal.
-    return F.round(d, 9)
-
-
-def _start_levels(tr: DataFrame, q: DataFrame, features: list[str], key: str, k: int, widths: list[float]) -> DataFrame:
-    """``q`` with ``_lvl``: the finest level at which its own cell holds ``k`` training
-    points, so that a query looks no further where points are dense."""
-
-    def cells(rows: DataFrame, prefix: str, *keep: str) -> DataFrame:
-        levels = rows.select(*keep, *(f"{prefix}_{f}" for f in features), F.posexplode(F.array(*map(F.lit, widths))).alias("_lvl", "_width"))
-        return levels.select(*keep, "_lvl", F.array(*(F.floor(F.col(f"{prefix}_{f}") / F.col("_width")).cast("long") for f in features)).alias("_cell"))
-
-    full = cells(tr, "t").groupBy("_lvl", "_cell").agg(F.count("*").alias("_held")).where(F.col("_held") >= k)
-    finest = cells(q, "q", f"q_{key}").join(full, ["_lvl", "_cell"], "left_semi").groupBy(f"q_{key}").agg(F.min("_lvl").alias("_lvl"))
-    return q.join(finest, f"q_{key}", "left").withColumn("_lvl", F.coalesce("_lvl", F.lit(len(widths) - 1))).checkpoint()
-
-
-def knn_neighbours(
-    train: DataFrame,
-    queries: DataFrame,
-    features: list[str],
-    key: str,
-    k: int,
-    metric: str = "manhattan",
-    group: str | None = None,
-) -> DataFrame:
-    """The k nearest training rows of every query, exactly.
-
-    ``train`` has ``key``, the features and any payload columns (prefixed
-    ``t_`` in the output); ``queries`` has ``key`` and the features.  With
-    ``group``, a query only sees training rows of a different group value
-    (cross-validation folds).  Ties in distance go to the smaller training
-    key.  Returns ``q_<key>, t_<key>, t_<payload>..., distance, nn_rank``.
-
-    Each round's result is checkpointed to the session's checkpoint folder,
-    which cuts the lineage of the retry loop and survives executor loss.
-    """
-    checkpoint_dir(train.sparkSession)
-    payload = [c for c in train.columns if c not in features and c != key and c != group]
-    d = len(features)
-    tr = train.select(
-        F.col(key).alias(f"t_{key}"), *[F.col(f).cast("double").alias(f"t_{f}") for f in features],
-        *[F.col(p).alias(f"t_{p}") for p in payload],
-        *([F.col(group).alias("t__g")] if group else []),
-    )
-    # Copies of one training point beyond its k smallest keys never win.
-    loc = [f"t_{f}" for f in features] + (["t__g"] if group else [])
-    tr = tr.withColumn("_cr", F.row_number().over(Window.partitionBy(*loc).orderBy(f"t_{key}"))).where(
-        F.col("_cr") <= k
-    ).drop("_cr").checkpoint()
-    q = queries.select(
-        F.col(key).alias(f"q_{key}"), *[F.col(f).cast("double").alias(f"q_{f}") for f in features],
-        *([F.col(group).alias("q__g")] if group else []),
-    ).checkpoint()
-    # Once a cell is as wide as the data's extent on every axis, the 3^d cells
-    # around any query hold every training point, so every query is settled.
-    ext = tr.agg(F.count("*").alias("n"), *[F.min(f"t_{f}").alias(f"a{i}") for i, f in enumerate(features)],
-                 *[F.max(f"t_{f}").alias(f"b{i}") for i, f in enumerate(features)]).first()
-    qext = q.agg(*[F.min(f"q_{f}").alias(f"a{i}") for i, f in enumerate(features)],
-                 *[F.max(f"q_{f}").alias(f"b{i}") for i, f in enumerate(features)]).first()
-    span = 0.0
-    for i in range(d):
-        lo = [x for x in (ext[f"a{i}"], qext[f"a{i}"]) if x is not None]
-        hi = [x for x in (ext[f"b{i}"], qext[f"b{i}"]) if x is not None]
-        if lo and hi:
-            span = max(span, max(hi) - min(lo))
-    # Cell widths grow by the root of 2 from level to level.  The last ones cover the data's
-    # extent; the first holds about k points even where the data lie along a line.
-    top_level = math.ceil(2 * math.log2(max(ext["n"] / max(k, 1), 2))) + 1 if span > 0 else 0
-    widths = [(span or 1.0) * 2.0 ** ((level - max(top_level - 1, 0)) / 2) for level in range(top_level + 1)]
-    width = F.get(F.array(*map(F.lit, widths)), F.col("_lvl"))
-    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=d)]
-    offset_arr = F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])
-    cols = [f"q_{key}", f"t_{key}", *[f"t_{p}" for p in payload], "distance", "nn_rank"]
-
-    results = []
-    kept = []
-    pending = _start_levels(tr, q, features, key, k, widths)
-    while True:
-        levels = [r["_lvl"] for r in pending.groupBy("_lvl").count().collect()]
-        if not levels:
-            break
-        tcell = None
-        for lv in levels:
-            part = tr.withColumn("_lvl", F.lit(lv)).withColumn(
-                "_cell", F.array(*[F.floor(F.col(f"t_{f}") / widths[lv]).cast("long") for f in features])
-            )
-            tcell = part if tcell is None else tcell.unionByName(part)
-        qcell = pending.withColumn(
-            "_home", F.array(*[F.floor(F.col(f"q_{f}") / width).cast("long") for f in features])
-        ).select(
-            "*",
-            F.explode(F.transform(offset_arr, lambda o: F.zip_with(F.col("_home"), o, lambda a, b: a + b))).alias("_cell"),
-        )
-        cand = qcell.join(tcell, ["_lvl", "_cell"])
-        if group:
-            cand = cand.where(F.col("q__g") != F.col("t__g"))
-        cand = cand.withColumn("distance", _distance(metric, features))
-        w = Window.partitionBy(f"q_{key}").orderBy("distance", f"t_{key}")
-        # Kept in executor memory (spilling to disk) for this call only; its
-        # inputs are checkpointed, so a lost block is recomputed cheaply.
-        top = (
-            cand.withColumn("nn_rank", F.row_number().over(w))
-            .where(F.col("nn_rank") <= k)
-            .select(*cols, "_lvl")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        kept.append(top)
-        stat = top.groupBy(f"q_{key}", "_lvl").agg(F.count("*").alias("_found"), F.max("distance").alias("_kth"))
-        settled = (F.col("_lvl") >= top_level) | ((F.col("_found") >= k) & (F.col("_kth") <= width))
-        results.append(top.join(stat.where(settled).select(f"q_{key}"), f"q_{key}", "left_semi").select(*cols))
-        # Unsettled queries go straight to the level whose width covers the k-th
-        # distance found so far (an upper bound on the true one).  A query
-        # that found only m < k candidates in a box of width 3w sits in a
-        # sparse region; its width grows by (k / m)^(1/d), at least four-fold,
-        # as the local density suggests.
-        needed = F.ceil(2 * F.log2(F.col("_kth") / F.lit(widths[0]))).cast("int")
-        sparse = F.col("_lvl") + 4 + F.ceil(2 * F.log2(F.lit(float(k)) / F.col("_found")) / F.lit(float(d))).cast("int")
-        nxt = stat.where(~settled).select(
-            f"q_{key}",
-            F.least(
-                F.lit(top_level),
-                F.when(F.col("_found") >= k, F.greatest(needed, F.col("_lvl") + 1)).otherwise(sparse),
-            ).alias("_next"),
-        )
-        lost = pending.join(stat.select(f"q_{key}"), f"q_{key}", "left_anti").withColumn(
-            "_next", F.least(F.lit(top_level), F.col("_lvl") + 6)
-        )
-        pending = (
-            pending.drop("_lvl").join(nxt, f"q_{key}")
-            .unionByName(lost.drop("_lvl"))
-            .withColumnRenamed("_next", "_lvl")
-            .checkpoint()
-        )
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    out = out.checkpoint()
-    for t in kept:
-        t.unpersist()
-    return out
-
-
 def knn_vote(neighbours: DataFrame, key: str, label: str, k: int | None = None) -> DataFrame:
     """Majority label among the first k neighbours (all when ``k`` is None);
     equal votes go to the alphabetically first label."""

@@ -348,7 +348,8 @@ def genre_knn(
     b: DataFrame, k: int = 5, metric: str = "manhattan", test_fraction: float = 0.3, seed: int = 42, fit_on: str = "all"
 ) -> DataFrame:
     """Predict genre from the k nearest training rows; one row per used row."""
-    from quarry.operators.ml import knn_neighbours, knn_vote
+    from quarry.operators.ml import knn_vote
+    from quarry.operators.nearest import knn_neighbours
 
     z = _knn_frame(b, test_fraction, seed, fit_on)
     train = z.where(F.col("split") == "train").select("row_id", *KNN_FEATURES, "genre")
@@ -374,7 +375,8 @@ def genre_tuning(
     each genre's share.  The max(ks) nearest rows from other folds are found
     once per metric; every smaller k is a prefix.
     """
-    from quarry.operators.ml import knn_neighbours, split_key
+    from quarry.operators.ml import split_key
+    from quarry.operators.nearest import knn_neighbours
     from quarry.operators.ranking import row_number_within
 
     spark = b.sparkSession

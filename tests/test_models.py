@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from quarry.operators.ml import knn_neighbours, knn_vote, linear_fit, seeded_split
+from quarry.operators.ml import knn_vote, linear_fit, seeded_split
+from quarry.operators.nearest import knn_neighbours
 from quarry.operators.stats import associations
 from quarry.plans import heart, insurance
 from quarry.sources.tables import read_table
@@ -62,6 +63,25 @@ def test_knn_respects_groups(spark):
     assert got == want
 
 
+def test_knn_over_many_blocks_takes_few_jobs(spark):
+    rng = np.random.default_rng(4)
+    x = np.concatenate([rng.normal(size=(6000, 3)).round(2), rng.normal(40, 9, size=(30, 3)).round(1)])
+    keys = np.arange(len(x))
+    groups = np.where(x[:, 0] > 1, 1, keys % 3)  # blocks of a single group hold nothing for its queries
+    rows = spark.createDataFrame(pd.DataFrame(x, columns=FEATURES).assign(key=keys, fold=groups))
+    some = rows.where("key % 40 = 0 or key >= 6000")
+    spark.sparkContext.setJobGroup("neighbours", "")
+    try:
+        nb = knn_neighbours(rows, some, FEATURES, "key", 7, "euclidean", group="fold").toPandas()
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("neighbours")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    got = {q: list(g.sort_values("nn_rank")["t_key"]) for q, g in nb.groupby("q_key")}
+    asked = (keys % 40 == 0) | (keys >= 6000)
+    assert got == _brute(x, keys, x[asked], keys[asked], 7, "euclidean", groups, groups[asked])
+    assert len(jobs) < 30
+
+
 def test_knn_vote_ties_go_to_first_label(spark):
     nb = spark.createDataFrame(
         [(1, 10, "b", 0.1, 1), (1, 11, "a", 0.2, 2), (2, 12, "c", 0.0, 1)],
