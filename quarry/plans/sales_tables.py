@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.operators.merge import SALE_VERSION_ORDER, current_sales, merge_feed
 from quarry.plans.outputs import code_tag, input_tag, table_location, write_divided, write_table
 from quarry.plans.retail import customer_cities
-from quarry.session import work_dir
+from quarry.session import checkpoint_dir, work_dir
 from quarry.sources.tables import SCHEMAS, read_table, read_tables, table_path
 
 MART_COLUMNS = [
@@ -20,6 +20,9 @@ MART_COLUMNS = [
     "customer_id", "customer_name", "city_id", "city_name", "total", "rating",
 ]
 
+# Rows that one task sorts or adds up at a time when products are recommended.
+TASK_ROWS = 500_000
+
 
 def month_of(date: str) -> F.Column:
     return F.trunc(date, "month")
@@ -127,18 +130,32 @@ def recommendations(purchases: DataFrame, products: DataFrame, shoppers: DataFra
     their numbers of buyers; a product's score adds up its likeness to everything that the
     buyer has.  Sales are first reduced to one row per buyer with the set of products, no
     longer than the catalogue.  All later steps keep these rows where they are: only the
-    counts of product pairs, summed up in each task, are shuffled again."""
-    sales = current_sales(purchases).join(products, "product_id", "left_semi").join(shoppers, "customer_id", "left_semi")
-    baskets = sales.groupBy("customer_id").agg(F.collect_set("product_id").alias("bought"))
+    counts of product pairs, summed up in each task, are shuffled again.  The number of
+    tasks follows the number of sales and of scores, so that no task grows with the feed."""
+    n_sales, n_products = purchases.count(), products.count()
+    n_scores = min(n_sales, shoppers.count()) * n_products
+    current = current_sales(purchases.repartition(1 + n_sales // TASK_ROWS, "sale_id"))
+    sold = current.join(products, "product_id", "left_semi").select("customer_id", "product_id")
+    parts = 1 + max(n_sales, n_scores) // TASK_ROWS
+    sold = sold.repartition(parts, "customer_id")
+    # Customers are looked up by basket: a join of the sales would divide them anew.
+    baskets = sold.groupBy("customer_id").agg(F.collect_set("product_id").alias("bought")).join(shoppers, "customer_id", "left_semi")
     pairs = baskets.select("bought", F.explode("bought").alias("had")).select("had", F.explode("bought").alias("product_id"))
     both = pairs.groupBy("had", "product_id").agg(F.count("*").alias("n"))
     alone = both.where("had = product_id").select("product_id", F.col("n").alias("n_product"))
     counts = both.where("had != product_id").join(alone, "product_id").join(alone.toDF("had", "n_had"), "had")
     likeness = counts.select("had", "product_id", (F.col("n") / F.sqrt(F.col("n_had").cast("double") * F.col("n_product"))).alias("likeness"))
+    checkpoint_dir(purchases.sparkSession)
+    likeness = likeness.checkpoint()
+    owned = baskets.select("customer_id", "bought", F.explode("bought").alias("had"))
+    if likeness.count() <= TASK_ROWS // 5:  # else both sides are divided by product
+        likeness = F.broadcast(likeness)
+    else:
+        owned = owned.repartition(parts, "had")
     scores = (
-        baskets.select("customer_id", "bought", F.explode("bought").alias("had"))
-        .join(likeness, "had")
+        owned.join(likeness, "had")
         .where(~F.array_contains("bought", F.col("product_id")))
+        .repartition(parts, "customer_id")
         .groupBy("customer_id", "product_id")
         .agg(F.round(F.sum("likeness"), 6).alias("score"))
     )

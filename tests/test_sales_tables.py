@@ -102,3 +102,13 @@ def test_organisations_follow_long_chains_and_loops(spark):
     staff = spark.createDataFrame([(*r[:4], r[4] and Decimal(r[4]), *r[5:]) for r in rows], SCHEMAS["employees"])
     found = {r["employee_id"]: (r["n_staff"], r["n_levels"], r["staff_salary"]) for r in employees.organisation_payroll(staff).collect()}
     assert found == {i: (39 - i, 39 - i, 10 * (39 - i - (i < 5))) for i in range(39)} | {100: (3, 2, 30), 101: (3, 2, 30), 102: (3, 3, 30)}
+
+
+def test_tasks_of_recommendations_follow_the_number_of_scores(spark, mid_dir, monkeypatch):
+    tables = read_tables(spark, mid_dir, "purchases", "products", "shoppers")
+    whole = {tuple(r) for r in sales_tables.recommendations(*tables).collect()}
+    for rows in (4500, 1000):  # likeness is sent to all tasks with the first, and divided by product with the second
+        monkeypatch.setattr(sales_tables, "TASK_ROWS", rows)
+        found = sales_tables.recommendations(*tables).withColumn("task", F.spark_partition_id()).collect()
+        assert {tuple(r)[:-1] for r in found} == whole and len(found) == len(whole)
+        assert len({r["task"] for r in found}) > 8  # the session's number of shuffle partitions
