@@ -1,6 +1,7 @@
 """Classification operators against brute-force and closed-form references."""
 
 import math
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pytest
 from quarry.operators.ml import knn_vote, linear_fit, seeded_split
 from quarry.operators.nearest import knn_neighbours
 from quarry.operators.stats import associations
-from quarry.plans import heart, insurance
+from quarry.plans import books, heart, insurance
 from quarry.sources.tables import read_table
 
 FEATURES = ["a", "b", "c"]
@@ -63,6 +64,17 @@ def test_knn_respects_groups(spark):
     assert got == want
 
 
+def _with_jobs(spark, action):
+    """What ``action`` returns, and how many Spark jobs it took."""
+    name = f"counted-{uuid.uuid4().hex}"
+    spark.sparkContext.setJobGroup(name, "")
+    try:
+        found = action()
+        return found, len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_knn_over_many_blocks_takes_few_jobs(spark):
     rng = np.random.default_rng(4)
     x = np.concatenate([rng.normal(size=(6000, 3)).round(2), rng.normal(40, 9, size=(30, 3)).round(1)])
@@ -70,16 +82,16 @@ def test_knn_over_many_blocks_takes_few_jobs(spark):
     groups = np.where(x[:, 0] > 1, 1, keys % 3)  # blocks of a single group hold nothing for its queries
     rows = spark.createDataFrame(pd.DataFrame(x, columns=FEATURES).assign(key=keys, fold=groups))
     some = rows.where("key % 40 = 0 or key >= 6000")
-    spark.sparkContext.setJobGroup("neighbours", "")
-    try:
-        nb = knn_neighbours(rows, some, FEATURES, "key", 7, "euclidean", group="fold").toPandas()
-        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("neighbours")
-    finally:
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    nb, jobs = _with_jobs(spark, lambda: knn_neighbours(rows, some, FEATURES, "key", 7, "euclidean", group="fold").toPandas())
     got = {q: list(g.sort_values("nn_rank")["t_key"]) for q, g in nb.groupby("q_key")}
     asked = (keys % 40 == 0) | (keys >= 6000)
     assert got == _brute(x, keys, x[asked], keys[asked], 7, "euclidean", groups, groups[asked])
-    assert len(jobs) < 30
+    assert jobs < 30
+
+
+def test_scaling_by_training_rows_takes_few_jobs(spark, odd_dir):
+    found, jobs = _with_jobs(spark, lambda: books.books_genre_knn_train_scaled(spark, odd_dir).toPandas())
+    assert found["predicted"].notna().all() and jobs < 70
 
 
 def test_knn_vote_ties_go_to_first_label(spark):
