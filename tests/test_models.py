@@ -94,6 +94,11 @@ def test_scaling_by_training_rows_takes_few_jobs(spark, odd_dir):
     assert found["predicted"].notna().all() and jobs < 70
 
 
+def test_tuning_takes_few_jobs(spark, odd_dir):
+    found, jobs = _with_jobs(spark, lambda: books.books_genre_tuning(spark, odd_dir).toPandas())
+    assert len(found) == 14 and found["is_best"].sum() == 1 and jobs < 200
+
+
 def test_knn_vote_ties_go_to_first_label(spark):
     nb = spark.createDataFrame(
         [(1, 10, "b", 0.1, 1), (1, 11, "a", 0.2, 2), (2, 12, "c", 0.0, 1)],
