@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import math
 
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.stats import kth_smallest
 from quarry.session import checkpoint_dir
 
 
@@ -53,23 +53,23 @@ def seeded_split(df: DataFrame, key: str, test_fraction: float, seed: int = 42)
     """Add ``split``: the ``ceil(test_fraction * n)`` rows with the smallest
     seeded hash (ties by ``key``) are 'test', the rest 'train'.
 
-    The cut value is found by exact selection, without sorting the table.
-    The result is checkpointed, so the split is computed once and every
-    later use (fit, scoring) sees the same rows.
+    The hashes are counted in 65,536 equal ranges, and only the range that holds
+    the last test row is sorted.  The result is checkpointed, so the split is
+    computed once and every later use (fit, scoring) sees the same rows.
     """
     checkpoint_dir(df.sparkSession)
     h = df.withColumn("_h", split_key(key, seed)).checkpoint()
-    n = h.count()
-    m = math.ceil(test_fraction * n)
-    if m <= 0:
+    part = F.shiftright("_h", 44)
+    counts = h.groupBy(part.alias("part")).agg(F.count("*").alias("n")).toArrow().sort_by("part")
+    m = math.ceil(test_fraction * pc.sum(counts["n"], min_count=0).as_py())
+    counts = counts.filter(pc.is_valid(counts["part"]))
+    if m <= 0 or not len(counts):
         return h.withColumn("split", F.lit("train")).drop("_h")
-    cut = kth_smallest(h, "_h", F.lit(m), test_fraction).first()["value"]
-    below = h.where(F.col("_h") < cut).count()
-    # Rows sharing the cut value (hash collisions: almost always one row) are
-    # taken by key until the test set has exactly m rows.
-    tied = h.where(F.col("_h") == cut).agg(F.sort_array(F.collect_list(key)).alias("k")).first()["k"]
-    last_key = tied[m - below - 1]
-    is_test = (F.col("_h") < F.lit(cut)) | ((F.col("_h") == F.lit(cut)) & (F.col(key) <= F.lit(last_key)))
+    upto = counts["n"].to_numpy().cumsum()
+    at = min(int(upto.searchsorted(m)), len(upto) - 1)
+    rest = m - int(upto[at - 1]) if at else m
+    last = h.where(part == counts["part"][at].as_py()).select("_h", F.col(key).alias("key")).orderBy("_h", "key").limit(rest).toArrow()[-1:].to_pylist()[0]
+    is_test = (F.col("_h") < F.lit(last["_h"])) | ((F.col("_h") == F.lit(last["_h"])) & (F.col(key) <= F.lit(last["key"])))
     return h.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("_h")
 
 

@@ -207,26 +207,6 @@ def exact_quantiles(
     return out.drop("_all") if not user_by else out
 
 
-def kth_smallest(vals: DataFrame, value: str, k: Column, fraction: float, accuracy: int = 10000) -> DataFrame:
-    """One row ``value``: the exact k-th smallest (1-based) of a non-null
-    orderable column over the whole frame.
-
-    ``fraction`` is the expected ``k / n``; it places the sketch bracket, and
-    a wrong guess only costs a second pass over the full range.
-    """
-    v = vals.select(F.col(value).alias("_v"), F.lit(1).alias("_all")).where(F.col("_v").isNotNull())
-    eps = 3.0 / accuracy
-    approx = v.groupBy("_all").agg(
-        F.percentile_approx("_v", [max(0.0, fraction - eps), min(1.0, fraction + eps)], accuracy).alias("_apx")
-    )
-    approx = approx.join(v.groupBy("_all").agg(F.count("*").alias("_n")), "_all")
-    targets = approx.select(
-        "_all", F.lit(0.0).alias("_t"), F.col("_apx")[0].alias("_lo"), F.col("_apx")[1].alias("_hi"),
-        "_n", k.cast("bigint").alias("_k"),
-    )
-    return values_at_ranks(v, targets, ["_all"], ["_k"], share=2 * eps).select(F.col("_k_v").alias("value"))
-
-
 def quantile_table(
     df: DataFrame, value: str, named: dict[str, float], by: list[str] | tuple = ()
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Classification operators against brute-force and closed-form references."""
 
+import hashlib
 import math
 import uuid
 
@@ -91,7 +92,7 @@ def test_knn_over_many_blocks_takes_few_jobs(spark):
 
 def test_scaling_by_training_rows_takes_few_jobs(spark, odd_dir):
     found, jobs = _with_jobs(spark, lambda: books.books_genre_knn_train_scaled(spark, odd_dir).toPandas())
-    assert found["predicted"].notna().all() and jobs < 70
+    assert found["predicted"].notna().all() and jobs < 45
 
 
 def test_tuning_takes_few_jobs(spark, odd_dir):
@@ -118,6 +119,16 @@ def test_seeded_split_has_exact_size_and_is_stable(spark):
     assert a.sort_values("row_id")["split"].tolist() != c.sort_values("row_id")["split"].tolist()
 
 
+def test_seeded_split_takes_the_smallest_hashes_in_few_jobs(spark):
+    keys = [*range(1500), *range(40)]  # some keys repeat
+    df = spark.createDataFrame([(k,) for k in keys], "row_id long")
+    found, jobs = _with_jobs(spark, lambda: seeded_split(df, "row_id", 0.3, 7).toPandas())
+    order = sorted(keys, key=lambda k: (int(hashlib.md5(f"7:{k}".encode()).hexdigest()[:15], 16), k))
+    test = set(order[: math.ceil(0.3 * len(keys))])
+    assert set(found.loc[found["split"] == "test", "row_id"]) == test and len(found) == len(keys)
+    assert jobs < 10
+
+
 def _newton(x, y, iters=100):
     """Minimise 0.5|w|^2 + sum log(1 + exp(-t (w.x + b))), t = +-1, intercept free."""
     n, d = x.shape
