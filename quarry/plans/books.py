@@ -348,10 +348,14 @@ def genre_knn(
     b: DataFrame, k: int = 5, metric: str = "manhattan", test_fraction: float = 0.3, seed: int = 42, fit_on: str = "all"
 ) -> DataFrame:
     """Predict genre from the k nearest training rows; one row per used row."""
+    return _predicted(_knn_frame(b, test_fraction, seed, fit_on), k, metric)
+
+
+def _predicted(z: DataFrame, k: int, metric: str) -> DataFrame:
+    """Every row of a split and scaled frame with the genre that its neighbours give."""
     from quarry.operators.ml import knn_vote
     from quarry.operators.nearest import knn_neighbours
 
-    z = _knn_frame(b, test_fraction, seed, fit_on)
     train = z.where(F.col("split") == "train").select("row_id", *KNN_FEATURES, "genre")
     nb = knn_neighbours(train, z.select("row_id", *KNN_FEATURES), KNN_FEATURES, "row_id", k, metric)
     pred = knn_vote(nb, "row_id", "genre")
@@ -412,7 +416,7 @@ def genre_tuning(
     table = table.select("metric", F.col("k").cast("int"), "cv_accuracy").checkpoint()
     order = [F.col("cv_accuracy").desc(), F.when(F.col("metric") == "manhattan", 0).otherwise(1), F.col("k")]
     best = table.orderBy(*order).first()
-    refit = genre_knn(b, best["k"], best["metric"], test_fraction, seed)
+    refit = _predicted(z, best["k"], best["metric"])
     acc = {
         r["split"]: r["a"]
         for r in refit.groupBy("split").agg(F.avg((F.col("predicted") == F.col("genre")).cast("double")).alias("a")).collect()

@@ -97,7 +97,7 @@ def test_scaling_by_training_rows_takes_few_jobs(spark, odd_dir):
 
 def test_tuning_takes_few_jobs(spark, odd_dir):
     found, jobs = _with_jobs(spark, lambda: books.books_genre_tuning(spark, odd_dir).toPandas())
-    assert len(found) == 14 and found["is_best"].sum() == 1 and jobs < 200
+    assert len(found) == 14 and found["is_best"].sum() == 1 and jobs < 125
 
 
 def test_knn_vote_ties_go_to_first_label(spark):
