@@ -1,11 +1,9 @@
 """Score documents by their probability under a language model of the corpus.
 
 A text is its words in lower case and then one end.  Word frequencies with add-one
-smoothing give a baseline.  The model proper predicts how each word begins, its
-first subword, by self-attention over the beginnings of the words before it; the
-rest of the word follows from the beginning, by corpus counts for words that the
-training part has and by subword pairs for all others.  Counts and attention weights
-come from the whole training part.
+smoothing give a baseline.  The model proper divides the words into subwords and
+predicts every one of them, and the end, by self-attention over the subwords before it.
+Counts and attention weights come from the whole training part.
 """
 
 from __future__ import annotations
@@ -13,7 +11,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from copy import deepcopy
-from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -24,7 +21,7 @@ from pyspark.sql import functions as F
 from quarry.llm.attention import Adam, AttentionModel, frequency_places
 from quarry.llm.byte_pairs import BytePairMerger, read_ranks
 from quarry.llm.pretokens import CachedEncoder, code_point_classes
-from quarry.llm.texts import offsets, share, stored, text_slices
+from quarry.llm.texts import offsets, ranges, share, stored, text_slices
 
 LOWER = bytes(range(256)).lower()
 END_WORD = b" "  # no word has a space, so this stands for the end of a text
@@ -54,52 +51,19 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class Spelling:
-    """How words are completed once their first subword is known."""
-
-    encoder: CachedEncoder
-    common: dict[bytes, int]  # counts of common words
-    pairs: np.ndarray  # how many different words have each pair of subwords
-    beginnings: np.ndarray  # how often the words of the corpus begin with each subword
-    unseen: float  # the part of what comes that the words of the corpus leave
-
-    def __post_init__(self) -> None:
-        follows = self.pairs.sum(axis=0) + 0.1
-        smooth = 20 * follows / follows.sum()
-        self.pair_chance = np.log10((self.pairs + smooth) / (self.pairs.sum(axis=1, keepdims=True) + 20))
-        # For each first subword: with log10 of a word's count, its chance given the subword.
-        self.counted = np.log10(1 - self.unseen) - np.log10(np.maximum(self.beginnings, 1))
-
-    def subwords(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The first subword of each word, and log10 of the chance of the others after it."""
-        ids, counts = self.encoder.encode([" " + w.decode() for w in words])
-        starts = offsets(counts)[:-1]
-        after = np.append(ids[1:], SUBWORDS)
-        after[starts[1:] - 1] = SUBWORDS  # a word ends
-        chance = np.add.reduceat(self.pair_chance[ids, after], starts) if len(words) else np.zeros(0)
-        return ids[starts].astype(np.int64), chance
-
-    def complete(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First subwords, log10 chances of the words given these, and counts (-1: not
-        common; the chance is then that of a word the corpus does not have)."""
-        first, chance = self.subwords(words)
-        times = np.array([self.common.get(w, -1) for w in words], np.int64)
-        return first, np.where(times > 0, np.log10(np.maximum(times, 1)) + self.counted[first], chance + np.log10(self.unseen)), times
-
-
 class WordTable(dict):
-    """Numbers for words, each completed once: ``first``, ``chance`` and ``times``."""
+    """Numbers for words, each looked up once: its subwords, and ``times``, its count
+    (-1: not common)."""
 
-    def __init__(self, spelling: Spelling) -> None:
+    def __init__(self, encoder: CachedEncoder, common: dict[bytes, int]) -> None:
         super().__init__()
-        self.spelling = spelling
+        self.encoder, self.common = encoder, common
         self._forget()
 
     def _forget(self) -> None:
         self.clear()
         self.new: list[bytes] = []
-        self.first, self.chance, self.times = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
+        self.subwords, self.sizes, self.times = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def __missing__(self, word: bytes) -> int:
         number = self[word] = len(self)
@@ -111,49 +75,47 @@ class WordTable(dict):
             self._forget()
         found = np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.int64)
         if self.new:
-            more = self.spelling.complete(self.new)
-            self.first, self.chance, self.times = (np.concatenate(c) for c in zip((self.first, self.chance, self.times), more))
-            self.new = []
+            ids, sizes = self.encoder.encode([" " + w.decode() for w in self.new])
+            more = ids, sizes, np.array([self.common.get(w, -1) for w in self.new], np.int64)
+            self.subwords, self.sizes, self.times = (np.concatenate(c).astype(np.int64) for c in zip((self.subwords, self.sizes, self.times), more))
+            self.starts, self.new = offsets(self.sizes)[:-1], []
         return found
 
-    def beginnings(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The words' numbers; the first subwords of each text's words between two
-        ends; and how many of these each text has."""
-        sizes, numbers = np.array([len(w) for w in texts], np.int64), self.numbers(texts)
-        ids = np.full(len(numbers) + 2 * len(texts), SUBWORDS, np.int64)
-        ids[np.arange(len(numbers)) + np.repeat(2 * np.arange(len(texts)) + 1, sizes)] = self.first[numbers]
-        return numbers, ids, sizes + 2
+    def spell(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words' numbers; all subwords of each text between two ends; and how many
+        of these each text has."""
+        words, numbers = np.array([len(w) for w in texts], np.int64), self.numbers(texts)
+        sizes = self.sizes[numbers]
+        begin = offsets(sizes)
+        ids = np.full(begin[-1] + 2 * len(texts), SUBWORDS, np.int64)
+        if len(numbers):
+            ids[ranges(begin[:-1] + np.repeat(2 * np.arange(len(texts)) + 1, words), sizes)] = self.subwords[ranges(self.starts[numbers], sizes)]
+        return numbers, ids, np.diff(begin[offsets(words)]) + 2
 
 
-def _spelling_counts(counts: DataFrame, encoder) -> tuple[np.ndarray, np.ndarray]:
-    """How many different words of the corpus have each pair of subwords, and how
-    often its words begin with each subword."""
-    size = SUBWORDS + 1
+def _subword_counts(counts: DataFrame, encoder: Callable[[], CachedEncoder]) -> np.ndarray:
+    """How often each subword occurs in the words of the corpus."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * (size + 1), np.int64)  # the pairs, then the beginnings
+        total = np.zeros(SUBWORDS)
         for batch in batches:
             ids, sizes = encoder().encode([" " + w.decode() for w in batch.column("word").to_pylist()])
-            after = np.append(ids[1:], SUBWORDS)
-            after[np.cumsum(sizes)[:-1] - 1] = SUBWORDS
-            total += np.bincount(ids.astype(np.int64) * size + after, minlength=len(total))
-            np.add.at(total, size * size + ids[offsets(sizes)[:-1]].astype(np.int64), batch.column("n").to_numpy())
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["pair", "n"])
+            total += np.bincount(ids, np.repeat(batch.column("n").to_numpy(), sizes), SUBWORDS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(SUBWORDS)), pa.array(total.astype(np.int64))], names=["subword", "n"])
 
-    found = np.zeros(size * (size + 1))
-    for row in counts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
-        found[row["pair"]] = row["n"]
-    return found[: size * size].reshape(size, size), found[size * size :]
+    found = np.zeros(SUBWORDS)
+    for row in counts.mapInArrow(run, "subword long, n long").groupBy("subword").agg(F.sum("n").alias("n")).collect():
+        found[row["subword"]] = row["n"]
+    return found
 
 
 def _examples(docs: DataFrame, table, chunks: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``chunks`` runs of up to 512 word beginnings, picked by hash, and their lengths."""
+    """At most ``chunks`` runs of up to 512 subwords, picked by hash, and their lengths."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in text_slices(batch):
-                _, ids, sizes = table().beginnings([words_of(t) for t in texts])
+                _, ids, sizes = table().spell([words_of(t) for t in texts])
                 pieces = [part[i : i + CHUNK].tolist() for part in np.split(ids, np.cumsum(sizes)[:-1]) for i in range(0, len(part), CHUNK)]
                 yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.list_(pa.int64()))], names=["ids"])
 
@@ -163,23 +125,23 @@ def _examples(docs: DataFrame, table, chunks: int) -> tuple[np.ndarray, np.ndarr
 
 def _train_on_all(docs: DataFrame, shared: Callable[[], tuple[WordTable, AttentionModel]]) -> np.ndarray:
     """The weights of the shared model after training on every text: each task trains
-    a copy on its own texts, and the copies count by their number of words."""
+    a copy on its own texts, and the copies count by their number of subwords."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, model = shared()
-        model, words = deepcopy(model), 0
+        model, learnt = deepcopy(model), 0
         adam = Adam(model.weights)
         for batch in batches:
             for _, texts in text_slices(batch):
-                _, ids, sizes = table.beginnings([words_of(t) for t in texts])
+                _, ids, sizes = table.spell([words_of(t) for t in texts])
                 model.fit(ids, sizes, adam, passes=1, batch=TASK_BATCH, rate=TASK_RATE, last_rate=TASK_RATE)
-                words += len(ids)
-        if words:
-            yield pa.RecordBatch.from_arrays([pa.array([words]), pa.array([model.flat_weights()])], names=["words", "weights"])
+                learnt += len(ids)
+        if learnt:
+            yield pa.RecordBatch.from_arrays([pa.array([learnt]), pa.array([model.flat_weights()])], names=["subwords", "weights"])
 
-    copies = stored(docs.select("text").mapInArrow(run, "words long, weights array<float>"), "weights")
+    copies = stored(docs.select("text").mapInArrow(run, "subwords long, weights array<float>"), "weights")
     # Added up by place on the executors; the driver gets one set of weights.
-    mean = copies.select("words", F.posexplode("weights").alias("place", "weight")).groupBy("place").agg(F.sum(F.col("words") * F.col("weight").cast("double")) / F.sum("words"))
+    mean = copies.select("subwords", F.posexplode("weights").alias("place", "weight")).groupBy("place").agg(F.sum(F.col("subwords") * F.col("weight").cast("double")) / F.sum("subwords"))
     weights = shared()[1].flat_weights()
     for place, weight in mean.collect():
         weights[place] = weight
@@ -192,7 +154,7 @@ def score_documents(docs: DataFrame, learns: Column, rank_path: str, common_word
     ``learns`` tells which rows of ``docs`` (doc_id, text) the models learn from.
     ``rank_path`` names a byte-level BPE rank file.  Counts and attention weights are
     learnt from all of these rows; the weights start from a fit to ``training_chunks``
-    runs of up to 512 words.  The counts of up to ``common_words`` words are sent to
+    runs of up to 512 subwords.  The counts of up to ``common_words`` words are sent to
     all tasks, the others are joined; this changes no result.  One row per row of ``docs``: doc_id, n_tokens (with the end),
     n_known (tokens that the training part has), train_tokens, base_score, score.  A
     null text has no words.  ``docs`` should be a stored table.
@@ -209,30 +171,28 @@ def score_documents(docs: DataFrame, learns: Column, rank_path: str, common_word
     common = {bytes(r["word"]): r["n"] for r in counts.filter(is_common | (F.col("word") == F.lit(END_WORD))).collect()}
 
     words = counts.filter(F.col("word") != F.lit(END_WORD))
-    once = words.filter("n = 1").count()  # as many as new words to expect
     encoder = CachedEncoder(BytePairMerger(ranks), code_point_classes(), limit=200_000)
-    pairs, beginnings = _spelling_counts(words, share(spark, encoder))
-    spelling = Spelling(encoder, {w: n for w, n in common.items() if w != END_WORD}, pairs, beginnings, min(max(once / (total + once + 1), 1e-6), 0.999))
+    times = _subword_counts(words, share(spark, encoder))
+    table = WordTable(encoder, {w: n for w, n in common.items() if w != END_WORD})
     sample = learning.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * 2.0 * training_chunks / max(texts, 1))
-    ids, sizes = _examples(sample, share(spark, WordTable(spelling)), training_chunks)
-    model = AttentionModel(SUBWORDS + 1, frequency_places(np.append(spelling.beginnings[:-1], texts)))
+    ids, sizes = _examples(sample, share(spark, table), training_chunks)
+    model = AttentionModel(SUBWORDS + 1, frequency_places(np.append(times, texts)))
     model.fit(ids, sizes, Adam(model.weights))
-    model.take_weights(_train_on_all(learning, share(spark, (WordTable(spelling), model))))
+    model.take_weights(_train_on_all(learning, share(spark, (table, model))))
     model.tables()
-    shared = share(spark, (WordTable(spelling), model))
+    shared = share(spark, (table, model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, model = shared()
         for batch in batches:
             for part, texts in text_slices(batch):
                 words = [words_of(t) for t in texts]
-                numbers, ids, lengths = table.beginnings(words)
-                sizes = lengths - 2
+                numbers, ids, lengths = table.spell(words)
+                sizes = np.array([len(w) for w in words], np.int64)
                 doc = np.repeat(np.arange(len(texts)), sizes)
-                chance, at = model.score(ids, lengths).astype(float), np.arange(len(numbers)) + doc
-                chance[at] += np.where(table.times[numbers] < 0, 0, table.chance[numbers])  # the others are joined
-                seen = np.full(len(chance), common.get(END_WORD, 0), np.int64)
-                seen[at] = table.times[numbers]
+                score = np.add.reduceat(model.score(ids, lengths).astype(float), offsets(lengths - 1)[:-1])
+                seen = np.full(len(numbers) + len(texts), common.get(END_WORD, 0), np.int64)
+                seen[np.arange(len(numbers)) + doc] = table.times[numbers]
                 first = offsets(sizes + 1)[:-1]
                 row = part.column("row").to_numpy()
                 base = np.add.reduceat(np.log10(np.maximum(seen, 0) + 1), first)
@@ -249,19 +209,17 @@ def score_documents(docs: DataFrame, learns: Column, rank_path: str, common_word
                         pa.concat_arrays([pa.array(sizes + 1), missing.cast(pa.int64())]),
                         pa.concat_arrays([pa.array(known), missing.cast(pa.int64())]),
                         pa.concat_arrays([pa.array(base), missing.cast(pa.float64())]),
-                        pa.array(np.concatenate([np.add.reduceat(chance, first), table.chance[numbers[rare]]])),
-                        pa.concat_arrays([pa.nulls(len(row), pa.float64()), pa.array(table.spelling.counted[table.first[numbers[rare]]])]),
+                        pa.concat_arrays([pa.array(score), missing.cast(pa.float64())]),
                     ],
-                    names=["row", "word", "doc_id", "n_tokens", "known", "base", "score", "counted"],
+                    names=["row", "word", "doc_id", "n_tokens", "known", "base", "score"],
                 )
 
     parts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "row long, word binary, doc_id long, n_tokens long, known long, base double, score double, counted double"
+        run, "row long, word binary, doc_id long, n_tokens long, known long, base double, score double"
     )
     joined = parts.join(words.filter(~is_common), "word", "left")
     known = F.coalesce(F.sum("known"), F.lit(0)) + F.count("n")
     base = F.sum(F.coalesce("base", F.log10(F.coalesce("n", F.lit(0)) + 1)))
-    score = F.sum(F.when(F.col("n").isNull(), F.col("score")).otherwise(F.log10("n") + F.col("counted")))
-    scores = joined.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), known.alias("n_known"), base.alias("base"), score.alias("score"))
+    scores = joined.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), known.alias("n_known"), base.alias("base"), F.max("score").alias("score"))
     chance = F.col("base") - F.col("n_tokens") * float(np.log10(total + distinct + 1))
     return scores.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), chance.alias("base_score"), "score")

@@ -201,6 +201,15 @@ def test_baseline_scores_match_brute_force(docs):
     assert np.allclose(*scores, rtol=1e-6)  # joined counts are used like those sent to the tasks
 
 
+def test_the_words_before_tell_how_a_word_ends(spark):
+    """Made-up texts: both words in z begin alike and are equally frequent."""
+    known = [("ka zq " if i % 2 else "mo zx ") * 40 for i in range(200)]
+    rows = [*enumerate(known), (1000, "ka zq " * 20), (1001, "ka zx " * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    scores = {r["doc_id"]: r["score"] for r in language_model.score_documents(docs, F.col("doc_id") < 1000, RANKS).collect()}
+    assert scores[1000] > scores[1001] + 5
+
+
 def test_scores_match_plain_attention_one_token_at_a_time():
     """Texts shorter and longer than a window; every token's chances sum to one."""
     random, size = np.random.default_rng(4), language_model.SUBWORDS + 1
