@@ -17,8 +17,12 @@ from quarry.llm.texts import offsets, ranges
 # A window scores its last STEP tokens, each of which sees at least REACH before it.
 STEP, REACH = 32, 32
 WIDTH = 16
+# Windows whose attention is worked out together: few enough for a processor's cache.
+TOGETHER = 32
 # Tokens are GROUPS times MEMBERS at most.
-GROUPS, MEMBERS = 25, 25
+GROUPS, MEMBERS = 32, 32
+# Sums a row of logits up for the group and for the member.
+STEPS = np.repeat(np.eye(2, dtype=np.float32), (GROUPS, MEMBERS), axis=0)
 
 
 def windows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,54 +73,66 @@ class AttentionModel:
     def __post_init__(self) -> None:
         random = np.random.default_rng(9)
         self.group, self.member = (self.place // MEMBERS).astype(np.uint8), self.place % MEMBERS  # numpy sorts bytes fastest
+        self.cells = np.arange(self.vocabulary * WIDTH).reshape(-1, WIDTH)  # where each token's weights are
         shapes = {"token": (self.vocabulary, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "group": (2 * WIDTH, GROUPS), "member": (GROUPS, 2 * WIDTH, MEMBERS)}
         self.weights = {name: random.normal(0, 0.3 if name != "token" else 0.1, shape).astype(np.float32) for name, shape in shapes.items()}
         taken = np.isin(np.arange(GROUPS * MEMBERS), self.place).reshape(GROUPS, MEMBERS)
-        self.weights |= {"back": np.zeros(REACH + STEP, np.float32), "group_base": np.zeros(GROUPS, np.float32), "member_base": np.where(taken, 0, -30).astype(np.float32)}
+        self.weights |= {"back": np.zeros(REACH + STEP, np.float32), "group_base": np.where(taken.any(axis=1), 0, -30).astype(np.float32), "member_base": np.where(taken, 0, -30).astype(np.float32)}
 
     def attend(self, query: np.ndarray, key: np.ndarray, inside: np.ndarray) -> np.ndarray:
         """The attention of every scored token over the window's tokens, before it is
         divided by its sum."""
         score = query @ key.transpose(0, 2, 1)
-        np.exp(np.minimum(score, 60, out=score), out=score)
+        if score.max(initial=0) > 60:
+            np.minimum(score, 60, out=score)
+        np.exp(score, out=score)
         score *= np.where(BACK >= 0, np.exp(self.weights["back"][np.maximum(BACK, 0)]), np.float32(0))
         if not inside.all():
             score *= inside[:, None, :]
         return score
 
+    def layers(self) -> np.ndarray:
+        """For each group, the output layer of all groups beside that of its members; the bases are the last row."""
+        w, both = self.weights, np.empty((GROUPS, 2 * WIDTH + 1, GROUPS + MEMBERS), np.float32)
+        both[:, :-1, :GROUPS], both[:, -1, :GROUPS] = w["group"], w["group_base"]
+        both[:, :-1, GROUPS:], both[:, -1, GROUPS:] = w["member"], w["member_base"]
+        return both
+
     def outputs(self, context: np.ndarray, target: np.ndarray, slope: dict[str, np.ndarray] | None = None) -> np.ndarray:
-        """The log chance of each target token given its row of ``context``.
+        """The log chance of each target token given its row of ``context``, which ends in a one.
 
         With ``slope``, the gradient of the mean loss is added there, and the result is
         the gradient by ``context`` instead."""
-        w = self.weights
-        order = np.argsort(self.group.take(target), kind="stable")
-        target = target.take(order)
-        rows, group, member = context.take(order, axis=0), self.group.take(target), self.member.take(target)
-        out = np.zeros_like(rows if slope is not None else rows[:, 0])
-
-        def step(at: slice, layer: np.ndarray, base: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
-            logits, number = rows[at] @ layer, np.arange(len(chosen))
-            logits += base
-            np.clip(logits, -60, 60, out=logits)
-            ones = np.ones(logits.shape[1], np.float32)
-            if slope is None:
-                out[at] += logits[number, chosen] - np.log(np.exp(logits, out=logits) @ ones)
-                return None
-            np.exp(logits, out=logits)
-            logits *= (1 / (len(rows) * (logits @ ones)))[:, None]
-            logits[number, chosen] -= np.float32(1 / len(rows))
-            out[at] += logits @ layer.T
-            return rows[at].T @ logits, np.ones(len(logits), np.float32) @ logits
-
-        found = step(slice(None), w["group"], w["group_base"], group)
-        if found:
-            slope["group"], slope["group_base"] = found
-            slope["member"], slope["member_base"] = np.zeros_like(w["member"]), np.zeros_like(w["member_base"])
+        layers, groups = self.layers(), self.group.take(target)
+        order = np.argsort(groups, kind="stable")
+        rows, group, member = context.take(order, axis=0), groups.take(order), self.member.take(target.take(order))
         edges = np.searchsorted(group, np.arange(GROUPS + 1)).tolist()
-        for g, (lo, hi) in enumerate(zip(edges, edges[1:])):
-            if hi > lo and (found := step(slice(lo, hi), w["member"][g], w["member_base"][g], member[lo:hi])):
-                slope["member"][g], slope["member_base"][g] = found
+        parts = [(g, slice(lo, hi)) for g, (lo, hi) in enumerate(zip(edges, edges[1:])) if hi > lo]
+        logits = np.empty((len(rows), GROUPS + MEMBERS), np.float32)
+        for g, at in parts:
+            np.matmul(rows[at], layers[g], out=logits[at])
+        if logits.max(initial=0) > 60 or logits.min(initial=0) < -60:
+            np.clip(logits, -60, 60, out=logits)
+        first = np.arange(len(rows)) * logits.shape[1]
+        chosen = first + group, first + GROUPS + member
+        known = logits.take(chosen[0]) + logits.take(chosen[1]) if slope is None else None
+        np.exp(logits, out=logits)
+        sums = logits @ STEPS
+        if slope is None:
+            back = np.empty(len(rows), np.float32)
+            back[order] = known - np.log(sums[:, 0] * sums[:, 1])
+            return back
+        np.divide(np.float32(1 / len(rows)), sums, out=sums)
+        logits[:, :GROUPS] *= sums[:, :1]
+        logits[:, GROUPS:] *= sums[:, 1:]
+        for at in chosen:
+            logits.ravel()[at] -= np.float32(1 / len(rows))
+        out, moved = np.empty_like(rows), np.zeros_like(layers)
+        for g, at in parts:
+            np.matmul(logits[at], layers[g].T, out=out[at])
+            np.matmul(rows[at].T, logits[at], out=moved[g])
+        whole = moved[:, :, :GROUPS].sum(axis=0)
+        slope |= {"group": whole[:-1], "group_base": whole[-1], "member": moved[:, :-1, GROUPS:], "member_base": moved[:, -1, GROUPS:]}
         back = np.empty_like(out)
         back[order] = out
         return back
@@ -124,26 +140,47 @@ class AttentionModel:
     def learn(self, ids: np.ndarray, inside: np.ndarray, target: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean loss over the ``counted`` tokens of some windows."""
         w, scale, slope = self.weights, np.float32(WIDTH**-0.5), {}
-        x = w["token"].take(ids, axis=0)
-        q, k, v = x[:, REACH:] @ w["query"] * scale, x @ w["key"], x @ w["value"]
-        a = self.attend(q, k, inside)
-        a *= 1 / (a @ np.ones((a.shape[2], 1), np.float32) + np.float32(1e-30))
-        taken = a @ v
-        context = np.concatenate([taken, x[:, REACH:]], axis=2)
-        error = np.zeros_like(context)
-        counted = np.flatnonzero(counted)
-        flat(error)[counted] = self.outputs(flat(context).take(counted, axis=0), target.take(counted), slope)
-        do = np.ascontiguousarray(error[:, :, :WIDTH])
-        ds = do @ v.transpose(0, 2, 1)
-        ds -= np.einsum("bij,bij->bi", do, taken)[:, :, None]
-        ds *= a
-        dq, dk, dv = ds @ k * scale, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ do
-        dx = dk @ w["key"].T + dv @ w["value"].T
-        dx[:, REACH:] += dq @ w["query"].T + error[:, :, WIDTH:]
-        cells = ids.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
-        token = np.bincount(cells.ravel(), dx.ravel(), self.vocabulary * WIDTH).reshape(-1, WIDTH)
-        back = np.bincount(np.maximum(BACK, 0).ravel(), np.where(BACK >= 0, ds.sum(axis=0), 0).ravel(), REACH + STEP)
-        return slope | {"token": token, "query": flat(x[:, REACH:]).T @ flat(dq), "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv), "back": back}
+        query, both = w["query"] * scale, np.concatenate([w["key"], w["value"]], axis=1)
+        context, seen = np.ones((*target.shape, 2 * WIDTH + 1), np.float32), []
+        parts = [slice(i, i + TOGETHER) for i in range(0, len(ids), TOGETHER)]
+        for at in parts:
+            x = w["token"].take(ids[at], axis=0)
+            own = context[at, :, WIDTH:-1]
+            own[:] = x[:, REACH:]
+            # Keys, values, and a column of ones, which sums the attention up.
+            kv = np.empty((*x.shape[:2], 2 * WIDTH + 1), np.float32)
+            np.matmul(x, both, out=kv[:, :, :-1])
+            kv[:, :, -1] = 1
+            q = own @ query
+            a = self.attend(q, kv[:, :, :WIDTH], inside[at])
+            taken = a @ kv[:, :, WIDTH:]
+            share = 1 / (taken[:, :, WIDTH:] + np.float32(1e-30))
+            np.multiply(taken[:, :, :WIDTH], share, out=context[at, :, :WIDTH])
+            seen.append((x, q, kv, a, share))
+        if counted.all():
+            error = self.outputs(flat(context), target.ravel(), slope).reshape(context.shape)
+        else:
+            error, counted = np.zeros_like(context), np.flatnonzero(counted)
+            flat(error)[counted] = self.outputs(flat(context).take(counted, axis=0), target.take(counted), slope)
+        total = [np.zeros(self.vocabulary * WIDTH), np.zeros_like(query), np.zeros_like(both), np.zeros(BACK.shape, np.float32)]
+        for at, (x, q, kv, a, share) in zip(parts, seen):
+            do = error[at, :, : WIDTH + 1] * share
+            do[:, :, WIDTH] = -np.einsum("bij,bij->bi", do[:, :, :WIDTH], context[at, :, :WIDTH])
+            ds = do @ kv[:, :, WIDTH:].transpose(0, 2, 1)
+            ds *= a
+            dq, dkv = ds @ kv[:, :, :WIDTH], np.empty((*x.shape[:2], 2 * WIDTH), np.float32)
+            np.matmul(ds.transpose(0, 2, 1), q, out=dkv[:, :, :WIDTH])
+            np.matmul(a.transpose(0, 2, 1), do[:, :, :WIDTH], out=dkv[:, :, WIDTH:])
+            dx = dkv @ both.T
+            own = dq @ query.T
+            own += error[at, :, WIDTH:-1]
+            dx[:, REACH:] += own
+            found = np.bincount(self.cells.take(ids[at], axis=0).ravel(), dx.ravel(), self.vocabulary * WIDTH), flat(context[at, :, WIDTH:-1]).T @ flat(dq) * scale, flat(x).T @ flat(dkv), ds.sum(axis=0)
+            for sums, more in zip(total, found):
+                sums += more
+        token, query, both, back = total
+        back = np.bincount(np.maximum(BACK, 0).ravel(), np.where(BACK >= 0, back, 0).ravel(), REACH + STEP)
+        return slope | {"token": token.reshape(-1, WIDTH), "query": query, "key": both[:, :WIDTH], "value": both[:, WIDTH:], "back": back}
 
     def flat_weights(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self.weights.values()])
@@ -188,8 +225,10 @@ class AttentionModel:
             scored, own = place[:, REACH:].ravel().take(counted), tokens[:, REACH:]
             attention = self.attend(self.queries.take(own, axis=0), self.keys.take(tokens, axis=0), inside)
             taken = flat(attention @ self.values.take(tokens, axis=0)).take(counted, axis=0)
-            context = taken[:, :WIDTH] / (taken[:, WIDTH:] + np.float32(1e-30))
-            found[scored] = self.outputs(np.concatenate([context, self.weights["token"].take(given.take(scored), axis=0)], axis=1), target.take(scored))
+            context = np.ones((len(taken), 2 * WIDTH + 1), np.float32)
+            np.divide(taken[:, :WIDTH], taken[:, WIDTH:] + np.float32(1e-30), out=context[:, :WIDTH])
+            context[:, WIDTH:-1] = self.weights["token"].take(given.take(scored), axis=0)
+            found[scored] = self.outputs(context, target.take(scored))
         return found / np.float32(np.log(10))
 
 

@@ -44,6 +44,43 @@ def read_tokenizer_ranks(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
     return {bytes(raw[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}, special
 
 
+def learn_ranks(ranks: dict[bytes, int], words: dict[bytes, int], size: int) -> tuple[dict[bytes, int], np.ndarray]:
+    """``ranks`` and further tokens, up to ``size``, and how often each token then occurs.
+
+    Each new token joins the two neighbours that are found together most often inside
+    ``words``, which come with their counts."""
+    token, lengths = BytePairMerger(ranks)([w.decode() for w in words])
+    times = np.repeat(np.fromiter(words.values(), float, len(words)), lengths)
+    names, ends = sorted(ranks, key=ranks.__getitem__), np.cumsum(lengths)
+    # The places of the tokens to the left and right, and the pair that starts at each token (-1: none).
+    left, right = np.arange(-1, len(token) - 1), np.arange(1, len(token) + 1)
+    pair = token * size + np.append(token[1:], 0)[: len(token)]
+    pair[ends - 1] = left[ends - lengths] = -1
+    total = np.bincount(pair[pair >= 0], times[pair >= 0], size * size)
+    while len(names) < size and total.max() > 0.5:
+        first, second = divmod(int(total.argmax()), size)
+        at = np.flatnonzero(pair == first * size + second)
+        if first == second:  # of a run of equal tokens, every second one starts a pair
+            number = np.arange(len(at))
+            run = np.maximum.accumulate(np.where(np.append(False, right[at[:-1]] == at[1:]), 0, number))
+            at = at[(number - run) % 2 == 0]
+        gone, before = right[at], left[at]
+        before = before[before >= 0]
+        touched = np.unique(np.concatenate([before, at, gone]))
+        old, goes_on = pair[touched], pair[gone] >= 0
+        np.subtract.at(total, old[old >= 0], times[touched[old >= 0]])
+        token[at], right[at] = len(names), right[gone]
+        left[right[gone[goes_on]]] = at[goes_on]
+        pair[at] = np.where(goes_on, 0, -1)
+        token[gone] = pair[gone] = -1
+        changed = np.concatenate([before[token[before] >= 0], at[goes_on]])
+        pair[changed] = token[changed] * size + token[right[changed]]
+        new = pair[touched]
+        np.add.at(total, new[new >= 0], times[touched[new >= 0]])
+        names.append(names[first] + names[second])
+    return {name: i for i, name in enumerate(names)}, np.bincount(token[token >= 0], times[token >= 0], size)
+
+
 class BytePairMerger:
     """Merges the bytes of pre-tokens: always the pair of lowest rank, the leftmost first."""
 

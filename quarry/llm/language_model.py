@@ -1,8 +1,9 @@
 """Score documents by their probability under a language model of the corpus.
 
 A text is its words in lower case and then one end.  Word frequencies with add-one
-smoothing give a baseline.  The model proper divides the words into subwords and
-predicts every one of them, and the end, by self-attention over the subwords before it.
+smoothing give a baseline.  The model proper divides the words into subwords, which it
+learns from the corpus, and predicts every one of them, and the end, by self-attention
+over the subwords before it.
 Counts and attention weights come from the whole training part.
 """
 
@@ -19,8 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.attention import Adam, AttentionModel, frequency_places
-from quarry.llm.byte_pairs import BytePairMerger, read_ranks
-from quarry.llm.pretokens import CachedEncoder, code_point_classes
+from quarry.llm.byte_pairs import BytePairMerger, learn_ranks, read_ranks
 from quarry.llm.texts import offsets, ranges, share, stored, text_slices
 
 LOWER = bytes(range(256)).lower()
@@ -28,8 +28,9 @@ END_WORD = b" "  # no word has a space, so this stands for the end of a text
 CHUNK = 512
 REMEMBERED = 600_000
 TASK_RATE, TASK_BATCH = 0.003, 128
-# Subwords are the first entries of the vocabulary: all bytes and the shortest merges.
-SUBWORDS = 600
+# Subwords are the first entries of a given vocabulary (all bytes and the most general
+# merges) and the merges that shorten the corpus most, going by its most frequent words.
+SUBWORDS, GIVEN_SUBWORDS, SPELLING_WORDS = 1023, 300, 200_000
 
 
 def words_of(text: str) -> list[bytes]:
@@ -55,9 +56,9 @@ class WordTable(dict):
     """Numbers for words, each looked up once: its subwords, and ``times``, its count
     (-1: not common)."""
 
-    def __init__(self, encoder: CachedEncoder, common: dict[bytes, int]) -> None:
+    def __init__(self, merger: BytePairMerger, common: dict[bytes, int]) -> None:
         super().__init__()
-        self.encoder, self.common = encoder, common
+        self.merger, self.common = merger, common
         self._forget()
 
     def _forget(self) -> None:
@@ -75,7 +76,7 @@ class WordTable(dict):
             self._forget()
         found = np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.int64)
         if self.new:
-            ids, sizes = self.encoder.encode([" " + w.decode() for w in self.new])
+            ids, sizes = self.merger([" " + w.decode() for w in self.new])
             more = ids, sizes, np.array([self.common.get(w, -1) for w in self.new], np.int64)
             self.subwords, self.sizes, self.times = (np.concatenate(c).astype(np.int64) for c in zip((self.subwords, self.sizes, self.times), more))
             self.starts, self.new = offsets(self.sizes)[:-1], []
@@ -93,56 +94,81 @@ class WordTable(dict):
         return numbers, ids, np.diff(begin[offsets(words)]) + 2
 
 
-def _subword_counts(counts: DataFrame, encoder: Callable[[], CachedEncoder]) -> np.ndarray:
-    """How often each subword occurs in the words of the corpus."""
+def _frequent(counts: DataFrame, limit: int) -> Column:
+    """Which words occur so often that at most ``limit`` words do, from how many words have each count."""
+    above = Window.orderBy(F.desc("n"))
+    least = counts.groupBy("n").agg(F.count("*").alias("words")).withColumn("words", F.sum("words").over(above)).filter(F.col("words") <= limit).agg(F.min("n")).first()[0]
+    return F.lit(False) if least is None else F.col("n") >= least
+
+
+def _spell(docs: DataFrame, shared: Callable[[], tuple[WordTable, int]]) -> DataFrame:
+    """Each text's subwords between two ends, as 16-bit numbers, and its part of the word
+    baseline; words whose count the table does not have are listed as rare."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SUBWORDS)
+        table, ends = shared()
         for batch in batches:
-            ids, sizes = encoder().encode([" " + w.decode() for w in batch.column("word").to_pylist()])
-            total += np.bincount(ids, np.repeat(batch.column("n").to_numpy(), sizes), SUBWORDS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(SUBWORDS)), pa.array(total.astype(np.int64))], names=["subword", "n"])
+            for part, texts in text_slices(batch):
+                words = [words_of(t) for t in texts]
+                numbers, ids, lengths = table.spell(words)
+                sizes = np.array([len(w) for w in words], np.int64)
+                times = table.times[numbers]
+                seen = np.full(len(numbers) + len(texts), ends, np.int64)
+                seen[np.arange(len(numbers)) + np.repeat(np.arange(len(texts)), sizes)] = times
+                first = offsets(sizes + 1)[:-1]
+                rare = np.flatnonzero(times < 0)
+                spelled = list(chain.from_iterable(words))
+                columns = {
+                    "row": part.column("row"),
+                    "doc_id": part.column("doc_id"),
+                    "learns": part.column("learns"),
+                    "n_tokens": pa.array(sizes + 1),
+                    "known": pa.array(np.add.reduceat((seen > 0).astype(np.int64), first)),
+                    "base": pa.array(np.add.reduceat(np.log10(np.maximum(seen, 0) + 1), first)),
+                    "ids": pa.array([own.tobytes() for own in np.split(ids.astype(np.uint16), np.cumsum(lengths)[:-1])], pa.binary()),
+                    "rare": pa.ListArray.from_arrays(np.searchsorted(rare, offsets(sizes)).astype(np.int32), pa.array([spelled[i] for i in rare.tolist()], pa.binary())),
+                }
+                yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    found = np.zeros(SUBWORDS)
-    for row in counts.mapInArrow(run, "subword long, n long").groupBy("subword").agg(F.sum("n").alias("n")).collect():
-        found[row["subword"]] = row["n"]
-    return found
+    return docs.mapInArrow(run, "row long, doc_id long, learns boolean, n_tokens long, known long, base double, ids binary, rare array<binary>")
 
 
-def _examples(docs: DataFrame, table, chunks: int) -> tuple[np.ndarray, np.ndarray]:
+def _subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of spelled texts: the rows, their subwords, and how many each has."""
+    for batch in batches:
+        for part, texts in text_slices(batch, "ids"):
+            yield part, np.frombuffer(b"".join(texts), np.uint16).astype(np.int64), np.array([len(t) // 2 for t in texts], np.int64)
+
+
+def _examples(spelled: DataFrame, chunks: int) -> tuple[np.ndarray, np.ndarray]:
     """At most ``chunks`` runs of up to 512 subwords, picked by hash, and their lengths."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in text_slices(batch):
-                _, ids, sizes = table().spell([words_of(t) for t in texts])
-                pieces = [part[i : i + CHUNK].tolist() for part in np.split(ids, np.cumsum(sizes)[:-1]) for i in range(0, len(part), CHUNK)]
-                yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.list_(pa.int64()))], names=["ids"])
+        for _, ids, sizes in _subwords(batches):
+            pieces = [part[i : i + CHUNK].tolist() for part in np.split(ids, np.cumsum(sizes)[:-1]) for i in range(0, len(part), CHUNK)]
+            yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.list_(pa.int64()))], names=["ids"])
 
-    rows = docs.select("text").mapInArrow(run, "ids array<long>").orderBy(F.xxhash64("ids"), "ids").limit(chunks).collect()
+    rows = spelled.select("ids").mapInArrow(run, "ids array<long>").orderBy(F.xxhash64("ids"), "ids").limit(chunks).collect()
     return np.array([i for r in rows for i in r["ids"]], np.int64), np.array([len(r["ids"]) for r in rows], np.int64)
 
 
-def _train_on_all(docs: DataFrame, shared: Callable[[], tuple[WordTable, AttentionModel]]) -> np.ndarray:
+def _train_on_all(spelled: DataFrame, shared: Callable[[], AttentionModel]) -> np.ndarray:
     """The weights of the shared model after training on every text: each task trains
     a copy on its own texts, and the copies count by their number of subwords."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, model = shared()
-        model, learnt = deepcopy(model), 0
+        model, learnt = deepcopy(shared()), 0
         adam = Adam(model.weights)
-        for batch in batches:
-            for _, texts in text_slices(batch):
-                _, ids, sizes = table.spell([words_of(t) for t in texts])
-                model.fit(ids, sizes, adam, passes=1, batch=TASK_BATCH, rate=TASK_RATE, last_rate=TASK_RATE)
-                learnt += len(ids)
+        for _, ids, sizes in _subwords(batches):
+            model.fit(ids, sizes, adam, passes=1, batch=TASK_BATCH, rate=TASK_RATE, last_rate=TASK_RATE)
+            learnt += len(ids)
         if learnt:
             yield pa.RecordBatch.from_arrays([pa.array([learnt]), pa.array([model.flat_weights()])], names=["subwords", "weights"])
 
-    copies = stored(docs.select("text").mapInArrow(run, "subwords long, weights array<float>"), "weights")
+    copies = stored(spelled.select("ids").mapInArrow(run, "subwords long, weights array<float>"), "weights")
     # Added up by place on the executors; the driver gets one set of weights.
     mean = copies.select("subwords", F.posexplode("weights").alias("place", "weight")).groupBy("place").agg(F.sum(F.col("subwords") * F.col("weight").cast("double")) / F.sum("subwords"))
-    weights = shared()[1].flat_weights()
+    weights = shared().flat_weights()
     for place, weight in mean.collect():
         weights[place] = weight
     return weights
@@ -152,7 +178,7 @@ def score_documents(docs: DataFrame, learns: Column, rank_path: str, common_word
     """The log10 probability of every whole text under both models.
 
     ``learns`` tells which rows of ``docs`` (doc_id, text) the models learn from.
-    ``rank_path`` names a byte-level BPE rank file.  Counts and attention weights are
+    ``rank_path`` names a byte-level BPE rank file, whose first entries begin the subwords.  Counts and attention weights are
     learnt from all of these rows; the weights start from a fit to ``training_chunks``
     runs of up to 512 subwords.  The counts of up to ``common_words`` words are sent to
     all tasks, the others are joined; this changes no result.  One row per row of ``docs``: doc_id, n_tokens (with the end),
@@ -161,65 +187,37 @@ def score_documents(docs: DataFrame, learns: Column, rank_path: str, common_word
     """
     spark = docs.sparkSession
     ranks = {token: rank for token, rank in read_ranks(rank_path).items() if rank < SUBWORDS}
-    learning = docs.filter(learns)
-    counts = stored(count_words(learning), "word-counts")
+    counts = stored(count_words(docs.filter(learns)), "word-counts")
     total, distinct, texts = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.max(F.when(F.col("word") == F.lit(END_WORD), F.col("n"))), F.lit(0))).first()
-    # The least count of a common word, from how many words have each count.
-    above = Window.orderBy(F.desc("n"))
-    least = counts.groupBy("n").agg(F.count("*").alias("words")).withColumn("words", F.sum("words").over(above)).filter(F.col("words") <= common_words).agg(F.min("n")).first()[0]
-    is_common = F.lit(False) if least is None else F.col("n") >= least
+    is_common = _frequent(counts, common_words)
     common = {bytes(r["word"]): r["n"] for r in counts.filter(is_common | (F.col("word") == F.lit(END_WORD))).collect()}
 
     words = counts.filter(F.col("word") != F.lit(END_WORD))
-    encoder = CachedEncoder(BytePairMerger(ranks), code_point_classes(), limit=200_000)
-    times = _subword_counts(words, share(spark, encoder))
-    table = WordTable(encoder, {w: n for w, n in common.items() if w != END_WORD})
-    sample = learning.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * 2.0 * training_chunks / max(texts, 1))
-    ids, sizes = _examples(sample, share(spark, table), training_chunks)
-    model = AttentionModel(SUBWORDS + 1, frequency_places(np.append(times, texts)))
-    model.fit(ids, sizes, Adam(model.weights))
-    model.take_weights(_train_on_all(learning, share(spark, (table, model))))
+    spelled = {b" " + bytes(r["word"]): r["n"] for r in words.filter(_frequent(counts, SPELLING_WORDS)).collect()}
+    given = {token: rank for token, rank in read_ranks(rank_path).items() if rank < GIVEN_SUBWORDS}
+    # At most one new subword for ten words: they are to be parts that words share.
+    ranks, times = learn_ranks(given, spelled, min(SUBWORDS, GIVEN_SUBWORDS + len(spelled) // 10))
+    table = WordTable(BytePairMerger(ranks), {w: n for w, n in common.items() if w != END_WORD})
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.coalesce(learns, F.lit(False)).alias("learns"), "text")
+    texts_spelled = stored(_spell(rows, share(spark, (table, common.get(END_WORD, 0)))), "spelled")
+    learning = texts_spelled.filter("learns")
+    sample = learning.filter(F.pmod(F.xxhash64("ids"), F.lit(1_000_000)) < 1_000_000 * 2.0 * training_chunks / max(texts, 1))
+    model = AttentionModel(SUBWORDS + 1, frequency_places(np.concatenate([times, np.zeros(SUBWORDS - len(times)), [texts]])))
+    model.fit(*_examples(sample, training_chunks), Adam(model.weights))
+    model.take_weights(_train_on_all(learning, share(spark, model)))
     model.tables()
-    shared = share(spark, (table, model))
+    shared = share(spark, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, model = shared()
-        for batch in batches:
-            for part, texts in text_slices(batch):
-                words = [words_of(t) for t in texts]
-                numbers, ids, lengths = table.spell(words)
-                sizes = np.array([len(w) for w in words], np.int64)
-                doc = np.repeat(np.arange(len(texts)), sizes)
-                score = np.add.reduceat(model.score(ids, lengths).astype(float), offsets(lengths - 1)[:-1])
-                seen = np.full(len(numbers) + len(texts), common.get(END_WORD, 0), np.int64)
-                seen[np.arange(len(numbers)) + doc] = table.times[numbers]
-                first = offsets(sizes + 1)[:-1]
-                row = part.column("row").to_numpy()
-                base = np.add.reduceat(np.log10(np.maximum(seen, 0) + 1), first)
-                known = np.add.reduceat((seen > 0).astype(np.int64), first)
-                rare = np.flatnonzero(table.times[numbers] < 0)
-                spelled = list(chain.from_iterable(words))
-                missing = pa.nulls(len(rare))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate([row, row[doc[rare]]])),
-                        # A text's own row gets a word that none is equal to.
-                        pa.array([b" %d" % r for r in row.tolist()] + [spelled[i] for i in rare.tolist()], pa.binary()),
-                        pa.concat_arrays([part.column("doc_id"), missing.cast(pa.int64())]),
-                        pa.concat_arrays([pa.array(sizes + 1), missing.cast(pa.int64())]),
-                        pa.concat_arrays([pa.array(known), missing.cast(pa.int64())]),
-                        pa.concat_arrays([pa.array(base), missing.cast(pa.float64())]),
-                        pa.concat_arrays([pa.array(score), missing.cast(pa.float64())]),
-                    ],
-                    names=["row", "word", "doc_id", "n_tokens", "known", "base", "score"],
-                )
-
-    parts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "row long, word binary, doc_id long, n_tokens long, known long, base double, score double"
-    )
-    joined = parts.join(words.filter(~is_common), "word", "left")
-    known = F.coalesce(F.sum("known"), F.lit(0)) + F.count("n")
-    base = F.sum(F.coalesce("base", F.log10(F.coalesce("n", F.lit(0)) + 1)))
-    scores = joined.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), known.alias("n_known"), base.alias("base"), F.max("score").alias("score"))
+        for part, ids, lengths in _subwords(batches):
+            score = np.add.reduceat(shared().score(ids, lengths).astype(float), offsets(lengths - 1)[:-1])
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(score)], names=[*part.schema.names[:-1], "score"])
+
+    scored = texts_spelled.select("row", "doc_id", "n_tokens", "known", "base", "ids").mapInArrow(run, "row long, doc_id long, n_tokens long, known long, base double, score double")
+    # A word that the training part does not have adds log10(0 + 1), which is nothing.
+    rare = texts_spelled.select("row", F.explode("rare").alias("word")).join(words.filter(~is_common), "word")
+    rare = rare.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("base"))
+    sums = scored.unionByName(rare, allowMissingColumns=True).groupBy("row")
+    scores = sums.agg(*(F.max(c).alias(c) for c in ("doc_id", "n_tokens", "score")), F.sum("known").alias("n_known"), F.sum("base").alias("base"))
     chance = F.col("base") - F.col("n_tokens") * float(np.log10(total + distinct + 1))
     return scores.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), chance.alias("base_score"), "score")

@@ -201,6 +201,32 @@ def test_baseline_scores_match_brute_force(docs):
     assert np.allclose(*scores, rtol=1e-6)  # joined counts are used like those sent to the tasks
 
 
+def test_learnt_subwords_join_the_most_frequent_neighbours():
+    """Made-up words of two letters, with runs of equal ones."""
+    random = np.random.default_rng(6)
+    words = {b" " + bytes(random.choice([97, 98], random.integers(1, 10)).tolist()): int(random.integers(1, 10)) for _ in range(40)}
+    given = {bytes([i]): i for i in range(256)} | {b"zz": 256}
+    ranks, times = byte_pairs.learn_ranks(given, words, 290)
+    spelled = {w: [bytes([b]) for b in w] for w in words}
+    for new in sorted(ranks, key=ranks.get)[257:]:
+        pairs: Counter = Counter()
+        for word, own in spelled.items():
+            pairs.update({p: words[word] * n for p, n in Counter(zip(own, own[1:])).items()})
+        left, right = next(p for p, n in pairs.items() if n == max(pairs.values()) and p[0] + p[1] == new)
+        for word, own in spelled.items():
+            merged: list[bytes] = []
+            while own:
+                size = 2 if own[:2] == [left, right] else 1
+                merged.append(b"".join(own[:size]))
+                own = own[size:]
+            spelled[word] = merged
+    expected: Counter = Counter()
+    for word, own in spelled.items():
+        expected.update({t: words[word] * n for t, n in Counter(own).items()})
+    assert len(ranks) == 290 and {t: times[r] for t, r in ranks.items() if times[r]} == expected
+    assert byte_pairs.learn_ranks(given, {}, 290)[0] == given
+
+
 def test_the_words_before_tell_how_a_word_ends(spark):
     """Made-up texts: both words in z begin alike and are equally frequent."""
     known = [("ka zq " if i % 2 else "mo zx ") * 40 for i in range(200)]
