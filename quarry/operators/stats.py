heart_study_job: exact quantiles read the values twice, not four times

Symptom: reports with quartiles or medians scan their input again and again.
Evidence: the sketch that brackets the quantiles ran a second time for the interpolation, and values below and inside a bracket were counted in separate scans. On 20,000 patients heart_study_job read 482,464 rows with 39 Parquet scans and 63 exchanges.
Fix: one pass counts the values below a bracket together with those inside it, and the interpolation uses the stored targets.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 524 -> 320 s, shuffle 0.24 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.56 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 101 -> 135 MB; at 6 GB of input CPU 1050 -> 602 s, shuffle 1.44 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 21.28 -> 21.31 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 507 -> 324 s, shuffle 0.24 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.56 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 101 -> 135 MB.

@@ -3,8 +3,8 @@
 Quantiles are exact with linear interpolation (position ``p * (n - 1)`` in
 the sorted values, counted from 0), computed without gathering a group's
 values in one place.  A mergeable sketch (``percentile_approx``) brackets each
-wanted rank; one more pass counts the values below each bracket and keeps
-only the distinct values inside it, which are few, and the exact order
+wanted rank; one more pass counts the values below each bracket together with
+each distinct value inside it, which are few, and the exact order
 statistics are read from those.  Brackets of very large groups are narrowed
 first with passes of equal-width value slices.  A bracket that misses its
 rank (which the sketch's error bound rules out for large groups) is retried
@@ -99,10 +99,10 @@ def values_at_ranks(
     ``vals`` has ``by..., _v`` (non-null doubles or integers).  ``targets`` has
     ``by..., _t`` (a target id), ``_lo``, ``_hi`` (a value bracket expected to
     contain the wanted ranks), ``_n`` (the group's number of values) and one
-    1-based rank column per name in ``ranks``.  Returns ``by..., _t`` and, per
-    rank column ``r``, ``r + "_v"``: the value at that rank.  Values below
-    the bracket are only counted; the distinct values inside it are counted
-    per value and ranked with a running sum, so no group is gathered whole.
+    1-based rank column per name in ``ranks``.  Returns ``by..., _t``, any further
+    columns of ``targets`` and, per rank column ``r``, ``r + "_v"``: the value at that
+    rank.  One pass counts the values below the bracket together and those inside
+    it per distinct value; a running sum ranks them, so no group is gathered whole.
     ``share`` is the part of its group that a bracket is expected to hold;
     brackets that may hold more than ``limit`` values are first narrowed by
     :func:`refine_brackets`.  A target whose bracket misses a rank is answered
@@ -114,30 +114,23 @@ def values_at_ranks(
     """
     checkpoint_dir(vals.sparkSession)
     tkeys = by + ["_t"]
-    targets = targets.select(*tkeys, "_lo", "_hi", "_n", *ranks).checkpoint()
+    targets = targets.checkpoint()
     if not targets.where(F.col("_n") * share > limit).isEmpty():
         targets = refine_brackets(vals, targets, by, ranks, limit)
 
     def attempt(tg: DataFrame) -> DataFrame:
         joined = null_safe_join(vals, _shared(tg.select(*tkeys, "_lo", "_hi")), by)
-        counted = joined.groupBy(*tkeys).agg(
-            F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        )
-        inside = (
-            joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-            .groupBy(*tkeys, "_v")
-            .agg(F.count("*").alias("_c"))
-        )
-        w = Window.partitionBy(*tkeys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-        cand = inside.withColumn("_cum", F.sum("_c").over(w))
-        cand = null_safe_join(cand, counted, tkeys)
+        # Null stands for the values below the bracket and comes first in the running sum.
+        inside = F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))
+        counted = joined.where(F.col("_v") <= F.col("_hi")).groupBy(*tkeys, inside.alias("_v")).agg(F.count("*").alias("_c"))
+        w = Window.partitionBy(*tkeys).orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+        cand = counted.withColumn("_cum", F.sum("_c").over(w))
         cand = null_safe_join(cand, tg.select(*tkeys, *ranks), tkeys)
-        start = F.col("_below") + F.col("_cum") - F.col("_c")
-        end = F.col("_below") + F.col("_cum")
+        start, end = F.col("_cum") - F.col("_c"), F.col("_cum")
         picked = cand.groupBy(*tkeys).agg(
             *[F.max(F.when((start < F.col(r)) & (F.col(r) <= end), F.col("_v"))).alias(f"{r}_v") for r in ranks]
         )
-        return null_safe_join(tg.select(*tkeys), picked, tkeys, "left").checkpoint()
+        return null_safe_join(tg.drop("_lo", "_hi", "_n", *ranks), picked, tkeys, "left").checkpoint()
 
     first = attempt(targets)
     ok = reduce(lambda a, b: a & b, [F.col(f"{r}_v").isNotNull() for r in ranks])
@@ -198,7 +191,6 @@ def exact_quantiles(
         .withColumn("_frac", pos - F.floor(pos))
     )
     picked = values_at_ranks(vals, targets, by, ["_r1", "_r2"], share=2 * eps)
-    picked = null_safe_join(picked, targets.select(*by, "_t", "_frac"), by + ["_t"])
     out = picked.select(
         *by,
         F.col("_t").alias("p"),

@@ -34,6 +34,30 @@ def test_exact_quantiles_match_pandas(spark, vals, groups):
     assert {g for g in got.g} == expected_groups
 
 
+def test_exact_quantiles_read_the_values_twice(spark):
+    """Once to place the brackets and once to select, however many quantiles are asked."""
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([(i % 3, float(i % 50)) for i in range(600)], 4)
+    df = spark.createDataFrame(rows.map(seen), "g int, v double")
+    got = exact_quantiles(df, "v", [0.25, 0.5, 0.75], ["g"]).toPandas()
+    assert len(got) == 9 and read.value == 2 * 600
+
+
+def test_values_at_ranks_keeps_further_columns(spark):
+    """Values below, inside and above a bracket; a null group; what else a target holds."""
+    vals = spark.createDataFrame([(g, float(x)) for g in (1, None) for x in [-2, 7, 0, 3, 3, 3, 9]], "g int, _v double")
+    targets = spark.createDataFrame(
+        [(1, 0.5, 0.0, 7.0, 7, 4, "a"), (None, 0.5, 3.0, 3.0, 7, 5, "b")], "g int, _t double, _lo double, _hi double, _n long, r int, note string"
+    )
+    got = values_at_ranks(vals, targets, ["g"], ["r"])
+    assert {tuple(r) for r in got.select("g", "_t", "note", "r_v").collect()} == {(1, 0.5, "a", 3.0), (None, 0.5, "b", 3.0)}
+
+
 def test_values_at_ranks_recovers_from_wrong_brackets(spark):
     vals = spark.createDataFrame([(1, float(x)) for x in [5, 1, 4, 2, 3, 3, 9]], "g int, _v double")
     # Brackets that miss the wanted ranks entirely force the full-range retry.
