heart_study_job: profile and outliers build on tables already written

Symptom: the job removes repeated records twice and finds the blood pressure fences twice.
Evidence: the profile grouped all raw rows by every column two more times, once to drop repeats and once to count them, and kept its own copy of the result; the outliers computed quartiles that the fences table already holds. On 200,000 patients the job shuffled 25.2 MB and took 27.1 CPU seconds (37.1 in a repeated run).
Fix: the profile takes the stored de-duplicated table and only counts the raw rows, and the outliers take the stored fences.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 524 -> 320 s, shuffle 0.24 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.56 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 101 -> 135 MB; at 6 GB of input CPU 1050 -> 602 s, shuffle 1.44 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 21.28 -> 21.31 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 507 -> 324 s, shuffle 0.24 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.56 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 101 -> 135 MB.

@@ -20,8 +20,14 @@ def drop_copies(df: DataFrame, key: str = "row_id") -> DataFrame:
     return df.groupBy(*others).agg(F.min(key).alias(key)).select(*df.columns)
 
 
-def count_copies(df: DataFrame, key: str = "row_id") -> DataFrame:
-    """One row: ``n_rows_all`` and ``n_repeats`` (rows that are not the first of their copy group)."""
+def count_copies(df: DataFrame, key: str = "row_id", firsts: DataFrame | None = None) -> DataFrame:
+    """One row: ``n_rows_all`` and ``n_repeats`` (rows that are not the first of their copy group).
+
+    ``firsts`` is what :func:`drop_copies` gives for ``df``, if it is stored already;
+    then rows are only counted and not grouped again."""
+    if firsts is not None:
+        counts = df.agg(F.count("*").alias("n_rows_all")).crossJoin(firsts.agg(F.count("*").alias("n")))
+        return counts.select("n_rows_all", (F.col("n_rows_all") - F.col("n")).alias("n_repeats"))
     others = [c for c in df.columns if c != key]
     groups = df.groupBy(*others).agg(F.count("*").alias("n"))
     return groups.agg(

@@ -30,19 +30,19 @@ def dedup(p: DataFrame) -> DataFrame:
     return drop_copies(p, "row_id")
 
 
-def profile(p: DataFrame) -> DataFrame:
+def profile(p: DataFrame, d: DataFrame | None = None) -> DataFrame:
     """Repeats in the raw table, then per column nulls and a summary of the
-    de-duplicated values."""
+    de-duplicated values.  ``d`` is the de-duplicated table, if it is stored already."""
     checkpoint_dir(p.sparkSession)
-    d = dedup(p).checkpoint()
+    if d is None:
+        d = dedup(p).checkpoint()
     cols = [c for c in p.columns if c != "row_id"]
-    copies = count_copies(p, "row_id")
-    n_rows = d.agg(F.count("*").alias("n_rows"))
+    copies = count_copies(p, "row_id", d)
     nulls = null_counts(d, cols)
     stats = summary(d, cols).withColumnRenamed("measure", "column_name")
-    out = nulls.join(stats, "column_name", "left").crossJoin(copies).crossJoin(n_rows)
+    out = nulls.join(stats, "column_name", "left").crossJoin(copies)
     return out.select(
-        "column_name", "n_rows_all", "n_repeats", "n_rows", F.col("n_nulls").cast("bigint"),
+        "column_name", "n_rows_all", "n_repeats", (F.col("n_rows_all") - F.col("n_repeats")).alias("n_rows"), F.col("n_nulls").cast("bigint"),
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
         "mean", "std", "min", "q1", "median", "q3", "max",
     )
@@ -52,9 +52,10 @@ def fences(d: DataFrame) -> DataFrame:
     return box_stats(d, ["trestbps", "chol"])
 
 
-def pressure_outliers(d: DataFrame) -> DataFrame:
-    """Flag each row with a blood pressure as outside its own fences or not."""
-    f = iqr_fences(d, ["trestbps"])
+def pressure_outliers(d: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Flag each row with a blood pressure as outside its own fences or not.
+    ``known`` is what :func:`fences` gives for ``d``, if it is stored already."""
+    f = iqr_fences(d, ["trestbps"]) if known is None else known.where(F.col("measure") == "trestbps")
     lo = f.select("lower_fence").scalar()
     hi = f.select("upper_fence").scalar()
     rows = d.where(F.col("trestbps").isNotNull())

@@ -200,8 +200,9 @@ def books_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def heart_study_job(spark: SparkSession, base: str) -> DataFrame:
-    """Remove repeated records and write them as a table first; the other
-    reports read that table.  Then profile, fence, summarise and fit."""
+    """Remove repeated records and write the rest as a table first; the other
+    reports read that table.  Then profile, fence, summarise and fit; the outliers
+    are told by the fences already written."""
     raw = read_table(spark, base, "patients")
     out = _out(spark, "heart", base)
     dedup_path = f"{out}/heart_dedup"
@@ -211,9 +212,9 @@ def heart_study_job(spark: SparkSession, base: str) -> DataFrame:
 
     reports = {
         "heart_dedup": lambda: heart.dedup(raw),
-        "heart_profile": lambda: heart.profile(raw),
+        "heart_profile": lambda: heart.profile(raw, d()),
         "heart_fences": lambda: heart.fences(d()),
-        "heart_pressure_outliers": lambda: heart.pressure_outliers(d()),
+        "heart_pressure_outliers": lambda: heart.pressure_outliers(d(), spark.read.parquet(f"{out}/heart_fences")),
         "heart_age_bands": lambda: heart.age_bands(d()),
         "heart_correlations": lambda: heart.target_correlations(d()),
         "heart_sex_share": lambda: heart.sex_share(d()),

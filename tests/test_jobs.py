@@ -40,6 +40,43 @@ def test_store_job_rerun_gives_same_counts(spark, small_dir):
     assert first == again and len(first) == 7
 
 
+def test_heart_job_tables_hold_what_their_queries_return(spark, small_dir):
+    """The profile and the outliers build on tables that the job has written before."""
+    from quarry.plans import heart
+
+    jobs.heart_study_job(spark, small_dir).collect()
+    out = jobs._out(spark, "heart", small_dir)
+    for name in ("heart_profile", "heart_fences", "heart_pressure_outliers"):
+        got, want = spark.read.parquet(f"{out}/{name}"), getattr(heart, name)(spark, small_dir)
+        assert got.columns == want.columns
+        rounded = [{tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in t.collect()} for t in (got, want)]
+        assert rounded[0] == rounded[1] != set()
+
+
+def test_patient_profile_takes_stored_first_copies(spark):
+    """With the de-duplicated table at hand, the raw rows are only counted, once.
+    Made-up rows: a repeat, a repeat with nulls, and a column of nulls."""
+    from quarry.plans import heart
+    from quarry.sources.tables import SCHEMAS
+
+    names = SCHEMAS["patients"].names
+    some, none = {"age": 50, "sex": 1, "trestbps": 120, "oldpeak": 0.5}, {"sex": 0}
+    rows = [tuple({"row_id": i, **v}.get(c) for c in names) for i, v in enumerate([some, some, none, none, none, {**some, "age": 61}])]
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    raw = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(seen), SCHEMAS["patients"])
+    first = heart.dedup(raw).checkpoint()
+    want = {tuple(r) for r in heart.profile(raw).collect()}
+    before = read.value
+    assert {tuple(r) for r in heart.profile(raw, first).collect()} == want
+    assert read.value - before == len(rows)
+    assert {r[1:4] for r in want} == {(6, 3, 3)}
+
+
 def test_work_folder_is_stable_and_under_the_checkpoint_folder(spark):
     from quarry.plans.outputs import code_tag
     from quarry.session import checkpoint_dir, work_dir
