heart_sex_share: the total is summed from the counts by sex

Symptom: the share of each sex reads the patients twice.
Evidence: one scan counted the rows by sex and another counted them all; inside heart_study_job, on 200,000 patients of which 192,000 differ, this report read 384,000 rows.
Fix: the total is the sum of the counts, whose exchange Spark reuses.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 524 -> 320 s, shuffle 0.24 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.56 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 101 -> 135 MB; at 6 GB of input CPU 1050 -> 602 s, shuffle 1.44 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 21.28 -> 21.31 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 507 -> 324 s, shuffle 0.24 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.56 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 101 -> 135 MB.

@@ -80,8 +80,9 @@ def correlation_matrix(d: DataFrame) -> DataFrame:
 
 def sex_share(d: DataFrame) -> DataFrame:
     s = d.where(F.col("sex").isNotNull())
-    total = s.agg(F.count("*")).scalar()
-    return s.groupBy("sex").agg(F.count("*").alias("n_rows")).select(
+    counts = s.groupBy("sex").agg(F.count("*").alias("n_rows"))
+    total = counts.agg(F.sum("n_rows")).scalar()
+    return counts.select(
         "sex", "n_rows", (F.lit(100.0) * F.col("n_rows") / total).alias("pct")
     )
 

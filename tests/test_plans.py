@@ -33,3 +33,19 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_filters_reach_the_scan(spark, small_dir):
     plan = _plan(find_query("emp_bonus_eligible")(spark, small_dir))
     assert "PushedFilters: [IsNotNull(performance_score), IsNotNull(project_count), GreaterThan(performance_score,85)" in plan
+
+
+def test_shares_by_sex_read_the_patients_once(spark):
+    """Made-up rows; those without a sex are left out of the shares."""
+    from quarry.plans import heart
+
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([(s,) for s in [0, 1, 1, None, 1]], 2).map(seen)
+    shares = heart.sex_share(spark.createDataFrame(rows, "sex int"))
+    assert {tuple(r) for r in shares.collect()} == {(0, 1, 25.0), (1, 3, 75.0)}
+    assert read.value == 5
