retail_report_job: two reports share each table of city totals and monthly revenue

Symptom: the job reads all current sales again for reports that need the same sums.
Evidence: city average and market potential each computed the totals by city, and quarter revenue and monthly growth each summed revenue by customer and joined the cities. On 3.3 million sales the job read 47,802,428 rows with 57 Parquet scans, 55 exchanges and 360 MB shuffled.
Fix: the totals by city and the revenue by city and month are computed once in a run and handed to both reports.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 906 -> 752 s, shuffle 3.17 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.65 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3735 -> 2685 s, shuffle 23.15 -> 21.40 GB, spill 1.61 -> 1.61 GB, read 18.54 -> 15.97 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 843 -> 613 s, shuffle 2.89 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.55 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -12,6 +12,7 @@ names, sizes and modification times, kept next to the reports.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Callable
 
@@ -100,6 +101,9 @@ def retail_report_job(spark: SparkSession, base: str) -> DataFrame:
     cur = merge_sales(spark, f"{out}/_sales/{code_tag()}", table_path(base, "purchases"))
     p, s, c, pr = t["purchases"], t["shoppers"], t["cities"], t["products"]
     keyed = {"cities": c, "products": pr, "shoppers": s, "purchases": p, "employees": t["employees"]}
+    # Two reports build on each of these small tables: a row per city, or per city and month.
+    totals = functools.cache(lambda: retail.city_totals(cur, s, c, current=True).checkpoint())
+    monthly = functools.cache(lambda: retail.monthly_revenue(cur, s, c, current=True).checkpoint())
     reports = {
         "upsert_purchases": lambda: cur,
         "purchases_quarantine": lambda: retail.quarantined_sales(cur, pr, s, current=True),
@@ -110,14 +114,14 @@ def retail_report_job(spark: SparkSession, base: str) -> DataFrame:
             [quality.orphans(keyed[a], ac, keyed[b], bc, f"{a}.{ac}") for a, ac, b, bc in quality.FOREIGN_KEYS]
         ),
         "sales_consumer_estimate": lambda: retail.consumer_estimate(c),
-        "sales_quarter_revenue": lambda: retail.quarter_revenue(cur, s, c, current=True),
+        "sales_quarter_revenue": lambda: retail.quarter_revenue(cur, s, c, current=True, monthly=monthly()),
         "sales_product_orders": lambda: retail.product_orders(cur, pr, current=True),
-        "sales_city_average": lambda: retail.city_average(cur, s, c, current=True),
+        "sales_city_average": lambda: retail.city_average(cur, s, c, current=True, totals=totals()),
         "sales_city_reach": lambda: retail.city_reach(s, c),
         "sales_top_products": lambda: retail.top_products(cur, pr, s, c, current=True),
         "sales_range_buyers": lambda: retail.range_buyers(cur, s, c, current=True),
-        "sales_monthly_growth": lambda: retail.monthly_growth(cur, s, c, current=True),
-        "sales_market_potential": lambda: retail.market_potential(cur, s, c, current=True),
+        "sales_monthly_growth": lambda: retail.monthly_growth(cur, s, c, current=True, monthly=monthly()),
+        "sales_market_potential": lambda: retail.market_potential(cur, s, c, current=True, totals=totals()),
     }
     return run_reports(spark, out, reports, fp)
 

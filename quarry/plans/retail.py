@@ -50,8 +50,24 @@ def consumer_estimate(cities: DataFrame) -> DataFrame:
     )
 
 
-def quarter_revenue(purchases, shoppers, cities, year: int = 2023, quarter: int = 4, current: bool = False) -> DataFrame:
-    """Revenue per city name from sales dated in one calendar quarter."""
+def monthly_revenue(purchases, shoppers, cities, current: bool = False) -> DataFrame:
+    """Revenue per city name and calendar month; undated sales have a null month."""
+    sales = _current(purchases, current).withColumns(
+        {"year": F.year("sale_date"), "month": F.month("sale_date")}
+    )
+    per_customer = _per_customer(sales, "year", "month")
+    joined = per_customer.join(customer_cities(shoppers, cities), "customer_id")
+    return joined.groupBy("city_name", "year", "month").agg(F.sum("revenue").cast("bigint").alias("total_sales"))
+
+
+def quarter_revenue(
+    purchases, shoppers, cities, year: int = 2023, quarter: int = 4, current: bool = False, monthly: DataFrame | None = None
+) -> DataFrame:
+    """Revenue per city name from sales dated in one calendar quarter.  It is summed
+    from ``monthly``, the :func:`monthly_revenue` of the same sales, if that is given."""
+    if monthly is not None:
+        months = monthly.where((F.col("year") == year) & F.col("month").between(3 * quarter - 2, 3 * quarter))
+        return months.groupBy("city_name").agg(F.sum("total_sales").cast("bigint").alias("total_revenue"))
     start = dt.date(year, 3 * quarter - 2, 1)
     end = dt.date(year + (quarter == 4), (3 * quarter) % 12 + 1, 1)
     sales = _current(purchases, current).where((F.col("sale_date") >= F.lit(start)) & (F.col("sale_date") < F.lit(end)))
@@ -83,9 +99,12 @@ def city_totals(purchases, shoppers, cities, current: bool = False) -> DataFrame
     )
 
 
-def city_average(purchases, shoppers, cities, per: str = "sale", current: bool = False) -> DataFrame:
-    """Revenue, buyers and revenue per sale (``per="customer"``: per buyer)."""
-    t = city_totals(purchases, shoppers, cities, current)
+def city_average(
+    purchases, shoppers, cities, per: str = "sale", current: bool = False, totals: DataFrame | None = None
+) -> DataFrame:
+    """Revenue, buyers and revenue per sale (``per="customer"``: per buyer).
+    ``totals`` are the :func:`city_totals` of the same sales, if they are known."""
+    t = city_totals(purchases, shoppers, cities, current) if totals is None else totals
     den = F.col("n_sales") if per == "sale" else F.col("n_customers")
     return t.select(
         "city_name", "total_revenue", "n_customers",
@@ -129,15 +148,12 @@ def range_buyers(purchases, shoppers, cities, product_ids=range(1, 15), current:
     return joined.groupBy("city_name").agg(F.count("*").cast("bigint").alias("n_buyers"))
 
 
-def monthly_growth(purchases, shoppers, cities, current: bool = False) -> DataFrame:
+def monthly_growth(purchases, shoppers, cities, current: bool = False, monthly: DataFrame | None = None) -> DataFrame:
     """Monthly revenue per city name, the previous observed month's revenue
-    and the growth in percent; each city's first month is dropped."""
-    sales = _current(purchases, current).withColumns(
-        {"year": F.year("sale_date"), "month": F.month("sale_date")}
-    )
-    per_customer = _per_customer(sales, "year", "month")
-    joined = per_customer.join(customer_cities(shoppers, cities), "customer_id")
-    monthly = joined.groupBy("city_name", "year", "month").agg(F.sum("revenue").cast("bigint").alias("total_sales"))
+    and the growth in percent; each city's first month is dropped.
+    ``monthly`` is the :func:`monthly_revenue` of the same sales, if it is known."""
+    if monthly is None:
+        monthly = monthly_revenue(purchases, shoppers, cities, current)
     # Months order as in SQL: ascending, a null (undated) month last.
     w = Window.partitionBy("city_name").orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last())
     lagged = monthly.withColumn("prev_sales", F.lag("total_sales").over(w)).where(F.col("prev_sales").isNotNull())
@@ -148,12 +164,15 @@ def monthly_growth(purchases, shoppers, cities, current: bool = False) -> DataFr
     )
 
 
-def market_potential(purchases, shoppers, cities, limit: int | None = None, current: bool = False) -> DataFrame:
+def market_potential(
+    purchases, shoppers, cities, limit: int | None = None, current: bool = False, totals: DataFrame | None = None
+) -> DataFrame:
     """Per city: revenue, rent, buyers, consumers, revenue and rent per buyer.
 
-    ``limit`` keeps only the cities with the highest revenue.
+    ``limit`` keeps only the cities with the highest revenue.  ``totals`` are the
+    :func:`city_totals` of the same sales, if they are known.
     """
-    t = city_totals(purchases, shoppers, cities, current)
+    t = city_totals(purchases, shoppers, cities, current) if totals is None else totals
     out = cities.join(t, "city_name").select(
         "city_id", "city_name", "total_revenue", F.col("estimated_rent").alias("total_rent"), "n_customers",
         consumers_millions("population", 3).alias("consumers_millions"),

@@ -77,6 +77,33 @@ def test_patient_profile_takes_stored_first_copies(spark):
     assert {r[1:4] for r in want} == {(6, 3, 3)}
 
 
+def test_retail_reports_from_shared_tables(spark):
+    """Reports built on the revenue by month or on the city totals equal those built on
+    the sales.  Made-up sales: null totals and dates, an unknown buyer, a repeated
+    shopper, two cities of one name, and a city that sold for null only."""
+    import datetime as dt
+
+    from quarry.plans import retail
+    from quarry.sources.tables import SCHEMAS
+
+    day = dt.date
+    sold = [(1, day(2023, 9, 30), 5), (1, day(2023, 10, 1), 7), (2, day(2023, 12, 31), None), (2, day(2024, 1, 1), 9), (3, None, 4),
+            (3, day(2023, 11, 5), 6), (4, day(2023, 10, 9), None), (5, day(2023, 10, 9), 8), (None, day(2023, 10, 9), 8), (3, day(2022, 11, 5), 2)]
+    sales = spark.createDataFrame([(i, on, 1, who, total, None, None) for i, (who, on, total) in enumerate(sold)], SCHEMAS["purchases"])
+    shoppers = spark.createDataFrame([(1, "a", 1), (2, "b", 2), (3, "c", 3), (3, "c", 3), (4, "d", 4)], SCHEMAS["shoppers"])
+    cities = spark.createDataFrame([(1, "x", 10, 1.0, 1), (2, "x", 20, 2.0, 2), (3, None, 30, 3.0, 3), (4, "z", 40, 4.0, 4)], SCHEMAS["cities"])
+    tables = sales, shoppers, cities
+    monthly, totals = retail.monthly_revenue(*tables, current=True), retail.city_totals(*tables, current=True)
+    for report, shared in (
+        (retail.quarter_revenue, {"monthly": monthly}), (retail.monthly_growth, {"monthly": monthly}),
+        (retail.city_average, {"totals": totals}), (retail.market_potential, {"totals": totals}),
+    ):
+        want, got = report(*tables, current=True), report(*tables, current=True, **shared)
+        assert got.dtypes == want.dtypes
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
+    assert {tuple(r) for r in retail.quarter_revenue(*tables, current=True, monthly=monthly).collect()} == {("x", 7), (None, 12), ("z", None)}
+
+
 def test_work_folder_is_stable_and_under_the_checkpoint_folder(spark):
     from quarry.plans.outputs import code_tag
     from quarry.session import checkpoint_dir, work_dir
