op11_hard_negatives: vectors that lie far apart share a leaf of the cover tree

Symptom: the search for hard negatives spends most of its CPU time in Python, on bookkeeping rather than on comparing vectors.
Evidence: among evenly spread vectors nearly every leaf held a single vector, so a search bounded almost each vector before comparing it, in many small rounds. On 51,282 vectors the query took 2,162 CPU seconds a GB, 1,850 of them in Python.
Fix: once new children of a node hold few vectors, the rest stay together in one leaf, and a search compares more vectors in its first round. Every candidate is still searched exactly.
Effect: at 0.6 GB of input CPU 264 -> 203 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6836 -> 3492 s, shuffle 3.35 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.81 GB, longest task 158 -> 87 s, peak JVM execution memory of a task 212 -> 212 MB; with hot keys, at 0.6 GB of input CPU 208 -> 205 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -22,8 +22,12 @@ from quarry.llm.texts import offsets, ranges, stored
 
 # Vectors under one tree, and anchors that go through it in one task.
 BLOCK, PORTION = 8192, 2048
-# A leaf has at most so many vectors; radii shrink by this factor from level to level.
+# A node of at most so many vectors is a leaf; radii shrink by this factor from level to level.
 LEAF, SHRINK = 32, 0.8
+# Children with fewer vectors than this on average cost more to bound than to compare.
+FEW = 4
+# Vectors compared in the first round of a search; fewer take less time than the round itself.
+STEP = 2048
 
 
 @dataclass
@@ -50,16 +54,19 @@ class CoverTree:
         away = np.sqrt(((points - points[0]) ** 2).sum(axis=1))
         nodes, at = [[0, away.max(), 0, len(ids), 0, 0]], 0
         while at < len(nodes):
-            centre, radius, start, count = nodes[at][:4]
-            if count > LEAF and radius > 0:
-                nodes[at][4] = len(nodes)
+            centre, radius, start, count, child = nodes[at][:5]
+            if count > LEAF and radius > 0 and not child:
+                first = nodes[at][4] = len(nodes)
                 left, placed = order[start : start + count], start
                 while len(left):
                     # The node's own centre first, then the first vector not yet covered.
                     pivot, centre = (centre if centre is not None else left[0]), None
                     away = np.sqrt(((points[left] - points[pivot]) ** 2).sum(axis=1))
                     near = (away <= radius * SHRINK) | (left == pivot)
-                    nodes.append([pivot, away[near].max(), placed, int(near.sum()), 0, 0])
+                    # Once the last children hold few vectors, the rest lie far apart and stay in one leaf.
+                    apart = len(nodes) - first >= LEAF and placed - nodes[-LEAF][2] < FEW * LEAF
+                    near |= apart
+                    nodes.append([pivot, away[near].max(), placed, int(near.sum()), -1 if apart else 0, 0])
                     own, left = left[near], left[~near]
                     order[placed : placed + len(own)] = own
                     placed += len(own)
@@ -85,7 +92,7 @@ class CoverTree:
         square = float(vector @ vector)
         vector = vector.astype(self.vectors.dtype if square * self.norm < 1 << 48 else np.float64)
         best = [(np.zeros(0, np.int64), np.zeros(0)) for _ in low]
-        need, nodes, step = low.copy(), np.zeros(1, np.int64), 8 * LEAF
+        need, nodes, step = low.copy(), np.zeros(1, np.int64), STEP
         below, above = self.bounds(nodes, vector, square)
         while True:
             # A node is of use if a window has room for a score that it may hold.

@@ -126,6 +126,27 @@ def test_hard_negatives_match_brute_force(spark):
     assert sorted(map(tuple, found)) == negatives(rows, set(range(0, 3000, 10)))
 
 
+@pytest.mark.parametrize("clusters", [1, 40])
+def test_vectors_far_apart_share_a_leaf(clusters):
+    """A tree has few nodes for spread vectors.  For these and for clusters, it holds each
+    vector once and finds the best."""
+    random = np.random.default_rng(7)
+    vectors = (random.integers(-90, 90, (clusters, 48))[np.arange(2000) % clusters] * (clusters > 1) + random.integers(-20, 20, (2000, 48))).astype(float)
+    ids = np.arange(2000)
+    tree = hard_negatives.CoverTree.grow(ids, ids % 5, vectors)
+    leaves = tree.children == 0
+    assert sorted(ids[hard_negatives.ranges(tree.start[leaves], tree.count[leaves])]) == ids.tolist()
+    if clusters == 1:
+        assert len(tree.radius) < len(ids) / 4
+    for anchor in (0, 77, 1999):
+        allowed = tree.labels != anchor % 5
+        scores = vectors @ vectors[anchor]
+        for top in (np.inf, float(np.median(scores))):
+            [(found, own)] = tree.search(vectors[anchor], allowed, np.array([-np.inf]), np.array([top]), 6)
+            want = [i for i in np.lexsort((ids, -scores)) if i % 5 != anchor % 5 and scores[i] <= top][:6]
+            assert tree.ids[found].tolist() == want and own.tolist() == scores[want].tolist()
+
+
 @pytest.mark.parametrize("which", ["odd_dir", "mid_dir"])
 def test_stored_tables_match_brute_force(spark, request, which):
     base = request.getfixturevalue(which)
